@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,11 @@ def values(df: DataFrame, name: str) -> list:
     return [value for (value,) in rows(df, name)]
 
 
+def pandas_rows(table: pd.DataFrame) -> list[tuple]:
+    """The rows of a pandas table as tuples, with None for whatever is missing."""
+    return [tuple(None if pd.isna(v) else v for v in row) for row in table.itertuples(index=False)]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same column names and, in any order, the same rows."""
     assert actual.column_names == expected.column_names

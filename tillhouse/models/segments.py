@@ -38,7 +38,8 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = SEGMENTS) -
         return points.withColumn("segment", F.lit(None).cast("int"))
 
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    k_means = KMeans(k=segments, seed=_SEED, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=_SEED, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="row")
     clustered = k_means.fit(vectors).transform(vectors)
     spend = clustered.groupBy("prediction").agg(F.avg("total_spent").alias("mean")).collect()
     ascending = [row.prediction for row in sorted(spend, key=lambda row: (row.mean, row.prediction))]

@@ -63,7 +63,7 @@ def clean(
     if lost:
         raise DataError(f"needed columns {lost} are more than {missing_threshold:.0%} null")
     if sparse:
-        logger.info("dropped sparse columns %s", sparse)
+        logger.warning("dropped sparse columns %s", sparse)
     kept = [name for name in df.columns if name not in sparse]
     return rows.select(*columns(kept)).where(all_present(kept))
 

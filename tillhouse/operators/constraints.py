@@ -67,9 +67,13 @@ class Rules:
     def names(self) -> list[str]:
         return [declared.name for declared in self.fields]
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{quoted(declared.name)} {declared.data_type}" for declared in self.fields)
+
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"{quoted(f.name)} {f.data_type}" for f in self.fields))
+        return StructType.fromDDL(self.ddl)
 
     @property
     def shuffle_keys(self) -> list[tuple[str, ...]]:
@@ -118,20 +122,24 @@ def screen(
     ``already_stored`` (``stored`` has the key) and ``repeated`` (another row of the batch won).
     ``hot`` holds the hot values of ``rules.shuffle_keys``, if they are known already.
     """
-    rows = conform(df, rules)
+    rows = conformed = conform(df, rules)
     if hot is None and rules.shuffle_keys:
         hot = dict(zip(rules.shuffle_keys, find_hot_keys(rows, *rules.shuffle_keys)))
     found = F.col("_found").isNotNull()
 
     for name, table in rules.foreign_keys.items():
-        rows = lookup(rows, _known_keys(parents[table], [name]), [name], hot[(name,)])
+        known = parents[table].select(column(name)).distinct()
+        rows = lookup(rows, _flagged(known), [name], hot[(name,)])
         rows = _reject(rows, column(name).isNotNull() & ~found, f"{name}:unknown").drop("_found")
     if not rules.key:
         return rows
 
     key_name, hot_values = "+".join(rules.key), hot[tuple(rules.key)]
     if stored is not None:
-        rows = lookup(rows, _known_keys(stored, rules.key), rules.key, hot_values)
+        # Spark broadcasts the keys of a small batch, so a large table is scanned but not shuffled.
+        batch_keys = conformed.select(*columns(rules.key)).distinct()
+        taken = stored.select(*columns(rules.key)).join(batch_keys, list(rules.key), "left_semi")
+        rows = lookup(rows, _flagged(taken), rules.key, hot_values)
         rows = _reject(rows, found, f"{key_name}:already_stored").drop("_found")
     order = [is_accepted().desc(), *rules.preference]
     rows = mark_first(rows, rules.key, order, hot_values, "_wins")
@@ -183,8 +191,8 @@ def _problem(declared: Field, rules: Rules, raw: Column, value: Column) -> Colum
     return F.coalesce(*reasons, F.lit(""))
 
 
-def _known_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    return table.select(*columns(key)).distinct().withColumn("_found", F.lit(True))
+def _flagged(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("_found", F.lit(True))
 
 
 def _reject(rows: DataFrame, applies: Column, reason: str) -> DataFrame:

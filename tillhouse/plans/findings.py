@@ -1,11 +1,14 @@
-"""Keeping what a job had to leave out, so that someone can follow it up."""
+"""Keeping what a job found on its way, so that someone can follow it up."""
 
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import now
+from tillhouse.storage.files import Location
 from tillhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -17,3 +20,10 @@ def report(warehouse: Warehouse, table: str, rows: DataFrame, load_id: str | Non
     if count:
         logger.warning("%d new entries in %s under %s", count, table, warehouse.root)
     return count
+
+
+def summarize(warehouse: Warehouse, name: str, summary: Any) -> None:
+    """Log a few figures, such as a model's quality, and keep them as a JSON file."""
+    path = f"{warehouse.root}/logs/summaries/{name}-{now():%Y%m%dT%H%M%S%f}.json"
+    Location(warehouse.spark, path).write_json(summary)
+    logger.info("%s: %s", name, summary)

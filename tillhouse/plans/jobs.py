@@ -119,8 +119,7 @@ class Run:
         """Append this attempt's audit row and return its status."""
         closing_steps = [TASK_STEP, *(f"{source_type}_job" for source_type in EXTRACTORS)]
         audited = audit_runs(self.log.steps(), closing_steps)
-        stored = store_audit(self.warehouse, audited, job_type).select("status").first()
-        return stored.status if stored else SUCCESS
+        return store_audit(self.warehouse, audited, job_type).first().status
 
 
 def run_jobs(
@@ -135,6 +134,8 @@ def run_jobs(
     Earlier loads stay. Calling again with the same ``run_key`` runs only the unfinished jobs.
     """
     run = Run(warehouse, run_name, run_key, run_time)
+    if not jobs:
+        run.log.note("no_jobs", TASK_STEP, SUCCESS)
     results = []
     for name, spec in jobs.items():
         results.append(run.job(name, spec))
@@ -188,7 +189,7 @@ class _Job:
         required = self.rules.names if self.rules else ()
         spec = self.spec.get("transformations")
         rows = transform(extracted.rows, spec, required, extracted.cleaner)
-        counts["columns_after"] = len(rows.columns)
+        counts["columns_after"] = rows.columns
         if self.rules is None:
             return rows
         admission = admit(

@@ -47,10 +47,11 @@ def publish_views(warehouse: Warehouse) -> None:
     """Point a catalog view ``schema.table`` at each table as it is now, for any SQL client."""
     spark = warehouse.spark
     for table in warehouse.tables():
-        fields = warehouse.read(table).schema
-        names = ", ".join(quoted(field.name) for field in fields)
-        nulls = ", ".join(f"NULL::{field.dataType.simpleString()}" for field in fields)
+        types = {quoted(name): kind for name, kind in warehouse.read(table).dtypes}
+        # The first part gives the view its columns even if the table has no folder yet.
+        nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in types.items())
         parts = [f"SELECT {nulls} WHERE false"]
-        parts += (f"SELECT {names} FROM parquet.{quoted(path)}" for path in warehouse.folders(table))
+        for folder in warehouse.folders(table):
+            parts.append(f"SELECT {', '.join(types)} FROM parquet.{quoted(folder)}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
-        spark.sql(f"CREATE OR REPLACE VIEW {table} ({names}) AS {' UNION ALL '.join(parts)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {' UNION ALL '.join(parts)}")

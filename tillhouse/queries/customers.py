@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import activity, forecast, segments
 from tillhouse.operators.shaping import union_all
+from tillhouse.plans.findings import summarize
 from tillhouse.plans.identity import identity_groups
 from tillhouse.queries.inputs import SNAPSHOT_TIME
 from tillhouse.sources.tables import read_table
-
-logger = logging.getLogger(__name__)
+from tillhouse.storage.warehouse import Warehouse
 
 HELD_OUT_DAYS = 28
 
@@ -25,26 +24,28 @@ def user_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's chance of being active. The model's held-out quality is logged."""
+    """Each user's chance of being active. The model's held-out quality is reported."""
     users, sales = (read_table(spark, data_dir, name) for name in ("wh_users", "wh_sales"))
     scored = activity.score_activity(users, sales, SNAPSHOT_TIME.date())
-    logger.info("activity model: %s", activity.evaluate_activity(scored))
+    if quality := activity.evaluate_activity(scored):
+        summarize(Warehouse.sandbox(spark), "activity_model", quality._asdict())
     return scored.select("user_id", "label", "score")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's segment by recency, frequency and spend. The segments are logged."""
+    """Each buyer's segment by recency, frequency and spend. The segments are reported."""
     sales = read_table(spark, data_dir, "wh_sales")
     segmented = segments.segment_customers(sales, SNAPSHOT_TIME.date())
-    for segment in sorted(segments.describe_segments(segmented).collect()):
-        logger.info("customer segment: %s", segment.asDict())
+    described = sorted(segments.describe_segments(segmented).collect())
+    summarize(Warehouse.sandbox(spark), "segments", [segment.asDict() for segment in described])
     return segmented.drop("point")
 
 
 def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's forecast and actual sales in the last four weeks. The error is logged."""
+    """Each store's forecast and actual sales in the last four weeks. The error is reported."""
     first_day = SNAPSHOT_TIME.date() - timedelta(days=HELD_OUT_DAYS)
     sales = read_table(spark, data_dir, "wh_sales")
     predicted = forecast.forecast_store_sales(sales, first_day, HELD_OUT_DAYS)
-    logger.info("store forecast: %s", forecast.evaluate_forecast(predicted))
+    errors = forecast.evaluate_forecast(predicted)
+    summarize(Warehouse.sandbox(spark), "forecast_squared_error", errors._asdict())
     return predicted.drop("baseline_sales")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.profiling import value_profile
 from tillhouse.operators.shaping import labelled
 from tillhouse.plans import lake_archive
+from tillhouse.plans.findings import summarize
 from tillhouse.queries.inputs import BACKUP_TIME, FEEDS_END_TIME, SNAPSHOTS
 from tillhouse.session import concurrently
 from tillhouse.sources.json_text import read_lines
@@ -20,8 +20,6 @@ from tillhouse.storage import lake
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalog as CSV over an earlier edition, and return what a reader finds."""
@@ -37,7 +35,8 @@ def parquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the users as JSON Lines, and return each line's values and its number of keys."""
-    users, location = read_table(spark, data_dir, "wh_users"), new_folder(spark, "lake")
+    users = read_table(spark, data_dir, "wh_users")
+    location = new_folder(spark, "lake") + "/users"
     lake.write_dataset(users, location, "json")
     written = read_lines(spark, [location]).select(
         F.from_json("line", lake.times_as_millis(users).schema).alias("user"),
@@ -70,13 +69,13 @@ def lake_archive_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, listing = Warehouse.sandbox(spark), read_table(spark, data_dir, "lake_objects")
     moves = warehouse.replace("lake.moves", lake_archive.plan_moves(listing, FEEDS_END_TIME))
     warehouse.replace("lake.listing", lake_archive.listing_after(listing, moves, FEEDS_END_TIME))
-    logger.info("%d objects are archived", moves.where("is_removed").count())
+    summarize(warehouse, "lake_archive", {"archived_objects": moves.where("is_removed").count()})
     return moves.select("object_key", "archive_key", "action", "size_bytes", "last_modified")
 
 
 def _republished(df: DataFrame, file_format: str) -> str:
     """Publish twice to one new location, as two nightly runs would, and return the location."""
-    location = new_folder(df.sparkSession, "lake")
+    location = new_folder(df.sparkSession, "lake") + "/export"
     for _ in range(2):
         lake.write_dataset(df, location, file_format)
     return location

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tillhouse.operators import categories
 from tillhouse.operators.aggregates import aggregate
 from tillhouse.operators.features import add_features
 from tillhouse.operators.filters import filter_rows, spec_condition
+from tillhouse.plans.findings import summarize
 from tillhouse.plans.standard_jobs import ADULTS, NO_REFUNDS
 from tillhouse.plans.transform import summarize_shapes, transform, transform_with_shapes
 from tillhouse.session import local_frame
@@ -18,8 +17,6 @@ from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def filter_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-item sales of 10 to 500 in real stores, paid by card, wallet or an unknown method."""
@@ -139,11 +136,11 @@ def transform_step_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         "features": {"loaded": _date_parts("extraction_timestamp")},
         "aggregation": {"group_by": ["location"], "aggregations": {"age": ["mean", "count"]}},
     }
+    warehouse, feed = Warehouse.sandbox(spark), read_table(spark, data_dir, "user_feed")
     with temporary_stages(spark) as stager:
-        feed = read_table(spark, data_dir, "user_feed")
         towns, shapes = transform_with_shapes(feed, spec, ["age", "location"], stager)
-        Warehouse.sandbox(spark).replace("reports.age_by_town", towns)
-    logger.info("transform summary: %s", summarize_shapes(shapes))
+        warehouse.replace("reports.age_by_town", towns)
+    summarize(warehouse, "transform_shapes", summarize_shapes(shapes))
     schema = (
         "step_no int, operation string, input_rows bigint, input_columns int, "
         "output_rows bigint, output_columns int"

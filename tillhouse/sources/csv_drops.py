@@ -7,6 +7,7 @@ Shorter records are filled with nulls, empty lines are skipped, and nothing is t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ from tillhouse.operators.cleaning import DEFAULT_MISSING_THRESHOLD
 from tillhouse.operators.shaping import snake_case, standard_name, with_costly_column
 from tillhouse.storage.scratch import Stager, stage
 
+logger = logging.getLogger(__name__)
+
+_LOGGED_NAMES = 100
+
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and, if it is unreadable, its ``problem``."""
@@ -107,10 +112,12 @@ def clean_named_values(
     rows = stager(rows.distinct() if remove_duplicates else rows)
     total = rows.count()
     filled = rows.select(F.explode("cells.name").alias("name")).groupBy("name").count()
-    dense = filled.where((total - F.col("count")) / max(total, 1) <= missing_threshold)
-    names = sorted(name for (name,) in dense.select("name").limit(MAX_COLUMNS + 1).collect())
+    commonest = filled.orderBy(F.desc("count"), "name").limit(MAX_COLUMNS + 1).collect()
+    names = sorted(name for name, count in commonest if (total - count) / total <= missing_threshold)
     if len(names) > MAX_COLUMNS:
         raise DataError(f"the files have over {MAX_COLUMNS:,} columns; lower missing_threshold")
+    if sparse := [name for name, _ in commonest[len(names) :]]:
+        logger.warning("dropped sparse columns, the commonest first: %s", sparse[:_LOGGED_NAMES])
 
     standard = [snake_case(name) for name in [*names, *rows.columns] if name != "cells"]
     if len(set(standard)) < len(standard):

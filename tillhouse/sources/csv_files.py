@@ -19,10 +19,11 @@ from tillhouse.functions.parsing import parse_text, type_name, type_rank
 from tillhouse.operators.shaping import stack
 from tillhouse.session import as_schema
 from tillhouse.sources.landing import file_name, file_path, literal_path, split_missing
+from tillhouse.storage.lake import CSV_DIALECT
 
 logger = logging.getLogger(__name__)
 
-READER_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+READER_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
 
 
 def read_csv_files(
@@ -39,6 +40,7 @@ def read_csv_files(
     but at least one file must be left. ``options`` go to Spark's CSV reader; pass
     ``multiLine=False`` if no value has a line break, so that large files are split between tasks.
     """
+    options = READER_OPTIONS | options
     found, missing = split_missing(spark, paths)
     if missing:
         logger.warning("skipped missing or empty paths %s", missing)
@@ -47,7 +49,10 @@ def read_csv_files(
         raise DataError(f"none of {list(paths)} holds a readable file")
 
     def read(group: list[str]) -> DataFrame:
-        rows = spark.read.options(**READER_OPTIONS | options).csv(group, recursiveFileLookup=True)
+        header = spark.read.options(**options).csv(group[0], multiLine=False).schema
+        # Listing the given folders again is cheaper than looking up each of their files.
+        members = group if len(groups) > 1 else found
+        rows = spark.read.options(**options).csv(members, header, recursiveFileLookup=True)
         values = [null_if_missing(column(name)).alias(name) for name in rows.columns]
         lineage = [] if "source_file" in rows.columns else [file_name().alias("source_file")]
         return rows.select(*values, *lineage)
@@ -74,7 +79,7 @@ def _paths_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     groups: dict[int, list[str]] = {}
     for path, header in sorted(headers.collect()):
         groups.setdefault(header, []).append(literal_path(path))
-    return [paths] if len(groups) == 1 else list(groups.values())
+    return list(groups.values())
 
 
 def _infer_schema(texts: DataFrame) -> StructType:

@@ -19,7 +19,9 @@ from tillhouse.errors import DataError, TableExistsError
 from tillhouse.operators.merge import check_keys
 from tillhouse.operators.profiling import sql_columns
 from tillhouse.session import now
+from tillhouse.storage.files import Location
 from tillhouse.storage.maintenance import BACKUP_TIME_FORMAT
+from tillhouse.storage.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +58,16 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database:
         """The database that ``spark.tillhouse.jdbc.url`` names, or else a new embedded one.
 
-        An embedded database exists only in this process, so loading it takes a local master.
+        An embedded Derby database is open only to this process. It can be loaded and read only if
+        the executors run in this process too, that is, under a ``local`` master.
         """
         url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url or f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        if url:
+            return cls(spark, url)
+        folder = str(Location(spark, new_folder(spark, "database")))
+        on_disk = folder.startswith("file:")
+        name = folder.removeprefix("file:") if on_disk else f"memory:{uuid.uuid4().hex}"
+        return cls(spark, f"jdbc:derby:{name};create=true")
 
     def exists(self, table: str) -> bool:
         schema, _, name = table.rpartition(".")
@@ -156,6 +164,9 @@ class Database:
     @contextmanager
     def _staged(self, table: str, rows: DataFrame) -> Iterator[tuple[str, int]]:
         """A table beside ``table`` that holds exactly ``rows``, and their number."""
+        is_embedded = self._is_derby and not self._url.startswith("jdbc:derby://")
+        if is_embedded and self.spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         schema, dot, _ = table.rpartition(".")
         name = f"{schema}{dot}staging_{uuid.uuid4().hex}"
         expected = rows.count()

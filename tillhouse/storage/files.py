@@ -23,6 +23,14 @@ class Location:
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, str(self).rpartition("/")[0])
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -53,14 +61,20 @@ class Location:
 
     def write_json(self, value: Any) -> None:
         """Create this file with one line of JSON. Readers see either all of it or no file."""
-        draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
+        draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(json.dumps(value, default=str) + "\n", "utf-8"))
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"{self} was created by another writer")
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. The target must be free, and its parent must exist."""
+        if target.exists():
+            raise FileExistsError(f"{target} exists already; is there a second writer?")
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
 
 
 class OwnFolder(Location):

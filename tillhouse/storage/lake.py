@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from datetime import datetime
 
@@ -12,22 +13,27 @@ from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType
 from tillhouse.functions.columns import column
 from tillhouse.functions.csv_text import MISSING_TOKENS, null_if_missing
 from tillhouse.functions.times import epoch_millis
+from tillhouse.storage.files import Location
 from tillhouse.storage.maintenance import BACKUP_TIME_FORMAT
 
 FORMATS = ("csv", "json", "parquet")
 
-# Standard CSV that loses nothing. By default Spark escapes with backslashes, trims values, changes
-# line breaks inside them and drops microseconds.
-_CSV = {
-    "header": True,
-    "escape": '"',
+# Standard CSV that loses nothing. By default Spark escapes with backslashes, takes NUL for an
+# escape character, trims values, changes line breaks inside them and drops microseconds.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV = CSV_DIALECT | {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}, "parquet": {}}
+_WRITE_OPTIONS = {
+    # A CSV file that may hold line breaks is read by one task, so none may be very large.
+    "csv": _CSV | {"maxRecordsPerFile": 1_000_000},
+    "json": {"ignoreNullFields": False},
+    "parquet": {},
+}
 _READ_OPTIONS = {
     "csv": _CSV | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
@@ -38,12 +44,26 @@ _READ_OPTIONS = {
 def write_dataset(df: DataFrame, location: str, file_format: str = "csv") -> None:
     """Publish ``df`` at ``location``, in place of the dataset that is there.
 
-    JSON Lines have explicit nulls, and dates and timestamps as milliseconds since 1970.
+    The new files are complete before they take the place of the old ones, so a failed write leaves
+    the old dataset readable. That is not deleted either, but set aside in the hidden folder
+    ``_editions`` next to it. JSON Lines have explicit nulls, and dates and timestamps as
+    milliseconds since 1970.
     """
     file_format = checked_format(file_format)
+    options = _WRITE_OPTIONS[file_format]
     if file_format == "json":
         df = times_as_millis(df)
-    df.write.save(location, file_format, "overwrite", **_WRITE_OPTIONS[file_format])
+    if file_format == "csv" and len(df.columns) == 1:
+        # A lone null would otherwise be an empty line, which readers skip.
+        options = options | {"quoteAll": True}
+
+    target = Location(df.sparkSession, location)
+    edition = f"_editions/{target.name}-{uuid.uuid4().hex}"
+    draft = target.parent / f"{edition}-draft"
+    df.write.save(str(draft), file_format, **options)
+    if target.exists():
+        target.move_to(target.parent / f"{edition}-replaced")
+    draft.move_to(target)
 
 
 def read_dataset(

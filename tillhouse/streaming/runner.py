@@ -12,10 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.columns import LINEAGE, column, quoted
+from tillhouse.functions.columns import LINEAGE, column
 from tillhouse.functions.csv_text import null_if_missing
 from tillhouse.functions.parsing import parse_text
 from tillhouse.functions.times import from_epoch_micros, wall_clock
@@ -23,33 +22,41 @@ from tillhouse.session import as_schema
 from tillhouse.sources.csv_files import READER_OPTIONS
 from tillhouse.sources.landing import file_name
 from tillhouse.storage.files import Location
+from tillhouse.storage.lake import checked_format
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.warehouse import Warehouse
 
-
-def arriving_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that appear in ``folder``."""
-    return _reader(spark, schema, files_per_batch).parquet(folder)
+_ALL_FILES = 2**31 - 1
 
 
-def arriving_csv(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+def arriving_files(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of the CSV files that appear in ``folder``, with each file's name and time as lineage.
+    """The rows of the files that appear in ``folder``, as a stream.
 
-    The header must be ``schema`` without its lineage. Values that do not fit their type are null.
+    CSV and JSON files do not hold the schema's lineage columns; those are each file's name and
+    time. A CSV header must name the other columns in order, and unfitting values are null.
     """
-    fields = [field for field in as_schema(schema) if field.name not in LINEAGE]
-    as_text = ", ".join(f"{quoted(field.name)} string" for field in fields)
-    texts = _reader(spark, as_text, files_per_batch).options(**READER_OPTIONS).csv(folder)
+    file_format, schema = checked_format(file_format), as_schema(schema)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _ALL_FILES)
+    if file_format == "parquet":
+        return reader.schema(schema).parquet(folder)
+
+    fields = [field for field in schema if field.name not in LINEAGE]
+    if file_format == "json":
+        rows = reader.schema(StructType(fields)).json(folder)
+        values = {field.name: column(field.name) for field in fields}
+    else:
+        as_text = StructType([StructField(field.name, StringType()) for field in fields])
+        rows = reader.schema(as_text).options(**READER_OPTIONS).csv(folder)
+        values = {f.name: parse_text(null_if_missing(column(f.name)), f.dataType) for f in fields}
     modified = from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
-    return texts.select(
-        *(parse_text(null_if_missing(column(f.name)), f.dataType).alias(f.name) for f in fields),
-        file_name().alias("source_file"),
-        modified.alias("extraction_timestamp"),
-    )
+    values |= {"source_file": file_name(), "extraction_timestamp": modified}
+    return rows.select(*(values[name].alias(name) for name in schema.names))
 
 
 def process_available(
@@ -99,9 +106,4 @@ def backfill(
     inbox = new_folder(spark, "inbox")
     for after_start, after_end in itertools.pairwise([F.lit(True), *is_later, F.lit(False)]):
         history.where(after_start & ~after_end).write.mode("append").parquet(inbox)
-        job(arriving_parquet(spark, inbox, history.schema))
-
-
-def _reader(spark: SparkSession, schema: StructType | str, files: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files) if files else reader
+        job(arriving_files(spark, inbox, history.schema))
