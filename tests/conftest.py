@@ -4,11 +4,14 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from tillhouse.session import local_frame
+from tillhouse.session import SETTINGS, local_frame
 from tillhouse.storage.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
 
+# Many tiny jobs finish sooner without the optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Each example starts Spark jobs, so there are few, each with many rows, and they are not shrunk.
 settings.register_profile(
     "spark",
@@ -29,9 +32,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))

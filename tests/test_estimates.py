@@ -177,3 +177,11 @@ def test_a_steady_store_is_forecast_exactly_from_a_single_day(frame):
     sales = frame("store_location string, sale_date date", *[("Tarn", AS_OF - timedelta(1))] * 3)
     assert values(forecast.forecast_store_sales(sales, AS_OF, 2), "predicted_sales") == pytest.approx([3, 3])
     assert forecast.forecast_store_sales(sales.limit(0), AS_OF, 2).isEmpty()
+
+
+def test_a_recent_peak_day_does_not_raise_the_forecast(frame):
+    ordinary = [("Tarn", AS_OF - timedelta(age)) for age in range(1, 57)] * 10
+    peak = [("Tarn", AS_OF - timedelta(3))] * 300
+    sales = frame("store_location string, sale_date date", *ordinary, *peak)
+    predicted = values(forecast.forecast_store_sales(sales, AS_OF, 7), "predicted_sales")
+    assert predicted == pytest.approx([10] * 7)

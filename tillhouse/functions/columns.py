@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
-    """The column called exactly ``name``."""
+    """The column called exactly ``name``. Making one takes many calls to the JVM, so they are kept."""
     return F.col(quoted(name))
 
 

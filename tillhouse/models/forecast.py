@@ -2,24 +2,26 @@
 
 A store's sales on a day are taken as Poisson counts whose mean is the store's level times the
 chain's factor for that weekday. Given the factors, the most likely level is the store's sales over
-the sum of the factors of all days, with recent days weighing more. So all stores are fitted by one
-aggregation, however many there are.
+the sum of the factors of all ordinary days, recent days weighing more. So all stores are fitted by
+one aggregation, however many there are.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
+from statistics import fmean, median
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import is_listed
 from tillhouse.storage.scratch import stage
 
 HALF_LIFE_DAYS = 42
-# The share of a weekday's highest and lowest days, such as peaks and closures, that is left out.
-_TRIMMED_SHARE = 0.1
+# A day is compared with the same weekday of this many weeks before and after it.
+_NEIGHBOUR_WEEKS = 3
 
 
 class ForecastError(NamedTuple):
@@ -43,11 +45,14 @@ def forecast_store_sales(sales: DataFrame, first_day: date, days: int) -> DataFr
     # One row per calendar day, so this does not grow with the number of sales or stores.
     chain = dict(history.groupBy("date").agg(F.sum("sales")).collect())
     span = (first_day - min(chain)).days if chain else 1
-    calendar = [first_day - timedelta(days=age) for age in range(1, span + 1)]
-    factors = _weekday_factors({past: chain.get(past, 0) for past in calendar})
-    exposure = sum(factors[past.weekday()] * _weight((first_day - past).days) for past in calendar)
-
-    weighted_sales = F.col("sales") * _weight(F.datediff(F.lit(first_day), day))
+    calendar = (first_day - timedelta(days=age) for age in range(1, span + 1))
+    ordinary = _ordinary_days({past: chain.get(past, 0) for past in calendar})
+    factors = _weekday_factors(ordinary)
+    exposure = sum(factors[past.weekday()] * _weight((first_day - past).days) for past in ordinary)
+
+    weight = _weight(F.datediff(F.lit(first_day), day))
+    is_unusual = is_listed(day, chain.keys() - ordinary.keys())
+    weighted_sales = F.when(is_unusual, 0.0).otherwise(F.col("sales") * weight)
     stores = (
         history.where("store_location IS NOT NULL")
         .groupBy("store_location")
@@ -78,16 +83,30 @@ def evaluate_forecast(forecast: DataFrame) -> ForecastError:
     return ForecastError(*forecast.agg(*errors).first())
 
 
-def _weight(age_in_days):
+def _weight(age_in_days: int | Column) -> float | Column:
     return 0.5 ** (age_in_days / HALF_LIFE_DAYS)
 
 
+def _ordinary_days(chain_sales: dict[date, int]) -> dict[date, int]:
+    """The days without the peaks and closures, which say little about the weeks to come.
+
+    A day is unusual if it differs from the median of its neighbours by over a half, plus four times
+    the noise that a count of that size has.
+    """
+    shifts = [timedelta(weeks=n) for n in range(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS + 1)]
+    first, last = min(chain_sales), max(chain_sales)
+
+    def is_ordinary(day: date) -> bool:
+        typical = median(chain_sales[day + by] for by in shifts if first - day <= by <= last - day)
+        return abs(chain_sales[day] - typical) <= typical / 2 + 4 * math.sqrt(typical + 1)
+
+    return {day: count for day, count in chain_sales.items() if is_ordinary(day)} or chain_sales
+
+
 def _weekday_factors(chain_sales: dict[date, int]) -> list[float]:
-    """The chain's typical sales from Monday to Sunday, plus one so that no factor is zero."""
-    factors = []
-    for weekday in range(7):
-        counts = [count for day, count in chain_sales.items() if day.weekday() == weekday]
-        counts = sorted(counts or chain_sales.values())
-        trimmed = int(_TRIMMED_SHARE * len(counts))
-        factors.append(1 + float(np.mean(counts[trimmed : len(counts) - trimmed])))
-    return factors
+    """The chain's mean sales from Monday to Sunday, plus one so that no factor is zero."""
+    by_weekday = (
+        [count for day, count in chain_sales.items() if day.weekday() == weekday]
+        for weekday in range(7)
+    )
+    return [1 + fmean(counts or chain_sales.values()) for counts in by_weekday]

@@ -13,6 +13,8 @@ from tillhouse.functions.columns import column, columns, quoted
 from tillhouse.functions.parsing import parse_text
 from tillhouse.operators.skew import HotKeys, find_hot_keys, lookup, mark_first
 
+HotByKey = Mapping[tuple[str, ...], HotKeys]
+
 REASONS = "reasons"
 RECORD = "record"
 
@@ -114,7 +116,7 @@ def screen(
     rules: Rules,
     parents: Mapping[str, DataFrame] | None = None,
     stored: DataFrame | None = None,
-    hot: Mapping[tuple[str, ...], HotKeys] | None = None,
+    hot: HotByKey | None = None,
 ) -> DataFrame:
     """:func:`conform`, and then the keys. Of the rows with one key, at most one is accepted.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.constraints import Rules, accepted_rows, rejected_rows, screen
+from tillhouse.operators.constraints import HotByKey, Rules, accepted_rows, rejected_rows, screen
 from tillhouse.operators.shaping import snake_case
-from tillhouse.operators.skew import HotKeys, find_hot_keys
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.findings import report
 from tillhouse.plans.layout import rejects_of
 from tillhouse.storage.scratch import Stager
@@ -23,30 +23,37 @@ class Admission(NamedTuple):
     rejected_count: int
 
 
-def admit(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    rules: Rules,
-    stager: Stager,
-    new_keys_only: bool = False,
-    raw: DataFrame | None = None,
-    load_id: str | None = None,
-) -> Admission:
-    """Screen ``rows`` for ``table``, and keep the rejected ones with their reasons beside it.
-
-    With ``new_keys_only``, rows whose key is in the table already are rejected. ``raw`` is what
-    ``rows`` were made from; hot keys are looked for there, where it takes no shuffle.
-    """
-    parents = {parent: warehouse.read(parent) for parent in rules.foreign_keys.values()}
-    stored = warehouse.read(table) if new_keys_only and warehouse.exists(table) else None
-    hot = None if raw is None else _hot_keys(raw, rules)
-    screened = stager(screen(rows, rules, parents, stored, hot))
-    rejected_count = report(warehouse, rejects_of(table), rejected_rows(screened, rules), load_id)
-    return Admission(accepted_rows(screened, rules), rejected_count)
+@dataclass(frozen=True)
+class Gate:
+    """The way into a table. With ``new_keys_only``, keys that it has already are refused."""
+
+    warehouse: Warehouse
+    table: str
+    rules: Rules
+    new_keys_only: bool = False
+
+    def screen(self, rows: DataFrame, hot: HotByKey | None = None) -> DataFrame:
+        """All of ``rows``, each with its reasons for rejection. Nothing is written."""
+        read = self.warehouse.read
+        parents = {parent: read(parent) for parent in self.rules.foreign_keys.values()}
+        has_keys = self.new_keys_only and self.warehouse.exists(self.table)
+        return screen(rows, self.rules, parents, read(self.table) if has_keys else None, hot)
 
+    def admit(
+        self, rows: DataFrame, stager: Stager, hot: HotByKey | None, load_id: str | None
+    ) -> Admission:
+        """Screen ``rows``, and keep the rejected ones with their reasons beside the table."""
+        screened = stager(self.screen(rows, hot))
+        rejected = rejected_rows(screened, self.rules)
+        rejected_count = report(self.warehouse, rejects_of(self.table), rejected, load_id)
+        return Admission(accepted_rows(screened, self.rules), rejected_count)
 
-def _hot_keys(raw: DataFrame, rules: Rules) -> Mapping[tuple[str, ...], HotKeys] | None:
+
+def hot_keys_for(raw: DataFrame, rules: Rules) -> HotByKey | None:
+    """The hot keys of a batch, found in its ``raw`` rows, where that takes no shuffle.
+
+    None if the keys only come about later, in which case screening finds them itself.
+    """
     raw_names = {snake_case(name): name for name in raw.columns}
     keys = rules.shuffle_keys
     if not keys or any(name not in raw_names for key in keys for name in key):

@@ -56,9 +56,9 @@ def extract(spark: SparkSession, spec: Spec, run_time: datetime, stager: Stager)
     Text is parsed once and staged, because the later steps read their input several times.
     """
     source_type = spec.get("type", "csv")
-    if source_type not in EXTRACTORS:
-        raise ValueError(f"unknown source type {source_type!r}; choose from {list(EXTRACTORS)}")
-    found = EXTRACTORS[source_type](spark, spec, stager)
+    if source_type not in _EXTRACTORS:
+        raise ValueError(f"unknown source type {source_type!r}; choose from {list(_EXTRACTORS)}")
+    found = _EXTRACTORS[source_type](spark, spec, stager)
     if "extraction_timestamp" in found.rows.columns:
         return found
     stamped = found.rows.withColumn("extraction_timestamp", wall_clock(run_time))
@@ -68,7 +68,7 @@ def extract(spark: SparkSession, spec: Spec, run_time: datetime, stager: Stager)
 def inspect_drops(files: DataFrame) -> DataFrame:
     """The CSV files among ``files``, inspected. At least one of them must be readable."""
     files = landing.files_of_format(files, "csv")
-    if csv_drops.readable(csv_drops.inspect_files(files)).isEmpty():
+    if not csv_drops.readable(csv_drops.inspect_files(files)).select("file_path").first():
         raise DataError("none of the CSV files is readable")
     return csv_drops.inspect_files(spread(files, "file_path"))
 
@@ -142,4 +142,4 @@ def _schema(spec: Spec):
     return as_schema(spec["schema"]) if "schema" in spec else None
 
 
-EXTRACTORS = {"csv": _from_csv, "api": _from_api, "json": _from_json, "parquet": _from_parquet}
+_EXTRACTORS = {"csv": _from_csv, "api": _from_api, "json": _from_json, "parquet": _from_parquet}

@@ -16,10 +16,12 @@ A job spec has:
 from __future__ import annotations
 
 import dataclasses
+import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,14 +29,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import Field, Rules
 from tillhouse.operators.validation import validate
-from tillhouse.plans.admission import admit
-from tillhouse.plans.audit import audit_runs, store_audit
-from tillhouse.plans.extract import EXTRACTORS, Extract, extract
+from tillhouse.plans.admission import Gate, hot_keys_for
+from tillhouse.plans.extract import Extract, extract
 from tillhouse.plans.findings import report
-from tillhouse.plans.layout import TABLES
+from tillhouse.plans.layout import JOB_LOGS, TABLES
 from tillhouse.plans.run_log import RunLog, error_text
 from tillhouse.plans.transform import transform
-from tillhouse.session import as_schema, now
+from tillhouse.session import as_schema, concurrently, local_frame, now
 from tillhouse.storage import maintenance
 from tillhouse.storage.scratch import Stager, temporary_stages
 from tillhouse.storage.warehouse import Warehouse
@@ -45,8 +46,6 @@ Spec = Mapping[str, Any]
 
 LOAD_STRATEGIES = ("append", "replace", "fail", "upsert")
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
-# The step that closes work other than a load, such as refreshing a mart.
-TASK_STEP = "task"
 
 
 @dataclass(frozen=True)
@@ -94,6 +93,8 @@ class Run:
         self.log = RunLog(warehouse, name)
         self.run_time = run_time or now()
         self._run_key = run_key
+        self._start_time = now()
+        self._results: dict[str, JobResult] = {}
 
     def load_id(self, job_name: str) -> str | None:
         """What identifies a job's writes across attempts."""
@@ -101,26 +102,59 @@ class Run:
 
     def job(self, name: str, spec: Spec) -> JobResult:
         """Run one job. A failure is logged and returned, not raised."""
-        closing_step = f"{spec.get('type', 'csv')}_job"
-        try:
+
+        def work() -> JobResult:
             if self._run_key and self.warehouse.has_load(spec["table_name"], self.load_id(name)):
-                result = JobResult(name, SKIPPED)
-            else:
-                with temporary_stages(self.warehouse.spark) as stager:
-                    result = _Job(self, name, spec, stager).run()
+                return JobResult(name, SKIPPED)
+            with temporary_stages(self.warehouse.spark) as stager:
+                return _Job(self, name, spec, stager).run()
+
+        return self._attempt(name, f"{spec.get('type', 'csv')}_job", work)
+
+    def task(self, name: str, action: Callable[[], Any]) -> JobResult:
+        """Run work other than a load, such as refreshing a mart, in the same way."""
+
+        def work() -> JobResult:
+            with self.log.step(name, "run_task"):
+                action()
+            return JobResult(name, SUCCESS)
+
+        return self._attempt(name, "task", work)
+
+    def finish(self, job_type: str) -> str:
+        """Append this attempt's audit row and return its status. A retried job counts once."""
+        results = self._results.values()
+        errors = [f"{job.name}: {error_text(job.error)}" for job in results if job.error]
+        partly = len(errors) < len(results)
+        status = SUCCESS if not errors else "partial_success" if partly else FAILED
+        end_time = now()
+        metadata = {
+            "job_results": {job.name: job.error is None for job in results},
+            "duration_seconds": (end_time - self._start_time).total_seconds(),
+            "total_steps": self.log.step_count,
+        }
+        row = (
+            *(self.log.run_id, self.log.run_name, job_type, self._start_time, end_time, status),
+            sum(job.rows_extracted for job in results),
+            sum(job.rows_loaded for job in results),
+            *("; ".join(errors) or None, json.dumps(metadata), end_time),
+        )
+        audit_row = local_frame(self.warehouse.spark, [row], TABLES[JOB_LOGS].schema)
+        self.warehouse.append(JOB_LOGS, audit_row)
+        return status
+
+    def _attempt(self, name: str, closing_step: str, work: Callable[[], JobResult]) -> JobResult:
+        try:
+            result = work()
         except Exception as error:
-            logger.error("job %s failed: %s", name, error_text(error))
+            logger.exception("%s failed", name)
+            result = JobResult(name, FAILED, error=error)
             self.log.note(name, closing_step, "error", error=error_text(error))
-            return JobResult(name, FAILED, error=error)
-        self.log.note(name, closing_step, SUCCESS, table=spec["table_name"], outcome=result.outcome)
+        else:
+            self.log.note(name, closing_step, SUCCESS, outcome=result.outcome)
+        self._results[name] = result
         return result
 
-    def finish(self, job_type: str) -> str:
-        """Append this attempt's audit row and return its status."""
-        closing_steps = [TASK_STEP, *(f"{source_type}_job" for source_type in EXTRACTORS)]
-        audited = audit_runs(self.log.steps(), closing_steps)
-        return store_audit(self.warehouse, audited, job_type).first().status
-
 
 def run_jobs(
     warehouse: Warehouse,
@@ -134,8 +168,6 @@ def run_jobs(
     Earlier loads stay. Calling again with the same ``run_key`` runs only the unfinished jobs.
     """
     run = Run(warehouse, run_name, run_key, run_time)
-    if not jobs:
-        run.log.note("no_jobs", TASK_STEP, SUCCESS)
     results = []
     for name, spec in jobs.items():
         results.append(run.job(name, spec))
@@ -150,7 +182,7 @@ class _Job:
     def __init__(self, run: Run, name: str, spec: Spec, stager: Stager):
         self.warehouse, self.log, self.run_time = run.warehouse, run.log, run.run_time
         self.name, self.spec, self.stager = name, spec, stager
-        self.load_id = run.load_id(name)
+        self.spark, self.load_id = run.warehouse.spark, run.load_id(name)
         self.table = spec["table_name"]
         self.strategy = spec.get("load_strategy", "append")
         self.rules = _rules(self.table, spec["constraints"]) if "constraints" in spec else None
@@ -160,54 +192,60 @@ class _Job:
             raise ValueError("an upsert needs constraints with a key")
 
     def run(self) -> JobResult:
-        with self._step(f"extract_{self.spec.get('type', 'csv')}") as counts:
-            extracted = self._extract(counts)
-            rows_extracted = counts["rows_extracted"] = extracted.rows.count()
-        with self._step("transform_data") as counts:
-            counts["rows_before"] = rows_extracted
-            rows = self._transform(extracted, counts)
-        with self._step("load_data") as load_counts:
-            written = self._load(rows)
-            rows_loaded = counts["rows_after"] if self.rules else written.count()
-            load_counts["rows_loaded"] = rows_loaded
-        operation = "upsert_dataframe" if self.strategy == "upsert" else "load_dataframe"
-        self.log.table_use(operation, self.table, rows_loaded, self.strategy)
+        extracted, rows_extracted = self._extract()
+        rows, rows_accepted = self._transform(extracted, rows_extracted)
+        written, rows_loaded = self._load(rows, rows_accepted)
         if "validation" in self.spec:
             self._validate(written)
         return JobResult(self.name, SUCCESS, rows_extracted, rows_loaded, written)
 
-    def _step(self, step: str):
-        return self.log.step(self.name, step, table=self.table)
-
-    def _extract(self, counts: dict[str, Any]) -> Extract:
-        extracted = extract(self.warehouse.spark, self.spec, self.run_time, self.stager)
-        for kind, rows in extracted.findings.items():
-            counts[kind] = report(self.warehouse, f"{self.table}_{kind}", rows, self.load_id)
-        return extracted
-
-    def _transform(self, extracted: Extract, counts: dict[str, Any]) -> DataFrame:
-        required = self.rules.names if self.rules else ()
-        spec = self.spec.get("transformations")
-        rows = transform(extracted.rows, spec, required, extracted.cleaner)
-        counts["columns_after"] = rows.columns
-        if self.rules is None:
-            return rows
-        admission = admit(
-            *(self.warehouse, self.table, rows, self.rules, self.stager),
-            new_keys_only=self.strategy == "append",
-            raw=extracted.rows,
-            load_id=self.load_id,
-        )
-        accepted, rejected = admission.accepted.count(), admission.rejected_count
-        dropped = counts["rows_before"] - accepted - rejected
-        counts.update(rows_dropped=dropped, rows_rejected=rejected, rows_after=accepted)
-        return admission.accepted
-
-    def _load(self, rows: DataFrame) -> DataFrame:
-        if self.strategy != "upsert":
-            return maintenance.load(self.warehouse, self.table, rows, self.strategy, self.load_id)
-        key, update_columns = self.rules.key, self.spec.get("update_columns")
-        return maintenance.upsert(self.warehouse, self.table, rows, key, update_columns, self.load_id)
+    def _extract(self) -> tuple[Extract, int]:
+        step = f"extract_{self.spec.get('type', 'csv')}"
+        with self.log.step(self.name, step, table=self.table) as logged:
+            extracted = extract(self.spark, self.spec, self.run_time, self.stager)
+            counters = {"rows_extracted": extracted.rows.count} | {
+                kind: partial(report, self.warehouse, f"{self.table}_{kind}", rows, self.load_id)
+                for kind, rows in extracted.findings.items()
+            }
+            logged.update(zip(counters, concurrently(self.spark, counters.values())))
+        return extracted, logged["rows_extracted"]
+
+    def _transform(self, extracted: Extract, rows_before: int) -> tuple[DataFrame, int | None]:
+        """The rows to load and, if they were screened and so are staged, their number."""
+        spec, required = self.spec.get("transformations"), self.rules.names if self.rules else ()
+        apply_spec = partial(transform, extracted.rows, spec, required, extracted.cleaner)
+        with self.log.step(self.name, "transform_data", table=self.table) as logged:
+            if self.rules is None:
+                rows = apply_spec()
+                logged.update(rows_before=rows_before, columns_after=rows.columns)
+                return rows, None
+
+            find_hot = partial(hot_keys_for, extracted.rows, self.rules)
+            rows, hot = concurrently(self.spark, (apply_spec, find_hot))
+            gate = Gate(self.warehouse, self.table, self.rules, self.strategy == "append")
+            admission = gate.admit(rows, self.stager, hot, self.load_id)
+            rows_after = admission.accepted.count()
+            logged.update(
+                rows_before=rows_before,
+                rows_dropped=rows_before - admission.rejected_count - rows_after,
+                rows_rejected=admission.rejected_count,
+                rows_after=rows_after,
+                columns_after=rows.columns,
+            )
+            return admission.accepted, rows_after
+
+    def _load(self, rows: DataFrame, known_count: int | None) -> tuple[DataFrame, int]:
+        target = (self.warehouse, self.table, rows)
+        with self.log.step(self.name, "load_data", table=self.table) as logged:
+            if self.strategy == "upsert":
+                operation, changed = "upsert_dataframe", self.spec.get("update_columns")
+                written = maintenance.upsert(*target, self.rules.key, changed, self.load_id)
+            else:
+                operation = "load_dataframe"
+                written = maintenance.load(*target, self.strategy, self.load_id)
+            count = logged["rows_loaded"] = written.count() if known_count is None else known_count
+        self.log.table_use(operation, self.table, count, self.strategy)
+        return written, count
 
     def _validate(self, written: DataFrame) -> None:
         results = validate(written, self.spec["validation"])

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import functools
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from tillhouse.plans import quality, standard_jobs
-from tillhouse.plans.jobs import FAILED, SUCCESS, TASK_STEP, JobResult, Run
+from tillhouse.plans.jobs import FAILED, JobResult, Run
 from tillhouse.plans.layout import create_tables
 from tillhouse.plans.marts import MARTS, refresh_mart
 from tillhouse.plans.run_log import error_text
@@ -54,36 +54,27 @@ def refresh_warehouse(
     create_tables(warehouse)
 
     def load(name: str, job: Callable) -> Callable[[], JobResult]:
-        return functools.partial(run.job, f"{name}_etl", job(sources[name]))
+        return partial(run.job, f"{name}_etl", job(sources[name]))
 
-    def task(name: str, action: Callable, *arguments: Any) -> Callable[[], JobResult]:
-        return functools.partial(_run_task, run, name, lambda: action(warehouse, *arguments))
+    def mart_task(mart: str) -> Callable[[], JobResult]:
+        return partial(run.task, mart, partial(refresh_mart, warehouse, mart, run_time))
 
+    check_quality = partial(quality.enforce, warehouse, checks, load_id=run.load_id("quality"))
     phases = (
         [load("users", standard_jobs.users_job), load("products", standard_jobs.products_job)],
         [load("sales", standard_jobs.sales_job)],
-        [task(mart, refresh_mart, mart, run_time) for mart in MARTS],
-        [task("quality", quality.enforce, checks, None, run.load_id("quality"))],
+        [mart_task(mart) for mart in MARTS],
+        [partial(run.task, "quality", check_quality)],
     )
     results: list[JobResult] = []
     for phase in phases:
-        attempts = (functools.partial(_with_one_retry, work, retry_delay) for work in phase)
+        attempts = (partial(_with_one_retry, work, retry_delay) for work in phase)
         results += concurrently(warehouse.spark, attempts)
         if any(result.outcome == FAILED for result in results):
             break
     return RefreshResult(results, run.finish("daily_refresh"))
 
 
-def _run_task(run: Run, name: str, action: Callable[[], Any]) -> JobResult:
-    try:
-        with run.log.step(name, TASK_STEP):
-            action()
-    except Exception as error:
-        logger.error("task %s failed: %s", name, error_text(error))
-        return JobResult(name, FAILED, error=error)
-    return JobResult(name, SUCCESS)
-
-
 def _with_one_retry(work: Callable[[], JobResult], delay: float) -> JobResult:
     result = work()
     # Failed checks are a finding about the data, and measuring again would not change it.

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import local_frame, now
+from tillhouse.session import now
 from tillhouse.storage.files import Location
 from tillhouse.storage.warehouse import Warehouse
 
@@ -93,9 +93,10 @@ class RunLog:
         self._store(load_folder(self._warehouse), entry)
         logger.info("%s on %s: %d rows %s", operation, table, rows, details)
 
-    def steps(self) -> DataFrame:
-        """This run's step entries so far."""
-        return local_frame(self._warehouse.spark, (e.values() for e in self._steps), STEP_SCHEMA)
+    @property
+    def step_count(self) -> int:
+        """The number of step entries so far."""
+        return len(self._steps)
 
     def _add_step(self, number: int, job_name: str, step: str, status: str, details: dict) -> None:
         entry = self._entry(number) | {"run_name": self.run_name, "job_name": job_name}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
+from tillhouse.functions.parsing import ISO_DATE
 from tillhouse.plans.layout import PRODUCTS, SALES, USERS
 
 Spec = Mapping[str, Any]
@@ -34,6 +35,11 @@ NO_REFUNDS = {"total_amount": {"min": 0}}
 KEEP_ALL_COLUMNS = {"missing_threshold": 1.0}
 
 
+def as_dates(*names: str) -> Spec:
+    """The part of a transform spec that converts columns of yyyy-MM-dd text."""
+    return {"type_mapping": dict.fromkeys(names, {"type": "datetime", "format": ISO_DATE})}
+
+
 def products_api_source(replies: str) -> Spec:
     """The source part of a job spec that reads products from a table of stored replies."""
     return {"type": "api", "endpoint": "products", "replies": replies, "schema": PRODUCT_RECORD}

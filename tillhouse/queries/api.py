@@ -40,6 +40,12 @@ def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("call_id", "page", "position", "complete", *sale.names)
 
 
+def api_call_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each paged call got, and whether it is complete or should be resumed from there."""
+    ends = paging.call_ends(paging.pages(read_table(spark, data_dir, "api_responses")))
+    return ends.select("call_id", "last_page", "complete")
+
+
 def api_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users in all replies, nested values whole. Calls without any payload are reported."""
     stored = read_table(spark, data_dir, "api_responses")

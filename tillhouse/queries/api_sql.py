@@ -24,27 +24,40 @@ API_PAYLOAD_PROFILE = """
           FROM api_responses)
 """
 
-API_PAGED_SCAN = f"""
-    WITH envelopes AS (
-        SELECT call_id, page,
+_PAGES_WITHOUT_GAP = f"""
+    envelopes AS (
+        SELECT call_id, endpoint, page,
                json_extract(CASE WHEN json_exists(payload, '$.data') THEN payload -> '$.data'
                                  WHEN json_exists(payload, '$.results') THEN payload -> '$.results'
                                  ELSE payload END, '$[*]') AS records,
                if(json_exists(payload, '$.pagination'), json_extract(payload, '$.pagination'),
                   json_extract(payload, '$.meta')) AS paging
-        FROM {ANSWERS} WHERE endpoint = 'sales' AND page >= 1
+        FROM {ANSWERS} WHERE page >= 1
         QUALIFY page = row_number() OVER (PARTITION BY call_id ORDER BY page)
     ), reached AS (
         SELECT *, min(page) FILTER (
                    len(records) = 0
                    OR page >= nullif({json_field("paging", "$.total_pages", "BIGINT")}, 0)
-               ) OVER (PARTITION BY call_id) AS last_page
+               ) OVER (PARTITION BY call_id) AS final_page
         FROM envelopes
+        QUALIFY page <= coalesce(final_page, page)
     )
+"""
+
+API_PAGED_SCAN = f"""
+    WITH {_PAGES_WITHOUT_GAP}
     SELECT call_id, page, position, complete, {json_fields("record", SALE)}
     FROM (SELECT call_id, page, generate_subscripts(records, 1)::INT AS position,
-                 last_page IS NOT NULL AS complete, unnest(records) AS record
-          FROM reached WHERE page <= coalesce(last_page, page))
+                 final_page IS NOT NULL AS complete, unnest(records) AS record
+          FROM reached WHERE endpoint = 'sales')
+"""
+
+API_CALL_ENDS = f"""
+    WITH {_PAGES_WITHOUT_GAP}
+    SELECT call_id, count(page) FILTER (len(records) > 0) AS last_page,
+           count(final_page) > 0 AS complete
+    FROM (SELECT DISTINCT call_id FROM api_responses WHERE page >= 1 AND attempt BETWEEN 1 AND 3)
+    LEFT JOIN reached USING (call_id) GROUP BY call_id
 """
 
 _USERS = "if(json_exists(payload, '$.users'), json_extract(payload, '$.users'), payload)"

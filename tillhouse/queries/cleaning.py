@@ -85,7 +85,8 @@ def convert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's dates: as ``_ts`` if the whole column converts, and as ``_text`` if not."""
     feed = read_table(spark, data_dir, "user_feed")
     dates = ("registration_date", "last_active", "closed_date")
-    users = casting.convert_types(feed, dict.fromkeys(dates, {"type": "datetime", "format": ISO_DATE}))
+    target = {"type": "datetime", "format": ISO_DATE}
+    users = casting.convert_types(feed, dict.fromkeys(dates, target))
     types = dict(users.dtypes)
     either_form = (
         (F.col(name) if types[name] == kind else F.lit(None).cast(kind)).alias(f"{name}_{suffix}")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.layout import PRODUCTS, SALES, USERS
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.warehouse import Warehouse
 
@@ -22,8 +24,8 @@ FEEDS = {USERS: "user_feed", PRODUCTS: "product_feed", SALES: "sales_feed"}
 def sandbox_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A new warehouse in which the named raw tables start out as their snapshots."""
     warehouse = Warehouse.sandbox(spark)
-    for table in tables:
-        warehouse.attach(table, table_path(data_dir, SNAPSHOTS[table]))
+    paths = {table: table_path(data_dir, SNAPSHOTS[table]) for table in tables}
+    concurrently(spark, (partial(warehouse.attach, table, path) for table, path in paths.items()))
     return warehouse
 
 

@@ -6,13 +6,17 @@ import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import money_or_zero
 from tillhouse.operators import constraints
 from tillhouse.operators.merge import ACTION
 from tillhouse.plans import standard_jobs
+from tillhouse.plans.admission import Gate, hot_keys_for
 from tillhouse.plans.findings import report
 from tillhouse.plans.jobs import Run, Spec
 from tillhouse.plans.layout import PRODUCTS, SALES, TABLES, USERS, create_tables, rejects_of
+from tillhouse.plans.transform import transform
 from tillhouse.queries.inputs import feed_source, sandbox_with
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import read_table, table_path
@@ -44,6 +48,18 @@ def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(warehouse, "sales_etl", standard_jobs.sales_job(feed_source(data_dir, SALES)))
 
 
+def sales_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the sales load: the rows and the amount that each reason would keep out."""
+    warehouse, rules = sandbox_with(spark, data_dir, USERS, PRODUCTS, SALES), TABLES[SALES]
+    feed = read_table(spark, data_dir, "sales_feed")
+    sales = transform(feed, {"filters": standard_jobs.NO_REFUNDS}, rules.names)
+    gate = Gate(warehouse, SALES, rules, new_keys_only=True)
+    screened = gate.screen(sales, hot_keys_for(feed, rules))
+    by_reason = screened.withColumn("reason", F.explode(constraints.REASONS)).groupBy("reason")
+    amount = money_or_zero(F.sum("total_amount"))
+    return by_reason.agg(F.count("*").alias("row_count"), amount.alias("amount"))
+
+
 def store_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files that stores drop, skipping broken ones, and return the loaded sales."""
     spec = {

@@ -58,6 +58,25 @@ PRODUCTS_CSV_LOAD = f"""
 
 SALES_CSV_LOAD = new_sales("wh_users", "wh_products")
 
+SALES_LOAD_REJECTS = f"""
+    WITH screened AS (
+        SELECT *, list_filter([
+                   if(sale_date IS NULL, 'sale_date:invalid', NULL),
+                   if(user_id IN (SELECT user_id FROM wh_users), NULL, 'user_id:unknown'),
+                   if(product_id IN (SELECT product_id FROM wh_products), NULL, 'product_id:unknown'),
+                   if(sale_id IN (SELECT sale_id FROM wh_sales), 'sale_id:already_stored', NULL)
+               ], lambda reason: reason IS NOT NULL) AS reasons
+        FROM (SELECT {with_typed_dates(_SALES)} FROM {cleaned("sales_feed")}) WHERE total_amount >= 0
+    )
+    SELECT reason, count(*) AS row_count, sum(total_amount)::DECIMAL(18,2) AS amount
+    FROM (SELECT unnest(reasons) AS reason, total_amount FROM screened
+          UNION ALL
+          SELECT 'sale_id:repeated', total_amount FROM screened WHERE reasons = []
+          QUALIFY row_number() OVER (PARTITION BY sale_id
+                                     ORDER BY extraction_timestamp, {listed(_SALES)}) > 1)
+    GROUP BY reason
+"""
+
 PRODUCTS_API_LOAD = f"""
     FROM (SELECT call_id, {with_typed_dates(PRODUCT)}, source_endpoint, extraction_timestamp
           FROM {COMPLETE_API_PRODUCTS})

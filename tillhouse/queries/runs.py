@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from tillhouse.plans.layout import (
     USERS,
 )
 from tillhouse.plans.refresh import refresh_warehouse
+from tillhouse.plans.standard_jobs import as_dates
 from tillhouse.queries.inputs import FEEDS, FEEDS_END_TIME, feed_source, sandbox_with
 from tillhouse.session import local_frame
 from tillhouse.sources.tables import read_table, table_path
@@ -32,12 +32,9 @@ logger = logging.getLogger(__name__)
 
 _JOB_NAMES = {USERS: "users_etl", PRODUCTS: "products_etl", SALES: "sales_etl"}
 _RELOAD_TRANSFORMS = {
-    USERS: {
-        "type_mapping": {"registration_date": "datetime", "last_active": "datetime"},
-        "filters": standard_jobs.ADULTS,
-    },
-    PRODUCTS: {"type_mapping": {"created_date": "datetime", "updated_date": "datetime"}},
-    SALES: {"type_mapping": {"sale_date": "datetime"}, "filters": standard_jobs.NO_REFUNDS},
+    USERS: {**as_dates("registration_date", "last_active"), "filters": standard_jobs.ADULTS},
+    PRODUCTS: as_dates("created_date", "updated_date"),
+    SALES: {**as_dates("sale_date"), "filters": standard_jobs.NO_REFUNDS},
 }
 # What adds up to the number and the revenue of the sales in a table.
 _CONTROL_TOTALS = {
@@ -160,7 +157,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reload(data_dir: str, table: str) -> Spec:
-    target: dict[str, Any] = {"table_name": table, "load_strategy": "replace"}
+    target = {"table_name": table, "load_strategy": "replace"}
     return {**feed_source(data_dir, table), "transformations": _RELOAD_TRANSFORMS[table], **target}
 
 

@@ -10,7 +10,7 @@ from tillhouse.operators.aggregates import aggregate
 from tillhouse.operators.features import add_features
 from tillhouse.operators.filters import filter_rows, spec_condition
 from tillhouse.plans.findings import summarize
-from tillhouse.plans.standard_jobs import ADULTS, NO_REFUNDS
+from tillhouse.plans.standard_jobs import ADULTS, NO_REFUNDS, as_dates
 from tillhouse.plans.transform import summarize_shapes, transform, transform_with_shapes
 from tillhouse.session import local_frame
 from tillhouse.sources.tables import read_table
@@ -131,7 +131,7 @@ def transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_step_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mean age per town, and return the rows and columns at each step on the way."""
     spec = {
-        "type_mapping": {"registration_date": "datetime", "last_active": "datetime"},
+        **as_dates("registration_date", "last_active"),
         "filters": ADULTS,
         "features": {"loaded": _date_parts("extraction_timestamp")},
         "aggregation": {"group_by": ["location"], "aggregations": {"age": ["mean", "count"]}},

@@ -13,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Streaming aggregates keep one state row per file or step, which belongs on disk, not on the heap.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs build wide plans, and tracking each expression's call site triples the cost of that.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes, and its steps share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming aggregates keep a state row per file or step. Those belong on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(name: str = "tillhouse") -> SparkSession:
-    """The session of the command line. Master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-        .getOrCreate()
-    )
+    """The running session, or a new one with ``SETTINGS``. Its size comes from ``spark-submit``."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def now() -> datetime:

@@ -16,15 +16,17 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import DataError
 from tillhouse.functions import csv_text
-from tillhouse.functions.columns import all_present, base_name
+from tillhouse.functions.columns import all_present, base_name, column
 from tillhouse.functions.parsing import parse_text
 from tillhouse.operators.categories import MAX_COLUMNS
 from tillhouse.operators.cleaning import DEFAULT_MISSING_THRESHOLD
 from tillhouse.operators.shaping import snake_case, standard_name, with_costly_column
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import Stager, stage
 
 logger = logging.getLogger(__name__)
 
+LARGE_FILE_BYTES = 1 << 20
 _LOGGED_NAMES = 100
 
 
@@ -52,13 +54,21 @@ def unreadable(inspected: DataFrame) -> DataFrame:
     return inspected.where("problem IS NOT NULL").select("file_path", "problem")
 
 
-def records(inspected: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per data record of the readable files: ``record_no`` from 1, and its ``fields``."""
-    numbered = readable(inspected).select(
-        *carried, F.posexplode(csv_text.split_records(F.col("content"))).alias("record_no", "text")
+def records(inspected: DataFrame, *carried: str, with_header: bool = False) -> DataFrame:
+    """One row per record of the readable files: its ``record_no`` and ``fields``.
+
+    Data records count from 1, and the header is record 0. Those of large files are dealt out to
+    all tasks before they are taken apart; those of the others need no shuffle.
+    """
+    numbered = F.posexplode(csv_text.split_records(F.col("content"))).alias("record_no", "text")
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    of_small, of_large = (
+        readable(inspected).where(size).select(*carried, numbered) for size in (~is_large, is_large)
     )
-    fields = csv_text.split_fields(F.col("text"))
-    return with_costly_column(numbered.where("record_no > 0"), "fields", fields).drop("text")
+    tasks = shuffle_partitions(inspected.sparkSession)
+    texts = of_small.union(of_large.repartition(tasks, "record_no", "text"))
+    texts = texts if with_header else texts.where("record_no > 0")
+    return with_costly_column(texts, "fields", csv_text.split_fields(F.col("text"))).drop("text")
 
 
 def scan(inspected: DataFrame, schema: StructType) -> DataFrame:
@@ -70,16 +80,16 @@ def scan(inspected: DataFrame, schema: StructType) -> DataFrame:
     standard = F.transform("header", lambda name: standard_name(name))
     places = F.array(*(F.array_position("standard", name).cast("int") - 1 for name in schema.names))
     located = inspected.withColumn("standard", standard).withColumn("places", places)
-
-    def value(index: int) -> Column:
-        text = csv_text.null_if_missing(F.get("fields", F.col("places")[index]))
-        return parse_text(text, schema[index].dataType).alias(schema.names[index])
-
-    return records(located, "file_path", "places").select(
-        "file_path",
-        "record_no",
-        base_name(F.col("file_path")).alias("source_file"),
-        *map(value, range(len(schema))),
+    texts = (
+        csv_text.null_if_missing(F.get("fields", F.col("places")[index])).alias(name)
+        for index, name in enumerate(schema.names)
+    )
+    values = (parse_text(column(field.name), field.dataType).alias(field.name) for field in schema)
+    source_file = base_name(F.col("file_path")).alias("source_file")
+    return (
+        records(located, "file_path", "places")
+        .select("file_path", "record_no", *texts)
+        .select("file_path", "record_no", source_file, *values)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv_text
 from tillhouse.functions.parsing import TEXT_RANK, type_name, type_rank
 from tillhouse.operators.shaping import standard_name, with_costly_column
-from tillhouse.sources.csv_drops import readable
+from tillhouse.sources.csv_drops import readable, records
 
 SAMPLE_RECORDS = 5
 
@@ -46,13 +46,10 @@ def inferred_types(inspected: DataFrame) -> DataFrame:
 
     ``text_file_count`` shows how many files keep a column from being a number.
     """
-    texts = F.posexplode(csv_text.split_records(F.col("content"))).alias("record_no", "text")
-    # The header stays in as record 0, so that a file without data still counts for its names.
-    records = readable(inspected).select("file_path", "header", texts)
-    is_data = F.col("record_no") > 0
-    records = records.withColumn("fields", F.when(is_data, csv_text.split_fields(F.col("text"))))
-    cells = records.select("*", F.posexplode("header").alias("index", "column_name"))
-    rank = _rank_at(F.col("fields"), F.col("index"))
+    # The header stays in, without a rank, so that a file without data still counts for its names.
+    rows = records(inspected, "file_path", "header", with_header=True)
+    cells = rows.select("*", F.posexplode("header").alias("index", "column_name"))
+    rank = F.when(F.col("record_no") > 0, _rank_at(F.col("fields"), F.col("index")))
     per_file = (
         cells.select("file_path", "column_name", "record_no", rank.alias("rank"))
         .groupBy("file_path", "column_name")

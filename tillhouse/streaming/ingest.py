@@ -7,12 +7,14 @@ is the state, and each batch is held against it.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.constraints import Rules
 from tillhouse.operators.skew import mark_first
-from tillhouse.plans.admission import admit
+from tillhouse.plans.admission import Gate, hot_keys_for
 from tillhouse.plans.layout import PRODUCTS, SALES, TABLES, create_tables
 from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
@@ -29,38 +31,34 @@ PRODUCT_RULES = dataclasses.replace(TABLES[PRODUCTS], keep="latest", null_invali
 
 def ingest_sales(feed: DataFrame, warehouse: Warehouse) -> None:
     """Append the first valid row of each sale, once. Later copies and corrections are rejected."""
-    create_tables(warehouse, SALES)
-
-    def load(batch: DataFrame, load_id: str) -> None:
-        if warehouse.has_load(SALES, load_id):
-            return
-        with temporary_stages(warehouse.spark) as stager:
-            new_sales, _ = admit(
-                *(warehouse, SALES, batch.distinct(), SALE_RULES, stager),
-                new_keys_only=True,
-                raw=batch,
-                load_id=load_id,
-            )
-            warehouse.append(SALES, new_sales, load_id)
-
-    process_available(feed, warehouse, "sales_ingest", load)
+    gate = Gate(warehouse, SALES, SALE_RULES, new_keys_only=True)
+    _load_through(gate, feed, "sales_ingest", partial(warehouse.append, SALES))
 
 
 def upsert_products(feed: DataFrame, warehouse: Warehouse) -> None:
     """Keep the latest version of each product, in whatever order the versions arrive."""
-    create_tables(warehouse, PRODUCTS)
     rules = PRODUCT_RULES
 
-    def upsert(batch: DataFrame, load_id: str) -> None:
-        if warehouse.has_load(PRODUCTS, load_id):
+    def keep_latest(arrived: DataFrame, load_id: str) -> None:
+        # The stored version competes with the batch's best, so no key has over two rows.
+        versions = warehouse.read(PRODUCTS).unionByName(arrived)
+        latest = mark_first(versions, rules.key, rules.preference, hot=(), flag="is_latest")
+        warehouse.rewrite(PRODUCTS, latest.where("is_latest").drop("is_latest"), load_id=load_id)
+
+    _load_through(Gate(warehouse, PRODUCTS, rules), feed, "product_upsert", keep_latest)
+
+
+def _load_through(
+    gate: Gate, feed: DataFrame, name: str, store: Callable[[DataFrame, str], object]
+) -> None:
+    warehouse = gate.warehouse
+    create_tables(warehouse, gate.table)
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        if warehouse.has_load(gate.table, load_id):
             return
         with temporary_stages(warehouse.spark) as stager:
-            arrived, _ = admit(
-                warehouse, PRODUCTS, batch.distinct(), rules, stager, raw=batch, load_id=load_id
-            )
-            # The stored version competes with the batch's best, so no key has over two rows.
-            versions = warehouse.read(PRODUCTS).unionByName(arrived)
-            latest = mark_first(versions, rules.key, rules.preference, (), "is_latest")
-            warehouse.rewrite(PRODUCTS, latest.where("is_latest").drop("is_latest"), load_id=load_id)
-
-    process_available(feed, warehouse, "product_upsert", upsert)
+            hot = hot_keys_for(batch, gate.rules)
+            store(gate.admit(batch.distinct(), stager, hot, load_id).accepted, load_id)
+
+    process_available(feed, warehouse, name, load)
