@@ -14,14 +14,17 @@ import pyarrow.parquet as pq
 from tests.support import data_folder
 
 TEXTS = [
-    "Tarn", "tarn", "Tarn ", "", " ", "NA", "null", "O'Dell", "café", "café", "￮",
+    "Tarn", "tarn", "Tarn ", "", " ", "NA", "null", "O'Dell", "café", "cafe\u0301", "\uffee",
     "\U0001f994", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "a.b`c", "#first",
 ]
 DATE_TEXTS = [
-    "2024-03-10", "2024-03-10", "2024-02-29", "2024-07-01", "2023-12-31", "0001-01-01", "9999-12-31",
+    "2024-03-10", "2024-03-10", "2024-02-29", "2024-07-01", "2023-12-31",
+    "0001-01-01", "9999-12-31",
     "2023-02-29", "0000-01-01", "2024-3-10", " 2024-03-10", "2024-03-10\n", "",
 ]
-DAYS = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 10), date(2024, 5, 31), date(2024, 6, 1)]
+DAYS = [
+    date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 10), date(2024, 5, 31), date(2024, 6, 1),
+]
 # The first does not exist in New York, and the second exists there twice.
 MOMENTS = [
     datetime(2024, 3, 10, 2, 30),
@@ -41,11 +44,13 @@ HEADER = (
 SALE_LINES = "".join(f"S{n},{n},P1,1,2.50,2.50,2024-08-0{n},Tarn,cash\n" for n in range(1, 10))
 CSV_FILES = [
     f"{HEADER}\n{SALE_LINES}{SALE_LINES}",
-    f"﻿\r\n{HEADER}\r\n\r\n" + SALE_LINES.replace("\n", "\r\n"),
-    f'{HEADER}\nS1,007,P1,1,1.005,-0.004,2024-02-29,"Tarn, ""Upper""\nEnd",a"b\nS2,+1,P1,1,1,1,x,T,c',
-    f"{HEADER}\nS3,1,P1,2147483648,1e3,.5,2024-02-30, Tarn ,NA\nS4,1,P1,1,1,-1,2024-01-01,T,c\nS5,2",
+    f"\ufeff\r\n{HEADER}\r\n\r\n" + SALE_LINES.replace("\n", "\r\n"),
+    f'{HEADER}\nS1,007,P1,1,1.005,-0.004,2024-02-29,"Tarn, ""Upper""\nEnd",a"b\n'
+    + "S2,+1,P1,1,1,1,x,T,c",
+    f"{HEADER}\nS3,1,P1,2147483648,1e3,.5,2024-02-30, Tarn ,NA\n"
+    + "S4,1,P1,1,1,-1,2024-01-01,T,c\nS5,2",
     f'{HEADER},Till Note\nS1,9223372036854775808,P1,1,9999999999.995,1,2024-01-01,"",cash,x\ry\n""',
-    "sale_id,Sale-ID,#,Straße  ,İ\nS1,S2,1,2.5,x\n",
+    "sale_id,Sale-ID,#,Straße \u00a0,İ\nS1,S2,1,2.5,x\n",
     HEADER,
     f'{HEADER}\nS1,"never closed',
     f'{HEADER}\nS1,"1"2',
@@ -94,9 +99,14 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
 
     def sale(sale_id, dates, needed):
         keys = pick([1] * 15 + list(range(45)), needed), pick(product_ids, needed)
-        amounts = pick([1, 1, 0, -3, 20, 40_000], needed), pick(AMOUNTS, needed), pick(AMOUNTS, needed)
+        quantities = [1, 1, 0, -3, 20, 40_000]
+        amounts = [pick(choices, needed) for choices in (quantities, AMOUNTS, AMOUNTS)]
         return sale_id, *keys, *amounts, pick(dates, needed), pick(TEXTS, 0.1), pick(METHODS)
 
+    def promo_code():
+        # With an odd seed, the column is filled often enough to survive cleaning.
+        return pick(["STAFF", "X"], 0.3 if seed % 2 else 0.8)
+
     def with_copies(rows):
         return rows + rows[::7] + rows[:1] * (len(rows) // 2)
 
@@ -109,13 +119,19 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "wh_products": [(*product(key, DAYS, 0), *lineage(0.1)) for key in product_ids[:20]],
         "wh_sales": [(*sale(f"S{n}", DAYS, 0), *lineage(0.1)) for n in range(2, 150)],
         "user_feed": with_copies(
-            [(*user(pick(range(90)), DATE_TEXTS, 0.05), pick(TEXTS, 0.7), *lineage(0)) for _ in range(150)]
+            [
+                (*user(pick(range(90)), DATE_TEXTS, 0.05), pick(TEXTS, 0.7), *lineage(0))
+                for _ in range(150)
+            ]
         ),
         "product_feed": with_copies(
             [(*product(pick(product_ids), DATE_TEXTS, 0.05), *lineage(0)) for _ in range(150)]
         ),
         "sales_feed": with_copies(
-            [(*sale(pick(sale_ids), DATE_TEXTS, 0.03), pick(["STAFF", "X"], 0.3 if seed % 2 else 0.8), *lineage(0)) for _ in range(600)]
+            [
+                (*sale(pick(sale_ids), DATE_TEXTS, 0.03), promo_code(), *lineage(0))
+                for _ in range(600)
+            ]
         ),
         "landing_files": [(*file, MOMENTS[0]) for file in files],
         "api_responses": _replies(),
@@ -131,7 +147,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     """Write rows as the input table ``name``, in that table's usual schema."""
     schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, folder / f"{name}.parquet")
 
 
@@ -143,7 +160,10 @@ def _replies() -> list[tuple]:
     users = [user | {"tags": ["a", 1, None]}, {"address": {}, "tags": []}, {"address": []}, "{}"]
     profile = {"a.b": 1, "a": {"b": "later", "c": {}}, "A": [{"z": "é", "y": None}], "": None}
     page = [{"sale_id": "S1", "quantity": 1}, None]
-    paged = lambda total, key="data", facts="pagination": {key: page, facts: {"total_pages": total}}
+
+    def paged(total, key="data", facts="pagination"):
+        return {key: page, facts: {"total_pages": total}}
+
     calls = [
         ("products", {0: [(503, products), (200, "[{"), (200, products), (200, [product])]}),
         ("products", {0: [(301, product)]}),
@@ -166,7 +186,7 @@ def _replies() -> list[tuple]:
     ]
     replies = (
         (call_id, endpoint, number, attempt, status, "text/html")
-        + (body if body is None or isinstance(body, str) else json.dumps(body), MOMENTS[attempt - 1])
+        + (body if isinstance(body, str | None) else json.dumps(body), MOMENTS[attempt - 1])
         for call_id, (endpoint, pages) in enumerate(calls)
         for number, attempts in pages.items()
         for attempt, (status, body) in enumerate(attempts, start=1)

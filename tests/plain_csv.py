@@ -14,7 +14,7 @@ Files = dict[str, str | None]
 
 def parse(content: str | None) -> tuple[list[str], list[list[str | None]]] | None:
     """The header and the records of a file, or None if it is unreadable."""
-    text = (content or "").removeprefix("﻿")
+    text = (content or "").removeprefix("\ufeff")
     records, fields, at = [], [], 0
 
     def line_end() -> int:
@@ -63,7 +63,8 @@ def snake(name: str) -> str:
 
 
 def integer(text: str | None, bits: int = 64) -> int | None:
-    fits = text and re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = text and re.fullmatch("-?[0-9]+", text) and -limit <= int(text) < limit
     return int(text) if fits else None
 
 
@@ -164,7 +165,7 @@ def standardize_headers(files: Files) -> list[tuple]:
 
 def store_files_load(files: Files) -> list[tuple]:
     distinct = {
-        (path.split("/")[-1], frozenset(pair for pair in zip(header, record) if pair[1] is not None))
+        (path.split("/")[-1], frozenset(pair for pair in zip(header, record) if pair[1]))
         for path, header, records in _readable(files)
         for record in records
     }

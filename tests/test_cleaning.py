@@ -24,7 +24,8 @@ SCHEMA = "`a number` double, `a.word` string, n bigint"
 
 
 def distinct_in_pandas(table):
-    return pd.DataFrame(table, columns=["a number", "a.word", "n"]).astype({"a number": float}).drop_duplicates()
+    in_pandas = pd.DataFrame(table, columns=["a number", "a.word", "n"])
+    return in_pandas.astype({"a number": float}).drop_duplicates()
 
 
 @given(TABLES, st.sampled_from([0.0, 0.25, 0.5, 1.0]))
@@ -53,7 +54,8 @@ def test_a_column_that_is_exactly_half_null_stays(frame):
 
 @pytest.mark.parametrize(("copied", "others", "sparse"), [("NULL", "1", []), ("1", "NULL", ["x"])])
 def test_a_flood_of_copies_does_not_decide_which_columns_stay(spark, copied, others, sparse):
-    table = spark.range(100_000).selectExpr("least(id, 999) id", f"if(id < 999, {others}, {copied}) x")
+    value = f"if(id < 999, {others}, {copied}) AS x"
+    table = spark.range(100_000).selectExpr("least(id, 999) AS id", value)
     assert sparse_columns(table, 0.5) == sparse
     assert sparse_columns(table, 0.5, distinct_rows=False) != sparse
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests import plain_csv
 from tests.odd_tables import write_odd_tables, write_table
-from tests.support import assert_same_tuples, data_folder, rows, values
+from tests.support import assert_same_tuples, data_folder, rows
 from tillhouse.errors import DataError
 from tillhouse.queries import files, loads
 from tillhouse.session import as_schema
@@ -53,7 +53,9 @@ def test_every_short_text_is_split_as_the_plain_parser_splits_it(frame):
     assert_parsed_alike(frame, ["".join(text) for text in itertools.chain(*short)])
 
 
-PIECES = st.sampled_from(["a", "b", " ", ",", ",", "\n", "\r\n", '"x,\n"', '""', "\\", "﻿", " "])
+PIECES = st.sampled_from(
+    ["a", "b", " ", ",", ",", "\n", "\r\n", '"x,\n"', '""', "\\", "\ufeff", "\u2028"]
+)
 
 
 @given(st.lists(st.lists(PIECES, max_size=25).map("".join), min_size=100, max_size=100))
@@ -68,7 +70,7 @@ def test_long_fields_and_long_files_do_not_exhaust_the_stack(frame):
 
 
 def test_each_unreadable_file_is_reported_with_its_problem(spark, tmp_path):
-    contents = {"good": b"a\n1", "twice": b"a,a", "ragged": b"a\n1,2", "empty": b"", "bytes": b"\xff"}
+    contents = dict(good=b"a\n1", twice=b"a,a", ragged=b"a\n1,2", empty=b"", bytes=b"\xff")
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_bytes(content)
     paths = [tmp_path / f"{name}.csv" for name in [*contents, "absent"]]

@@ -12,6 +12,8 @@ from tillhouse.errors import DataError, TableExistsError
 from tillhouse.operators.profiling import sql_columns
 from tillhouse.storage.database import Database
 
+SKIPPED_IN_NEW_YORK = datetime(2024, 3, 10, 2, 30, 0, 1)
+
 
 @pytest.fixture
 def database(spark):
@@ -21,7 +23,7 @@ def database(spark):
 def test_awkward_values_survive(database, frame):
     table = frame(
         "id bigint, `a \"b\"` string, long string, amount decimal(12,2), at timestamp_ntz, on date",
-        (1, "\U0001f994" * 3, "x" * 40_000, Decimal("-0.01"), datetime(2024, 3, 10, 2, 30, 0, 1), None),
+        (1, "\U0001f994" * 3, "x" * 40_000, Decimal("-0.01"), SKIPPED_IN_NEW_YORK, None),
         (2, " a ", "", None, None, date(2024, 2, 29)),
         (3, None, None, Decimal("9999999999.99"), None, date(1999, 1, 1)),
     )

@@ -34,7 +34,7 @@ def test_distinct_counts_are_close_for_every_period(spark, data_dir):
     sales = in_pandas(data_dir, "wh_sales")
     day = sales.sale_date.astype(str)
     exact = pd.concat(
-        sales.groupby(period).agg({"sale_id": "size", "user_id": "nunique", "product_id": "nunique"})
+        sales.groupby(period).agg(dict(sale_id="size", user_id="nunique", product_id="nunique"))
         for period in (day, day.str[:7], day.map(lambda _: "all"))
     )
     found = checks.approx_period_uniques(spark, data_dir).toPandas().set_index("period")
@@ -90,7 +90,8 @@ def test_held_out_activity_scores_match_both_baselines(spark, size):
 
     known = found.dropna(subset="label")
     labels = known.label.astype(bool)
-    latest = pd.to_datetime(in_pandas(data_folder(size), "wh_sales").groupby("user_id").sale_date.max())
+    by_user = in_pandas(data_folder(size), "wh_sales").groupby("user_id")
+    latest = pd.to_datetime(by_user.sale_date.max())
     model_area = area_under_curve(known.score, labels)
     recency_area = area_under_curve(latest.reindex(known.index), labels)
     error, constant_error = ((known.score - labels) ** 2).mean(), labels.var(ddof=0)
@@ -158,7 +159,8 @@ def test_the_forecast_beats_each_stores_mean(spark, size):
     means = training.store_location.value_counts() / (first_day - sales.sale_date.min()).days
     actual = sales.groupby(["store_location", "sale_date"]).size().to_dict()
     assert len(found) == 28 * len(means)
-    assert list(found.actual_sales) == [actual.get(k, 0) for k in zip(found.store_location, found.date)]
+    store_days = zip(found.store_location, found.date)
+    assert list(found.actual_sales) == [actual.get(store_day, 0) for store_day in store_days]
     baseline = ((found.store_location.map(means) - found.actual_sales) ** 2).sum()
     assert ((found.predicted_sales - found.actual_sales) ** 2).sum() < baseline
 
@@ -166,8 +168,8 @@ def test_the_forecast_beats_each_stores_mean(spark, size):
 def test_the_forecast_does_not_see_the_days_that_it_predicts(spark, data_dir):
     sales, first_day = read_table(spark, data_dir, "wh_sales"), date(2024, 5, 20)
     with_future, without = (
-        rows(forecast.forecast_store_sales(s, first_day, 28), "store_location", "date", "predicted_sales")
-        for s in (sales, sales.where(F.col("sale_date") < first_day))
+        rows(forecast.forecast_store_sales(known, first_day, 28).drop("actual_sales"))
+        for known in (sales, sales.where(F.col("sale_date") < first_day))
     )
     assert_same_tuples(with_future, without)
     assert all(0 <= predicted < np.inf for *_, predicted in with_future)
@@ -175,7 +177,8 @@ def test_the_forecast_does_not_see_the_days_that_it_predicts(spark, data_dir):
 
 def test_a_steady_store_is_forecast_exactly_from_a_single_day(frame):
     sales = frame("store_location string, sale_date date", *[("Tarn", AS_OF - timedelta(1))] * 3)
-    assert values(forecast.forecast_store_sales(sales, AS_OF, 2), "predicted_sales") == pytest.approx([3, 3])
+    predicted = values(forecast.forecast_store_sales(sales, AS_OF, 2), "predicted_sales")
+    assert predicted == pytest.approx([3, 3])
     assert forecast.forecast_store_sales(sales.limit(0), AS_OF, 2).isEmpty()
 
 

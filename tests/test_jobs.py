@@ -41,7 +41,8 @@ EXPORTS = {
 P1,Kettle,Kitchen,20.00,"Boils, fast",Acme,2024-01-01,2024-01-01
 P2,Spade,Garden,9.50,Digs,Acme,2024-01-01,2024-01-01
 """,
-    "sales": """sale_id,user_id,product_id,quantity,unit_price,total_amount,sale_date,store_location,payment_method
+    "sales": """sale_id,user_id,product_id,quantity,unit_price,total_amount,\
+sale_date,store_location,payment_method
 S1,1,P1,1,20.00,20.00,2024-06-01,Tarn,card
 S1,1,P1,2,20.00,40.00,2024-06-01,Tarn,card
 S2,1,P2,1,9.50,9.51,2024-06-01,Tarn,cash
@@ -120,7 +121,8 @@ def test_a_strict_job_skips_and_reports_broken_files(warehouse, tmp_path):
     (tmp_path / "good.csv").write_text("Sale ID,Rare\nS1,\nS2,\nS3,x\n")
     (tmp_path / "broken.csv").write_text('Sale ID\n"S4')
     paths = [tmp_path / name for name in ("good.csv", "broken.csv", "absent.csv")]
-    Run(warehouse, "run").job("job", {"file_paths": paths, "strict": True, "table_name": "t"}).checked()
+    spec = {"file_paths": paths, "strict": True, "table_name": "t"}
+    Run(warehouse, "run").job("job", spec).checked()
     assert warehouse.read("t").columns == ["sale_id", "source_file", "extraction_timestamp"]
     assert (warehouse.read("t").count(), warehouse.read("t_skipped_files").count()) == (3, 2)
 
@@ -198,10 +200,13 @@ def test_the_daily_refresh_fills_all_tables_despite_one_outage(warehouse, source
     assert rows(warehouse.read(JOB_LOGS), "records_loaded", "error_message") == [(6, None)]
 
 
-def test_a_restarted_refresh_repeats_no_load_and_reports_failed_checks(warehouse, sources, monkeypatch):
+def test_a_restarted_refresh_repeats_no_load_and_reports_failed_checks(
+    warehouse, sources, monkeypatch
+):
     checks = [quality.Check("many_sales", SALES, "count(*)", ">", 2)]
     fail_first(monkeypatch, marts, "store_mart", 2, lambda _, mart, *rest: mart == USER_MART)
-    first, second = (refresh.refresh_warehouse(warehouse, RUN_DATE, sources, checks, 0) for _ in "12")
+    first = refresh.refresh_warehouse(warehouse, RUN_DATE, sources, checks, retry_delay=0)
+    second = refresh.refresh_warehouse(warehouse, RUN_DATE, sources, checks, retry_delay=0)
     assert "quality" not in [task.name for task in first.tasks]
     assert [task.outcome for task in second.tasks] == ["skipped"] * 3 + ["success"] * 3 + ["failed"]
     assert second.failed_checks == ["many_sales"]
@@ -251,5 +256,9 @@ def test_the_command_line(warehouse, sources, tmp_path, capsys):
     (document,) = (tmp_path / "page").glob("*.json")
     assert json.loads(document.read_text())["metrics"]["total_revenue"] == 29.51
 
+    embedded = "jdbc:derby:memory:command_line;create=true"
+    assert run("to-database", USERS, embedded, "--key", "user_id") == (0, "2 rows loaded\n")
+    assert run("archive", SALES) == (0, "2 rows archived\n")
+
     assert run("stream", "steps", step_folder(warehouse), "--format", "json")[0] == 0
     assert values(warehouse.read(STEP_STATUS), "outcome") == ["error"] + ["success"] * 13

@@ -1,4 +1,4 @@
-"""Parsing JSON, reading its fields and flattening it. The broken texts are made up for the tests."""
+"""Parsing JSON, reading its fields and flattening it. The broken texts are made up."""
 
 import json
 from decimal import Decimal
@@ -11,7 +11,7 @@ from tillhouse.sources import json_leaves, json_text, landing
 VALID = ["1", " null\r\n", '"a"', "[]", '{"a":1,"a":2}', "-0.0e+5", '"\\ud83e\\udd94"', "[[[[]]]]"]
 INVALID = [
     "", " ", "01", "1.", "+1", "NaN", "Infinity", "tru", "'a'", '"a\tb"', "[1,]", "{a:1}", "1,2",
-    "1]", "1] x", "404 Not Found", "{}{}", "[1]]", "﻿1", "1 // note", '"\\x"', "[", "1,",
+    "1]", "1] x", "404 Not Found", "{}{}", "[1]]", "\ufeff1", "1 // note", '"\\x"', "[", "1,",
 ]
 
 
@@ -47,7 +47,10 @@ def test_values_of_another_kind_are_null(frame):
 
 
 def test_without_a_schema_the_fields_of_all_records_are_found(frame):
-    texts = ['{"id": 1, "geo": {"lat": 1.5}, "mixed": 1}', '{"id": 2, "mixed": "x", "t": [], "e": {}}']
+    texts = [
+        '{"id": 1, "geo": {"lat": 1.5}, "mixed": 1}',
+        '{"id": 2, "mixed": "x", "t": [], "e": {}}',
+    ]
     found = flatten_structs(json_text.record_fields(records(frame, *texts, "5").drop("text")))
     assert sorted(found.columns) == ["e", "geo.lat", "id", "mixed", "t"]
     assert rows(found, "id", "`geo.lat`", "mixed", "t") == [
@@ -70,7 +73,8 @@ def test_lines_are_read_from_a_folder_and_corrupt_ones_keep_their_text(spark, tm
 
 
 def test_files_of_unknown_formats_are_listed(frame):
-    files = frame("file_path string, file_format string", ("a", "CSV"), ("b", "Xml"), ("c", "parquet"))
+    formats = {"a": "CSV", "b": "Xml", "c": "parquet"}
+    files = frame("file_path string, file_format string", *formats.items())
     assert rows(landing.unsupported_files(files)) == [("b", "Xml")]
 
 

@@ -15,9 +15,12 @@ from tillhouse.sources.listing import inventory, list_tree
 from tillhouse.sources.tables import read_table
 from tillhouse.storage import lake
 
-LISTING = "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string, storage_class string"
+LISTING = (
+    "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string, "
+    "storage_class string"
+)
 OLD, RUN_TIME = datetime(2025, 1, 1), datetime(2025, 4, 1)
-AWKWARD_TEXT = st.text('a ,"\\\r\n\t#\x00﻿ \U0001f994', max_size=6) | st.none()
+AWKWARD_TEXT = st.text('a ,"\\\r\n\t#\x00\ufeff\u2028\U0001f994', max_size=6) | st.none()
 
 
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=60, max_size=60))
@@ -61,7 +64,8 @@ def test_a_backup_replaces_only_the_one_of_the_same_moment(spark, tmp_path):
     lake.write_backup(spark.range(2), root, "t", RUN_TIME)
     later = lake.write_backup(spark.range(3), root, "t", RUN_TIME)
     assert later == "backups/t/2025/04/01/t_20250401_000000.csv"
-    assert [lake.read_backup(spark, root, key, schema).count() for key in (earlier, later)] == [1, 3]
+    assert lake.read_backup(spark, root, earlier, schema).count() == 1
+    assert lake.read_backup(spark, root, later, schema).count() == 3
 
 
 def test_an_inventory_takes_a_prefix_or_one_key(frame):
@@ -94,7 +98,8 @@ def test_after_archiving_nothing_is_left_to_move_and_no_content_is_lost(spark):
 def test_an_original_stays_if_another_takes_its_place_in_the_archive(frame):
     keys = {"data/raw/archive/x": "one", "data/raw/data/raw/x": "two"}
     listing = frame(LISTING, *((key, 1, OLD, etag, None) for key, etag in keys.items()))
-    after = lake_archive.listing_after(listing, lake_archive.plan_moves(listing, RUN_TIME), RUN_TIME)
+    moves = lake_archive.plan_moves(listing, RUN_TIME)
+    after = lake_archive.listing_after(listing, moves, RUN_TIME)
     assert dict(rows(after, "object_key", "etag")) == {
         "archive/archive/x": "two",
         "data/raw/archive/x": "one",

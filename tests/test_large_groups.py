@@ -53,7 +53,8 @@ def test_medians_are_exact_in_huge_and_tiny_groups(frame):
     dice, groups = random.Random(3), defaultdict(list)
     for _ in range(6000):
         key = dice.choice([0, 1, dice.randrange(900)])
-        groups[key].append(Decimal(dice.randrange(-3, 4) if key == 1 else dice.randrange(10**9)) / 100)
+        cents = dice.randrange(-3, 4) if key == 1 else dice.randrange(10**9)
+        groups[key].append(Decimal(cents) / 100)
     table = frame("k int, x decimal(12,2)", *((k, x) for k in groups for x in [*groups[k], None]))
     expected = sorted((key, statistics.median(found)) for key, found in groups.items())
     assert rows(exact_medians(table, ["k"], "x", "median")) == expected

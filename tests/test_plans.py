@@ -65,7 +65,7 @@ def daily_mart(spark, data_dir):
 def test_plans_stay_in_the_jvm_with_few_shuffles_and_no_forced_broadcast(plan_of, query, shuffles):
     found = operators(plan_of(query))
     assert found.count("Exchange") <= shuffles
-    assert not [name for name in found if re.search("Python|Arrow|Pandas|Cartesian|Broadcast", name)]
+    assert not re.search("Python|Arrow|Pandas|Cartesian|Broadcast", " ".join(found))
 
 
 def test_a_filter_spec_reaches_the_scan(plan_of):
@@ -88,6 +88,8 @@ def test_the_latest_sales_are_found_without_sorting_the_table(plan_of):
     assert "TakeOrderedAndProject" in found and "Sort" not in found
 
 
-@pytest.mark.parametrize("query", [api.api_keyed_records, api.api_paged_scan, files.jsonl_files_scan])
+@pytest.mark.parametrize(
+    "query", [api.api_keyed_records, api.api_paged_scan, files.jsonl_files_scan]
+)
 def test_each_document_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1

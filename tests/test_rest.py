@@ -89,13 +89,14 @@ def test_the_wait_between_attempts_doubles(frame):
 
 
 def test_paged_calls_are_followed_to_their_ends(frame):
-    stored = rest.fetch_pages(frame(CALLS, (1, "counted"), (2, "uncounted"), (3, "breaking")), SERVICE)
+    calls = frame(CALLS, (1, "counted"), (2, "uncounted"), (3, "breaking"))
+    stored = rest.fetch_pages(calls, SERVICE)
     assert values(stored.where("call_id = 1"), "page") == [1, 2, 3, 4, 5]
     ends = paging.call_ends(paging.pages(stored))
-    assert rows(ends, "call_id", "last_page", "complete") == [(1, 5, True), (2, 5, True), (3, 2, False)]
+    assert rows(ends.drop("next_requested")) == [(1, 5, True), (2, 5, True), (3, 2, False)]
     assert rows(paging.troubled_calls(ends)) == [(3, 2, "broke off")]
     records = record_fields(paging.paged_records(stored, ends), as_schema("n int"))
-    assert rows(records.where("call_id = 3"), "n", "source_endpoint") == [(1, "breaking"), (2, "breaking")]
+    assert values(records.where("source_endpoint = 'breaking'"), "n") == [1, 2]
 
 
 def live_job(endpoint, **more):

@@ -120,6 +120,16 @@ def test_a_step_is_paired_with_its_ending_whichever_comes_first(warehouse, deliv
     ]
 
 
+def test_a_file_is_read_however_old_it_is_when_it_arrives(warehouse, deliver, tmp_path):
+    job = monitors.monitor_files, standard_jobs.SALES_FEED
+    deliver(*job, raw_sale("S1", 5))
+    delayed = tmp_path / "inbox" / "delayed.parquet"
+    delayed.write_bytes(next((tmp_path / "inbox").glob("*.parquet")).read_bytes())
+    os.utime(delayed, (86_400, 86_400))
+    deliver(*job)
+    assert values(warehouse.read(monitors.FILE_QUALITY), "row_count") == [2]
+
+
 def test_csv_files_are_streamed_oldest_first_with_their_lineage(spark, warehouse, tmp_path):
     header = ",".join([*TABLES[SALES].names[:-2], "promo_code"])
     inbox = tmp_path / "inbox"
@@ -127,7 +137,8 @@ def test_csv_files_are_streamed_oldest_first_with_their_lineage(spark, warehouse
     for day, name in enumerate(["till b.csv", "till a.csv"], start=1):
         (inbox / name).write_text(f"{header}\nS1,1,P1,{day},2.50,2.50,2024-07-01,Tarn,cash,\n")
         os.utime(inbox / name, (day * 86_400, day * 86_400))
-    ingest.ingest_sales(arriving_files(spark, str(inbox), standard_jobs.SALES_FEED, "csv", 1), warehouse)
+    feed = arriving_files(spark, str(inbox), standard_jobs.SALES_FEED, "csv", files_per_batch=1)
+    ingest.ingest_sales(feed, warehouse)
     stored = rows(warehouse.read(SALES), "quantity", "source_file", "extraction_timestamp")
     assert stored == [(1, "till b.csv", datetime(1970, 1, 2))]
     assert values(warehouse.read(rejects_of(SALES)), "reasons") == [["sale_id:already_stored"]]

@@ -94,7 +94,8 @@ def test_a_huge_domain_gets_codes_but_no_columns(spark, like_a_large_table):
 
 
 MEASURES = "sum prod mean median min max count size nunique std var sem skew first last".split()
-GROUPED = st.tuples(st.sampled_from([None, "a", "b", "c"]), st.sampled_from([None, -2.0, 0.5, 1.0, 7.0]))
+KEYS = st.sampled_from([None, "a", "b", "c"])
+GROUPED = st.tuples(KEYS, st.sampled_from([None, -2.0, 0.5, 1.0, 7.0]))
 
 
 @given(st.lists(GROUPED, min_size=4, max_size=25))
@@ -121,7 +122,10 @@ def test_unknown_and_unordered_measures_are_errors(frame, measure):
 
 def test_nulls_pass_a_range_but_not_a_list(frame):
     table = frame("x int", [1], [5], [6], [None])
-    rules = {"x": {"not_null": True, "range": (1, 5), "allowed_values": [1, 5, 6]}, "y": {"not_null": True}}
+    rules = {
+        "x": {"not_null": True, "range": (1, 5), "allowed_values": [1, 5, 6]},
+        "absent": {"not_null": True},
+    }
     assert rows(validate(table, rules), "rule", "passed", "failed_count", "failed_percentage") == [
         ("allowed_values", False, 1, 25.0),
         ("not_null", False, 1, 25.0),

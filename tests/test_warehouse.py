@@ -50,6 +50,13 @@ def test_a_load_is_stored_once_even_by_another_process(spark, warehouse):
     assert values(later.read("t"), "id") == [0, 1]
 
 
+def test_a_load_can_take_the_place_of_its_earlier_attempt(spark, warehouse):
+    warehouse.replace_load("t", spark.range(1), "monday")
+    warehouse.replace_load("t", spark.range(10, 12), "tuesday")
+    warehouse.replace_load("t", spark.range(20, 21), "tuesday")
+    assert values(warehouse.read("t"), "id") == [0, 20]
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     warehouse.append("t", spark.range(3))
     before = warehouse.read("t")
@@ -136,9 +143,11 @@ def test_archiving_survives_a_stop_between_copy_and_removal(warehouse, archive,
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Warehouse, "rewrite")
         archive()
-    assert (values(warehouse.read("live"), "id"), values(warehouse.read("old"), "id")) == ([1, 2, 3], [1])
+    assert values(warehouse.read("live"), "id") == [1, 2, 3]
+    assert values(warehouse.read("old"), "id") == [1]
     assert (archive(), archive()) == (1, 0)
-    assert (values(warehouse.read("live"), "id"), values(warehouse.read("old"), "id")) == ([2, 3], [1])
+    assert values(warehouse.read("live"), "id") == [2, 3]
+    assert values(warehouse.read("old"), "id") == [1]
 
 
 def test_no_row_is_removed_unless_its_copy_is_found(warehouse, archive, monkeypatch):
@@ -185,9 +194,10 @@ def test_stages_lie_in_the_shared_folder_and_temporary_ones_go(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_only_a_single_machine_may_do_without_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert Path(scratch.shared_folder(spark).removeprefix("file:")).is_dir()
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)

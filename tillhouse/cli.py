@@ -5,20 +5,23 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import os
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import dashboards, run_log, standard_jobs
 from tillhouse.plans.jobs import SUCCESS, run_jobs
+from tillhouse.plans.lake_archive import RETENTION_DAYS
 from tillhouse.plans.layout import PRODUCTS, SALES, TABLES, USERS
 from tillhouse.plans.refresh import RETRY_DELAY_SECONDS, refresh_warehouse
 from tillhouse.plans.sql import run_query
 from tillhouse.plans.table_profiles import profile_tables
 from tillhouse.session import build_session, now
 from tillhouse.storage import lake, maintenance
+from tillhouse.storage.database import Database
 from tillhouse.storage.files import Location
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, reports, runner
@@ -90,6 +93,28 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _to_database(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    login = {"user": options.user} if options.user else {}
+    if options.password_variable:
+        login["password"] = os.environ[options.password_variable]
+    database, rows = Database(warehouse.spark, options.url, login), warehouse.read(options.table)
+    if options.key:
+        count = database.upsert(options.table, rows, options.key)
+    else:
+        count = database.load(options.table, rows, options.if_exists)
+    print(f"{count} rows loaded")
+    return True
+
+
+def _archive(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    table, cutoff = options.table, now() - timedelta(days=options.days)
+    count = maintenance.archive_rows(
+        warehouse, table, f"{table}_archive", TABLES[table].key, "extraction_timestamp", cutoff
+    )
+    print(f"{count} rows archived")
+    return True
+
+
 def _backup(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     for table in options.tables:
         if options.lake:
@@ -122,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "load the feeds, refresh the marts and check quality")
     refresh.add_argument("sources", help="JSON file with the sources of users, products and sales")
     refresh.add_argument("--date", type=date.fromisoformat, default=now().date())
-    refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
+    refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
 
     stream = command("stream", _stream, "process the files that arrived since the last time")
     stream.add_argument("job", choices=_STREAMS)
@@ -145,6 +170,18 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("location")
     export.add_argument("--format", choices=lake.FORMATS, default="csv")
 
+    database = command("to-database", _to_database, "load a table into a JDBC database")
+    database.add_argument("table")
+    database.add_argument("url")
+    database.add_argument("--if-exists", choices=maintenance.LOAD_MODES, default="append")
+    database.add_argument("--key", nargs="+", help="upsert on these columns")
+    database.add_argument("--user")
+    database.add_argument("--password-variable", help="environment variable with the password")
+
+    archive = command("archive", _archive, "move rows extracted long ago to an archive table")
+    archive.add_argument("table", choices=(USERS, PRODUCTS, SALES))
+    archive.add_argument("--days", type=int, default=RETENTION_DAYS)
+
     backup = command("backup", _backup, "copy tables to time-stamped backups")
     backup.add_argument("tables", nargs="+")
     backup.add_argument("--lake", help="write dated CSV below this folder instead of new tables")

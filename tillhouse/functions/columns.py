@@ -22,7 +22,7 @@ def quoted(name: str) -> str:
 
 @lru_cache(maxsize=4096)
 def column(name: str) -> Column:
-    """The column called exactly ``name``. Making one takes many calls to the JVM, so they are kept."""
+    """The column called exactly ``name``. Cached, since making one takes many calls to the JVM."""
     return F.col(quoted(name))
 
 

@@ -36,7 +36,9 @@ class ActivityQuality(NamedTuple):
     constant_squared_error: float
 
 
-def score_activity(users: DataFrame, sales: DataFrame, as_of: date, folds: int = FOLDS) -> DataFrame:
+def score_activity(
+    users: DataFrame, sales: DataFrame, as_of: date, folds: int = FOLDS
+) -> DataFrame:
     """Per user: the ``label`` if it is known, a ``score`` from 0 to 1, and ``idle_days``."""
     examples = stage(_examples(users, sales, as_of, folds))
     labelled = examples.where("label IS NOT NULL")
@@ -95,7 +97,7 @@ def _examples(users: DataFrame, sales: DataFrame, as_of: date, folds: int) -> Da
 
 
 def _fit(training: DataFrame) -> Column:
-    """A fitted model as a column expression. Newton steps need few passes and end at one optimum."""
+    """A fitted model as an expression. Newton steps need few passes and end at one optimum."""
     regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4)
     model = regression.fit(
         training.select(

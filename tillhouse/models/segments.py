@@ -42,7 +42,7 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = SEGMENTS) -
     k_means = KMeans(k=segments, seed=_SEED, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="row")
     clustered = k_means.fit(vectors).transform(vectors)
     spend = clustered.groupBy("prediction").agg(F.avg("total_spent").alias("mean")).collect()
-    ascending = [row.prediction for row in sorted(spend, key=lambda row: (row.mean, row.prediction))]
+    ascending = [cluster for _, cluster in sorted((mean, cluster) for cluster, mean in spend)]
     segment = F.array_position(F.lit(ascending), F.col("prediction")).cast("int")
     return clustered.select(*points.columns, segment.alias("segment"))
 

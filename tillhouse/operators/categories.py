@@ -64,7 +64,7 @@ def category_values(df: DataFrame, name: str) -> list[str]:
 def one_hot(
     df: DataFrame, name: str, prefix: str, values: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add one boolean ``<prefix>_<value>`` per value of a column. A null makes all of them false."""
+    """Add one boolean ``<prefix>_<value>`` per value of a column. A null makes them all false."""
     values = category_values(df, name) if values is None else values
     text = column(name).cast("string")
     names = usable_names(df, [f"{prefix}_{value}" for value in values])

@@ -20,7 +20,8 @@ from tillhouse.functions.columns import (
     row_hash,
 )
 from tillhouse.operators.filling import fill_gaps
-from tillhouse.operators.shaping import snake_case, with_costly_column
+from tillhouse.operators.shaping import snake_case
+from tillhouse.operators.sketches import for_sketching
 from tillhouse.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
@@ -94,12 +95,10 @@ def _evidently_sparse(df: DataFrame, threshold: float) -> list[str] | None:
     bound on the number of distinct rows, those counts decide every column that is not close to the
     threshold, and the table need not be shuffled just to learn its schema.
     """
-    # Sketches run outside generated code, so rows are reduced to a hash and flags beforehand.
-    flags = F.expr(f"struct({', '.join(f'{quoted(name)} IS NOT NULL' for name in df.columns)})")
-    slim = with_costly_column(df, "_row", flags.withField("hash", row_hash(df.columns)))
-    slim = slim.select("_row.*")
+    flags = (F.expr(f"{quoted(name)} IS NOT NULL AS has_{i}") for i, name in enumerate(df.columns))
+    slim = for_sketching(df, row_hash(df.columns).alias("hash"), *flags)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS))
-    counts = map(F.count_if, slim.columns[:-1])
+    counts = map(F.count_if, slim.columns[1:])
     distinct, total, *filled = slim.agg(estimate, F.count("*"), *counts).first()
     at_least = _SURE_SHARE * distinct
     sparse = []

@@ -71,7 +71,7 @@ class Rules:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{quoted(declared.name)} {declared.data_type}" for declared in self.fields)
+        return ", ".join(f"{quoted(each.name)} {each.data_type}" for each in self.fields)
 
     @property
     def schema(self) -> StructType:
@@ -103,12 +103,12 @@ def conform(df: DataFrame, rules: Rules) -> DataFrame:
         raw, value = _raw_and_typed(df, declared, target.dataType)
         values.append(value.alias(declared.name))
         problems.append(_problem(declared, rules, raw, value))
-    judged = df.select(
+    checked = df.select(
         *values,
         F.array_remove(F.array(*problems), "").alias(REASONS),
         F.struct(*columns(df.columns)).alias(RECORD),
     )
-    return judged.withColumn(RECORD, F.when(~is_accepted(), F.to_json(RECORD, _RECORD_FORMAT)))
+    return checked.withColumn(RECORD, F.when(~is_accepted(), F.to_json(RECORD, _RECORD_FORMAT)))
 
 
 def screen(
@@ -153,18 +153,18 @@ def is_accepted() -> Column:
     return F.size(REASONS) == 0
 
 
-def accepted_rows(judged: DataFrame, rules: Rules) -> DataFrame:
+def accepted_rows(checked: DataFrame, rules: Rules) -> DataFrame:
     """The rows that may be loaded, in the declared columns."""
-    return judged.where(is_accepted()).select(*columns(rules.names))
+    return checked.where(is_accepted()).select(*columns(rules.names))
 
 
-def rejected_rows(judged: DataFrame, rules: Rules) -> DataFrame:
+def rejected_rows(checked: DataFrame, rules: Rules) -> DataFrame:
     """The other rows, as JSON text in ``record`` with their ``reasons``.
 
     The two columns are the same for every feed, so rejects can be kept together as feeds change.
     """
     typed = F.to_json(F.struct(*columns(rules.names)), _RECORD_FORMAT)
-    return judged.where(~is_accepted()).select(F.coalesce(RECORD, typed).alias(RECORD), REASONS)
+    return checked.where(~is_accepted()).select(F.coalesce(RECORD, typed).alias(RECORD), REASONS)
 
 
 def _raw_and_typed(df: DataFrame, declared: Field, data_type: DataType) -> tuple[Column, Column]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, LongType
 
 from tillhouse.functions.columns import columns, known_value
+from tillhouse.operators.sketches import for_sketching
 from tillhouse.session import shuffle_partitions
 
 _MAX_RANGES = 4096
@@ -63,8 +64,9 @@ def _range_finder(values: DataFrame) -> Bucketizer:
     """Ranges no larger than a shuffle partition. Their edges affect balance only, not results."""
     count = min(max(shuffle_partitions(values.sparkSession), 2), _MAX_RANGES)
     shares = [step / count for step in range(1, count)]
-    quantiles = F.percentile_approx(F.col("_value").cast("double"), shares, 10 * count)
-    edges = {edge for edge in values.agg(quantiles).first()[0] or () if math.isfinite(edge)}
+    numbers = for_sketching(values, F.col("_value").cast("double"))
+    (quantiles,) = numbers.agg(F.percentile_approx("_value", shares, 10 * count)).first()
+    edges = {edge for edge in quantiles or () if math.isfinite(edge)}
     splits = [-math.inf, *sorted(edges or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol="_value", outputCol="_range")
 

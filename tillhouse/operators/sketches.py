@@ -15,6 +15,16 @@ from tillhouse.operators.shaping import labelled
 _SKETCH_BITS = 14
 # A frequent-items sketch that tracks n values is off by less than this many parts in n of all rows.
 _FREQUENT_ITEMS_ERROR = 3
+_MAX_PARTIAL_SKETCHES = 8192
+
+
+def for_sketching(df: DataFrame, *values: Column) -> DataFrame:
+    """The ``values`` of all rows of ``df``, ready for a sketch of the whole table.
+
+    Each task sends its sketch to the one task that merges them, so the number of tasks is bounded
+    here. It also has the values computed in generated code, which sketches run outside of.
+    """
+    return df.select(*values).coalesce(_MAX_PARTIAL_SKETCHES)
 
 
 def period_uniques(df: DataFrame, date: str, counted: Mapping[str, str]) -> DataFrame:
@@ -56,12 +66,13 @@ def frequent_values(
     if not 0 < tolerance < share <= 1:
         raise ValueError("the tolerance must be positive and smaller than the share")
     error = tolerance / 2
-    size = (F.lit(math.ceil(1 / (share - tolerance))), F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error)))
+    reported = F.lit(math.ceil(1 / (share - tolerance)))
+    tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
 
     def sketched(name: str) -> DataFrame:
         # Nulls go first: the sketch would count them, and its error would grow with their number.
-        values = df.where(column(name).isNotNull())
-        top = F.call_function("approx_top_k", column(name), *size)
+        values = for_sketching(df.where(column(name).isNotNull()), column(name))
+        top = F.call_function("approx_top_k", column(name), reported, tracked)
         return (
             values.agg(top.alias("top"), F.count("*").alias("total_rows"))
             .select(F.inline("top"), "total_rows")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, columns, row_hash
+from tillhouse.operators.sketches import for_sketching
 from tillhouse.session import shuffle_partitions
 
 # A key is hot from one part in this many of all rows. Adaptive execution evens out the milder ones.
@@ -28,8 +29,10 @@ HotKeys = Sequence[int]
 def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """For each key, the fingerprints of its hot values. One scan of the key columns serves all."""
     size = (F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    sketches = (F.call_function("approx_top_k", _fingerprint(columns(key)), *size) for key in keys)
-    total, *found = df.agg(F.count("*"), *sketches).first()
+    named = (_fingerprint(columns(key)).alias(f"key_{i}") for i, key in enumerate(keys))
+    slim = for_sketching(df, *named)
+    sketches = (F.call_function("approx_top_k", key, *size) for key in columns(slim.columns))
+    total, *found = slim.agg(F.count("*"), *sketches).first()
     least = max(2, total / MAX_HOT_KEYS)
     return [[fingerprint for fingerprint, rows in top if rows >= least] for top in found]
 

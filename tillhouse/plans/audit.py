@@ -37,9 +37,10 @@ def audit_runs(steps: DataFrame, closing_steps: Collection[str] = CLOSING_STEPS)
         typed(member(details, "rows_loaded"), LongType()).alias("records_loaded"),
         typed(member(details, "error"), StringType()).alias("error"),
     )
+    placed_error = F.when(F.col("error").isNotNull(), F.struct("entry_no", "error"))
     jobs = entries.distinct().groupBy("run_id", "job_name").agg(
         F.min(F.struct("entry_no", "run_name")).alias("first_entry"),
-        F.max(F.when(F.col("error").isNotNull(), F.struct("entry_no", "error"))).alias("last_error"),
+        F.max(placed_error).alias("last_error"),
         F.min("logged_at").alias("start_time"),
         F.max("logged_at").alias("end_time"),
         F.bool_or("passed").alias("passed"),

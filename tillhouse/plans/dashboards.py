@@ -244,4 +244,5 @@ def _store(
     def stored(name: str) -> DataFrame:
         return warehouse.replace(f"reports.{report}_{name}", builders[name]())
 
-    return dict(zip(builders, concurrently(warehouse.spark, (partial(stored, n) for n in builders))))
+    panels = concurrently(warehouse.spark, (partial(stored, name) for name in builders))
+    return dict(zip(builders, panels))

@@ -15,8 +15,11 @@ logger = logging.getLogger(__name__)
 
 
 def report(warehouse: Warehouse, table: str, rows: DataFrame, load_id: str | None = None) -> int:
-    """Append findings, such as skipped files or rejected rows, to a table; warn of their number."""
-    count = warehouse.append(table, rows, load_id).count()
+    """Append findings, such as skipped files or rejected rows, to a table; warn of their number.
+
+    The findings of a load that is tried again, perhaps on mended input, replace its earlier ones.
+    """
+    count = warehouse.replace_load(table, rows, load_id).count()
     if count:
         logger.warning("%d new entries in %s under %s", count, table, warehouse.root)
     return count

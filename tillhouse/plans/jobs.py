@@ -44,7 +44,7 @@ logger = logging.getLogger(__name__)
 
 Spec = Mapping[str, Any]
 
-LOAD_STRATEGIES = ("append", "replace", "fail", "upsert")
+LOAD_STRATEGIES = (*maintenance.LOAD_MODES, "upsert")
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 
 
@@ -133,14 +133,22 @@ class Run:
             "duration_seconds": (end_time - self._start_time).total_seconds(),
             "total_steps": self.log.step_count,
         }
-        row = (
-            *(self.log.run_id, self.log.run_name, job_type, self._start_time, end_time, status),
-            sum(job.rows_extracted for job in results),
-            sum(job.rows_loaded for job in results),
-            *("; ".join(errors) or None, json.dumps(metadata), end_time),
-        )
-        audit_row = local_frame(self.warehouse.spark, [row], TABLES[JOB_LOGS].schema)
-        self.warehouse.append(JOB_LOGS, audit_row)
+        row = {
+            "run_id": self.log.run_id,
+            "job_name": self.log.run_name,
+            "job_type": job_type,
+            "start_time": self._start_time,
+            "end_time": end_time,
+            "status": status,
+            "records_processed": sum(job.rows_extracted for job in results),
+            "records_loaded": sum(job.rows_loaded for job in results),
+            "error_message": "; ".join(errors) or None,
+            "metadata": json.dumps(metadata),
+            "created_at": end_time,
+        }
+        layout = TABLES[JOB_LOGS]
+        values = [row[name] for name in layout.names]
+        self.warehouse.append(JOB_LOGS, local_frame(self.warehouse.spark, [values], layout.schema))
         return status
 
     def _attempt(self, name: str, closing_step: str, work: Callable[[], JobResult]) -> JobResult:

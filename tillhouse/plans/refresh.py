@@ -14,7 +14,6 @@ from tillhouse.plans import quality, standard_jobs
 from tillhouse.plans.jobs import FAILED, JobResult, Run
 from tillhouse.plans.layout import create_tables
 from tillhouse.plans.marts import MARTS, refresh_mart
-from tillhouse.plans.run_log import error_text
 from tillhouse.session import concurrently
 from tillhouse.storage.warehouse import Warehouse
 

@@ -89,7 +89,7 @@ class RunLog:
     def table_use(self, operation: str, table: str, rows: int, details: str = "") -> None:
         """Log that ``rows`` rows were written to, or read from, a table."""
         entry = self._entry(next(self._load_numbers))
-        entry |= {"operation": operation, "table_name": table, "rows_count": rows, "details": details}
+        entry.update(operation=operation, table_name=table, rows_count=rows, details=details)
         self._store(load_folder(self._warehouse), entry)
         logger.info("%s on %s: %d rows %s", operation, table, rows, details)
 

@@ -18,7 +18,8 @@ API_PAYLOAD_PROFILE = """
                 WHEN json_type(payload) = 'OBJECT' THEN 'dict'
                 WHEN status_code = 200 AND payload IS NULL THEN 'non-json' END AS data_structure,
            CASE WHEN json_type(payload) = 'OBJECT' THEN list_filter(json_keys(payload),
-               lambda key, place: list_position(json_keys(payload), key) = place) END AS object_keys,
+               lambda key, place: list_position(json_keys(payload), key) = place)
+           END AS object_keys,
            json_extract(payload, '$[0]')::VARCHAR AS sample_record
     FROM (SELECT *, CASE WHEN status_code = 200 THEN try_cast(body AS JSON) END AS payload
           FROM api_responses)

@@ -15,7 +15,7 @@ _RULES = (
     ("sales_feed", "source_file", "not_null", "source_file IS NULL"),
     ("sales_feed", "quantity", "range", "quantity NOT BETWEEN 1 AND 100"),
     ("sales_feed", "total_amount", "range", "total_amount NOT BETWEEN 0 AND 10000"),
-    ("sales_feed", "payment_method", "allowed_values", f"(payment_method IN {_METHODS}) IS NOT TRUE"),
+    ("sales_feed", "payment_method", "allowed_values", f"payment_method IN {_METHODS} IS NOT TRUE"),
 )
 
 VALIDATE_RULES = union(

@@ -37,12 +37,14 @@ FILL_MEDIAN = f"""
            + (s.unit_price IS NULL AND median_unit_price IS NOT NULL)::INT
            + (s.total_amount IS NULL AND median_total_amount IS NOT NULL)::INT AS filled_count
     FROM sales s,
-         (SELECT {_median("quantity")}, {_median("unit_price")}, {_median("total_amount")} FROM sales)
+         (SELECT {_median("quantity")}, {_median("unit_price")}, {_median("total_amount")}
+          FROM sales)
 """
 
 
 def _filled_with_mode(name: str) -> str:
-    ranked = f"SELECT {name} FROM users WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1"
+    known = f"SELECT {name} FROM users WHERE {name} IS NOT NULL"
+    ranked = f"{known} GROUP BY {name} ORDER BY count(*) DESC, {name}"
     return f"coalesce({name}, ({ranked} LIMIT 1)) AS {name}"
 
 

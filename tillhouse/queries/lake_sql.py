@@ -4,7 +4,9 @@ from tillhouse.functions.csv_text import MISSING_TOKENS
 from tillhouse.queries.shared_sql import SNAPSHOT_COLUMNS, listed, union
 
 _PRODUCT_TEXTS = ("product_id", "name", "category", "description", "brand", "source_file")
-_WITHOUT_TOKENS = [f"if({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}" for name in _PRODUCT_TEXTS]
+_WITHOUT_TOKENS = [
+    f"if({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}" for name in _PRODUCT_TEXTS
+]
 
 CSV_EXPORT = f"SELECT * REPLACE ({listed(_WITHOUT_TOKENS)}) FROM wh_products"
 
@@ -23,7 +25,8 @@ LAKE_DATED_BACKUP = union(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name,
            'backups/{table}/2024/07/01/{table}_20240701_023000.csv' AS backup_key,
-           count(*) AS row_count, count(value) AS filled_count, count(DISTINCT value) AS distinct_count
+           count(*) AS row_count, count(value) AS filled_count,
+           count(DISTINCT value) AS distinct_count
     FROM (SELECT nullif({name}::VARCHAR, '') AS value FROM {table})
     """
     for table, names in SNAPSHOT_COLUMNS.items()

@@ -63,10 +63,12 @@ SALES_LOAD_REJECTS = f"""
         SELECT *, list_filter([
                    if(sale_date IS NULL, 'sale_date:invalid', NULL),
                    if(user_id IN (SELECT user_id FROM wh_users), NULL, 'user_id:unknown'),
-                   if(product_id IN (SELECT product_id FROM wh_products), NULL, 'product_id:unknown'),
+                   if(product_id IN (SELECT product_id FROM wh_products),
+                      NULL, 'product_id:unknown'),
                    if(sale_id IN (SELECT sale_id FROM wh_sales), 'sale_id:already_stored', NULL)
                ], lambda reason: reason IS NOT NULL) AS reasons
-        FROM (SELECT {with_typed_dates(_SALES)} FROM {cleaned("sales_feed")}) WHERE total_amount >= 0
+        FROM (SELECT {with_typed_dates(_SALES)} FROM {cleaned("sales_feed")})
+        WHERE total_amount >= 0
     )
     SELECT reason, count(*) AS row_count, sum(total_amount)::DECIMAL(18,2) AS amount
     FROM (SELECT unnest(reasons) AS reason, total_amount FROM screened
@@ -89,7 +91,9 @@ USERS_PARTIAL_UPSERT = _merged(
     "wh_users", "user_feed", ["user_id", "name", "email"], ["location", "last_active"]
 )
 
-SALES_CORRECTIONS_UPSERT = _merged("wh_sales", "sales_feed", _SALES[: _SALES.index("store_location")])
+SALES_CORRECTIONS_UPSERT = _merged(
+    "wh_sales", "sales_feed", required=_SALES[: _SALES.index("store_location")]
+)
 
 CONFORM_TO_WAREHOUSE = f"""
     SELECT sale_id, source_file, day AS sale_date, len(reasons) = 0 AS accepted, reasons

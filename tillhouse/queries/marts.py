@@ -71,7 +71,8 @@ def mart_refresh_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         SNAPSHOT_TIME: F.col("sale_date") >= date(2024, 1, 1),
     }
     for run_time, is_visible in visible.items():
-        marts.store_mart(warehouse, DAILY_MART, marts.daily_totals(sales.where(is_visible)), run_time)
+        totals = marts.daily_totals(sales.where(is_visible))
+        marts.store_mart(warehouse, DAILY_MART, totals, run_time)
     return warehouse.read(DAILY_MART).select(
         "date", "total_sales", "total_revenue", "unique_customers", "processing_date"
     )

@@ -33,7 +33,8 @@ def web_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the overview's panels, and return the counts and shares in them."""
     panels = dashboards.build_overview(Warehouse.sandbox(spark), _feeds(spark, data_dir))
-    panels["age_histogram"] = panels["age_histogram"].withColumn("label", F.col("bin").cast("string"))
+    bin_label = F.col("bin").cast("string")
+    panels["age_histogram"] = panels["age_histogram"].withColumn("label", bin_label)
     names = ("record_counts", "age_histogram", "categories", "payment_methods")
     counts = {name: panels[name].select("label", "row_count", "share_percent") for name in names}
     return labelled(counts, "panel")

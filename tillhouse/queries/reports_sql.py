@@ -15,7 +15,7 @@ def _histogram(table: str, whole_number: str, bins: int) -> str:
         SELECT bin, count(value) AS row_count
         FROM range(1, {bins + 1}) AS every_bin(bin) LEFT JOIN (
             SELECT value, if(low = high, {bins // 2 + 1},
-                             least((value - low) * {bins} // nullif(high - low, 0) + 1, {bins})) AS bin
+                least((value - low) * {bins} // nullif(high - low, 0) + 1, {bins})) AS bin
             FROM (SELECT value, min(value) OVER () AS low, max(value) OVER () AS high
                   FROM (SELECT ({whole_number})::BIGINT AS value FROM {table}))
         ) USING (bin) GROUP BY bin
@@ -49,7 +49,8 @@ OVERVIEW_DASHBOARD_DATA = f"""
         SELECT 'record_counts', 'Users', count(*) FROM users
         UNION ALL SELECT 'record_counts', 'Products', count(*) FROM products
         UNION ALL SELECT 'record_counts', 'Sales', count(*) FROM sales
-        UNION ALL SELECT 'age_histogram', bin::VARCHAR, row_count FROM {_histogram("users", "age", 8)}
+        UNION ALL SELECT 'age_histogram', bin::VARCHAR, row_count
+                  FROM {_histogram("users", "age", 8)}
         UNION ALL SELECT 'categories', category, count(*) FROM products GROUP BY category
         UNION ALL SELECT 'payment_methods', payment_method, count(*) FROM sales
                   GROUP BY payment_method

@@ -35,7 +35,8 @@ FULL_RELOAD_RUN = union(
 CSV_AND_API_RUN = f"""
     SELECT coalesce(job, 'total') AS job_name, sum(extracted)::BIGINT AS rows_extracted,
            sum(loaded)::BIGINT AS rows_loaded, 'success' AS status
-    FROM (SELECT 'users_job' AS job, (SELECT count(*) FROM user_feed) AS extracted, count(*) AS loaded
+    FROM (SELECT 'users_job' AS job, (SELECT count(*) FROM user_feed) AS extracted,
+                 count(*) AS loaded
           FROM {cleaned("user_feed")} WHERE {_PASSES_FILTER["user_feed"]}
           UNION ALL
           SELECT 'products_job', (SELECT count(*) FROM {unpaged_records("products")}), count(*)

@@ -37,7 +37,8 @@ STREAM_STORE_DASHBOARD = f"""
 STREAM_FILE_QUALITY = f"""
     SELECT source_file, count(*) AS row_count,
            count(*) FILTER (total_amount IS NULL OR total_amount <= 0) AS invalid_amounts,
-           count(*) FILTER (sale_id IS NULL OR user_id IS NULL OR product_id IS NULL) AS missing_keys,
+           count(*) FILTER (sale_id IS NULL OR user_id IS NULL OR product_id IS NULL)
+               AS missing_keys,
            count(*) - count({real_date("sale_date")}) AS invalid_dates,
            if(invalid_amounts = 0, 'pass', 'fail') AS status
     FROM sales_feed GROUP BY source_file

@@ -10,7 +10,8 @@ TYPED_TABLE_CREATE = union(
            END AS max_length,
            position = 1 AS is_primary_key
     FROM (DESCRIBE {feed}),
-         (SELECT [{listed([f"max(length({name}::VARCHAR))" for name in names + LINEAGE])}] AS longest
+         (SELECT [{listed([f"max(length({name}::VARCHAR))" for name in names + LINEAGE])}]
+                     AS longest
           FROM {feed})
     """
     for feed, names in FEED_CONTENT.items()

@@ -68,7 +68,8 @@ def one_hot_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     exact_session.conf.set("spark.sql.caseSensitive", "true")
     exact_sales = read_table(exact_session, data_dir, "wh_sales")
     encoded = categories.one_hot(exact_sales, "payment_method", "pay", methods)
-    Warehouse.sandbox(exact_session).replace("features.encoded_sales", encoded)
+    warehouse = Warehouse(exact_session, Warehouse.sandbox(spark).root)
+    warehouse.replace("features.encoded_sales", encoded)
 
     method = F.col("payment_method")
     return sales.select(
@@ -97,7 +98,7 @@ def group_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's first and last known town and email, and whether any or all versions are adult."""
+    """Each user's first and last known town and email, and whether any or all rows are adult."""
     adult = {"adult": _derived("(age >= 18) IS TRUE")}
     versions = add_features(read_table(spark, data_dir, "user_feed"), adult)
     measures = {"location": ["first", "last"], "email": ["first", "last"], "adult": ["any", "all"]}

@@ -23,8 +23,8 @@ DERIVED_FEATURES = f"""
     SELECT sale_id, source_file,
            (quantity::DECIMAL(20,0) * unit_price)::DECIMAL(23,2) AS gross,
            (total_amount - gross)::DECIMAL(24,2) AS gap,
-           {mean_in_cents("(total_amount * sign(quantity))", "abs(quantity::BIGINT)")}::DECIMAL(12,2)
-               AS paid_per_unit,
+           {mean_in_cents("(total_amount * sign(quantity))", "abs(quantity::BIGINT)")}
+               ::DECIMAL(12,2) AS paid_per_unit,
            coalesce(gap <> 0, false) OR coalesce(quantity >= 20, false) AS needs_review
     FROM sales_feed
 """
@@ -69,11 +69,12 @@ GROUP_SPREAD = """
            CASE WHEN n < 3 THEN NULL WHEN variance = 0 OR abs(skew) < 1e-6 THEN 0 ELSE skew END
                AS total_amount_skew
     FROM (SELECT user_id, count(total_amount) AS n,
-                 (quantile_disc(total_amount, 0.5) + quantile_disc(total_amount, -0.5)) * 0.5 AS middle,
+                 (quantile_disc(total_amount, 0.5) + quantile_disc(total_amount, -0.5)) * 0.5
+                     AS middle,
                  CASE WHEN n < 2 THEN NULL WHEN min(total_amount) = max(total_amount) THEN 0
                       ELSE sum(gap ** 2) / (n - 1) END AS variance,
-                 avg(gap ** 3) / nullif(avg(gap ** 2), 0) ** 1.5 * sqrt(n * (n - 1)) / nullif(n - 2, 0)
-                     AS skew
+                 avg(gap ** 3) / nullif(avg(gap ** 2), 0) ** 1.5
+                     * sqrt(n * (n - 1)) / nullif(n - 2, 0) AS skew
           FROM (SELECT *, total_amount - avg(total_amount) OVER (PARTITION BY user_id) AS gap
                 FROM sales_feed WHERE user_id IS NOT NULL)
           GROUP BY user_id)

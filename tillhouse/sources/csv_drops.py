@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,6 @@ from tillhouse.functions.parsing import parse_text
 from tillhouse.operators.categories import MAX_COLUMNS
 from tillhouse.operators.cleaning import DEFAULT_MISSING_THRESHOLD
 from tillhouse.operators.shaping import snake_case, standard_name, with_costly_column
-from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import Stager, stage
 
 logger = logging.getLogger(__name__)
@@ -58,21 +57,20 @@ def records(inspected: DataFrame, *carried: str, with_header: bool = False) -> D
     """One row per record of the readable files: its ``record_no`` and ``fields``.
 
     Data records count from 1, and the header is record 0. Those of large files are dealt out to
-    all tasks before they are taken apart; those of the others need no shuffle.
+    many tasks before they are taken apart; those of the others need no shuffle.
     """
     numbered = F.posexplode(csv_text.split_records(F.col("content"))).alias("record_no", "text")
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
     of_small, of_large = (
         readable(inspected).where(size).select(*carried, numbered) for size in (~is_large, is_large)
     )
-    tasks = shuffle_partitions(inspected.sparkSession)
-    texts = of_small.union(of_large.repartition(tasks, "record_no", "text"))
+    texts = of_small.union(of_large.repartition("record_no", "text"))
     texts = texts if with_header else texts.where("record_no > 0")
     return with_costly_column(texts, "fields", csv_text.split_fields(F.col("text"))).drop("text")
 
 
 def scan(inspected: DataFrame, schema: StructType) -> DataFrame:
-    """All records in the columns of ``schema``, after ``file_path``, ``record_no``, ``source_file``.
+    """All records as ``schema``, after their ``file_path``, ``record_no`` and ``source_file``.
 
     Headers are matched by their snake-case names, the leftmost match counting. Absent columns,
     missing-value tokens and values that do not fit their type are null.
@@ -123,7 +121,7 @@ def clean_named_values(
     total = rows.count()
     filled = rows.select(F.explode("cells.name").alias("name")).groupBy("name").count()
     commonest = filled.orderBy(F.desc("count"), "name").limit(MAX_COLUMNS + 1).collect()
-    names = sorted(name for name, count in commonest if (total - count) / total <= missing_threshold)
+    names = sorted(name for name, n in commonest if (total - n) / total <= missing_threshold)
     if len(names) > MAX_COLUMNS:
         raise DataError(f"the files have over {MAX_COLUMNS:,} columns; lower missing_threshold")
     if sparse := [name for name, _ in commonest[len(names) :]]:

@@ -1,6 +1,6 @@
 """CSV files of any size, streamed through Spark's own reader.
 
-For many small files that must each be judged whole, see :mod:`tillhouse.sources.csv_drops`.
+For many small files that must each be checked whole, see :mod:`tillhouse.sources.csv_drops`.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def read_csv_files(
 
     texts = stack([read(group) for group in groups])
     schema = _infer_schema(texts.drop("source_file")) if schema is None else as_schema(schema)
-    absent = {name: F.lit(None).cast("string") for name in schema.names if name not in texts.columns}
+    absent = dict.fromkeys(set(schema.names) - set(texts.columns), F.lit(None).cast("string"))
     values = (parse_text(column(field.name), field.dataType).alias(field.name) for field in schema)
     lineage = [] if "source_file" in schema.names else ["source_file"]
     return texts.withColumns(absent).select(*values, *lineage)
@@ -83,5 +83,6 @@ def _paths_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
 
 
 def _infer_schema(texts: DataFrame) -> StructType:
-    types = texts.agg(*(type_name(F.max(type_rank(column(name)))) for name in texts.columns)).first()
-    return as_schema(", ".join(f"{quoted(name)} {kind}" for name, kind in zip(texts.columns, types)))
+    found = texts.agg(*(type_name(F.max(type_rank(column(name)))) for name in texts.columns))
+    types = zip(texts.columns, found.first())
+    return as_schema(", ".join(f"{quoted(name)} {kind}" for name, kind in types))

@@ -47,7 +47,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``line`` that is not blank into ``record``. Anything but an object ``is_corrupt``."""
+    """Parse each non-blank ``line`` into ``record``. Anything but an object ``is_corrupt``."""
     parsed = with_json(lines.where(~F.col("line").rlike(_BLANK_LINE)), "line", "record")
     return parsed.withColumn("is_corrupt", ~json_values.is_object(F.col("record")))
 

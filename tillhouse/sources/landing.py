@@ -1,6 +1,6 @@
 """Files as rows: ``file_path``, ``file_format``, ``content`` and ``modified_at``.
 
-Stores drop very many small files. Holding each as one row lets Spark judge files whole and in
+Stores drop very many small files. Holding each as one row lets Spark check files whole and in
 parallel, whether they come from a table of fetched files or straight from storage.
 """
 

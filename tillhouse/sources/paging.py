@@ -1,7 +1,7 @@
 """Following paged REST calls to their ends.
 
 A client reads page after page until one tells it to stop. With all replies in a table, the last
-page of a call is simply its smallest page that would stop the client, so every page is judged on
+page of a call is simply its smallest page that would stop the client, so every page is checked on
 its own and no call has to pass through one task.
 """
 
@@ -71,7 +71,7 @@ def call_ends(paged: DataFrame, max_pages: int | None = None) -> DataFrame:
 def troubled_calls(ends: DataFrame) -> DataFrame:
     """The calls that broke off or gave no records, with that ``problem``."""
     problem = F.when(~F.col("complete"), "broke off").when(F.col("last_page") == 0, "no records")
-    return ends.select("call_id", "last_page", problem.alias("problem")).where("problem IS NOT NULL")
+    return ends.where(problem.isNotNull()).select("call_id", "last_page", problem.alias("problem"))
 
 
 def paged_records(replies: DataFrame, ends: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ FIRST_ERROR_STATUS = 400
 UNPAGED = 0
 
 
-def judged_attempts(replies: DataFrame) -> DataFrame:
+def parsed_attempts(replies: DataFrame) -> DataFrame:
     """The attempts within the retry limit, with their parsed ``payload`` if they are good.
 
-    A reply is good if its status is under 400 and its body is valid JSON, whatever its content type.
+    A reply is good if its status is under 400 and its body is valid JSON, of whatever content type.
     """
     attempts = replies.where(F.col("attempt").between(1, MAX_ATTEMPTS))
     body = F.when(F.col("status_code") < FIRST_ERROR_STATUS, F.col("body"))
@@ -31,8 +31,8 @@ def judged_attempts(replies: DataFrame) -> DataFrame:
 
 
 def deciding_replies(replies: DataFrame) -> DataFrame:
-    """Per ``call_id`` and ``page``, the first good attempt or else the last one, with ``payload``."""
-    attempts = judged_attempts(replies).withColumn("succeeded", F.col("payload").isNotNull())
+    """Per ``call_id`` and ``page``, the first good attempt or else the last, with ``payload``."""
+    attempts = parsed_attempts(replies).withColumn("succeeded", F.col("payload").isNotNull())
     first_good = F.when(F.col("succeeded"), F.col("attempt")).asc_nulls_last()
     request = Window.partitionBy("call_id", "page")
     place = F.row_number().over(request.orderBy(first_good, F.desc("attempt"), "response_id"))
@@ -68,8 +68,10 @@ def failed_calls(calls: DataFrame) -> DataFrame:
 
 
 def each_record(calls: DataFrame, *carried: str) -> DataFrame:
-    """One row per element of ``records``: its ``position`` from 1, the ``record`` and its lineage."""
-    exploded = calls.select("*", F.posexplode(F.coalesce("records", F.array())).alias("i", "record"))
+    """One row per element of ``records``: its ``position`` from 1, the ``record`` and lineage."""
+    # Given a bare column, Spark would add a filter on its size, and so compute it twice.
+    numbered = F.posexplode(F.coalesce("records", F.array()))
+    exploded = calls.select("*", numbered.alias("i", "record"))
     return exploded.select(
         "call_id",
         *carried,

@@ -71,7 +71,8 @@ def fetch(requests: DataFrame, service: RestService, stager: Stager = stage) ->
     never reach the service again.
     """
     defaults = {"page": F.lit(UNPAGED), "params": F.lit(None).cast("map<string,string>")}
-    requests = requests.withColumns({k: v for k, v in defaults.items() if k not in requests.columns})
+    absent = {name: value for name, value in defaults.items() if name not in requests.columns}
+    requests = requests.withColumns(absent)
     schema = to_arrow_schema(as_schema(_REPLIES))
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +85,8 @@ def fetch(requests: DataFrame, service: RestService, stager: Stager = stage) ->
         .repartition(service.connections, "call_id", "page")
         .mapInArrow(fetch_all, _REPLIES)
     )
-    return stager(replies.select(F.xxhash64("call_id", "page", "attempt").alias("response_id"), "*"))
+    response_id = F.xxhash64("call_id", "page", "attempt").alias("response_id")
+    return stager(replies.select(response_id, "*"))
 
 
 def fetch_pages(
@@ -101,10 +103,10 @@ def fetch_pages(
     while not waves or not requests.isEmpty():
         waves.append(fetch(requests, service, stager))
         fetched = paging.pages(union_all(waves))
-        open_calls = paging.call_ends(fetched, max_pages).where("NOT complete AND NOT next_requested")
+        open_calls = paging.call_ends(fetched, max_pages).where("NOT (complete OR next_requested)")
         totals = fetched.select("call_id", F.col("page").alias("last_page"), "total_pages")
         done = F.col("last_page")
-        until = F.least(F.coalesce("total_pages", 2 * done), F.lit(max_pages or None).cast("bigint"))
+        until = F.least(F.coalesce("total_pages", 2 * done), F.lit(max_pages or None))
         wanted = open_calls.join(totals, ["call_id", "last_page"]).join(calls, "call_id")
         next_pages = F.explode(F.sequence(done + 1, until).cast("array<int>")).alias("page")
         requests = stager(wanted.select(*calls.columns, next_pages))

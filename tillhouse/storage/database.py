@@ -15,12 +15,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillhouse.errors import DataError, TableExistsError
+from tillhouse.errors import DataError
 from tillhouse.operators.merge import check_keys
 from tillhouse.operators.profiling import sql_columns
 from tillhouse.session import now
 from tillhouse.storage.files import Location
-from tillhouse.storage.maintenance import BACKUP_TIME_FORMAT
+from tillhouse.storage.maintenance import BACKUP_TIME_FORMAT, check_load_mode
 from tillhouse.storage.scratch import new_folder
 
 logger = logging.getLogger(__name__)
@@ -64,10 +64,14 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        folder = str(Location(spark, new_folder(spark, "database")))
-        on_disk = folder.startswith("file:")
-        name = folder.removeprefix("file:") if on_disk else f"memory:{uuid.uuid4().hex}"
-        return cls(spark, f"jdbc:derby:{name};create=true")
+        folder = Location(spark, new_folder(spark, "database"))
+        if not str(folder).startswith("file:"):
+            return cls(spark, f"jdbc:derby:memory:{folder.name};create=true")
+        path = str(folder).removeprefix("file:")
+        # Derby would otherwise start its log in the working folder.
+        properties = spark._jvm.java.lang.System.getProperties()
+        properties.putIfAbsent("derby.stream.error.file", f"{path}.log")
+        return cls(spark, f"jdbc:derby:{path};create=true")
 
     def exists(self, table: str) -> bool:
         schema, _, name = table.rpartition(".")
@@ -98,7 +102,7 @@ class Database:
         """
         statements = []
         if if_exists != "append" or not self.exists(table):
-            self._refuse_existing(table, if_exists)
+            check_load_mode(if_exists, table, self.exists)
             statements = self._creation(table, layout or sql_columns(rows).collect(), if_exists)
         names = ", ".join(map(_quoted, rows.columns))
         with self._staged(table, rows) as (staging, count):
@@ -140,7 +144,7 @@ class Database:
     def back_up(self, table: str, suffix: str | None = None) -> str:
         """Copy a table to ``<table>_backup_<suffix>`` inside the database; return that name."""
         name = f"{table}_backup_{suffix or now().strftime(BACKUP_TIME_FORMAT)}"
-        self._refuse_existing(name, "fail")
+        check_load_mode("fail", name, self.exists)
         self._execute(
             f"CREATE TABLE {_table(name)} AS SELECT * FROM {_table(table)} WITH NO DATA",
             f"INSERT INTO {_table(name)} SELECT * FROM {_table(table)}",
@@ -186,19 +190,13 @@ class Database:
                 self._execute(f"DROP TABLE {_table(name)}")
 
     def _creation(self, table: str, layout: Sequence[Row], if_exists: str) -> list[str]:
-        self._refuse_existing(table, if_exists)
+        check_load_mode(if_exists, table, self.exists)
         definitions = ", ".join(map(self._definition, layout))
         create = f"CREATE TABLE {_table(table)} ({definitions})"
         if not self.exists(table):
             return [create]
         return [f"DROP TABLE {_table(table)}", create] if if_exists == "replace" else []
 
-    def _refuse_existing(self, table: str, if_exists: str) -> None:
-        if if_exists not in ("append", "replace", "fail"):
-            raise ValueError(f"if_exists must be append, replace or fail, not {if_exists!r}")
-        if if_exists == "fail" and self.exists(table):
-            raise TableExistsError(f"table {table} exists already")
-
     def _definition(self, described: Row) -> str:
         sql_type, length = described.sql_type, described.max_length
         if length is not None and self._is_derby:

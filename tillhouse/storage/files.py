@@ -14,18 +14,19 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
     def __str__(self) -> str:
-        return self._fs.makeQualified(self._path).toString()
+        return self._path.toString()
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, str(self).rpartition("/")[0])
+        return Location(self._spark, self._path.getParent().toString())
 
     @property
     def name(self) -> str:

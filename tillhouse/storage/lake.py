@@ -111,6 +111,10 @@ def read_backup(spark: SparkSession, lake_root: str, key: str, schema: StructTyp
 
 def times_as_millis(df: DataFrame) -> DataFrame:
     """``df`` with its dates and timestamps as they are written to JSON Lines."""
-    to_millis = {DateType: epoch_millis, TimestampNTZType: epoch_millis, TimestampType: F.unix_millis}
+    to_millis = {
+        DateType: epoch_millis,
+        TimestampNTZType: epoch_millis,
+        TimestampType: F.unix_millis,
+    }
     times = (field for field in df.schema if type(field.dataType) in to_millis)
     return df.withColumns({f.name: to_millis[type(f.dataType)](column(f.name)) for f in times})

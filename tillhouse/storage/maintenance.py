@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,15 @@ from tillhouse.session import now
 from tillhouse.storage.warehouse import Warehouse
 
 BACKUP_TIME_FORMAT = "%Y%m%d_%H%M%S"
+LOAD_MODES = ("append", "replace", "fail")
+
+
+def check_load_mode(if_exists: str, table: str, exists: Callable[[str], bool]) -> None:
+    """Refuse an unknown mode, and in ``fail`` mode a table that exists."""
+    if if_exists not in LOAD_MODES:
+        raise ValueError(f"if_exists must be one of {LOAD_MODES}, not {if_exists!r}")
+    if if_exists == "fail" and exists(table):
+        raise TableExistsError(f"table {table} exists already")
 
 
 def load(
@@ -27,10 +36,7 @@ def load(
     load_id: str | None = None,
 ) -> DataFrame:
     """Store ``rows`` and return them. An existing table is appended to, replaced or refused."""
-    if if_exists not in ("append", "replace", "fail"):
-        raise ValueError(f"if_exists must be append, replace or fail, not {if_exists!r}")
-    if if_exists == "fail" and warehouse.exists(table):
-        raise TableExistsError(f"table {table} exists already")
+    check_load_mode(if_exists, table, warehouse.exists)
     write = warehouse.append if if_exists == "append" else warehouse.replace
     return write(table, rows, load_id)
 

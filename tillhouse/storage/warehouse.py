@@ -135,6 +135,17 @@ class Warehouse:
         listing = self._find(table) or _Listing(rows.schema.jsonValue())
         return self._write(table, listing, align(rows, listing.schema), load_id)
 
+    def replace_load(self, table: str, rows: DataFrame, load_id: str | None) -> DataFrame:
+        """:meth:`append`, except that a repeated load takes the place of its earlier rows."""
+        listing = self._find(table)
+        if listing is None or load_id not in listing.loads:
+            return self.append(table, rows, load_id)
+        loads = dict(listing.loads)
+        earlier = loads.pop(load_id)
+        others = {path: m for path, m in listing.folders.items() if not path.startswith(earlier)}
+        without = dataclasses.replace(listing, folders=others, loads=loads)
+        return self._write(table, without, align(rows, listing.schema), load_id)
+
     def replace(self, table: str, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Replace a table's rows and columns. An absent table is created."""
         old = self._find(table) or _Listing({})
@@ -185,7 +196,7 @@ class Warehouse:
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema.toNullable())
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*folders).drop(_MONTH)
 
     def _home(self, table: str) -> str:
         if not _TABLE_NAME.fullmatch(table):

@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import process_available
 
-# A stream cannot drop sparse columns, since its schema is fixed. It rejects incomplete rows instead.
+# A stream's schema is fixed, so it cannot drop sparse columns. It rejects incomplete rows instead.
 SALE_RULES = Rules(
     fields=[dataclasses.replace(field, required=True) for field in TABLES[SALES].fields],
     key=TABLES[SALES].key,
@@ -40,10 +40,14 @@ def upsert_products(feed: DataFrame, warehouse: Warehouse) -> None:
     rules = PRODUCT_RULES
 
     def keep_latest(arrived: DataFrame, load_id: str) -> None:
-        # The stored version competes with the batch's best, so no key has over two rows.
-        versions = warehouse.read(PRODUCTS).unionByName(arrived)
-        latest = mark_first(versions, rules.key, rules.preference, hot=(), flag="is_latest")
-        warehouse.rewrite(PRODUCTS, latest.where("is_latest").drop("is_latest"), load_id=load_id)
+        catalog, key = warehouse.read(PRODUCTS), list(rules.key)
+        # The stored version competes with the batch's best, so no key has over two rows. The rest
+        # of the catalog is not shuffled while batches are small enough for Spark to broadcast.
+        versions = catalog.join(arrived, key, "left_semi").unionByName(arrived)
+        marked = mark_first(versions, key, rules.preference, hot=(), flag="is_latest")
+        latest = marked.where("is_latest").drop("is_latest")
+        updated = catalog.join(arrived, key, "left_anti").unionByName(latest)
+        warehouse.rewrite(PRODUCTS, updated, load_id=load_id)
 
     _load_through(Gate(warehouse, PRODUCTS, rules), feed, "product_upsert", keep_latest)
 

@@ -26,7 +26,8 @@ from tillhouse.storage.lake import checked_format
 from tillhouse.storage.scratch import new_folder
 from tillhouse.storage.warehouse import Warehouse
 
-_ALL_FILES = 2**31 - 1
+# By default Spark passes over a new file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 def arriving_files(
@@ -42,7 +43,9 @@ def arriving_files(
     time. A CSV header must name the other columns in order, and unfitting values are null.
     """
     file_format, schema = checked_format(file_format), as_schema(schema)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _ALL_FILES)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
         return reader.schema(schema).parquet(folder)
 
