@@ -248,6 +248,8 @@ def test_the_command_line(warehouse, sources, tmp_path, capsys):
     assert run("run", tmp_path / "jobs.json") == (1, "job: failed, 0 of 0 rows loaded\n")
     statement = "SELECT name FROM user_analytics WHERE total_spent > :least"
     assert "Ines" in run("query", statement, "--parameters", '{"least": 5}')[1]
+    assert run("query", statement) == (1, "")
+    assert "Tomo" in run("query", f"SELECT name FROM {USERS}", "--publish-views")[1]
     assert "registration_date" in run("profile", USERS)[1]
     assert run("backup", USERS)[1].startswith(f"{USERS}_backup_")
     assert run("export", SALES, tmp_path / "out", "--format", "json")[0] == 0

@@ -6,18 +6,21 @@ import argparse
 import json
 import logging
 import os
+import sys
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tillhouse.errors import TableExistsError, TableNotFoundError
 from tillhouse.plans import dashboards, run_log, standard_jobs
 from tillhouse.plans.jobs import SUCCESS, run_jobs
 from tillhouse.plans.lake_archive import RETENTION_DAYS
 from tillhouse.plans.layout import PRODUCTS, SALES, TABLES, USERS
 from tillhouse.plans.refresh import RETRY_DELAY_SECONDS, refresh_warehouse
-from tillhouse.plans.sql import run_query
+from tillhouse.plans.sql import publish_views, run_query
 from tillhouse.plans.table_profiles import profile_tables
 from tillhouse.session import build_session, now
 from tillhouse.storage import lake, maintenance
@@ -44,8 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    succeeded = options.command(Warehouse(build_session(), options.warehouse), options)
-    return 0 if succeeded else 1
+    try:
+        return 0 if options.command(Warehouse(build_session(), options.warehouse), options) else 1
+    except (AnalysisException, TableExistsError, TableNotFoundError, ValueError) as error:
+        print(run_log.error_text(error), file=sys.stderr)
+        return 1
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -81,6 +87,8 @@ def _dashboards(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    if options.publish_views:
+        publish_views(warehouse)
     return _show(run_query(warehouse, options.statement, options.parameters, ordered=True))
 
 
@@ -161,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run Spark SQL, naming tables without their schema")
     query.add_argument("statement")
     query.add_argument("--parameters", type=json.loads, help="JSON object with values for :names")
+    query.add_argument("--publish-views", action="store_true", help="also allow schema.table")
 
     profile = command("profile", _profile, "show the columns, types and nulls of tables")
     profile.add_argument("tables", nargs="+")

@@ -6,6 +6,8 @@ at every level, and does not affect the fields next to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,9 +25,17 @@ from pyspark.sql.types import (
 from tillhouse.functions.parsing import parse_text
 
 
+def members(value: Column, keys: Iterable[str]) -> Column:
+    """A struct of what an object holds under each of ``keys``; null for any other value.
+
+    In it, SQL null means that the key is absent. A JSON null is still a value.
+    """
+    return value.try_cast(StructType([StructField(key, VariantType()) for key in keys]))
+
+
 def member(value: Column, key: str) -> Column:
-    """What an object holds under ``key``. SQL null means absent; a JSON null is still a value."""
-    return value.try_cast(StructType([StructField(key, VariantType())])).getField(key)
+    """What an object holds under one ``key``."""
+    return members(value, [key]).getField(key)
 
 
 def elements(value: Column) -> Column:
@@ -35,18 +45,19 @@ def elements(value: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """Whether the value is an object."""
-    return value.try_cast(StructType()).isNotNull()
+    return members(value, []).isNotNull()
 
 
-def fields(value: Column, schema: StructType) -> list[Column]:
-    """One column per field of ``schema``, read from the object's member of that name."""
-    return [typed(member(value, field.name), field.dataType).alias(field.name) for field in schema]
+def fields(found: Column, schema: StructType) -> list[Column]:
+    """One column per field of ``schema``, read from the :func:`members` of those names."""
+    return [typed(found.getField(field.name), field.dataType).alias(field.name) for field in schema]
 
 
 def typed(value: Column, data_type: DataType) -> Column:
     """The value as ``data_type`` if it is of that kind and in range, else null."""
     if isinstance(data_type, StructType):
-        return F.when(is_object(value), F.struct(*fields(value, data_type)))
+        found = members(value, data_type.names)
+        return F.when(found.isNotNull(), F.struct(*fields(found, data_type)))
     if isinstance(data_type, ArrayType):
         return F.transform(elements(value), lambda item: typed(item, data_type.elementType))
     kind = F.schema_of_variant(value)

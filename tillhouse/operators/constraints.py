@@ -18,6 +18,7 @@ HotByKey = Mapping[tuple[str, ...], HotKeys]
 REASONS = "reasons"
 RECORD = "record"
 
+_SEPARATOR = "\x1f"
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -103,12 +104,16 @@ def conform(df: DataFrame, rules: Rules) -> DataFrame:
         raw, value = _raw_and_typed(df, declared, target.dataType)
         values.append(value.alias(declared.name))
         problems.append(_problem(declared, rules, raw, value))
-    checked = df.select(
-        *values,
-        F.array_remove(F.array(*problems), "").alias(REASONS),
-        F.struct(*columns(df.columns)).alias(RECORD),
+    raw_row = F.struct(*columns(df.columns)).alias(RECORD)
+    checked = df.select(*values, F.concat_ws(_SEPARATOR, *problems).alias(REASONS), raw_row)
+    # Most rows have no problem, and for those neither a list nor a record has to be built.
+    has_problem = F.col(REASONS) != ""
+    return checked.withColumns(
+        {
+            REASONS: F.when(has_problem, F.split(REASONS, _SEPARATOR)).otherwise(F.array()),
+            RECORD: F.when(has_problem, F.to_json(RECORD, _RECORD_FORMAT)),
+        }
     )
-    return checked.withColumn(RECORD, F.when(~is_accepted(), F.to_json(RECORD, _RECORD_FORMAT)))
 
 
 def screen(
@@ -177,7 +182,7 @@ def _raw_and_typed(df: DataFrame, declared: Field, data_type: DataType) -> tuple
 
 
 def _problem(declared: Field, rules: Rules, raw: Column, value: Column) -> Column:
-    """The first problem of one value as a reason, or empty text."""
+    """The first problem of one value as a reason, or null."""
     problems = {}
     if declared.required:
         problems["missing"] = raw.isNull()
@@ -190,7 +195,7 @@ def _problem(declared: Field, rules: Rules, raw: Column, value: Column) -> Colum
     if declared.name in rules.minimums:
         problems["too_small"] = value < rules.minimums[declared.name]
     reasons = (F.when(applies, f"{declared.name}:{name}") for name, applies in problems.items())
-    return F.coalesce(*reasons, F.lit(""))
+    return F.coalesce(*reasons, F.lit(None))
 
 
 def _flagged(keys: DataFrame) -> DataFrame:

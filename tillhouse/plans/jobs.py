@@ -155,7 +155,8 @@ class Run:
         try:
             result = work()
         except Exception as error:
-            logger.exception("%s failed", name)
+            is_expected = isinstance(error, ValueError)
+            logger.error("%s failed: %s", name, error_text(error), exc_info=not is_expected)
             result = JobResult(name, FAILED, error=error)
             self.log.note(name, closing_step, "error", error=error_text(error))
         else:

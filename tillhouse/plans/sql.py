@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Mapping
 from contextlib import ExitStack
 from typing import Any
 
@@ -20,21 +21,22 @@ def run_query(
     warehouse: Warehouse,
     statement: str,
     parameters: Mapping[str, Any] | None = None,
-    tables: Iterable[str] | None = None,
     ordered: bool = False,
 ) -> DataFrame:
     """Run a statement once, log its number of rows and return them.
 
-    The statement sees each of ``tables``, by default all, under its name without the schema. It
+    The statement names tables without their schema, or in full after :func:`publish_views`. It
     marks parameters as ``:name``. They are bound as values, so no content can change the statement,
     and a missing one is an error. Set ``ordered`` to keep the order of the statement's rows.
     """
     spark = warehouse.spark
     with ExitStack() as views:
-        for table in warehouse.tables() if tables is None else tables:
+        for table in warehouse.tables():
             view = table.rpartition(".")[2]
-            warehouse.read(table).createTempView(view)
-            views.callback(spark.catalog.dropTempView, view)
+            # Opening a table lists its files, so only those that may be meant are opened.
+            if re.search(rf"(?<![\w.]){view}\b", statement, re.IGNORECASE):
+                warehouse.read(table).createTempView(view)
+                views.callback(spark.catalog.dropTempView, view)
         result = spark.sql(statement, args=dict(parameters or {}))
 
     place = {"_place": F.monotonically_increasing_id()} if ordered else {}

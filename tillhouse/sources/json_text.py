@@ -58,11 +58,13 @@ def record_fields(rows: DataFrame, schema: StructType | None = None) -> DataFram
     With a schema, absent and unfitting fields are null. Without one, a pass over all records finds
     their fields, and a field whose values are of several kinds becomes text.
     """
+    record = F.col("record")
     if schema is not None:
-        values = json_values.fields(F.col("record"), schema)
+        rows = rows.withColumn("record", json_values.members(record, schema.names))
+        values = json_values.fields(record, schema)
     else:
         schema = _infer_schema(rows)
-        record = F.col("record").try_cast(schema)
+        rows = rows.withColumn("record", record.try_cast(schema))
         values = [record.getField(name).alias(name) for name in schema.names]
     others = (name for name in rows.columns if name != "record" and name not in schema.names)
     return rows.select(*map(column, others), *values)
