@@ -255,8 +255,7 @@ def test_the_command_line(warehouse, sources, tmp_path, capsys):
     assert run("export", SALES, tmp_path / "out", "--format", "json")[0] == 0
 
     assert run("dashboards", tmp_path / "page")[0] == 0
-    (document,) = (tmp_path / "page").glob("*.json")
-    assert json.loads(document.read_text())["metrics"]["total_revenue"] == 29.51
+    assert json.loads((tmp_path / "page").read_text())["metrics"]["total_revenue"] == 29.51
 
     embedded = "jdbc:derby:memory:command_line;create=true"
     assert run("to-database", USERS, embedded, "--key", "user_id") == (0, "2 rows loaded\n")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests import plain_csv
 from tests.support import assert_same_tuples, data_folder, rows, values
@@ -51,6 +52,14 @@ def test_json_lines_have_explicit_nulls_and_milliseconds(frame, tmp_path):
     assert json.loads(part.read_text()) == {"n": None, "day": 86_400_000, "at": -1}
 
 
+def test_a_failed_export_leaves_the_published_dataset(spark, tmp_path):
+    location = str(tmp_path / "t")
+    lake.write_dataset(spark.range(3), location, "parquet")
+    with pytest.raises(PySparkException):
+        lake.write_dataset(spark.range(3).where("assert_true(id < 2) IS NULL"), location, "parquet")
+    assert lake.read_dataset(spark, location, "parquet").count() == 3
+
+
 def test_unknown_formats_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="xml"):
         lake.write_dataset(spark.range(1), str(tmp_path), "xml")

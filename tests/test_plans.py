@@ -83,6 +83,13 @@ def test_marts_read_only_the_columns_that_they_use(plan_of):
     assert not re.search("description|unit_price|source_file|email", read)
 
 
+def test_exact_medians_count_their_values_once(spark, capsys):
+    spreads = transforms.group_spread(spark, data_folder("sf0.001"))
+    spreads.collect()
+    spreads.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_the_latest_sales_are_found_without_sorting_the_table(plan_of):
     found = operators(plan_of(reports.recent_sales))
     assert "TakeOrderedAndProject" in found and "Sort" not in found

@@ -72,8 +72,7 @@ def test_the_web_document_is_one_ordered_json_object(spark, warehouse, tmp_path)
     feeds = (read_table(spark, data_folder("sf0.001"), name) for name in FEEDS.values())
     panels = dashboards.build_web_dashboard(warehouse, dashboards.Feeds(*feeds))
     dashboards.write_web_document(panels, str(tmp_path / "page"), datetime(2025, 4, 1, 6))
-    (part,) = (tmp_path / "page").glob("*.json")
-    document = json.loads(part.read_text())
+    document = json.loads((tmp_path / "page").read_text())
 
     assert document["last_updated"] == "2025-04-01T06:00:00"
     assert len(document["metrics"]) == 7

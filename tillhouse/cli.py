@@ -124,11 +124,15 @@ def _archive(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _backup(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    log = run_log.RunLog(warehouse, "backup")
     for table in options.tables:
+        rows = warehouse.read(table)
         if options.lake:
-            print(lake.write_backup(warehouse.read(table), options.lake, table, now()))
+            backup = lake.write_backup(rows, options.lake, table, now())
         else:
-            print(maintenance.back_up(warehouse, table))
+            backup = maintenance.back_up(warehouse, table)
+        log.table_use("backup_table", backup, rows.count(), f"of {table}")
+        print(backup)
     return True
 
 

@@ -15,6 +15,7 @@ from tillhouse.errors import DataError
 from tillhouse.functions.columns import column, known_value
 from tillhouse.functions.parsing import ISO_DATE, parse_text, parse_timestamp
 from tillhouse.operators.categories import as_category
+from tillhouse.operators.shaping import rows_of_aggregates
 
 logger = logging.getLogger(__name__)
 
@@ -112,20 +113,19 @@ def apply_conversions(
 def conversion_report(df: DataFrame, conversions: Sequence[Conversion]) -> DataFrame:
     """Per conversion: its failing rows, and control totals of the column that results."""
 
-    def described(conversion: Conversion) -> Column:
+    def described(conversion: Conversion) -> dict:
         result = conversion.value if conversion.all_fit else column(conversion.name)
         summable = conversion.all_fit and isinstance(conversion.data_type, IntegralType)
-        return F.struct(
-            F.lit(conversion.name).alias("column_name"),
-            F.lit(conversion.target).alias("target_type"),
-            F.count_if(conversion.fails).alias("failed_values"),
-            F.lit(conversion.all_fit).alias("converted"),
-            F.count_distinct(result).alias("distinct_values"),
-            F.sum((result if summable else F.lit(None)).cast("decimal(38,0)")).alias("value_sum"),
-        )
-
-    report = df.agg(F.array(*map(described, conversions)).alias("columns"))
-    return report.select(F.inline("columns"))
+        return {
+            "column_name": conversion.name,
+            "target_type": conversion.target,
+            "failed_values": F.count_if(conversion.fails),
+            "converted": conversion.all_fit,
+            "distinct_values": F.count_distinct(result),
+            "value_sum": F.sum((result if summable else F.lit(None)).cast("decimal(38,0)")),
+        }
+
+    return rows_of_aggregates(df, map(described, conversions))
 
 
 def _options(df: DataFrame, name: str, target: str | Mapping[str, str]) -> list[Conversion]:

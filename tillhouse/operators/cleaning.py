@@ -20,7 +20,7 @@ from tillhouse.functions.columns import (
     row_hash,
 )
 from tillhouse.operators.filling import fill_gaps
-from tillhouse.operators.shaping import snake_case
+from tillhouse.operators.shaping import rows_of_aggregates, snake_case
 from tillhouse.operators.sketches import for_sketching
 from tillhouse.storage.scratch import stage
 
@@ -112,18 +112,18 @@ def _evidently_sparse(df: DataFrame, threshold: float) -> list[str] | None:
 
 def cleaning_report(df: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Per column of ``df``: its nulls among distinct rows, and what keeping ``kept`` leaves."""
+    distinct_rows, rows_left = F.count("*"), F.count_if(all_present(kept))
     per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("distinct_rows"),
-            F.count_if(column(name).isNull()).alias("null_count"),
-            F.lit(name in kept).alias("kept"),
-        )
+        {
+            "column_name": name,
+            "distinct_rows": distinct_rows,
+            "null_count": F.count_if(F.isnull(column(name))),
+            "kept": name in kept,
+            "rows_left": rows_left,
+        }
         for name in df.columns
     )
-    rows_left = F.count_if(all_present(kept)).alias("rows_left")
-    counts = nan_as_null(df).distinct().agg(F.array(*per_column).alias("columns"), rows_left)
-    return counts.select(F.inline("columns"), "rows_left")
+    return rows_of_aggregates(nan_as_null(df).distinct(), per_column)
 
 
 def first_deliveries(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -13,7 +13,7 @@ from tillhouse.functions.columns import column, is_floating, known_value
 from tillhouse.functions.measures import most_frequent
 from tillhouse.operators.categories import is_category
 from tillhouse.operators.medians import exact_medians, median_type
-from tillhouse.operators.shaping import as_cells
+from tillhouse.operators.shaping import as_cells, rows_of_aggregates
 from tillhouse.operators.sketches import for_sketching
 
 # An approximate median is off by at most one part in this many of the rows.
@@ -55,18 +55,17 @@ def approximate_medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
     One pass without a shuffle of rows. The value occurs in the column, so filling keeps the type.
     """
-
-    def described(name: str) -> Column:
-        value = column(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY).alias("fill_value"),
-        )
-
+    per_column = (
+        {
+            "column_name": name,
+            "value_count": F.count(column(name)),
+            "null_count": F.count_if(F.isnull(column(name))),
+            "fill_value": F.percentile_approx(column(name), 0.5, _MEDIAN_ACCURACY),
+        }
+        for name in names
+    )
     values = for_sketching(df, *(known_value(df, name).alias(name) for name in names))
-    return values.agg(F.array(*map(described, names)).alias("columns")).select(F.inline("columns"))
+    return rows_of_aggregates(values, per_column)
 
 
 def fill_values(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:

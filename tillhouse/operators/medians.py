@@ -39,7 +39,9 @@ def exact_medians(df: DataFrame, keys: Sequence[str], name: str, result: str) ->
     result_type = median_type(df.schema[name].dataType)
     values = df.select(*group, known_value(df, name).alias("_value")).where("_value IS NOT NULL")
     counted = values.groupBy(*group, "_value").agg(F.count("*").alias("_rows"))
-    counted = _range_finder(values).transform(counted)
+    # A range that cannot be null adds no filters to the join, so its two sides share one shuffle.
+    never_null = F.coalesce(F.col("_range").cast("int"), F.lit(0))
+    counted = _range_finder(values).transform(counted).withColumn("_range", never_null)
 
     whole_group = Window.partitionBy(*group)
     middle_ranges = (

@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +105,12 @@ def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(df.select(F.lit(key).alias(label), "*") for key, df in frames.items())
 
 
+def rows_of_aggregates(df: DataFrame, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A report from one pass over ``df``. Each row maps column names to aggregates or constants."""
+    structs = (F.named_struct(*map(F.lit, chain(*row.items()))) for row in rows)
+    return df.agg(F.array(*structs).alias("report")).select(F.inline("report"))
+
+
 def as_cells(df: DataFrame, names: Sequence[str], *carried: Column | str) -> DataFrame:
     """One row per input row and named column: ``column_name`` and ``value``, as text."""
     cells = (

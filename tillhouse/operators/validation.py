@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_listed, known_value
+from tillhouse.operators.shaping import rows_of_aggregates
 from tillhouse.session import local_frame
 
 ValidationRules = Mapping[str, Mapping[str, Any]]
@@ -32,18 +33,18 @@ _OFFENDERS = "column_name string, value string, row_count bigint"
 def validate(df: DataFrame, rules: ValidationRules) -> DataFrame:
     """One row per column and rule, with the number and share of failing rows, from one scan."""
     results = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            (F.count_if(broken) == 0).alias("passed"),
-            F.count_if(broken).alias("failed_count"),
-            F.try_divide(100.0 * F.count_if(broken), F.count("*")).alias("failed_percentage"),
-        )
+        {
+            "column_name": name,
+            "rule": rule,
+            "passed": F.count_if(broken) == 0,
+            "failed_count": F.count_if(broken),
+            "failed_percentage": F.try_divide(100.0 * F.count_if(broken), F.count("*")),
+        }
         for name, rule, broken in _checks(df, rules)
     ]
     if not results:
         return local_frame(df.sparkSession, [], _REPORT)
-    return df.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return rows_of_aggregates(df, results)
 
 
 def offending_values(df: DataFrame, rules: ValidationRules) -> DataFrame:

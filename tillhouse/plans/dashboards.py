@@ -21,9 +21,9 @@ from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.distributions import band_counts, histogram, value_counts
 from tillhouse.operators.ordering import first_rows, with_position
-from tillhouse.operators.shaping import labelled, project, stack, union_all
+from tillhouse.operators.shaping import labelled, project, rows_of_aggregates, stack, union_all
 from tillhouse.session import concurrently
-from tillhouse.storage.lake import write_dataset
+from tillhouse.storage.lake import write_document
 from tillhouse.storage.scratch import Stager, temporary_stages
 from tillhouse.storage.warehouse import Warehouse
 
@@ -106,7 +106,7 @@ def build_detail(warehouse: Warehouse, raw: Feeds) -> Panels:
         return _store(warehouse, "detail", builders)
 
 
-def write_web_document(panels: Panels, location: str, last_updated: datetime) -> None:
+def write_web_document(panels: Panels, path: str, last_updated: datetime) -> None:
     """Write the web dashboard's panels as the one JSON document that its page loads."""
     if panels["locations"].count() > MAX_DOCUMENT_ENTRIES:
         raise DataError("too many locations for one document; read the stored panels instead")
@@ -133,7 +133,7 @@ def write_web_document(panels: Panels, location: str, last_updated: datetime) ->
         "recent_sales",
         F.lit(last_updated.isoformat()).alias("last_updated"),
     )
-    write_dataset(document, location, "json")
+    write_document(document, path)
 
 
 def cleaned(feed: DataFrame, needed: Sequence[str]) -> DataFrame:
@@ -153,11 +153,11 @@ def headline_metrics(feeds: Feeds) -> DataFrame:
             "avg_order_value": mean_in_cents(revenue, F.count("total_amount")),
         },
     )
-    one_row_each = (
-        table.agg(*(figure.cast(MONEY).alias(label) for label, figure in of_table.items()))
-        for table, of_table in zip(feeds, figures)
+    rows_per_table = (
+        [{"label": label, "value": figure.cast(MONEY)} for label, figure in of_table.items()]
+        for of_table in figures
     )
-    return union_all(row.unpivot([], None, "label", "value") for row in one_row_each)
+    return union_all(map(rows_of_aggregates, feeds, rows_per_table))
 
 
 def record_counts(feeds: Feeds) -> DataFrame:

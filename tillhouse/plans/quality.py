@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.functions.times import wall_clock
-from tillhouse.operators.shaping import labelled
+from tillhouse.operators.shaping import labelled, rows_of_aggregates
 from tillhouse.plans.layout import METRIC, PRODUCTS, QUALITY_METRICS, SALES, USERS, create_tables
 from tillhouse.session import now
 from tillhouse.storage.warehouse import Warehouse
@@ -68,10 +68,7 @@ def measure(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFr
     by_table = defaultdict(list)
     for check in checks:
         by_table[check.table].append(_result(check))
-    results = {
-        table: read(table).agg(F.array(*found).alias("results")).select(F.inline("results"))
-        for table, found in by_table.items()
-    }
+    results = {table: rows_of_aggregates(read(table), rows) for table, rows in by_table.items()}
     return labelled(results, "table_name")
 
 
@@ -92,14 +89,13 @@ def enforce(
     return metrics
 
 
-def _result(check: Check) -> Column:
+def _result(check: Check) -> dict:
     value, threshold = F.expr(check.measure).cast(METRIC), F.lit(check.threshold).cast(METRIC)
     passes = _COMPARISONS[check.comparison](value, threshold)
-    details = json.dumps({"measure": check.measure, "comparison": check.comparison})
-    return F.struct(
-        F.lit(check.metric_name).alias("metric_name"),
-        value.alias("metric_value"),
-        threshold.alias("threshold_value"),
-        F.when(passes, "pass").otherwise("fail").alias("status"),
-        F.lit(details).alias("details"),
-    )
+    return {
+        "metric_name": check.metric_name,
+        "metric_value": value,
+        "threshold_value": threshold,
+        "status": F.when(passes, "pass").otherwise("fail"),
+        "details": json.dumps({"measure": check.measure, "comparison": check.comparison}),
+    }

@@ -56,14 +56,19 @@ def write_dataset(df: DataFrame, location: str, file_format: str = "csv") -> Non
     if file_format == "csv" and len(df.columns) == 1:
         # A lone null would otherwise be an empty line, which readers skip.
         options = options | {"quoteAll": True}
-
     target = Location(df.sparkSession, location)
-    edition = f"_editions/{target.name}-{uuid.uuid4().hex}"
-    draft = target.parent / f"{edition}-draft"
+    draft = _edition(target, "draft")
     df.write.save(str(draft), file_format, **options)
-    if target.exists():
-        target.move_to(target.parent / f"{edition}-replaced")
-    draft.move_to(target)
+    _put_in_place(draft, target)
+
+
+def write_document(row: DataFrame, path: str) -> None:
+    """Publish the one row of a global aggregate in the same way, as the JSON file ``path``."""
+    target = Location(row.sparkSession, path)
+    draft = _edition(target, "draft")
+    row.write.save(str(draft), "json", **_WRITE_OPTIONS["json"])
+    (part,) = (name for name in draft.names() if name.startswith("part-"))
+    _put_in_place(draft / part, target)
 
 
 def read_dataset(
@@ -118,3 +123,13 @@ def times_as_millis(df: DataFrame) -> DataFrame:
     }
     times = (field for field in df.schema if type(field.dataType) in to_millis)
     return df.withColumns({f.name: to_millis[type(f.dataType)](column(f.name)) for f in times})
+
+
+def _edition(target: Location, state: str) -> Location:
+    return target.parent / f"_editions/{target.name}-{uuid.uuid4().hex}-{state}"
+
+
+def _put_in_place(draft: Location, target: Location) -> None:
+    if target.exists():
+        target.move_to(_edition(target, "replaced"))
+    draft.move_to(target)
