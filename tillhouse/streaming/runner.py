@@ -6,7 +6,6 @@ that is the same each time, and the warehouse ignores a write whose id it has se
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Callable
 
@@ -18,6 +17,7 @@ from tillhouse.functions.columns import LINEAGE, column
 from tillhouse.functions.csv_text import null_if_missing
 from tillhouse.functions.parsing import parse_text
 from tillhouse.functions.times import from_epoch_micros, wall_clock
+from tillhouse.operators.sketches import for_sketching
 from tillhouse.session import as_schema
 from tillhouse.sources.csv_files import READER_OPTIONS
 from tillhouse.sources.landing import file_name
@@ -98,15 +98,18 @@ def backfill(
 ) -> None:
     """Feed a stored table to a new streaming ``job`` in the order of its ``time`` column.
 
-    The rows arrive as files in an inbox, in ``deliveries`` of about equal size, and the job is
+    The rows arrive as files, in ``deliveries`` of about equal size, and the job is
     started once for each. Rows with equal times arrive together, and those without one first.
     """
     spark, moment = history.sparkSession, column(time)
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = history.agg(F.percentile_approx(moment, shares, 100)).first()[0] if shares else None
-    is_later = [moment.isNotNull() & (moment > wall_clock(cut)) for cut in sorted(set(cuts or ()))]
-
-    inbox = new_folder(spark, "inbox")
-    for after_start, after_end in itertools.pairwise([F.lit(True), *is_later, F.lit(False)]):
-        history.where(after_start & ~after_end).write.mode("append").parquet(inbox)
-        job(arriving_files(spark, inbox, history.schema))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (cuts,) = for_sketching(history, moment).agg(F.percentile_approx(moment, shares, 100)).first()
+    cuts_passed = (F.when(moment > wall_clock(cut), 1).otherwise(0) for cut in cuts or ())
+
+    folder = Location(spark, new_folder(spark, "backfill"))
+    dealt = history.withColumn("waiting", sum(cuts_passed, F.lit(0)))
+    dealt.write.partitionBy("waiting").parquet(str(folder))
+    for number in range(deliveries):
+        if (files := folder / f"waiting={number}").exists():
+            files.move_to(folder / f"arrived-{number}")
+        job(arriving_files(spark, f"{folder}/arrived-*", history.schema))
