@@ -93,6 +93,22 @@ def test_a_scan_fails_if_no_file_is_readable(spark, tmp_path):
         files.csv_files_scan(spark, tmp_path)
 
 
+@pytest.mark.parametrize(
+    ("handle_missing", "expected"),
+    [
+        ("drop", [("1",), ("2",), ("3",)]),
+        ("keep", [("1", "x"), ("2", None), ("3", None)]),
+        ("fill", [("1", "x"), ("2", "x"), ("3", "x")]),
+    ],
+)
+def test_records_of_differing_headers_are_cleaned_together(frame, handle_missing, expected):
+    contents = {"a/f": "id,note\n1,x\n", "b/f": "note,id\nx,1\nNA,2\n", "c/f": "id\n2\n3\n"}
+    stored = frame("file_path string, content string", *contents.items())
+    named = csv_drops.named_values(csv_drops.inspect_files(stored))
+    cleaned = csv_drops.clean_named_values(named, handle_missing=handle_missing)
+    assert rows(cleaned.drop("source_file")) == expected
+
+
 def test_a_profile_samples_the_first_five_records(frame):
     file = frame("file_path string, content string", ("f", "n\n1\n2\n3\n4\n5\nsix\n"))
     profile = csv_profiles.file_profiles(csv_drops.inspect_files(file)).first()
@@ -123,6 +139,14 @@ def test_files_are_matched_by_header_and_their_types_inferred(spark, exports):
     ]
 
 
+def test_a_file_with_an_overlong_record_is_skipped_whole(spark, exports, caplog):
+    (exports / "ragged.csv").write_text("id,price,note\n8,1,fine\n9,1,234.50,shifted\n")
+    assert rows(read_csv_files(spark, [exports]), "id") == [(1,), (2,), (3,)]
+    assert "ragged.csv" in caplog.text
+    with pytest.raises(DataError):
+        read_csv_files(spark, [exports / "ragged.csv"])
+
+
 def test_a_declared_schema_picks_and_types_columns(spark, exports):
     table = read_csv_files(spark, [f"{exports}/t*.csv"], "day date, price decimal(6,2), other int")
     assert rows(table) == [(date(2024, 2, 29), Decimal(4), None, "turned.csv")]

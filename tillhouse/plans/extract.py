@@ -3,7 +3,7 @@
 ``"type": "csv"`` takes one of:
 
 - ``file_paths``, with an optional ``schema`` and reader ``options``. With ``"strict": true``, each
-  file is checked whole, and unreadable ones are skipped and reported.
+  file is checked whole and unreadable ones are reported; all values then start out as text.
 - ``file_table``: a Parquet table of fetched files, which are read in the same strict way.
 - ``parsed_rows``: a Parquet table of rows that were parsed from CSV files earlier.
 

@@ -19,7 +19,7 @@ from tillhouse.functions import csv_text
 from tillhouse.functions.columns import all_present, base_name, column
 from tillhouse.functions.parsing import parse_text
 from tillhouse.operators.categories import MAX_COLUMNS
-from tillhouse.operators.cleaning import DEFAULT_MISSING_THRESHOLD
+from tillhouse.operators.cleaning import DEFAULT_MISSING_THRESHOLD, clean
 from tillhouse.operators.shaping import snake_case, standard_name, with_costly_column
 from tillhouse.storage.scratch import Stager, stage
 
@@ -108,32 +108,29 @@ def named_values(inspected: DataFrame) -> DataFrame:
 def clean_named_values(
     rows: DataFrame,
     remove_duplicates: bool = True,
+    handle_missing: str = "drop",
     missing_threshold: float = DEFAULT_MISSING_THRESHOLD,
     required: Collection[str] = (),
     stager: Stager = stage,
 ) -> DataFrame:
-    """The default cleaning for the rows of :func:`named_values`.
+    """:func:`tillhouse.operators.cleaning.clean` for the rows of :func:`named_values`.
 
-    Only the names that are filled often enough to survive it become columns. ``required`` lists
-    snake-case names that must be among them.
+    Only the names that survive it become columns. ``required`` lists snake-case names that must.
     """
     rows = stager(rows.distinct() if remove_duplicates else rows)
     total = rows.count()
-    filled = rows.select(F.explode("cells.name").alias("name")).groupBy("name").count()
-    commonest = filled.orderBy(F.desc("count"), "name").limit(MAX_COLUMNS + 1).collect()
-    names = sorted(name for name, n in commonest if (total - n) / total <= missing_threshold)
-    if len(names) > MAX_COLUMNS:
-        raise DataError(f"the files have over {MAX_COLUMNS:,} columns; lower missing_threshold")
-    if sparse := [name for name, _ in commonest[len(names) :]]:
-        logger.warning("dropped sparse columns, the commonest first: %s", sparse[:_LOGGED_NAMES])
-
-    standard = [snake_case(name) for name in [*names, *rows.columns] if name != "cells"]
+    names = _surviving_names(rows, total, missing_threshold if handle_missing == "drop" else 1.0)
+    standard = [snake_case(name) for name in [*names, *rows.drop("cells").columns]]
     if len(set(standard)) < len(standard):
         raise DataError(f"columns among {names} would get clashing names")
     lost = [name for name in required if name not in standard]
     if lost and total:
         raise DataError(f"needed columns {lost} are absent or over {missing_threshold:.0%} null")
-    return as_columns(rows, names + lost).where(all_present(names))
+
+    table = as_columns(rows, names + lost)
+    if handle_missing == "drop":
+        return table.where(all_present(names))
+    return clean(table, remove_duplicates=False, handle_missing=handle_missing)
 
 
 def as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -141,3 +138,14 @@ def as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     by_name = with_costly_column(rows, "cells", F.map_from_entries("cells"))
     others = (name for name in rows.columns if name != "cells")
     return by_name.select(*(F.col("cells")[name].alias(name) for name in names), *others)
+
+
+def _surviving_names(rows: DataFrame, total: int, missing_threshold: float) -> list[str]:
+    filled = rows.select(F.explode("cells.name").alias("name")).groupBy("name").count()
+    commonest = filled.orderBy(F.desc("count"), "name").limit(MAX_COLUMNS + 1).collect()
+    names = sorted(name for name, n in commonest if (total - n) / total <= missing_threshold)
+    if len(names) > MAX_COLUMNS:
+        raise DataError(f"the files have over {MAX_COLUMNS:,} columns; drop the sparse ones")
+    if sparse := [name for name, _ in commonest[len(names) :]]:
+        logger.warning("dropped sparse columns, the commonest first: %s", sparse[:_LOGGED_NAMES])
+    return names

@@ -1,23 +1,24 @@
 """CSV files of any size, streamed through Spark's own reader.
 
-For many small files that must each be checked whole, see :mod:`tillhouse.sources.csv_drops`.
+That reader forgives broken quoting. For small files, :mod:`tillhouse.sources.csv_drops` does not.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import DataError
 from tillhouse.functions.columns import column, quoted
 from tillhouse.functions.csv_text import null_if_missing
 from tillhouse.functions.parsing import parse_text, type_name, type_rank
 from tillhouse.operators.shaping import stack
-from tillhouse.session import as_schema
+from tillhouse.session import as_schema, concurrently
 from tillhouse.sources.landing import file_name, file_path, literal_path, split_missing
 from tillhouse.storage.lake import CSV_DIALECT
 
@@ -36,28 +37,22 @@ def read_csv_files(
 
     Missing-value tokens are null, and so are absent columns and values that do not fit ``schema``.
     Without a schema, one more pass infers bigint, double or string for each column. A column
-    ``source_file`` is added unless the files have one. Missing paths are skipped with a warning,
-    but at least one file must be left. ``options`` go to Spark's CSV reader; pass
+    ``source_file`` is added unless the files have one.
+
+    Missing paths, and files with a value beyond their header's last column, are skipped with a
+    warning; at least one file must be left. ``options`` go to Spark's CSV reader. Pass
     ``multiLine=False`` if no value has a line break, so that large files are split between tasks.
     """
-    options = READER_OPTIONS | options
     found, missing = split_missing(spark, paths)
     if missing:
         logger.warning("skipped missing or empty paths %s", missing)
     groups = _paths_by_header(spark, found) if found else []
-    if not groups:
+    readers = (partial(_read_as_text, spark, group, READER_OPTIONS | options) for group in groups)
+    tables = [table for table in concurrently(spark, readers) if table is not None]
+    if not tables:
         raise DataError(f"none of {list(paths)} holds a readable file")
 
-    def read(group: list[str]) -> DataFrame:
-        header = spark.read.options(**options).csv(group[0], multiLine=False).schema
-        # Listing the given folders again is cheaper than looking up each of their files.
-        members = group if len(groups) > 1 else found
-        rows = spark.read.options(**options).csv(members, header, recursiveFileLookup=True)
-        values = [null_if_missing(column(name)).alias(name) for name in rows.columns]
-        lineage = [] if "source_file" in rows.columns else [file_name().alias("source_file")]
-        return rows.select(*values, *lineage)
-
-    texts = stack([read(group) for group in groups])
+    texts = stack(tables)
     schema = _infer_schema(texts.drop("source_file")) if schema is None else as_schema(schema)
     absent = dict.fromkeys(set(schema.names) - set(texts.columns), F.lit(None).cast("string"))
     values = (parse_text(column(field.name), field.dataType).alias(field.name) for field in schema)
@@ -78,10 +73,31 @@ def _paths_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     # One entry per file, as in the listing that Spark keeps for any scan.
     groups: dict[int, list[str]] = {}
     for path, header in sorted(headers.collect()):
-        groups.setdefault(header, []).append(literal_path(path))
+        groups.setdefault(header, []).append(path)
     return list(groups.values())
 
 
+def _read_as_text(spark: SparkSession, files: list[str], options: dict) -> DataFrame | None:
+    """The sound ones of some files with the same header, or None if there is none."""
+
+    def read(paths: list[str], schema: StructType | None, **overrides) -> DataFrame:
+        return spark.read.options(**options | overrides).csv(list(map(literal_path, paths)), schema)
+
+    header = read(files[:1], None, multiLine=False).schema
+    # Spark would drop the surplus of an overlong record, and leave its values in wrong columns.
+    widened = StructType([*header, StructField("_surplus", StringType())])
+    overlong = read(files, widened, header=False).where("_surplus IS NOT NULL")
+    ragged = {path for (path,) in overlong.select(file_path()).distinct().collect()}
+    if ragged:
+        logger.warning("skipped files with overlong records %s", sorted(ragged))
+    sound = [path for path in files if path not in ragged]
+    if not sound:
+        return None
+    values = [null_if_missing(column(name)).alias(name) for name in header.names]
+    lineage = [] if "source_file" in header.names else [file_name().alias("source_file")]
+    return read(sound, header).select(*values, *lineage)
+
+
 def _infer_schema(texts: DataFrame) -> StructType:
     found = texts.agg(*(type_name(F.max(type_rank(column(name)))) for name in texts.columns))
     types = zip(texts.columns, found.first())
