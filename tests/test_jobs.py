@@ -225,6 +225,16 @@ def test_all_metrics_are_recorded_before_failure_is_raised(warehouse, frame):
     assert all("measure" in json.loads(details) for details in values(metrics, "details"))
 
 
+def test_checks_pass_on_a_rerun_once_the_data_is_mended(warehouse, frame):
+    checks = [quality.Check("rows", "t", "count(*)", ">=", 1)]
+    warehouse.create("t", "id int")
+    with pytest.raises(quality.QualityError):
+        quality.enforce(warehouse, checks, load_id="today")
+    warehouse.append("t", frame("id int", [1]))
+    quality.enforce(warehouse, checks, load_id="today")
+    assert values(warehouse.read(QUALITY_METRICS), "status") == ["pass"]
+
+
 @pytest.mark.parametrize("mart", marts.MARTS)
 def test_a_mart_changes_only_its_date_on_a_rerun_and_keeps_vanished_keys(spark, mart):
     warehouse = sandbox_with(spark, data_folder("sf0.001"), USERS, PRODUCTS, SALES)

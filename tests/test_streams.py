@@ -13,7 +13,7 @@ from tillhouse.plans.layout import DAILY_MART, PRODUCTS, SALES, TABLES, create_t
 from tillhouse.plans.run_log import STEP_SCHEMA
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, reports
-from tillhouse.streaming.runner import arriving_files
+from tillhouse.streaming.runner import arriving_files, backfill, process_available
 
 MONDAY, TUESDAY = datetime(2024, 7, 1), datetime(2024, 7, 2)
 
@@ -142,3 +142,14 @@ def test_csv_files_are_streamed_oldest_first_with_their_lineage(spark, warehouse
     stored = rows(warehouse.read(SALES), "quantity", "source_file", "extraction_timestamp")
     assert stored == [(1, "till b.csv", datetime(1970, 1, 2))]
     assert values(warehouse.read(rejects_of(SALES)), "reasons") == [["sale_id:already_stored"]]
+
+
+def test_a_backfill_delivers_every_row_once_and_in_order(warehouse, frame):
+    times = [None, datetime.min, MONDAY, MONDAY, TUESDAY, datetime(9000, 1, 1), datetime.max]
+    batches = []
+
+    def job(stream):
+        process_available(stream, warehouse, "job", lambda b, _: batches.append(values(b, "id")))
+
+    backfill(frame("id int, at timestamp_ntz", *enumerate(times)), "at", job)
+    assert batches == [[0, 1, 2, 3], [4], [5, 6]]

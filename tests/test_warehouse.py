@@ -74,6 +74,13 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     assert sorted((tmp_path / "source").iterdir()) == files
 
 
+def test_a_table_needs_only_its_latest_listing(spark, warehouse, tmp_path):
+    for size in range(1, 4):
+        warehouse.replace("s.t", spark.range(size))
+    (tmp_path / "warehouse/s/t/listings/00000001.json").unlink()
+    assert (warehouse.tables(), warehouse.read("s.t").count()) == (["s.t"], 3)
+
+
 def test_bad_table_names_are_errors(warehouse):
     with pytest.raises(TableNotFoundError):
         warehouse.read("absent")

@@ -66,7 +66,7 @@ def forecast_store_sales(sales: DataFrame, first_day: date, days: int) -> DataFr
         stores.withColumn("date", F.explode(coming_days))
         .join(daily.where(day >= first_day), ["store_location", "date"], "left")
         .select(
-            *("store_location", "date"),
+            "store_location", "date",
             F.coalesce("sales", F.lit(0)).alias("actual_sales"),
             (F.col("level") * F.lit(factors)[F.weekday(day)]).alias("predicted_sales"),
             "baseline_sales",

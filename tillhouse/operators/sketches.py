@@ -43,9 +43,9 @@ def period_uniques(df: DataFrame, date: str, counted: Mapping[str, str]) -> Data
 
     day_text = F.col("day").cast("string")
     periods = F.create_map(
-        *(F.lit("day"), day_text),
-        *(F.lit("month"), F.substring_index(day_text, "-", 2)),
-        *(F.lit("all"), F.lit("all")),
+        F.lit("day"), day_text,
+        F.lit("month"), F.substring_index(day_text, "-", 2),
+        F.lit("all"), F.lit("all"),
     )
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (

@@ -31,7 +31,7 @@ def audit_runs(steps: DataFrame, closing_steps: Collection[str] = CLOSING_STEPS)
     # Details can be long, so they are reduced to what is needed before rows are shuffled.
     entries = with_json(steps, "details", "parsed").select(
         *_ENTRY,
-        *("run_name", "job_name", "logged_at"),
+        "run_name", "job_name", "logged_at",
         (F.col("step").isin(*closing_steps) & (F.col("status") == "success")).alias("passed"),
         typed(member(details, "rows_extracted"), LongType()).alias("records_processed"),
         typed(member(details, "rows_loaded"), LongType()).alias("records_loaded"),
@@ -76,8 +76,8 @@ def store_audit(warehouse: Warehouse, runs: DataFrame, job_type: str) -> DataFra
         "run_id",
         F.col("run_name").alias("job_name"),
         F.lit(job_type).alias("job_type"),
-        *("start_time", "end_time", "status", "records_processed", "records_loaded"),
-        *("error_message", "metadata"),
+        "start_time", "end_time", "status", "records_processed", "records_loaded",
+        "error_message", "metadata",
         wall_clock(now()).alias("created_at"),
     )
     return warehouse.append(JOB_LOGS, rows)

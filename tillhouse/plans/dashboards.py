@@ -128,7 +128,7 @@ def write_web_document(panels: Panels, path: str, last_updated: datetime) -> Non
     demographics = (F.map_from_entries(name).alias(name) for name in ("age_groups", "locations"))
     document = parts.agg(*(F.any_value(name, True).alias(name) for name in parts.columns)).select(
         F.map_from_entries("metrics").alias("metrics"),
-        *("sales_timeline", "top_products"),
+        "sales_timeline", "top_products",
         F.struct(*demographics).alias("demographics"),
         "recent_sales",
         F.lit(last_updated.isoformat()).alias("last_updated"),

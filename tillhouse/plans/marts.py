@@ -94,7 +94,7 @@ def product_mart(products: DataFrame, sales: DataFrame) -> DataFrame:
         products.join(totals, "product_id", "left")
         .join(stores, "product_id", "left")
         .select(
-            *("product_id", "name", "category", "brand"),
+            "product_id", "name", "category", "brand",
             F.coalesce("sales", F.lit(0)).alias("total_sales"),
             money_or_zero(F.col("revenue")).alias("total_revenue"),
             F.col("price").cast(MONEY).alias("avg_price"),

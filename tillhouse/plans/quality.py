@@ -78,11 +78,14 @@ def enforce(
     measured_at: datetime | None = None,
     load_id: str | None = None,
 ) -> DataFrame:
-    """Record the checks' metrics and return them, or raise :class:`QualityError` afterwards."""
+    """Record the checks' metrics and return them, or raise :class:`QualityError` afterwards.
+
+    Measuring again under the same ``load_id``, say after a repair, replaces the earlier metrics.
+    """
     create_tables(warehouse, QUALITY_METRICS)
     results = measure(warehouse.read, checks)
     stamped = results.withColumn("measured_at", wall_clock(measured_at or now()))
-    metrics = warehouse.append(QUALITY_METRICS, stamped, load_id)
+    metrics = warehouse.replace_load(QUALITY_METRICS, stamped, load_id)
     failed = metrics.where("status = 'fail'").select("metric_name").collect()
     if failed:
         raise QualityError(sorted(name for (name,) in failed), metrics)

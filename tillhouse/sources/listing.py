@@ -24,7 +24,7 @@ def inventory(listing: DataFrame, prefix: str = "", key: str | None = None) -> D
     """
     name = F.col("object_key")
     return listing.where(name.startswith(prefix) if key is None else name == key).select(
-        *("object_key", "size_bytes", "last_modified"),
+        "object_key", "size_bytes", "last_modified",
         F.btrim("etag", F.lit('"')).alias("etag"),
         F.coalesce("storage_class", F.lit(DEFAULT_STORAGE_CLASS)).alias("storage_class"),
     )

@@ -27,7 +27,7 @@ def pages(replies: DataFrame) -> DataFrame:
     paging = F.coalesce(*(member(payload, key) for key in PAGING_KEYS))
     total = F.nullif(typed(member(paging, "total_pages"), LongType()), F.lit(0))
     return deciding_replies(replies.where("page >= 1")).select(
-        *("call_id", "page", "endpoint", "fetched_at", "succeeded"),
+        "call_id", "page", "endpoint", "fetched_at", "succeeded",
         elements(listed).alias("records"),
         total.alias("total_pages"),
     )

@@ -103,7 +103,7 @@ def payload_profile(replies: DataFrame) -> DataFrame:
     sample = F.when(F.col("body").rlike(r'\A\s*+\[\s*+["n]'), F.to_json(first))
     sample = sample.otherwise(F.get_json_object("body", "$[0]"))
     return with_json(bodies, "body", "payload").select(
-        *("response_id", "endpoint", "status_code", "content_type", "response_size"),
+        "response_id", "endpoint", "status_code", "content_type", "response_size",
         structure.when(is_plain_success & ~is_valid, "non-json").alias("data_structure"),
         F.when(is_dict, F.array_distinct(F.json_object_keys("body"))).alias("object_keys"),
         F.when(is_list, sample).alias("sample_record"),

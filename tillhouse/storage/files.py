@@ -39,9 +39,10 @@ class Location:
         """The paths that match this location when it is read as a glob pattern."""
         return [match.getPath().toString() for match in self._fs.globStatus(self._path) or ()]
 
-    def match_count(self) -> int:
-        """The number of :meth:`matches`, without fetching them."""
-        return len(self._fs.globStatus(self._path) or ())
+    def last_match(self) -> Location | None:
+        """The last of :meth:`matches` by name, without fetching the others."""
+        found = self._fs.globStatus(self._path)
+        return Location(self._spark, found[-1].getPath().toString()) if found else None
 
     def holds_data(self) -> bool:
         """Whether this location, read as a glob pattern, matches a folder or a non-empty file."""

@@ -80,8 +80,8 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The full names of all tables."""
-        pattern = Location(self.spark, f"{self.root}/*/*/listings/00000001.json")
-        return sorted(".".join(path.split("/")[-4:-2]) for path in pattern.matches())
+        paths = Location(self.spark, f"{self.root}/*/*/listings").matches()
+        return sorted(filter(self.exists, (".".join(path.split("/")[-3:-1]) for path in paths)))
 
     def exists(self, table: str) -> bool:
         return self._find(table) is not None
@@ -208,10 +208,8 @@ class Warehouse:
         return Location(self.spark, f"{self._home(table)}/listings/{name}.json")
 
     def _find(self, table: str) -> _Listing | None:
-        latest = self._listing_file(table, "*").match_count()
-        if not latest:
-            return None
-        return _Listing(**self._listing_file(table, f"{latest:08d}").read_json())
+        latest = self._listing_file(table, "*").last_match()
+        return _Listing(**latest.read_json()) if latest else None
 
     def _get(self, table: str) -> _Listing:
         listing = self._find(table)

@@ -59,7 +59,7 @@ def step_status(steps: DataFrame) -> DataFrame:
     return pairs.where("started_at IS NOT NULL").select(
         "run_id",
         F.col("start_no").cast("int").alias("entry_no"),
-        *("job_name", "step", "started_at", "ended_at"),
+        "job_name", "step", "started_at", "ended_at",
         outcome.otherwise("success").alias("outcome"),
         (epoch_micros(F.col("ended_at")) - epoch_micros(F.col("started_at"))).alias("duration_us"),
     )

@@ -23,7 +23,8 @@ def maintain_daily_mart(sales: DataFrame, warehouse: Warehouse) -> None:
     """Store arriving sales, and recompute the mart's rows for the days that they belong to.
 
     Distinct counts and leaders cannot be updated by adding, so a day is recomputed from all its
-    stored sales, however old it is. Only the months of those days are read.
+    stored sales, however old it is. Only the months of those days are read. The sales are taken as
+    checked already, and this job is the sales table's one writer.
     """
     create_tables(warehouse, SALES, DAILY_MART)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.functions.columns import LINEAGE, column
 from tillhouse.functions.csv_text import null_if_missing
 from tillhouse.functions.parsing import parse_text
-from tillhouse.functions.times import from_epoch_micros, wall_clock
+from tillhouse.functions.times import epoch_micros, from_epoch_micros
 from tillhouse.operators.sketches import for_sketching
 from tillhouse.session import as_schema
 from tillhouse.sources.csv_files import READER_OPTIONS
@@ -98,13 +98,14 @@ def backfill(
 ) -> None:
     """Feed a stored table to a new streaming ``job`` in the order of its ``time`` column.
 
-    The rows arrive as files, in ``deliveries`` of about equal size, and the job is
-    started once for each. Rows with equal times arrive together, and those without one first.
+    The rows arrive as files, in ``deliveries`` of about equal size, and the job is started once for
+    each. Rows with equal times arrive together, and those without one first.
     """
-    spark, moment = history.sparkSession, column(time)
+    spark, micros = history.sparkSession, epoch_micros(column(time))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    (cuts,) = for_sketching(history, moment).agg(F.percentile_approx(moment, shares, 100)).first()
-    cuts_passed = (F.when(moment > wall_clock(cut), 1).otherwise(0) for cut in cuts or ())
+    times = for_sketching(history, micros.alias("micros"))
+    (ends,) = times.agg(F.percentile_approx("micros", shares, 100)).first()
+    cuts_passed = (F.when(micros > end, 1).otherwise(0) for end in (ends or [])[:-1])
 
     folder = Location(spark, new_folder(spark, "backfill"))
     dealt = history.withColumn("waiting", sum(cuts_passed, F.lit(0)))
