@@ -39,7 +39,7 @@ CLASHING = "ids start length count bucket slice row found places shingles rank l
 
 def corpus(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents from ids and texts, with extra columns that must not get in any operator's way."""
-    docs = local_frame(spark, rows, "doc_id bigint, text string")
+    docs = local_frame(spark, rows, "doc_id bigint, text string").coalesce(3)
     return docs.withColumns({name: F.lit("extra") for name in [*CLASHING.split(), "a.b c"]})
 
 

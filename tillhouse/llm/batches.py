@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -69,6 +69,17 @@ def flat_lists(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(values).to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def arrays_of(values: pa.Array) -> list[np.ndarray]:
+    """The items of each list."""
+    items, offsets = flat_lists(values)
+    return [items[start:end] for start, end in pairwise(offsets.tolist())]
+
+
+def list_column(arrays: Sequence[np.ndarray]) -> pa.Array:
+    """The inverse of :func:`arrays_of`."""
+    return lists(np.concatenate(arrays), offsets_of(np.array([len(one) for one in arrays])))
+
+
 def per_worker[T](key: Hashable, make: Callable[[], T]) -> T:
     """The object for ``key`` in this Python worker, made once and shared by its later tasks.
 

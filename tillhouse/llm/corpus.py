@@ -44,15 +44,16 @@ def among(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFra
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
-def bucket_tiles(members: DataFrame, segment_size: int, stager: Stager) -> DataFrame:
+def bucket_tiles(members: DataFrame, segment_weight: int, stager: Stager) -> DataFrame:
     """Cut each ``bucket`` with several rows into tiles, so that any two of them meet in one.
 
-    ``members`` has the columns ``bucket`` and ``member``. A bucket is dealt into segments of about
-    ``segment_size``. A tile holds the sorted members of one segment in ``left`` and those of
-    another in ``right``, which is empty where a segment meets itself.
+    ``members`` has the columns ``bucket``, ``member`` and ``weight``. A bucket is dealt into
+    segments of about ``segment_weight``. A tile holds the sorted members of one segment in ``left``
+    and those of another in ``right``, which is empty where a segment meets itself.
     """
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    sizes = stager(sizes.select("bucket", F.ceil(F.col("count") / segment_size).alias("segments")))
+    segments = F.least(F.ceil(F.sum("weight") / segment_weight), F.count("*")).alias("segments")
+    sizes = members.groupBy("bucket").agg(segments, F.count("*").alias("rows"))
+    sizes = stager(sizes.where("rows > 1").drop("rows"))
     dealt = members.join(sizes, "bucket").select(
         "bucket",
         "member",
@@ -64,11 +65,11 @@ def bucket_tiles(members: DataFrame, segment_size: int, stager: Stager) -> DataF
         F.sort_array(F.collect_list(F.when(on_left, F.col("member")))).alias("left"),
         F.sort_array(F.collect_list(F.when(~on_left, F.col("member")))).alias("right"),
     )
-    return tiles.select("left", "right")
+    return tiles.select("left", "right").where(F.size("left") > 0)
 
 
 def components(edges: DataFrame, stager: Stager) -> DataFrame:
-    """A ``label`` per ``node`` of the stored ``edges``, shared by just its connected component.
+    """A ``label`` per ``node`` of the stored ``edges``: one node of its connected component.
 
     Tasks are filled with as many edges as they may hold, which saves steps of contraction.
     """

@@ -7,7 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import byte_bpe, packing, pii, quality_rules, token_counts, token_files
+from tillhouse.llm import (
+    byte_bpe,
+    jaccard_join,
+    licenses,
+    neighbours,
+    packing,
+    pii,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    token_files,
+)
 from tillhouse.sources.tables import read_table, spread
 from tillhouse.storage.scratch import new_folder
 
@@ -87,3 +98,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the paragraphs and passages that it repeats, and where those stood."""
+    shortened = substring_dedup.remove_repeats(documents(spark, data_dir), spans="removed_spans")
+    n_removed = F.aggregate("removed_spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    return shortened.select("doc_id", "text", n_removed.alias("n_chars_removed"), "removed_spans")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, and how many documents it is linked to."""
+    return jaccard_join.similar_documents(documents(spark, data_dir))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document, and their families."""
+    return licenses.scan(documents(spark, data_dir))
