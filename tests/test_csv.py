@@ -1,6 +1,7 @@
 """Reading CSV: strictly from file contents, and from files of any size."""
 
 import itertools
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -15,8 +16,9 @@ from tests.support import assert_same_tuples, data_folder, rows
 from tillhouse.errors import DataError
 from tillhouse.queries import files, loads
 from tillhouse.session import as_schema
-from tillhouse.sources import csv_drops, csv_profiles, landing
-from tillhouse.sources.csv_files import read_csv_files
+from tillhouse.sources import csv_blocks, csv_drops, csv_files, csv_profiles, landing
+from tillhouse.sources.csv_files import open_csv_files, read_csv_files
+from tillhouse.storage.scratch import stage
 
 QUERIES = [
     files.csv_files_scan,
@@ -104,7 +106,7 @@ def test_a_scan_fails_if_no_file_is_readable(spark, tmp_path):
 def test_records_of_differing_headers_are_cleaned_together(frame, handle_missing, expected):
     contents = {"a/f": "id,note\n1,x\n", "b/f": "note,id\nx,1\nNA,2\n", "c/f": "id\n2\n3\n"}
     stored = frame("file_path string, content string", *contents.items())
-    named = csv_drops.named_values(csv_drops.inspect_files(stored))
+    named = csv_drops.named_values(csv_drops.open_drops(stored))
     cleaned = csv_drops.clean_named_values(named, handle_missing=handle_missing)
     assert rows(cleaned.drop("source_file")) == expected
 
@@ -160,3 +162,66 @@ def test_reader_options_are_passed_on(spark, tmp_path):
 def test_reading_fails_if_every_path_is_missing(spark, tmp_path):
     with pytest.raises(DataError):
         read_csv_files(spark, [tmp_path / "absent.csv"])
+
+
+def parsed_by_name(csv):
+    """Each file's header and records as the plain parser gives them, or None if unreadable."""
+    found = {
+        row.file_path: None if row.problem else (row.header, []) for row in csv.files.collect()
+    }
+    for path, fields in rows(csv.records(csv.files, "file_path"), "file_path", "fields"):
+        header, records = found[path]
+        padded = fields + [""] * (len(header) - len(fields))
+        records.append([None if value in plain_csv.MISSING_TOKENS else value for value in padded])
+    return {path.rpartition("/")[2]: in_any_order(parsed) for path, parsed in found.items()}
+
+
+def in_any_order(parsed):
+    return parsed and (parsed[0], sorted(parsed[1], key=repr))
+
+
+def test_chunks_may_end_anywhere(frame):
+    dice = random.Random(0)
+    pieces = ["a", "b", ",", "\n", "\n", "\r\n", '"x,\n"', ',"\n""\n"\n', '""', '"', "\ufeff", "😀"]
+    texts = ["".join(text) for n in range(6) for text in itertools.product('a,"\n', repeat=n)]
+    for _ in range(2000):
+        header = dice.choice(["", "w,x,y,z\n", '\ufeff"w\n",x,y,z\r\n'])
+        texts.append(header + "".join(dice.choices(pieces, k=dice.randrange(14))))
+    chunks = []
+    for name, text in enumerate(texts):
+        cuts = sorted(dice.choices(range(len(text) + 1), k=dice.randrange(9)))
+        parts = itertools.pairwise([0, *cuts, len(text)])
+        chunks += [(str(name), 3 * n - 5, text[low:high]) for n, (low, high) in enumerate(parts)]
+    dice.shuffle(chunks)
+    table = frame("file_path string, chunk_no bigint, content string", *chunks).coalesce(4)
+    expected = {str(name): in_any_order(plain_csv.parse(text)) for name, text in enumerate(texts)}
+    assert parsed_by_name(csv_blocks.parse_chunks(table, stage)) == expected
+
+
+def test_files_in_storage_get_the_same_records_and_verdicts_as_fetched_ones(spark, tmp_path):
+    stored = pq.read_table(f"{data_folder('sf0.01')}/landing_files.parquet").to_pylist()
+    contents = {f"{n}.csv": f["content"] or "" for n, f in enumerate(stored)}
+    # The faults in these files are made up for the test.
+    contents |= {
+        "open quote.csv": 'id,note\n1,ok\n2,"open\n3,x\n4,y',
+        "twice.csv": "id,id\n1,2\n",
+        "blank name.csv": ",id,note\n0,1,a\n",
+        "_hidden.csv": "id,note\n1,a",
+        "late surplus.csv": "id,note\n1,a,,LOST\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content, newline="")
+    expected = {name: in_any_order(plain_csv.parse(content)) for name, content in contents.items()}
+    assert parsed_by_name(open_csv_files(spark, [tmp_path])) == expected
+
+
+def test_a_file_with_quoted_line_breaks_is_split_between_tasks(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    monkeypatch.setattr(csv_files, "CHUNK_BYTES", 3000)
+    (tmp_path / "a.csv").write_text(",note\n" + "".join(f'{n},"x\n{n},y\n"\n' for n in range(9000)))
+    table = read_csv_files(spark, [tmp_path])
+    assert table.columns == ["unnamed", "note", "source_file"]
+    assert table.rdd.getNumPartitions() > 4
+    assert rows(table) == [(n, f"x\n{n},y\n", "a.csv") for n in range(9000)]

@@ -117,14 +117,31 @@ def test_a_feed_adds_nothing_after_its_csv_files(spark, tmp_path, table, job, sc
     assert rows(warehouse.read(table)) == loaded
 
 
-def test_a_strict_job_skips_and_reports_broken_files(warehouse, tmp_path):
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_job_skips_and_reports_broken_files(warehouse, tmp_path, as_text):
     (tmp_path / "good.csv").write_text("Sale ID,Rare\nS1,\nS2,\nS3,x\n")
     (tmp_path / "broken.csv").write_text('Sale ID\n"S4')
     paths = [tmp_path / name for name in ("good.csv", "broken.csv", "absent.csv")]
-    spec = {"file_paths": paths, "strict": True, "table_name": "t"}
+    spec = {"file_paths": paths, "as_text": as_text, "table_name": "t"}
     Run(warehouse, "run").job("job", spec).checked()
     assert warehouse.read("t").columns == ["sale_id", "source_file", "extraction_timestamp"]
     assert (warehouse.read("t").count(), warehouse.read("t_skipped_files").count()) == (3, 2)
+    assert not as_text or rows(warehouse.read("t_dropped_columns")) == [("Rare", 1)]
+
+
+def test_a_job_without_constraints_logs_the_shape_of_every_step(warehouse, sources):
+    adults = {"transformations": {"filters": standard_jobs.ADULTS}, "control_total": "age"}
+    spec = {**sources["users"], "schema": standard_jobs.USER_RECORD, **adults, "table_name": "t"}
+    Run(warehouse, "run").job("job", spec).checked()
+    details = (json.loads(text) for _, text in rows(read_steps(warehouse), "entry_no", "details"))
+    shapes = [tuple(shape.values())[1:] for entry in details for shape in entry.get("steps", [])]
+    assert [(*shape[:-1], Decimal(shape[-1])) for shape in shapes] == [
+        ("extract", 4, 10, 4, 10, 143),
+        ("clean_data", 4, 10, 4, 10, 143),
+        ("standardize_columns", 4, 10, 4, 10, 143),
+        ("filter_data", 4, 10, 3, 10, 126),
+        ("load_data", 3, 10, 3, 10, 126),
+    ]
 
 
 def test_json_and_parquet_files_load_and_merge(warehouse, frame, tmp_path):
@@ -259,7 +276,10 @@ def test_the_command_line(warehouse, sources, tmp_path, capsys):
     statement = "SELECT name FROM user_analytics WHERE total_spent > :least"
     assert "Ines" in run("query", statement, "--parameters", '{"least": 5}')[1]
     assert run("query", statement) == (1, "")
-    assert "Tomo" in run("query", f"SELECT name FROM {USERS}", "--publish-views")[1]
+    assert "Tomo" in run("query", f"SELECT name FROM {USERS}")[1]
+    assert run("query", "SELECT id FROM range(150)")[1].split() == ["id", *map(str, range(150))]
+    assert run("query", "FROM range(9)", "--rows", 2, "--output", tmp_path / "two") == (0, "")
+    assert warehouse.spark.read.csv(str(tmp_path / "two"), header=True).count() == 2
     assert "registration_date" in run("profile", USERS)[1]
     assert run("backup", USERS)[1].startswith(f"{USERS}_backup_")
     assert run("export", SALES, tmp_path / "out", "--format", "json")[0] == 0

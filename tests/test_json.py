@@ -6,7 +6,7 @@ from decimal import Decimal
 from tests.support import rows, values
 from tillhouse.operators.shaping import flatten_structs
 from tillhouse.session import as_schema
-from tillhouse.sources import json_leaves, json_text, landing
+from tillhouse.sources import json_leaves, json_text, landing, replies
 
 VALID = ["1", " null\r\n", '"a"', "[]", '{"a":1,"a":2}', "-0.0e+5", '"\\ud83e\\udd94"', "[[[[]]]]"]
 INVALID = [
@@ -88,9 +88,9 @@ def test_leaves_keep_numbers_and_key_order_as_written(frame):
 
 
 def test_leaves_are_found_at_any_depth(frame):
-    text = '{"k":' * 900 + "true" + "}" * 900
+    text = '{"k":' * 30_000 + "true" + "}" * 30_000
     found = json_leaves.leaves(frame("id int, body string", (1, text)), "id", "body")
-    assert rows(found) == [(1, ".".join("k" * 900), "boolean", "true")]
+    assert rows(found) == [(1, ".".join("k" * 30_000), "boolean", "true")]
 
 
 def test_leaves_become_one_column_per_path(frame):
@@ -99,3 +99,32 @@ def test_leaves_become_one_column_per_path(frame):
     table = json_leaves.leaves_as_columns(json_leaves.leaves(objects, "id", "body"), "id")
     assert table.columns == ["id", "A.B", "a.b_2", "c d", "id_2"]
     assert rows(table) == [(0, "2", "1", None, None), (1, None, None, None, "own")]
+
+
+def test_no_valid_text_is_too_large_or_too_deep(frame):
+    deep = "[" * 30_000 + "]" * 30_000
+    extras = [
+        f'"s": "{"x" * 20_000_001}"', f'"{"k" * 50_001}": 1', f'"d": {deep}', f'"f": 0.{"1" * 2000}'
+    ]
+    valid = [f'{{{extra}, "n": {n}}}' for n, extra in enumerate(extras)]
+    invalid = [deep[:-1], f"{deep} 1", deep.replace("[]", "[NaN]"), deep.replace("[]", "[}")]
+    parsed = records(frame, *valid, *invalid).drop("text").where("record IS NOT NULL")
+    assert values(json_text.record_fields(parsed, as_schema("n int")), "n") == [0, 1, 2, 3]
+
+
+def test_a_profile_keeps_numbers_as_they_were_written_and_takes_any_key(frame):
+    long_key = "k" * 50_001
+    bodies = ['[{"a": 12345678901234567.89}]', "[1e400, 2]", f'{{"b": 1, "{long_key}": 2, "b": 3}}']
+    schema = "response_id int, body string, endpoint string, status_code int, content_type string"
+    stored = frame(schema, *((*body, "e", 200, None) for body in enumerate(bodies)))
+    assert rows(replies.payload_profile(stored), "response_id", "sample_record", "object_keys") == [
+        (0, '{"a":12345678901234567.89}', None),
+        (1, "1e400", None),
+        (2, None, ["b", long_key]),
+    ]
+
+
+def test_any_number_of_paths_become_columns(frame):
+    body = json.dumps({f"k{n:05}": n for n in range(10_001)})
+    leaves = json_leaves.leaves(frame("id int, body string", (1, body)), "id", "body")
+    assert rows(json_leaves.leaves_as_columns(leaves, "id")) == [(1, *map(str, range(10_001)))]

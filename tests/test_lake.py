@@ -104,12 +104,12 @@ def test_after_archiving_nothing_is_left_to_move_and_no_content_is_lost(spark):
     assert after.count() == listing.count() - moves.where("action <> 'move'").count()
 
 
-def test_an_original_stays_if_another_takes_its_place_in_the_archive(frame):
+def test_objects_that_share_an_archive_key_are_both_archived_at_once(frame):
     keys = {"data/raw/archive/x": "one", "data/raw/data/raw/x": "two"}
     listing = frame(LISTING, *((key, 1, OLD, etag, None) for key, etag in keys.items()))
     moves = lake_archive.plan_moves(listing, RUN_TIME)
     after = lake_archive.listing_after(listing, moves, RUN_TIME)
-    assert dict(rows(after, "object_key", "etag")) == {
-        "archive/archive/x": "two",
-        "data/raw/archive/x": "one",
-    }
+    first, (own_key, etag) = rows(after, "object_key", "etag")
+    assert first == ("archive/archive/x", "two")
+    assert own_key.startswith("archive/archive/x~") and etag == "one"
+    assert lake_archive.plan_moves(after, RUN_TIME).isEmpty()

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tillhouse.operators import unique_keys
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.constraints import Field, Rules, screen
 from tillhouse.operators.medians import exact_medians
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.skew import find_hot_keys, lookup, mark_first
@@ -89,3 +91,39 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(frame, edges_in_memor
     found = labels.groupBy("label").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in found} == plain_components(edges)
     assert labels.count() == len({node for edge in edges for node in edge})
+
+
+def test_null_keys_are_spread_and_a_key_that_fills_a_partition_is_hot(spark, configure):
+    configure("spark.sql.shuffle.partitions", "300")
+    key = "CASE id % 200 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+    rules = Rules([Field("key", "bigint", required=True), Field("id", "bigint")], key=["key"])
+    screened = screen(spark.range(ROWS, numPartitions=2).selectExpr("id", key), rules)
+    tasks, reasons = defaultdict(list), defaultdict(list)
+    for row in screened.withColumn("task", F.spark_partition_id()).collect():
+        tasks[row.key].append(row.task)
+        reasons[row.key] += row.reasons
+    assert (reasons[None], reasons[-1]) == (["key:missing"] * 150, ["key:repeated"] * 149)
+    assert len(set(tasks[None])) > 100
+    (hot,) = find_hot_keys(spark.range(ROWS).selectExpr(key), ["key"])
+    assert len(hot) == 2
+
+
+@pytest.mark.parametrize("claims_in_memory", [60, 10_000])
+def test_several_unique_keys_admit_rows_as_if_one_by_one(frame, monkeypatch, claims_in_memory):
+    monkeypatch.setattr(unique_keys, "CLAIMS_IN_MEMORY", claims_in_memory)
+    dice = random.Random(1)
+    pairs = [(dice.randrange(150), dice.choice([None, 0, dice.randrange(150)])) for _ in range(600)]
+    pairs += [(1000 + n // 2, 1000 + (n + 1) // 2) for n in range(30)]
+    ids, emails, expected = {1}, {2}, []
+    for user_id, email in pairs:
+        stored = ["id:already_stored"] * (user_id == 1) + ["email:already_stored"] * (email == 2)
+        repeated = ["id:repeated"] * (user_id in ids) or ["email:repeated"] * (email in emails)
+        expected.append(stored or repeated)
+        if not expected[-1]:
+            ids.add(user_id)
+            emails |= {email} - {None}
+    fields = [Field(name, "int") for name in ("place", "id", "email")]
+    table = frame("place int, id int, email int", *((n, *pair) for n, pair in enumerate(pairs)))
+    rules, stored = Rules(fields, ["id"], unique=[["email"]]), frame("id int, email int", (1, 2))
+    screened = screen(table, rules, stored=stored)
+    assert rows(screened, "place", "reasons") == list(enumerate(expected))

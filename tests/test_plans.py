@@ -4,10 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import data_folder
 from tillhouse.plans import marts
-from tillhouse.queries import api, checks, cleaning, files, lake, reports, runs, transforms
+from tillhouse.queries import api, checks, cleaning, files, lake, loads, reports, runs, transforms
+from tillhouse.queries import marts as mart_queries
 from tillhouse.queries.inputs import SNAPSHOTS
 from tillhouse.sources.tables import read_table
 
@@ -44,22 +46,20 @@ def daily_mart(spark, data_dir):
     [
         (transforms.filter_by_spec, 0),
         (transforms.derived_features, 0),
-        (api.api_payload_profile, 0),
         (lake.lake_inventory, 0),
         (reports.first_rows_preview, 0),
         (reports.recent_sales, 1),
-        (api.api_retry_outcomes, 1),
-        (api.api_keyed_records, 1),
-        (files.jsonl_files_scan, 1),
+        (api.api_keyed_records, 0),
+        (files.jsonl_files_scan, 0),
         (transforms.group_first_last, 1),
         (transforms.group_aggregate, 2),
         (cleaning.drop_resent_sales, 2),
         (checks.validate_rules, 2),
         (checks.approx_period_uniques, 2),
         (runs.load_summary, 2),
-        (files.csv_files_scan, 3),
+        (files.csv_files_scan, 1),
         (user_mart, 5),
-        (daily_mart, 9),
+        (daily_mart, 7),
     ],
 )
 def test_plans_stay_in_the_jvm_with_few_shuffles_and_no_forced_broadcast(plan_of, query, shuffles):
@@ -68,6 +68,17 @@ def test_plans_stay_in_the_jvm_with_few_shuffles_and_no_forced_broadcast(plan_of
     assert not re.search("Python|Arrow|Pandas|Cartesian|Broadcast", " ".join(found))
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"), [(api.api_payload_profile, 0), (api.api_retry_outcomes, 1)]
+)
+def test_python_is_only_the_fallback_for_texts_that_spark_refuses(plan_of, query, shuffles):
+    plan = plan_of(query)
+    assert operators(plan).count("Exchange") == shuffles
+    called = re.findall(r"\) ArrowEvalPython\nInput.*\nArguments: \[(\w+)\(CASE WHEN", plan)
+    assert len(called) == len(re.findall("Python|Pandas", " ".join(operators(plan))))
+    assert set(called) <= {"_parse_refused", "_outline_refused"}
+
+
 def test_a_filter_spec_reaches_the_scan(plan_of):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(transforms.filter_by_spec))
     for name in ("total_amount", "payment_method", "store_location", "quantity"):
@@ -95,8 +106,48 @@ def test_the_latest_sales_are_found_without_sorting_the_table(plan_of):
     assert "TakeOrderedAndProject" in found and "Sort" not in found
 
 
+@pytest.fixture
+def all_plans_of(spark, monkeypatch):
+    """The plans of every action that a query runs, the last one included."""
+    plans = []
+
+    def record(owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().sparkPlan())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    def run(query):
+        for action in ("collect", "count", "isEmpty"):
+            record(type(spark.range(0)), action, lambda df: df)
+        record(DataFrameWriter, "parquet", lambda writer: writer._df)
+        query(spark, data_folder("sf0.001")).collect()
+        return "".join(plan.toString() for plan in plans)
+
+    return run
+
+
 @pytest.mark.parametrize(
-    "query", [api.api_keyed_records, api.api_paged_scan, files.jsonl_files_scan]
+    "query",
+    [api.api_keyed_records, api.api_paged_scan, files.jsonl_files_scan, loads.products_api_load],
+)
+def test_each_document_is_parsed_once(all_plans_of, query):
+    assert all_plans_of(query).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (mart_queries.sales_analytics, "wh_sales", 2),
+        (runs.daily_warehouse_refresh, "wh_sales", 9),
+        (loads.sales_csv_load, "sales_feed", 2),
+        (files.csv_files_scan, "landing_files", 1),
+        (loads.store_files_load, "landing_files", 1),
+    ],
 )
-def test_each_document_is_parsed_once(plan_of, query):
-    assert plan_of(query).count("parseJson") == 1
+def test_large_tables_are_scanned_few_times(all_plans_of, configure, query, table, scans):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    assert 0 < all_plans_of(query).count(f"/{table}.parquet") <= scans

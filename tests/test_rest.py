@@ -95,7 +95,7 @@ def test_paged_calls_are_followed_to_their_ends(frame):
     ends = paging.call_ends(paging.pages(stored))
     assert rows(ends.drop("next_requested")) == [(1, 5, True), (2, 5, True), (3, 2, False)]
     assert rows(paging.troubled_calls(ends)) == [(3, 2, "broke off")]
-    records = record_fields(paging.paged_records(stored, ends), as_schema("n int"))
+    records = record_fields(paging.paged_records(paging.pages(stored), ends), as_schema("n int"))
     assert values(records.where("source_endpoint = 'breaking'"), "n") == [1, 2]
 
 

@@ -1,8 +1,10 @@
 """Streams under late, repeated and unordered input, and under stops at the worst moment."""
 
+import json
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,8 @@ from tillhouse.plans.layout import DAILY_MART, PRODUCTS, SALES, TABLES, create_t
 from tillhouse.plans.run_log import STEP_SCHEMA
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, reports
-from tillhouse.streaming.runner import arriving_files, backfill, process_available
+from tillhouse.streaming.feeds import arriving_files
+from tillhouse.streaming.runner import backfill, process_available
 
 MONDAY, TUESDAY = datetime(2024, 7, 1), datetime(2024, 7, 2)
 
@@ -153,3 +156,48 @@ def test_a_backfill_delivers_every_row_once_and_in_order(warehouse, frame):
 
     backfill(frame("id int, at timestamp_ntz", *enumerate(times)), "at", job)
     assert batches == [[0, 1, 2, 3], [4], [5, 6]]
+    assert not list(Path(warehouse.spark.conf.get("spark.checkpoint.dir")).glob("backfill-*"))
+
+
+def test_a_small_batch_rewrites_one_part_and_leaves_no_state(warehouse, deliver, tmp_path):
+    job = monitors.monitor_files, standard_jobs.SALES_FEED
+    deliver(*job, *(raw_sale("S1", 5, file=f"{n}.csv") for n in range(50)))
+    before = set(warehouse.folders(monitors.FILE_QUALITY))
+    deliver(*job, raw_sale("S2", 5, file="7.csv"))
+    assert len(before) == 8 and len(before - set(warehouse.folders(monitors.FILE_QUALITY))) == 1
+    listing = max(tmp_path.glob("warehouse/analytics/file_quality/listings/*.json"))
+    assert len(json.loads(listing.read_text())["loads"]) == 1
+    assert not list(tmp_path.glob("warehouse/checkpoints/*/progress/state"))
+
+
+def test_broken_files_and_lines_are_set_aside_and_the_stream_goes_on(spark, warehouse, tmp_path):
+    names = TABLES[SALES].names[:-2]
+    sale = ["S1", 1, "P1", 1, 2.5, 2.5, "2024-07-01", "Tarn", "cash"]
+    header, record = ",".join(names), ",".join(map(str, sale))
+    # The faults in these files are made up for the test.
+    deliveries = [
+        {
+            "ragged.csv": f"{header}\n{record.replace('Tarn', 'Tarn, North')}\n",
+            "turned.CSV": f"{','.join(names[-2::-1])}\n{','.join(map(str, sale[-2::-1]))}\n",
+            "notes.xml": "<sale/>",
+        },
+        {"lines.json": f'{{"cut\n{json.dumps(dict(zip(names, sale)))}\n{{"sale_id": "S2"}}\n'},
+    ]
+    (inbox := tmp_path / "inbox").mkdir()
+    for delivery in deliveries:
+        for name, content in delivery.items():
+            (inbox / name).write_text(content)
+        feed = arriving_files(spark, str(inbox), standard_jobs.STORE_FILE_FEED, "mixed")
+        ingest.ingest_store_files(feed, warehouse)
+
+    stored = warehouse.read(ingest.STORE_SALES)
+    assert rows(stored, "source_file", "store_location", "payment_method") == [
+        ("lines.json", "Tarn", "cash"),
+        ("turned.CSV", "Tarn", None),
+    ]
+    assert rows(warehouse.read("streams.store_files_skipped_files")) == [
+        (f"file:{inbox}/notes.xml", "unknown format"),
+        (f"file:{inbox}/ragged.csv", "broken quote or overlong record"),
+    ]
+    assert values(warehouse.read("streams.store_files_corrupt_lines"), "line") == ['{"cut']
+    assert warehouse.read(rejects_of(ingest.STORE_SALES)).count() == 1

@@ -86,11 +86,14 @@ def test_a_category_keeps_its_domain_through_a_filter(frame):
     assert encoded.first().asDict() == {"size": 9, "is_9": True, "is_10": False}
 
 
-def test_a_huge_domain_gets_codes_but_no_columns(spark, like_a_large_table):
-    table = spark.range(categories.MAX_COLUMNS + 1).selectExpr("lpad(id, 6, '0') AS x")
+def test_a_huge_domain_gets_codes_and_survives_a_filter(spark, like_a_large_table):
+    table = spark.range(10_001).selectExpr("lpad(id, 6, '0') AS x")
     assert categories.domains(table, ["x"]).where("code = int(value)").count() == table.count()
-    with pytest.raises(DataError, match="too many"):
-        categories.one_hot(table, "x", "is")
+    kept = categories.as_category(table, "x").where("x = '000007'")
+    domain = categories.category_values(kept, "x")
+    (flags,) = kept.select(categories.indicator_list(kept.x, domain)).first()
+    assert flags == [n == 7 for n in range(10_001)]
+    assert categories.one_hot(kept, "x", "is").columns[1:] == [f"is_{value}" for value in domain]
 
 
 MEASURES = "sum prod mean median min max count size nunique std var sem skew first last".split()

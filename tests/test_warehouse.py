@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support import rows, values
 from tillhouse.errors import DataError, TableExistsError, TableNotFoundError
+from tillhouse.operators.constraints import Field, Rules, conform
 from tillhouse.plans.run_log import read_loads
 from tillhouse.plans.sql import publish_views, run_query
 from tillhouse.plans.table_profiles import sample_rows
@@ -208,3 +209,30 @@ def test_only_a_single_machine_may_do_without_a_shared_folder(spark, monkeypatch
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)
+
+
+@pytest.mark.parametrize("kind", ["double", "decimal(6,2)", "string"])
+def test_cents_are_never_cut_off(spark, warehouse, frame, kind):
+    def priced(price):
+        return spark.sql(f"SELECT 2 AS id, CAST({price} AS {kind}) AS price")
+
+    warehouse.append("t", frame("id int, price bigint", (1, 10)))
+    with pytest.raises(Exception, match="price is bigint and cannot hold 19.99"):
+        warehouse.append("t", priced(19.99))
+    with pytest.raises(Exception, match="price is bigint and cannot hold 19.99"):
+        maintenance.upsert(warehouse, "t", priced(19.99), ["id"])
+    rules = Rules([Field("price", "bigint")])
+    assert values(conform(priced(19.99), rules), "reasons") == [["price:invalid"]]
+    warehouse.append("t", priced(20))
+    assert rows(warehouse.read("t")) == [(1, 10), (2, 20)]
+
+
+def test_full_names_need_no_preparation_and_show_the_latest_write(warehouse, frame):
+    statement = "SELECT * FROM one.t JOIN `two`.t ON one.t.id = two.t.id"
+    warehouse.append("one.t", frame("id int", [1], [2]))
+    warehouse.append("two.t", frame("id int", [1]))
+    assert rows(run_query(warehouse, statement)) == [(1, 1)]
+    warehouse.append("two.t", frame("id int", [2]))
+    found = run_query(warehouse, statement)
+    assert found.columns == ["id", "id"] and rows(found) == [(1, 1), (2, 2)]
+    assert not warehouse.spark.catalog.tableExists("one.t")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import csv
+import itertools
 import json
 import logging
 import os
@@ -26,14 +28,14 @@ from tillhouse.session import build_session, now
 from tillhouse.storage import lake, maintenance
 from tillhouse.storage.database import Database
 from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming import ingest, monitors, reports, runner
-
-_SHOWN_ROWS = 100
+from tillhouse.streaming import feeds, ingest, monitors, reports
 
 # Each stream's job, and the schema of the files that it reads.
 _STREAMS = {
     "sales": (ingest.ingest_sales, standard_jobs.SALES_FEED),
+    "store-files": (ingest.ingest_store_files, standard_jobs.STORE_FILE_FEED),
     "products": (ingest.upsert_products, standard_jobs.PRODUCT_FEED),
     "daily-mart": (reports.maintain_daily_mart, TABLES[SALES].ddl),
     "store-totals": (reports.maintain_store_totals, standard_jobs.SALES_FEED),
@@ -73,7 +75,7 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     job, schema = _STREAMS[options.job]
     source = (options.inbox, schema, options.format, options.files_per_batch)
-    job(runner.arriving_files(warehouse.spark, *source), warehouse)
+    job(feeds.arriving_files(warehouse.spark, *source), warehouse)
     return True
 
 
@@ -89,11 +91,14 @@ def _dashboards(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     if options.publish_views:
         publish_views(warehouse)
-    return _show(run_query(warehouse, options.statement, options.parameters, ordered=True))
+    with temporary_stages(warehouse.spark) as stager:
+        found = run_query(warehouse, options.statement, options.parameters, True, stager)
+        return _deliver(found, options)
 
 
 def _profile(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    return _show(profile_tables(warehouse, options.tables).orderBy("table_name", "position"))
+    profiles = profile_tables(warehouse, options.tables)
+    return _deliver(profiles.orderBy("table_name", "position"), options)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -136,8 +141,15 @@ def _backup(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
-def _show(df: DataFrame) -> bool:
-    df.show(_SHOWN_ROWS, truncate=False)
+def _deliver(df: DataFrame, options: argparse.Namespace) -> bool:
+    """Write the rows to ``--output``, or else print them, one partition in memory at a time."""
+    df = df if options.rows is None else df.limit(options.rows)
+    if options.output:
+        lake.write_dataset(df, options.output, options.format)
+    else:
+        csv.writer(sys.stdout, "excel-tab", lineterminator="\n").writerows(
+            itertools.chain([df.columns], df.toLocalIterator())
+        )
     return True
 
 
@@ -164,20 +176,27 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "process the files that arrived since the last time")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox", help="folder in which the files arrive")
-    stream.add_argument("--format", choices=lake.FORMATS, default="csv")
+    stream.add_argument("--format", choices=[*lake.FORMATS, feeds.BY_EXTENSION], default="csv")
     stream.add_argument("--files-per-batch", type=int)
 
     panels = command("dashboards", _dashboards, "store the panels of all three dashboards")
     panels.add_argument("document", help="where the web dashboard's JSON document goes")
 
-    query = command("query", _query, "run Spark SQL, naming tables without their schema")
+    query = command("query", _query, "run Spark SQL on the tables")
     query.add_argument("statement")
     query.add_argument("--parameters", type=json.loads, help="JSON object with values for :names")
-    query.add_argument("--publish-views", action="store_true", help="also allow schema.table")
+    query.add_argument("--publish-views", action="store_true", help="for other SQL clients")
 
     profile = command("profile", _profile, "show the columns, types and nulls of tables")
     profile.add_argument("tables", nargs="+")
 
+    for reporting in (query, profile):
+        reporting.add_argument("--rows", type=int, help="only so many rows instead of all")
+        reporting.add_argument("--output", help="write a dataset there instead of printing")
+        reporting.add_argument(
+            "--format", choices=lake.FORMATS, default="csv", help="of the output"
+        )
+
     export = command("export", _export, "publish a table to the lake")
     export.add_argument("table")
     export.add_argument("location")

@@ -8,15 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, LongType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    LongType,
+    NullType,
+    StringType,
+    TimestampNTZType,
+)
 
 from tillhouse.functions.times import from_epoch_micros
 
 ISO_DATE = "yyyy-MM-dd"
+# Stands for a date and time to the second, with an optional fraction and an optional zone.
+ISO_TIME = "iso"
 
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
+_ZONE = r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
 
 # Types that can be inferred from text. Each can hold the values of those before it.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -29,11 +42,19 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column, pattern: str) -> Column:
-    """``text`` as a ``timestamp_ntz`` if it follows the Spark datetime ``pattern``, else null."""
+    """``text`` as a ``timestamp_ntz`` if it follows the Spark datetime ``pattern``, else null.
+
+    Under ``ISO_TIME``, a time with a zone becomes the time in UTC.
+    """
     if pattern == ISO_DATE:
         return parse_date(text).cast("timestamp_ntz")
     # Parsing in UTC keeps the hour that the session's zone skips when its clocks go forward.
-    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+    if pattern == ISO_TIME:
+        zoned = F.when(text.rlike(rf"{_CLOCK}{_ZONE}\z"), text)
+        zoned = zoned.when(text.rlike(rf"{_CLOCK}\z"), F.concat(text, F.lit("Z")))
+        instant = zoned.try_cast("timestamp_ltz")
+    else:
+        instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
     return from_epoch_micros(F.unix_micros(instant))
 
 
@@ -45,9 +66,28 @@ def parse_text(text: Column, data_type: DataType) -> Column:
         return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
     if isinstance(data_type, DateType):
         return parse_date(text)
+    if isinstance(data_type, TimestampNTZType):
+        return F.coalesce(parse_timestamp(text, ISO_TIME), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 
+def exact_cast(value: Column, source: DataType, target: DataType) -> Column:
+    """``value`` as ``target``, or null where that would change it, as from 19.99 to 19."""
+    is_same = source.simpleString() == target.simpleString()
+    if is_same or isinstance(source, NullType) or isinstance(target, StringType):
+        return value.cast(target)
+    if not isinstance(source, StringType):
+        converted = value.try_cast(target)
+        # Maps cannot be compared, but their texts can.
+        compared_as = "string" if "map<" in source.simpleString() else source
+        restored = converted.try_cast(source).try_cast(compared_as)
+        return F.when(restored == value.try_cast(compared_as), converted)
+    converted = parse_text(value, target)
+    if isinstance(target, DecimalType):
+        return F.when(~value.rlike(rf"\.[0-9]{{{target.scale}}}0*[1-9]"), converted)
+    return converted
+
+
 def type_rank(text: Column) -> Column:
     """The place in ``INFERRED_TYPES`` of the narrowest type for ``text``; null for null."""
     return (

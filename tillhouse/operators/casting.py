@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType
 
 from tillhouse.errors import DataError
-from tillhouse.functions.columns import column, known_value
-from tillhouse.functions.parsing import ISO_DATE, parse_text, parse_timestamp
+from tillhouse.functions.columns import all_of, column, known_value
+from tillhouse.functions.parsing import ISO_DATE, ISO_TIME, parse_text, parse_timestamp
 from tillhouse.operators.categories import as_category
+from tillhouse.operators.constraints import REASONS, as_record
 from tillhouse.operators.shaping import rows_of_aggregates
 
 logger = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ DATETIME_FORMATS = (
     ISO_DATE,
     "yyyy-MM-dd HH:mm[:ss[.SSSSSS]]",
     "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]",
+    ISO_TIME,
 )
 
 
@@ -66,11 +68,22 @@ def convert_types(df: DataFrame, mapping: TypeMapping, on_error: str = "keep") -
     If a value does not fit, ``on_error`` decides: ``keep`` leaves its whole column as it was, with
     a warning; ``null`` converts the column and nulls the value; ``raise`` refuses.
     """
-    df = apply_conversions(df, plan_conversions(df, mapping), on_error)
-    for name, target in mapping.items():
-        if target == CATEGORY and name in df.columns:
-            df = as_category(df, name)
-    return df
+    return _with_categories(apply_conversions(df, plan_conversions(df, mapping), on_error), mapping)
+
+
+def split_unfit(df: DataFrame, mapping: TypeMapping) -> tuple[DataFrame, DataFrame]:
+    """The rows whose mapped values all fit, converted; and the others as rejects with reasons."""
+    values = {
+        name: F.coalesce(*(option.value for option in _options(df, name, target)))
+        for name, target in mapping.items()
+        if name in df.columns and target != CATEGORY
+    }
+    fits = {name: known_value(df, name).isNull() | values[name].isNotNull() for name in values}
+    reasons = F.array(*(F.when(~fit, f"{name}:invalid") for name, fit in fits.items()))
+    rejects = df.where(~all_of(fits.values())).select(
+        as_record(df.columns), F.array_compact(reasons.cast("array<string>")).alias(REASONS)
+    )
+    return _with_categories(df.where(all_of(fits.values())).withColumns(values), mapping), rejects
 
 
 def plan_conversions(df: DataFrame, mapping: TypeMapping) -> list[Conversion]:
@@ -128,6 +141,13 @@ def conversion_report(df: DataFrame, conversions: Sequence[Conversion]) -> DataF
     return rows_of_aggregates(df, map(described, conversions))
 
 
+def _with_categories(df: DataFrame, mapping: TypeMapping) -> DataFrame:
+    for name, target in mapping.items():
+        if target == CATEGORY and name in df.columns:
+            df = as_category(df, name)
+    return df
+
+
 def _options(df: DataFrame, name: str, target: str | Mapping[str, str]) -> list[Conversion]:
     target = {"type": target} if isinstance(target, str) else target
     type_name = target["type"]

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillhouse.errors import DataError
-from tillhouse.functions.columns import column, known_value
+from tillhouse.functions.columns import column, known_value, quoted
 from tillhouse.operators.ordering import with_position
 from tillhouse.operators.shaping import as_cells
+from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import new_folder
+
+logger = logging.getLogger(__name__)
 
-# Values become part of a schema only up to this many. Larger domains are tables: see `domains`.
-MAX_COLUMNS = 10_000
 _DOMAIN = "categories"
 
 
@@ -40,9 +43,11 @@ def domains(df: DataFrame, names: Sequence[str], selected: Column | None = None)
 def as_category(df: DataFrame, name: str) -> DataFrame:
     """Mark a column as a category, so that encoding it after a filter still uses today's domain.
 
-    A domain too large to be encoded is not remembered. The values are unchanged either way.
+    The domain is kept as a table in the shared folder, whatever its size. The values are unchanged.
     """
-    metadata = df.schema[name].metadata | {_DOMAIN: _small_domain(df, name) or []}
+    folder = new_folder(df.sparkSession, "domain")
+    _present_values(df, name).write.parquet(folder)
+    metadata = df.schema[name].metadata | {_DOMAIN: folder}
     return df.select(
         *(column(c).alias(c, metadata=metadata) if c == name else column(c) for c in df.columns)
     )
@@ -54,11 +59,16 @@ def is_category(field: StructField) -> bool:
 
 
 def category_values(df: DataFrame, name: str) -> list[str]:
-    """A column's sorted domain as text: the remembered one, or else the values it has now."""
-    values = df.schema[name].metadata.get(_DOMAIN) or _small_domain(df, name)
-    if values is None:
-        raise DataError(f"{name} has over {MAX_COLUMNS:,} values, too many to give each a column")
-    return values
+    """A column's sorted domain as text: the remembered one, or else the values it has now.
+
+    This is for values that are to become columns. Use :func:`domains` to keep them in Spark.
+    """
+    spark, folder = df.sparkSession, df.schema[name].metadata.get(_DOMAIN)
+    if folder and not Location(spark, folder).exists():
+        logger.warning("the domain of %s has expired; its present values are used", name)
+        folder = None
+    domain = spark.read.parquet(folder) if folder else _present_values(df, name)
+    return [value for (value,) in domain.orderBy("value").selectExpr("string(value)").collect()]
 
 
 def one_hot(
@@ -66,14 +76,19 @@ def one_hot(
 ) -> DataFrame:
     """Add one boolean ``<prefix>_<value>`` per value of a column. A null makes them all false."""
     values = category_values(df, name) if values is None else values
-    text = column(name).cast("string")
     names = usable_names(df, [f"{prefix}_{value}" for value in values])
-    return df.select("*", *(text.eqNullSafe(str(v)).alias(new) for v, new in zip(values, names)))
+    # As SQL text, thousands of columns take one call to the JVM instead of several each.
+    flags = (
+        f"string({quoted(name)}) <=> string(X'{str(value).encode().hex()}') AS {quoted(new)}"
+        for value, new in zip(values, names)
+    )
+    return df.selectExpr("*", *flags)
 
 
 def indicator_list(value: Column, values: Sequence[str]) -> Column:
     """The indicators of :func:`one_hot` as one array column."""
-    return F.array(*(value.eqNullSafe(listed) for listed in values)).cast("array<boolean>")
+    listed = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return F.transform(listed, lambda one: value.eqNullSafe(one))
 
 
 def usable_names(df: DataFrame, wanted: Sequence[str]) -> list[str]:
@@ -95,8 +110,5 @@ def usable_names(df: DataFrame, wanted: Sequence[str]) -> list[str]:
     return names
 
 
-def _small_domain(df: DataFrame, name: str) -> list[str] | None:
-    values = df.select(known_value(df, name).alias("value")).where("value IS NOT NULL").distinct()
-    first = values.orderBy("value").limit(MAX_COLUMNS + 1).select(F.col("value").cast("string"))
-    found = [value for (value,) in first.collect()]
-    return found if len(found) <= MAX_COLUMNS else None
+def _present_values(df: DataFrame, name: str) -> DataFrame:
+    return df.select(known_value(df, name).alias("value")).where("value IS NOT NULL").distinct()

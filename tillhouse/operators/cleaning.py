@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillhouse.functions.columns import (
 from tillhouse.operators.filling import fill_gaps
 from tillhouse.operators.shaping import rows_of_aggregates, snake_case
 from tillhouse.operators.sketches import for_sketching
-from tillhouse.storage.scratch import stage
+from tillhouse.storage.scratch import Stager, stage
 
 logger = logging.getLogger(__name__)
 
@@ -34,12 +35,34 @@ _SKETCH_BITS = 14
 _SURE_SHARE = 0.9
 
 
+class Statistics(NamedTuple):
+    """A table's ``rows``, an estimate of its ``distinct`` ones, and the values in each column."""
+
+    rows: int
+    distinct: int
+    filled: list[int]
+
+
+def statistics_of(df: DataFrame) -> Statistics:
+    """Measure a table in one scan without a shuffle. NaN counts as missing."""
+    df = nan_as_null(df)
+    flags = (F.expr(f"{quoted(name)} IS NOT NULL AS has_{i}") for i, name in enumerate(df.columns))
+    slim = for_sketching(df, row_hash(df.columns).alias("hash"), *flags)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS))
+    counts = map(F.count_if, slim.columns[1:])
+    rows, distinct, *filled = slim.agg(F.count("*"), estimate, *counts).first()
+    return Statistics(rows, distinct, filled)
+
+
 def clean(
     df: DataFrame,
     remove_duplicates: bool = True,
     handle_missing: str = "drop",
     missing_threshold: float = DEFAULT_MISSING_THRESHOLD,
     required: Collection[str] = (),
+    compared: Sequence[str] | None = None,
+    statistics: Statistics | None = None,
+    stager: Stager = stage,
 ) -> DataFrame:
     """Remove repeated rows, then deal with missing values. NaN counts as missing.
 
@@ -50,17 +73,24 @@ def clean(
       is an error.
     - ``fill``: fill numbers with their median and text with its most frequent value.
     - ``keep``: leave the nulls.
+
+    With ``compared``, rows are repeats if they agree in those columns, and the smallest stays.
+    ``statistics`` of ``df`` save a scan if they are known already.
     """
     if handle_missing not in ("drop", "fill", "keep"):
         raise ValueError(f"handle_missing must be drop, fill or keep, not {handle_missing!r}")
     df = nan_as_null(df)
+    if remove_duplicates and compared:
+        smallest = F.min(F.struct(*columns(df.columns))).alias("_row")
+        df = stager(df.groupBy(*columns(compared)).agg(smallest).select("_row.*"))
+        remove_duplicates = False
     rows = df.distinct() if remove_duplicates else df
     if handle_missing == "keep":
         return rows
     if handle_missing == "fill":
-        return fill_gaps(stage(rows))
+        return fill_gaps(stager(rows))
 
-    sparse = sparse_columns(df, missing_threshold, remove_duplicates)
+    sparse = sparse_columns(df, missing_threshold, remove_duplicates, statistics)
     lost = [name for name in sparse if name in required or snake_case(name) in required]
     if lost:
         raise DataError(f"needed columns {lost} are more than {missing_threshold:.0%} null")
@@ -76,10 +106,15 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: known_value(df, name) for name in floating})
 
 
-def sparse_columns(df: DataFrame, threshold: float, distinct_rows: bool = True) -> list[str]:
+def sparse_columns(
+    df: DataFrame,
+    threshold: float,
+    distinct_rows: bool = True,
+    statistics: Statistics | None = None,
+) -> list[str]:
     """The columns whose share of nulls, by default among distinct rows, exceeds ``threshold``."""
     if distinct_rows:
-        evident = _evidently_sparse(df, threshold)
+        evident = _evidently_sparse(df.columns, statistics or statistics_of(df), threshold)
         if evident is not None:
             return evident
         df = df.distinct()
@@ -88,21 +123,16 @@ def sparse_columns(df: DataFrame, threshold: float, distinct_rows: bool = True)
     return [name for name, share in zip(df.columns, shares) if share > threshold]
 
 
-def _evidently_sparse(df: DataFrame, threshold: float) -> list[str] | None:
+def _evidently_sparse(names: list[str], found: Statistics, threshold: float) -> list[str] | None:
     """The sparse columns of the distinct rows if a plain scan settles them, else None.
 
     Removing copies can only lower a column's counts of nulls and of values. Set against a lower
     bound on the number of distinct rows, those counts decide every column that is not close to the
     threshold, and the table need not be shuffled just to learn its schema.
     """
-    flags = (F.expr(f"{quoted(name)} IS NOT NULL AS has_{i}") for i, name in enumerate(df.columns))
-    slim = for_sketching(df, row_hash(df.columns).alias("hash"), *flags)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS))
-    counts = map(F.count_if, slim.columns[1:])
-    distinct, total, *filled = slim.agg(estimate, F.count("*"), *counts).first()
-    at_least = _SURE_SHARE * distinct
+    total, at_least = found.rows, _SURE_SHARE * found.distinct
     sparse = []
-    for name, values in zip(df.columns, filled):
+    for name, values in zip(names, found.filled):
         if values < (1 - threshold) * at_least:
             sparse.append(name)
         elif threshold < 1 and total - values > threshold * at_least:

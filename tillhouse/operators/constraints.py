@@ -7,13 +7,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
-from tillhouse.functions.columns import column, columns, quoted
-from tillhouse.functions.parsing import parse_text
-from tillhouse.operators.skew import HotKeys, find_hot_keys, lookup, mark_first
-
-HotByKey = Mapping[tuple[str, ...], HotKeys]
+from tillhouse.functions.columns import all_present, column, columns, quoted
+from tillhouse.functions.parsing import exact_cast, parse_text
+from tillhouse.operators.skew import find_hot_keys, lookup, mark_first
+from tillhouse.operators.unique_keys import with_lost_key
+from tillhouse.storage.scratch import Stager, stage
 
 REASONS = "reasons"
 RECORD = "record"
@@ -44,6 +44,8 @@ class Rules:
     Attributes:
         fields: The table's columns.
         key: Columns whose values may occur together only once.
+        unique: Further such keys. A row enters unless one that ranks before it, and that
+            entered, has any of its keys.
         foreign_keys: For a column, the table that must have its value in a column of that name.
         keep: Which of several rows with one key enters, the ``earliest`` or the ``latest``.
         version: The column that says which row is earlier. Ties go to the smallest row.
@@ -57,10 +59,11 @@ class Rules:
     key: Sequence[str] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     keep: str = "earliest"
-    version: str = "extraction_timestamp"
+    version: str | None = "extraction_timestamp"
     minimums: Mapping[str, float] = field(default_factory=dict)
     check_sizes: bool = False
     null_invalid: bool = False
+    unique: Sequence[Sequence[str]] = ()
 
     def __post_init__(self):
         if self.keep not in ("earliest", "latest"):
@@ -78,17 +81,21 @@ class Rules:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        return [tuple(key) for key in (self.key, *self.unique) if key]
+
     @property
     def shuffle_keys(self) -> list[tuple[str, ...]]:
         """The keys by which :func:`screen` moves rows."""
-        return [(name,) for name in self.foreign_keys] + ([tuple(self.key)] if self.key else [])
+        return [(name,) for name in self.foreign_keys] + self.unique_keys
 
     @property
     def preference(self) -> list[Column]:
-        """The order in which rows with one key compete."""
-        ties = [column(name).asc_nulls_last() for name in self.names if name not in self.key]
+        """The order in which rows compete for a key."""
+        ties = [column(name).asc_nulls_last() for name in self.names]
         if self.version not in self.names:
-            return ties or columns(self.key)
+            return ties
         direction = F.asc_nulls_last if self.keep == "earliest" else F.desc_nulls_last
         return [direction(column(self.version)), *ties]
 
@@ -121,36 +128,42 @@ def screen(
     rules: Rules,
     parents: Mapping[str, DataFrame] | None = None,
     stored: DataFrame | None = None,
-    hot: HotByKey | None = None,
+    stager: Stager = stage,
 ) -> DataFrame:
     """:func:`conform`, and then the keys. Of the rows with one key, at most one is accepted.
 
     The further problems are ``unknown`` (the table in ``parents`` lacks the value),
     ``already_stored`` (``stored`` has the key) and ``repeated`` (another row of the batch won).
-    ``hot`` holds the hot values of ``rules.shuffle_keys``, if they are known already.
     """
     rows = conformed = conform(df, rules)
-    if hot is None and rules.shuffle_keys:
-        hot = dict(zip(rules.shuffle_keys, find_hot_keys(rows, *rules.shuffle_keys)))
+    if not rules.shuffle_keys:
+        return rows
+    hot = dict(zip(rules.shuffle_keys, find_hot_keys(rows, *rules.shuffle_keys)))
     found = F.col("_found").isNotNull()
 
     for name, table in rules.foreign_keys.items():
         known = parents[table].select(column(name)).distinct()
         rows = lookup(rows, _flagged(known), [name], hot[(name,)])
         rows = _reject(rows, column(name).isNotNull() & ~found, f"{name}:unknown").drop("_found")
-    if not rules.key:
-        return rows
-
-    key_name, hot_values = "+".join(rules.key), hot[tuple(rules.key)]
-    if stored is not None:
+    keys = rules.unique_keys
+    for key in keys if stored is not None else ():
         # Spark broadcasts the keys of a small batch, so a large table is scanned but not shuffled.
-        batch_keys = conformed.select(*columns(rules.key)).distinct()
-        taken = stored.select(*columns(rules.key)).join(batch_keys, list(rules.key), "left_semi")
-        rows = lookup(rows, _flagged(taken), rules.key, hot_values)
-        rows = _reject(rows, found, f"{key_name}:already_stored").drop("_found")
-    order = [is_accepted().desc(), *rules.preference]
-    rows = mark_first(rows, rules.key, order, hot_values, "_wins")
-    return _reject(rows, is_accepted() & ~F.col("_wins"), f"{key_name}:repeated").drop("_wins")
+        batch_keys = conformed.select(*columns(key)).distinct()
+        taken = stored.select(*columns(key)).join(batch_keys, list(key), "left_semi")
+        # Only the table's own key is known to be unique in the rows that it has already.
+        taken = taken if key == tuple(rules.key) else taken.distinct()
+        rows = lookup(rows, _flagged(taken), key, hot[key])
+        rows = _reject(rows, found, f"{'+'.join(key)}:already_stored").drop("_found")
+
+    if len(keys) > 1:
+        rows = with_lost_key(rows, keys, rules.preference, is_accepted(), "_lost", stager)
+    elif keys:
+        competes = is_accepted() & all_present(keys[0])
+        rows = mark_first(rows, keys[0], rules.preference, hot[keys[0]], "_wins", competes)
+        rows = rows.withColumn("_lost", F.when(~F.col("_wins"), 0))
+    for number, key in enumerate(keys):
+        rows = _reject(rows, F.col("_lost") == number, f"{'+'.join(key)}:repeated")
+    return rows.drop("_wins", "_lost")
 
 
 def is_accepted() -> Column:
@@ -168,17 +181,25 @@ def rejected_rows(checked: DataFrame, rules: Rules) -> DataFrame:
 
     The two columns are the same for every feed, so rejects can be kept together as feeds change.
     """
-    typed = F.to_json(F.struct(*columns(rules.names)), _RECORD_FORMAT)
-    return checked.where(~is_accepted()).select(F.coalesce(RECORD, typed).alias(RECORD), REASONS)
+    record = F.coalesce(RECORD, as_record(rules.names)).alias(RECORD)
+    return checked.where(~is_accepted()).select(record, REASONS)
+
+
+def as_record(names: Sequence[str]) -> Column:
+    """The named columns as the JSON ``record`` of a rejected row."""
+    return F.to_json(F.struct(*columns(names)), _RECORD_FORMAT).alias(RECORD)
 
 
 def _raw_and_typed(df: DataFrame, declared: Field, data_type: DataType) -> tuple[Column, Column]:
     if declared.name not in df.columns:
         default = F.expr(declared.default).cast(data_type)
         return default, default
-    raw = column(declared.name)
-    is_text = isinstance(df.schema[declared.name].dataType, StringType)
-    return raw, parse_text(raw, data_type) if is_text else raw.try_cast(data_type)
+    raw, source = column(declared.name), df.schema[declared.name].dataType
+    # To declare cents is to ask for rounding to them. Any other change of a value is invalid.
+    if isinstance(data_type, DecimalType) and data_type.scale >= 2:
+        is_text = isinstance(source, StringType)
+        return raw, parse_text(raw, data_type) if is_text else raw.try_cast(data_type)
+    return raw, exact_cast(raw, source, data_type)
 
 
 def _problem(declared: Field, rules: Rules, raw: Column, value: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, NullType, NumericType, StructType
 
 from tillhouse.errors import DataError
 from tillhouse.functions.columns import column
+from tillhouse.functions.parsing import exact_cast
 
 _NOT_IN_SNAKE_CASE = "[^a-zA-Z0-9_]"
 # The characters that ``str.strip`` removes, for Spark's regular expressions.
@@ -62,15 +63,27 @@ def project(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def align(df: DataFrame, schema: StructType) -> DataFrame:
-    """``df`` in the columns and types of ``schema``: absent columns null, further ones refused."""
+    """``df`` in the columns and types of ``schema``: absent columns null, further ones refused.
+
+    A value that its new type would change fails the action that reads it.
+    """
     if df.schema.simpleString() == schema.simpleString():
         return df
     unknown = [name for name in df.columns if name not in schema.names]
     if unknown:
         raise DataError(f"the table has no columns {unknown}")
-    values = (column(name) if name in df.columns else F.lit(None) for name in schema.names)
-    targets = schema.toNullable()
-    return df.select(*(v.cast(to.dataType).alias(to.name) for v, to in zip(values, targets)))
+
+    def aligned(name: str, target: DataType) -> Column:
+        if name not in df.columns:
+            return F.lit(None).cast(target)
+        value, source = column(name), df.schema[name].dataType
+        if source.simpleString() == target.simpleString():
+            return value
+        reason = F.lit(f"column {name} is {target.simpleString()} and cannot hold ")
+        refusal = F.when(value.isNotNull(), F.raise_error(F.concat(reason, value.cast("string"))))
+        return F.coalesce(exact_cast(value, source, target), refusal)
+
+    return df.select(*(aligned(to.name, to.dataType).alias(to.name) for to in schema.toNullable()))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

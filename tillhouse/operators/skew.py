@@ -16,10 +16,10 @@ from tillhouse.functions.columns import column, columns, row_hash
 from tillhouse.operators.sketches import for_sketching
 from tillhouse.session import shuffle_partitions
 
-# A key is hot from one part in this many of all rows. Adaptive execution evens out the milder ones.
-MAX_HOT_KEYS = 100
+# A key is hot if it would fill a shuffle partition by itself. The number of partitions is taken
+# as at least and at most these, which bounds the sketch.
+_LEAST_SHARES, _MOST_SHARES = 100, 20_000
 MAX_SALTS = 1024
-_TRACKED_KEYS = 3000
 _SALT = "_salt"
 _PLACE = "_place"
 
@@ -28,12 +28,13 @@ HotKeys = Sequence[int]
 
 def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """For each key, the fingerprints of its hot values. One scan of the key columns serves all."""
-    size = (F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
+    shares = min(max(shuffle_partitions(df.sparkSession), _LEAST_SHARES), _MOST_SHARES)
+    size = (F.lit(shares), F.lit(2000 + 10 * shares))
     named = (_fingerprint(columns(key)).alias(f"key_{i}") for i, key in enumerate(keys))
     slim = for_sketching(df, *named)
     sketches = (F.call_function("approx_top_k", key, *size) for key in columns(slim.columns))
     total, *found = slim.agg(F.count("*"), *sketches).first()
-    least = max(2, total / MAX_HOT_KEYS)
+    least = max(2, total / shares)
     return [[fingerprint for fingerprint, rows in top if rows >= least] for top in found]
 
 
@@ -62,22 +63,30 @@ def lookup(
 
 
 def mark_first(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], hot: HotKeys, flag: str
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    hot: HotKeys,
+    flag: str,
+    competes: Column | None = None,
 ) -> DataFrame:
     """Add the boolean ``flag``, true for exactly one row per key: its first in ``order``.
 
     The rows of a hot key first compete within their salt, and only those winners meet in one task.
+    Rows for which ``competes`` is false are never gathered by key, and their flag is null.
     """
+    competes = F.lit(True) if competes is None else competes
+    group = [*columns(key), F.when(~competes, row_hash(rows.columns))]
 
     def place(*within: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*columns(key), *within).orderBy(*order))
+        return F.row_number().over(Window.partitionBy(*group, *within).orderBy(*order))
 
     if not hot:
-        return rows.withColumn(flag, place() == 1)
+        return rows.withColumn(flag, F.when(competes, place() == 1))
     heats = _salted(rows, key, hot).withColumn(_PLACE, place(_SALT))
     finalist = F.col(_PLACE) == 1
     final = place(F.when(~finalist, F.col(_SALT)))
-    return heats.withColumn(flag, finalist & (final == 1)).drop(_SALT, _PLACE)
+    return heats.withColumn(flag, F.when(competes, finalist & (final == 1))).drop(_SALT, _PLACE)
 
 
 def _fingerprint(key: Sequence[Column]) -> Column:

@@ -7,12 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.constraints import HotByKey, Rules, accepted_rows, rejected_rows, screen
-from tillhouse.operators.shaping import snake_case
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.constraints import Rules, accepted_rows, rejected_rows, screen
 from tillhouse.plans.findings import report
 from tillhouse.plans.layout import rejects_of
-from tillhouse.storage.scratch import Stager
+from tillhouse.storage.scratch import Stager, stage
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -32,30 +30,19 @@ class Gate:
     rules: Rules
     new_keys_only: bool = False
 
-    def screen(self, rows: DataFrame, hot: HotByKey | None = None) -> DataFrame:
-        """All of ``rows``, each with its reasons for rejection. Nothing is written."""
+    def screen(self, rows: DataFrame, stager: Stager = stage) -> DataFrame:
+        """All of ``rows``, each with its reasons for rejection. The warehouse is not changed.
+
+        ``rows`` is read several times, so stage it if it is costly.
+        """
         read = self.warehouse.read
         parents = {parent: read(parent) for parent in self.rules.foreign_keys.values()}
         has_keys = self.new_keys_only and self.warehouse.exists(self.table)
-        return screen(rows, self.rules, parents, read(self.table) if has_keys else None, hot)
+        return screen(rows, self.rules, parents, read(self.table) if has_keys else None, stager)
 
-    def admit(
-        self, rows: DataFrame, stager: Stager, hot: HotByKey | None, load_id: str | None
-    ) -> Admission:
+    def admit(self, rows: DataFrame, stager: Stager, load_id: str | None) -> Admission:
         """Screen ``rows``, and keep the rejected ones with their reasons beside the table."""
-        screened = stager(self.screen(rows, hot))
+        screened = stager(self.screen(rows, stager))
         rejected = rejected_rows(screened, self.rules)
         rejected_count = report(self.warehouse, rejects_of(self.table), rejected, load_id)
         return Admission(accepted_rows(screened, self.rules), rejected_count)
-
-
-def hot_keys_for(raw: DataFrame, rules: Rules) -> HotByKey | None:
-    """The hot keys of a batch, found in its ``raw`` rows, where that takes no shuffle.
-
-    None if the keys only come about later, in which case screening finds them itself.
-    """
-    raw_names = {snake_case(name): name for name in raw.columns}
-    keys = rules.shuffle_keys
-    if not keys or any(name not in raw_names for key in keys for name in key):
-        return None
-    return dict(zip(keys, find_hot_keys(raw, *([raw_names[n] for n in key] for key in keys))))

@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import DataError
 from tillhouse.functions.columns import LINEAGE
 from tillhouse.functions.measures import MONEY, mean_in_cents, money_or_zero, percent
 from tillhouse.functions.parsing import parse_date
@@ -36,8 +35,6 @@ AGE_BINS = 8
 PRICE_BINS = 10
 TOP_PRODUCTS = 5
 LISTED_SALES = 10
-# A page cannot load more entries than this. The stored panels have no such limit.
-MAX_DOCUMENT_ENTRIES = 1_000_000
 
 # The columns of a sale, and their names on the dashboards.
 SALE_LABELS = {
@@ -63,11 +60,12 @@ def build_web_dashboard(warehouse: Warehouse, raw: Feeds) -> Panels:
     """Store and return the web dashboard's panels."""
     needed = (["age", "location"], ["category"], list(SALE_LABELS))
     with temporary_stages(warehouse.spark) as stager:
-        users, _, sales = feeds = _cleaned_feeds(raw, needed, stager)
+        users, products, sales = _cleaned_feeds(raw, needed, stager)
+        per_day, per_product = _subtotals(sales, stager)
         builders = {
-            "metrics": partial(headline_metrics, feeds),
-            "sales_timeline": partial(sales_timeline, sales),
-            "top_products": partial(top_products, sales),
+            "metrics": partial(headline_metrics, Feeds(users, products, per_day)),
+            "sales_timeline": partial(sales_timeline, per_day),
+            "top_products": partial(top_products, per_product),
             "age_groups": partial(band_counts, users, "age", AGE_BAND_EDGES, AGE_BAND_LABELS),
             "locations": partial(value_counts, users, "location"),
             "recent_sales": partial(latest_sales, sales),
@@ -107,9 +105,10 @@ def build_detail(warehouse: Warehouse, raw: Feeds) -> Panels:
 
 
 def write_web_document(panels: Panels, path: str, last_updated: datetime) -> None:
-    """Write the web dashboard's panels as the one JSON document that its page loads."""
-    if panels["locations"].count() > MAX_DOCUMENT_ENTRIES:
-        raise DataError("too many locations for one document; read the stored panels instead")
+    """Write the web dashboard's panels as the one JSON document that its page loads.
+
+    The calendar bounds every panel but the locations, which never meet in one task.
+    """
 
     def in_order(panel: str, order: Column, *names: str) -> DataFrame:
         entries = F.collect_list(F.struct(order.alias("place"), F.struct(*names).alias("entry")))
@@ -121,19 +120,22 @@ def write_web_document(panels: Panels, path: str, last_updated: datetime) -> Non
             in_order("sales_timeline", F.col("date"), "date", "sales"),
             in_order("top_products", -F.col("sales"), "product", "sales"),
             in_order("age_groups", F.col("label"), "label", "row_count"),
-            in_order("locations", -F.col("row_count"), "label", "row_count"),
             in_order("recent_sales", F.col("position"), *SALE_LABELS.values()),
         ]
     )
-    demographics = (F.map_from_entries(name).alias(name) for name in ("age_groups", "locations"))
-    document = parts.agg(*(F.any_value(name, True).alias(name) for name in parts.columns)).select(
+    bounded = F.struct(
         F.map_from_entries("metrics").alias("metrics"),
-        "sales_timeline", "top_products",
-        F.struct(*demographics).alias("demographics"),
-        "recent_sales",
+        "sales_timeline", "top_products", "recent_sales",
         F.lit(last_updated.isoformat()).alias("last_updated"),
+        F.struct(F.map_from_entries("age_groups").alias("age_groups")).alias("demographics"),
     )
-    write_document(document, path)
+    together = parts.agg(*(F.any_value(name, True).alias(name) for name in parts.columns))
+    (document,) = together.select(F.to_json(bounded, {"ignoreNullFields": "false"})).first()
+
+    as_object = F.to_json(F.create_map("label", "row_count"))
+    member = as_object.substr(F.lit(2), F.length(as_object) - 2).alias("member")
+    locations = panels["locations"].orderBy(F.desc("row_count"), "label").select(member)
+    write_document(document.removesuffix("}}") + ',"locations":{', locations, "}}}\n", path)
 
 
 def cleaned(feed: DataFrame, needed: Sequence[str]) -> DataFrame:
@@ -142,7 +144,10 @@ def cleaned(feed: DataFrame, needed: Sequence[str]) -> DataFrame:
 
 
 def headline_metrics(feeds: Feeds) -> DataFrame:
-    """The dashboard's seven figures as ``label`` and ``value``. Its ``total_sales`` is money."""
+    """The dashboard's seven figures as ``label`` and ``value``. Its ``total_sales`` is money.
+
+    The sales are subtotals, each of ``sale_count`` sales.
+    """
     revenue = F.sum("total_amount")
     figures = (
         {"total_users": F.count("*"), "unique_locations": F.count_distinct("location")},
@@ -150,7 +155,7 @@ def headline_metrics(feeds: Feeds) -> DataFrame:
         {
             "total_revenue": money_or_zero(revenue),
             "total_sales": money_or_zero(revenue),
-            "avg_order_value": mean_in_cents(revenue, F.count("total_amount")),
+            "avg_order_value": mean_in_cents(revenue, F.sum("sale_count")),
         },
     )
     rows_per_table = (
@@ -221,6 +226,17 @@ def ranked(panel: DataFrame, measure: str, stager: Stager) -> DataFrame:
     return numbered.select("label", "position", "value")
 
 
+def _subtotals(sales: DataFrame, stager: Stager) -> tuple[DataFrame, DataFrame]:
+    """The sales summed by day and by product, from one scan."""
+    sums = sales.groupingSets([["sale_date"], ["product_id"]], "sale_date", "product_id").agg(
+        F.sum("total_amount").alias("total_amount"),
+        F.count("total_amount").alias("sale_count"),
+        (F.grouping("product_id") == 1).alias("is_day"),
+    )
+    sums = stager(sums)
+    return sums.where("is_day"), sums.where("NOT is_day")
+
+
 def _dated(sales: DataFrame) -> DataFrame:
     day = parse_date(F.col("sale_date").cast("string"))
     return sales.withColumn("sale_date", day).where("sale_date IS NOT NULL")

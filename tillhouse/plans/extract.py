@@ -2,24 +2,28 @@
 
 ``"type": "csv"`` takes one of:
 
-- ``file_paths``, with an optional ``schema`` and reader ``options``. With ``"strict": true``, each
-  file is checked whole and unreadable ones are reported; all values then start out as text.
-- ``file_table``: a Parquet table of fetched files, which are read in the same strict way.
+- ``file_paths``: files, folders or patterns, with the ``options`` ``sep`` and ``encoding``.
+- ``file_table``: a Parquet table of fetched files, one row each.
+- ``block_table``: a Parquet table that holds large files in numbered blocks.
 - ``parsed_rows``: a Parquet table of rows that were parsed from CSV files earlier.
 
+Every file is checked whole, and unreadable ones are reported. A ``schema`` picks columns by their
+snake-case names, or with ``"exact_headers": true`` by their own. Without one, types are inferred;
+but values stay text if they come from a table or the spec has ``"as_text": true``.
+
 ``"type": "api"`` takes an ``endpoint``, an optional ``schema``, and either stored ``replies`` or a
 live ``service`` (the fields of :class:`RestService`, with ``token_variable`` naming the environment
 variable that holds the token). Further keys are ``params``, ``data_key``, ``flatten``, ``paged``
 and ``max_pages``.
 
-``"type": "json"`` and ``"type": "parquet"`` take ``file_paths``, and JSON an optional ``schema``.
+``"type": "json"`` and ``"type": "parquet"`` take ``file_paths``. JSON may have a ``file_table``
+instead, and a ``schema``.
 """
 
 from __future__ import annotations
 
-import functools
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -30,11 +34,10 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DataError
 from tillhouse.functions.columns import base_name
 from tillhouse.functions.times import wall_clock
-from tillhouse.operators.cleaning import clean
 from tillhouse.operators.shaping import flatten_structs
 from tillhouse.session import as_schema, local_frame
-from tillhouse.sources import csv_drops, json_text, landing, paging, replies, rest
-from tillhouse.sources.csv_files import read_csv_files
+from tillhouse.sources import csv_blocks, csv_drops, json_text, landing, paging, replies, rest
+from tillhouse.sources.csv_files import as_table, open_csv_files
 from tillhouse.sources.tables import spread
 from tillhouse.storage.scratch import Stager
 
@@ -43,11 +46,11 @@ Spec = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Extract:
-    """Extracted rows, what had to be left out (by kind), and how such rows are cleaned."""
+    """Extracted rows, what had to be left out (by kind), and whether rows are named values."""
 
     rows: DataFrame
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
-    cleaner: Callable[..., DataFrame] = clean
+    has_named_values: bool = False
 
 
 def extract(spark: SparkSession, spec: Spec, run_time: datetime, stager: Stager) -> Extract:
@@ -62,45 +65,41 @@ def extract(spark: SparkSession, spec: Spec, run_time: datetime, stager: Stager)
     if "extraction_timestamp" in found.rows.columns:
         return found
     stamped = found.rows.withColumn("extraction_timestamp", wall_clock(run_time))
-    return Extract(stamped, found.findings, found.cleaner)
-
-
-def inspect_drops(files: DataFrame) -> DataFrame:
-    """The CSV files among ``files``, inspected. At least one of them must be readable."""
-    files = landing.files_of_format(files, "csv")
-    if not csv_drops.readable(csv_drops.inspect_files(files)).select("file_path").first():
-        raise DataError("none of the CSV files is readable")
-    return csv_drops.inspect_files(spread(files, "file_path"))
+    return Extract(stamped, found.findings, found.has_named_values)
 
 
 def _from_csv(spark: SparkSession, spec: Spec, stager: Stager) -> Extract:
     if "parsed_rows" in spec:
         return Extract(spark.read.parquet(spec["parsed_rows"]))
-    if "file_table" in spec:
-        files = spark.read.parquet(spec["file_table"])
-    elif spec.get("strict"):
-        files = landing.read_files(spark, spec["file_paths"], "csv")
+    if source := spec.get("file_table"):
+        csv = csv_drops.open_drops(
+            landing.files_of_format(spark.read.parquet(source), "csv"), stager
+        )
+    elif source := spec.get("block_table"):
+        csv = csv_blocks.parse_chunks(
+            csv_blocks.chunks_of_blocks(spark.read.parquet(source)), stager
+        )
     else:
-        options = spec.get("options", {})
-        return Extract(stager(read_csv_files(spark, spec["file_paths"], _schema(spec), **options)))
-    inspected = inspect_drops(files)
-    return Extract(
-        stager(csv_drops.named_values(inspected)),
-        {"skipped_files": csv_drops.unreadable(inspected)},
-        functools.partial(csv_drops.clean_named_values, stager=stager),
-    )
+        source = list(map(str, spec["file_paths"]))
+        csv = open_csv_files(spark, source, stager, **spec.get("options", {}))
+    csv_drops.require_readable(csv.files, source)
+
+    findings = {"skipped_files": csv_drops.unreadable(csv.files)}
+    if "schema" not in spec and spec.get("as_text", "file_paths" not in spec):
+        return Extract(stager(csv_drops.named_values(csv)), findings, has_named_values=True)
+    return Extract(stager(as_table(csv, _schema(spec), spec.get("exact_headers", False))), findings)
 
 
 def _from_api(spark: SparkSession, spec: Spec, stager: Stager) -> Extract:
     is_live = "replies" not in spec
     stored = _fetch(spark, spec, stager) if is_live else spark.read.parquet(spec["replies"])
     if spec.get("paged"):
-        stored = stored.where(F.col("endpoint") == spec["endpoint"])
-        ends = stager(paging.call_ends(paging.pages(stored), spec.get("max_pages")))
-        records = paging.paged_records(stored, ends).drop("page", "complete")
+        paged = stager(paging.pages(stored.where(F.col("endpoint") == spec["endpoint"])))
+        ends = stager(paging.call_ends(paged, spec.get("max_pages")))
+        records = paging.paged_records(paged, ends).drop("page", "complete")
         failed = paging.troubled_calls(ends).select("call_id", "problem")
     else:
-        calls = replies.unpaged_calls(stored, spec["endpoint"], spec.get("data_key"))
+        calls = stager(replies.unpaged_calls(stored, spec["endpoint"], spec.get("data_key")))
         records, failed = replies.each_record(calls), replies.failed_calls(calls)
     if is_live:
         if failure := failed.first():
@@ -125,7 +124,12 @@ def _fetch(spark: SparkSession, spec: Spec, stager: Stager) -> DataFrame:
 
 
 def _from_json(spark: SparkSession, spec: Spec, stager: Stager) -> Extract:
-    lines = json_text.parse_lines(json_text.read_lines(spark, spec["file_paths"]))
+    if "file_table" in spec:
+        files = landing.files_of_format(spark.read.parquet(spec["file_table"]), "json")
+        lines = json_text.numbered_lines(spread(files, "file_path"))
+    else:
+        lines = json_text.read_lines(spark, spec["file_paths"])
+    lines = json_text.parse_lines(lines, stager)
     source_file = base_name(F.col("file_path")).alias("source_file")
     records = lines.where("NOT is_corrupt").select(source_file, "record")
     corrupt = lines.where("is_corrupt").select("file_path", "line")

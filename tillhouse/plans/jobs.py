@@ -11,6 +11,8 @@ A job spec has:
   them. For another table, ``columns`` gives the schema as DDL text.
 - optionally ``validation``: rules (:mod:`tillhouse.operators.validation`) that are measured on the
   loaded rows and kept in ``<table>_validation``
+- optionally ``control_total``: a column whose sum is logged after each step, beside the rows and
+  columns that entered and left it
 """
 
 from __future__ import annotations
@@ -18,24 +20,27 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cleaning import clean, statistics_of
 from tillhouse.operators.constraints import Field, Rules
 from tillhouse.operators.validation import validate
-from tillhouse.plans.admission import Gate, hot_keys_for
-from tillhouse.plans.extract import Extract, extract
+from tillhouse.plans.admission import Gate
+from tillhouse.plans.extract import extract
 from tillhouse.plans.findings import report
-from tillhouse.plans.layout import JOB_LOGS, TABLES
+from tillhouse.plans.layout import JOB_LOGS, TABLES, rejects_of
 from tillhouse.plans.run_log import RunLog, error_text
-from tillhouse.plans.transform import transform
+from tillhouse.plans.transform import StepShape, rows_and_totals, transform_with_shapes
 from tillhouse.session import as_schema, concurrently, local_frame, now
+from tillhouse.sources.csv_drops import clean_named_values
 from tillhouse.storage import maintenance
 from tillhouse.storage.scratch import Stager, temporary_stages
 from tillhouse.storage.warehouse import Warehouse
@@ -58,6 +63,7 @@ class JobResult:
     rows_loaded: int = 0
     written: DataFrame | None = None
     error: Exception | None = None
+    shapes: Sequence[StepShape] = ()
 
     def checked(self) -> JobResult:
         """This result, unless the job failed, in which case its error is raised."""
@@ -195,55 +201,82 @@ class _Job:
         self.table = spec["table_name"]
         self.strategy = spec.get("load_strategy", "append")
         self.rules = _rules(self.table, spec["constraints"]) if "constraints" in spec else None
+        self.shapes: list[StepShape] = []
         if self.strategy not in LOAD_STRATEGIES:
             raise ValueError(f"unknown load strategy {self.strategy!r}")
         if self.strategy == "upsert" and not (self.rules and self.rules.key):
             raise ValueError("an upsert needs constraints with a key")
+        if self.strategy == "upsert" and self.rules.unique:
+            raise ValueError("an upsert cannot enforce further unique keys")
 
     def run(self) -> JobResult:
-        extracted, rows_extracted = self._extract()
-        rows, rows_accepted = self._transform(extracted, rows_extracted)
-        written, rows_loaded = self._load(rows, rows_accepted)
+        written = self._load(*self._transform(*self._extract()))
         if "validation" in self.spec:
             self._validate(written)
-        return JobResult(self.name, SUCCESS, rows_extracted, rows_loaded, written)
+        extracted, loaded = self.shapes[0].output_rows, self.shapes[-1].output_rows
+        return JobResult(self.name, SUCCESS, extracted, loaded, written, shapes=self.shapes)
 
-    def _extract(self) -> tuple[Extract, int]:
+    def _extract(self) -> tuple[DataFrame, Callable[..., DataFrame]]:
+        """The source's rows, and the function that cleans them."""
         step = f"extract_{self.spec.get('type', 'csv')}"
         with self.log.step(self.name, step, table=self.table) as logged:
             extracted = extract(self.spark, self.spec, self.run_time, self.stager)
-            counters = {"rows_extracted": extracted.rows.count} | {
-                kind: partial(report, self.warehouse, f"{self.table}_{kind}", rows, self.load_id)
-                for kind, rows in extracted.findings.items()
-            }
-            logged.update(zip(counters, concurrently(self.spark, counters.values())))
-        return extracted, logged["rows_extracted"]
-
-    def _transform(self, extracted: Extract, rows_before: int) -> tuple[DataFrame, int | None]:
-        """The rows to load and, if they were screened and so are staged, their number."""
-        spec, required = self.spec.get("transformations"), self.rules.names if self.rules else ()
-        apply_spec = partial(transform, extracted.rows, spec, required, extracted.cleaner)
+            rows, findings = extracted.rows, extracted.findings
+            reports = (partial(self._report, *finding) for finding in findings.items())
+            statistics, *counts = concurrently(self.spark, [partial(statistics_of, rows), *reports])
+            logged.update(zip(findings, counts), rows_extracted=statistics.rows)
+            total = self._control_total(rows)
+            self.shapes = [
+                StepShape(0, "extract", *(statistics.rows, len(rows.columns)) * 2, total)
+            ]
+        if extracted.has_named_values:
+            dropped = partial(self._report, "dropped_columns")
+            return rows, partial(clean_named_values, stager=self.stager, report_dropped=dropped)
+        return rows, partial(clean, stager=self.stager, statistics=statistics)
+
+    def _transform(
+        self, rows: DataFrame, cleaner: Callable[..., DataFrame]
+    ) -> tuple[DataFrame, StepShape]:
+        """The rows to load, and the shape of loading them."""
+        rejected = []
+
+        def keep_unfit(rejects: DataFrame) -> None:
+            load_id = self.load_id and f"{self.load_id}/unfit"
+            rejected.append(report(self.warehouse, rejects_of(self.table), rejects, load_id))
+
         with self.log.step(self.name, "transform_data", table=self.table) as logged:
-            if self.rules is None:
-                rows = apply_spec()
-                logged.update(rows_before=rows_before, columns_after=rows.columns)
-                return rows, None
-
-            find_hot = partial(hot_keys_for, extracted.rows, self.rules)
-            rows, hot = concurrently(self.spark, (apply_spec, find_hot))
-            gate = Gate(self.warehouse, self.table, self.rules, self.strategy == "append")
-            admission = gate.admit(rows, self.stager, hot, self.load_id)
-            rows_after = admission.accepted.count()
+            rows_before = self.shapes[0].output_rows
+            rows, shapes = transform_with_shapes(
+                rows,
+                self.spec.get("transformations"),
+                self.rules.names if self.rules else (),
+                self.stager,
+                cleaner,
+                rows_before,
+                self.spec.get("control_total"),
+                keep_unfit,
+            )
+            self.shapes += shapes
+            *_, rows_after, width, total = shapes[-1]
+            entering = (rows_after, width)
+            if self.rules:
+                gate = Gate(self.warehouse, self.table, self.rules, self.strategy == "append")
+                rows, refused = gate.admit(rows, self.stager, self.load_id)
+                rejected.append(refused)
+                rows_after -= refused
+                total = self._control_total(rows)
             logged.update(
                 rows_before=rows_before,
-                rows_dropped=rows_before - admission.rejected_count - rows_after,
-                rows_rejected=admission.rejected_count,
+                rows_dropped=rows_before - sum(rejected) - rows_after,
+                rows_rejected=sum(rejected),
                 rows_after=rows_after,
                 columns_after=rows.columns,
+                steps=[shape._asdict() for shape in self.shapes],
             )
-            return admission.accepted, rows_after
+        leaving = (rows_after, len(rows.columns), total)
+        return rows, StepShape(len(self.shapes), "load_data", *entering, *leaving)
 
-    def _load(self, rows: DataFrame, known_count: int | None) -> tuple[DataFrame, int]:
+    def _load(self, rows: DataFrame, shape: StepShape) -> DataFrame:
         target = (self.warehouse, self.table, rows)
         with self.log.step(self.name, "load_data", table=self.table) as logged:
             if self.strategy == "upsert":
@@ -252,9 +285,17 @@ class _Job:
             else:
                 operation = "load_dataframe"
                 written = maintenance.load(*target, self.strategy, self.load_id)
-            count = logged["rows_loaded"] = written.count() if known_count is None else known_count
-        self.log.table_use(operation, self.table, count, self.strategy)
-        return written, count
+            logged.update(rows_loaded=shape.output_rows, steps=[shape._asdict()])
+        self.shapes.append(shape)
+        self.log.table_use(operation, self.table, shape.output_rows, self.strategy)
+        return written
+
+    def _control_total(self, rows: DataFrame) -> Decimal | None:
+        summed = self.spec.get("control_total")
+        return rows_and_totals([rows], summed)[0][1] if summed else None
+
+    def _report(self, kind: str, found: DataFrame) -> int:
+        return report(self.warehouse, f"{self.table}_{kind}", found, self.load_id)
 
     def _validate(self, written: DataFrame) -> None:
         results = validate(written, self.spec["validation"])

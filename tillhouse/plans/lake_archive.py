@@ -29,8 +29,8 @@ def plan_moves(
     That is ``move`` if its ``archive_key`` is free, ``delete`` if an earlier run copied it there
     but did not remove it, and ``overwrite`` if the archive holds other content under that key.
 
-    Two objects can map to one archive key. Then only one ``is_copied``, and an original
-    ``is_removed`` only if the archive ends up with its content.
+    Several objects can map to one archive key. It is the ``destination`` of those with one content,
+    of which at most one ``is_copied``. Each of the others is copied to a key of its own beside it.
     """
     key = F.col("object_key")
     is_old = F.col("last_modified") < wall_clock(run_time - timedelta(days=days))
@@ -49,20 +49,22 @@ def plan_moves(
     preference = F.struct(action == "delete", "last_modified", "object_key")
     chosen = F.max_by(F.struct("object_key", "etag"), preference)
     chosen = chosen.over(Window.partitionBy("archive_key"))
+    gets_key = chosen["etag"] == F.col("etag")
+    own_mark = F.md5(F.to_json(F.struct("object_key", "etag", F.lit(run_time.isoformat()))))
     return due.join(archived, "archive_key", "left").select(
         *listing.columns,
         "archive_key",
         action.alias("action"),
-        ((chosen["object_key"] == key) & (action != "delete")).alias("is_copied"),
-        (chosen["etag"] == F.col("etag")).alias("is_removed"),
+        F.concat_ws("~", "archive_key", F.when(~gets_key, own_mark)).alias("destination"),
+        (~gets_key | (chosen["object_key"] == key) & (action != "delete")).alias("is_copied"),
     )
 
 
 def listing_after(listing: DataFrame, moves: DataFrame, run_time: datetime) -> DataFrame:
     """The listing once the planned ``moves`` have been carried out at ``run_time``."""
     copies = moves.where("is_copied").withColumns(
-        {"object_key": F.col("archive_key"), "last_modified": wall_clock(run_time)}
+        {"object_key": F.col("destination"), "last_modified": wall_clock(run_time)}
     )
-    gone_or_replaced = moves.where("is_removed").unionByName(copies)
+    gone_or_replaced = moves.unionByName(copies)
     staying = listing.join(gone_or_replaced, "object_key", "left_anti")
     return staying.unionByName(copies.select(*listing.columns))

@@ -32,6 +32,7 @@ from tillhouse.plans.layout import (
     USERS,
 )
 from tillhouse.storage.maintenance import upsert
+from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
 
 ACTIVE_DAYS = 30
@@ -117,29 +118,30 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 
 def daily_mart(products: DataFrame, sales: DataFrame) -> DataFrame:
     """:func:`daily_totals`, with each day's distinct products and leading category and store."""
-    sale_count = F.count("*").alias("sales")
-    stores = (
-        sales.groupBy(_day(), "store_location")
-        .agg(sale_count)
-        .groupBy("date")
-        .agg(most_frequent(F.col("store_location"), F.col("sales")).alias("top_location"))
+    per_product, per_store = ["date", "product_id"], ["date", "store_location"]
+    counted = (
+        sales.select(_day(), "product_id", "store_location")
+        .groupingSets([per_product, per_store], "date", "product_id", "store_location")
+        .agg(F.count("*").alias("sales"), (F.grouping("product_id") == 1).alias("is_store"))
     )
     # After counting, even the best-selling product has only one row per day.
     categories = products.select("product_id", "category", F.lit(True).alias("in_catalog"))
-    catalog_sales = F.sum(F.when(F.col("in_catalog"), F.col("sales")))
-    assortment = (
-        sales.groupBy(_day(), "product_id")
-        .agg(sale_count)
-        .join(categories, "product_id", "left")
-        .groupBy("date", "category")
-        .agg(F.count("product_id").alias("products"), catalog_sales.alias("sales"))
+    is_store, label, competing = F.col("is_store"), F.col("label"), F.col("sales")
+    leaders = (
+        counted.join(categories, "product_id", "left")
+        .groupBy("date", "is_store", F.coalesce("store_location", "category").alias("label"))
+        .agg(
+            F.count("product_id").alias("products"),
+            F.sum(F.when(is_store | F.col("in_catalog"), F.col("sales"))).alias("sales"),
+        )
         .groupBy("date")
         .agg(
             F.sum("products").alias("unique_products"),
-            most_frequent(F.col("category"), F.col("sales")).alias("top_category"),
+            most_frequent(label, F.when(~is_store, competing)).alias("top_category"),
+            most_frequent(label, F.when(is_store, competing)).alias("top_location"),
         )
     )
-    return daily_totals(sales).join(assortment, "date").join(stores, "date")
+    return daily_totals(sales).join(leaders, "date")
 
 
 def wide_sales(users: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -174,7 +176,9 @@ def store_mart(
 ) -> DataFrame:
     """Upsert fresh rows with ``run_time`` as their ``processing_date``. Other keys stay."""
     stamped = rows.withColumn("processing_date", wall_clock(run_time))
-    return upsert(warehouse, mart, stamped, TABLES[mart].key, load_id=load_id).drop(ACTION)
+    with temporary_stages(warehouse.spark) as stager:
+        merged = upsert(warehouse, mart, stager(stamped), TABLES[mart].key, load_id=load_id)
+    return merged.drop(ACTION)
 
 
 def _day() -> Column:

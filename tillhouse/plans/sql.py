@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
 from typing import Any
@@ -10,50 +11,72 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TableExistsError
 from tillhouse.functions.columns import quoted
 from tillhouse.plans.audit import READ_OPERATION
 from tillhouse.plans.run_log import RunLog
-from tillhouse.storage.scratch import stage
+from tillhouse.storage.scratch import Stager, new_folder
 from tillhouse.storage.warehouse import Warehouse
 
+_VIEW_COMMENT = "Tillhouse table"
+# Views belong to the whole session, so statements are bound to their tables one at a time.
+_BINDING = threading.Lock()
+
 
 def run_query(
     warehouse: Warehouse,
     statement: str,
     parameters: Mapping[str, Any] | None = None,
     ordered: bool = False,
+    stager: Stager | None = None,
 ) -> DataFrame:
     """Run a statement once, log its number of rows and return them.
 
-    The statement names tables without their schema, or in full after :func:`publish_views`. It
-    marks parameters as ``:name``. They are bound as values, so no content can change the statement,
-    and a missing one is an error. Set ``ordered`` to keep the order of the statement's rows.
+    The statement names tables as ``schema.table``, or without the schema if only one has that name,
+    and sees their latest writes. It marks parameters as ``:name``. They are bound as values, so no
+    content can change the statement, and a missing one is an error. Set ``ordered`` to keep the
+    order of the statement's rows. Without a ``stager``, the result is kept in the warehouse.
     """
-    spark = warehouse.spark
-    with ExitStack() as views:
-        for table in warehouse.tables():
-            view = table.rpartition(".")[2]
+    spark, tables = warehouse.spark, warehouse.tables()
+    short_names = [table.rpartition(".")[2] for table in tables]
+    with _BINDING, ExitStack() as views:
+        for table, name in zip(tables, short_names):
             # Opening a table lists its files, so only those that may be meant are opened.
-            if re.search(rf"(?<![\w.]){view}\b", statement, re.IGNORECASE):
-                warehouse.read(table).createTempView(view)
-                views.callback(spark.catalog.dropTempView, view)
+            if re.search(rf"\b{table.replace('.', r'[`\s]*\.[`\s]*')}\b", statement, re.I):
+                was_published = spark.catalog.tableExists(table)
+                _publish_view(warehouse, table)
+                if not was_published:
+                    views.callback(spark.sql, f"DROP VIEW {table}")
+            if short_names.count(name) == 1 and re.search(rf"(?<![\w.]){name}\b", statement, re.I):
+                warehouse.read(table).createTempView(name)
+                views.callback(spark.catalog.dropTempView, name)
         result = spark.sql(statement, args=dict(parameters or {}))
 
-    place = {"_place": F.monotonically_increasing_id()} if ordered else {}
-    stored = stage(result.withColumns(place))
+    # A result may use one name twice, which a file cannot.
+    numbered = result.toDF(*(f"column_{number}" for number in range(len(result.columns))))
+    place = {"place": F.monotonically_increasing_id()} if ordered else {}
+    stored = (stager or warehouse.stage)(numbered.withColumns(place))
     RunLog(warehouse, "query").table_use(READ_OPERATION, "query", stored.count(), statement)
-    return stored.orderBy(*place).drop(*place) if ordered else stored
+    return (stored.orderBy(*place).drop(*place) if ordered else stored).toDF(*result.columns)
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Point a catalog view ``schema.table`` at each table as it is now, for any SQL client."""
-    spark = warehouse.spark
+    """Point a catalog view ``schema.table`` at each table as it is now, for other SQL clients."""
     for table in warehouse.tables():
-        types = {quoted(name): kind for name, kind in warehouse.read(table).dtypes}
-        # The first part gives the view its columns even if the table has no folder yet.
-        nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in types.items())
-        parts = [f"SELECT {nulls} WHERE false"]
-        for folder in warehouse.folders(table):
-            parts.append(f"SELECT {', '.join(types)} FROM parquet.{quoted(folder)}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
-        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {' UNION ALL '.join(parts)}")
+        _publish_view(warehouse, table)
+
+
+def _publish_view(warehouse: Warehouse, table: str) -> None:
+    spark, catalog = warehouse.spark, warehouse.spark.catalog
+    if catalog.tableExists(table) and catalog.getTable(table).description != _VIEW_COMMENT:
+        raise TableExistsError(f"Spark's catalog has a {table} that is not this warehouse's")
+    types = {quoted(name): kind for name, kind in warehouse.read(table, parts=()).dtypes}
+    # The first part gives the view its columns even if the table has no folder yet.
+    nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in types.items())
+    parts = [f"SELECT {nulls} WHERE false"]
+    for folder in warehouse.folders(table):
+        parts.append(f"SELECT {', '.join(types)} FROM parquet.{quoted(folder)}")
+    home = new_folder(spark, "views").replace("'", r"\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]} LOCATION '{home}'")
+    union = " UNION ALL ".join(parts)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT '{_VIEW_COMMENT}' AS {union}")

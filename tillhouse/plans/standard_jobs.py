@@ -29,6 +29,7 @@ _LINEAGE = "source_file string, extraction_timestamp timestamp_ntz"
 USER_FEED = f"{USER_RECORD}, referral_code string, {_LINEAGE}"
 PRODUCT_FEED = f"{PRODUCT_RECORD}, {_LINEAGE}"
 SALES_FEED = f"{SALE_RECORD}, promo_code string, {_LINEAGE}"
+STORE_FILE_FEED = f"file_path string, {SALE_RECORD}, {_LINEAGE}"
 
 ADULTS = {"age": {"min": 18, "max": 100}}
 NO_REFUNDS = {"total_amount": {"min": 0}}

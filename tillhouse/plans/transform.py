@@ -11,25 +11,33 @@ uses standard names throughout, and a filter cannot see a feature::
         "features": {"sold": {"type": "date_features", "column": "sale_date"}},
         "aggregation": {"group_by": ["sold_month"], "aggregations": {"total_amount": ["sum"]}},
     }
+
+One value that does not fit leaves its column unconverted. With ``"reject_unfit": true``, a job
+rejects that row instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from decimal import Decimal
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import column
 from tillhouse.operators.aggregates import aggregate
-from tillhouse.operators.casting import convert_types
+from tillhouse.operators.casting import convert_types, split_unfit
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.features import add_features
 from tillhouse.operators.filters import filter_rows
-from tillhouse.operators.shaping import standardize_columns
+from tillhouse.operators.shaping import snake_case, standardize_columns, union_all
 from tillhouse.storage.scratch import Stager, stage
 
 Spec = Mapping[str, Any]
 
+_SHUFFLING = ("clean_data", "aggregate_data")
+
 
 class _Step(NamedTuple):
     operation: str
@@ -38,7 +46,7 @@ class _Step(NamedTuple):
 
 
 class StepShape(NamedTuple):
-    """The rows and columns that entered and left one step."""
+    """The rows and columns that entered and left one step, and the control total that left it."""
 
     step_no: int
     operation: str
@@ -46,6 +54,7 @@ class StepShape(NamedTuple):
     input_columns: int
     output_rows: int
     output_columns: int
+    output_total: Decimal | None = None
 
 
 def transform(
@@ -55,27 +64,54 @@ def transform(
     cleaner: Callable[..., DataFrame] = clean,
 ) -> DataFrame:
     """Apply a spec. Losing one of the ``required`` columns in cleaning is an error."""
-    for step in _steps(spec or {}, required, cleaner):
+    for step in _steps(spec or {}, required, cleaner, lambda _rejects: None):
         df = step.apply(df)
     return df
 
 
 def transform_with_shapes(
-    df: DataFrame, spec: Spec | None = None, required: Collection[str] = (), stager: Stager = stage
+    df: DataFrame,
+    spec: Spec | None = None,
+    required: Collection[str] = (),
+    stager: Stager = stage,
+    cleaner: Callable[..., DataFrame] = clean,
+    input_rows: int | None = None,
+    control_total: str | None = None,
+    keep_rejects: Callable[[DataFrame], object] = lambda _rejects: None,
 ) -> tuple[DataFrame, list[StepShape]]:
     """:func:`transform`, and the shape of the table before and after each step.
 
-    The cleaned rows are staged, and the counts are aggregates over them. Accumulators would be
-    cheaper, but count twice when a task is run again.
+    Steps that shuffle are staged, and one job then takes all counts from those files. Accumulators
+    would be cheaper, but count twice when a task is run again.
     """
-    shapes, rows = [], df.count()
-    for step_no, step in enumerate(_steps(spec or {}, required, clean), start=1):
-        result = stager(step.apply(df)) if step_no == 1 else step.apply(df)
-        rows_after = result.count() if step.changes_row_count else rows
-        shape = (rows, len(df.columns), rows_after, len(result.columns))
-        shapes.append(StepShape(step_no, step.operation, *shape))
-        df, rows = result, rows_after
-    return df, shapes
+    steps, tables = _steps(spec or {}, required, cleaner, keep_rejects), [df]
+    for step in steps:
+        result = step.apply(tables[-1])
+        tables.append(stager(result) if step.operation in _SHUFFLING else result)
+    changed = [table for step, table in zip(steps, tables[1:]) if step.changes_row_count]
+    measured = iter(rows_and_totals(changed, control_total))
+
+    shapes, rows, total = [], df.count() if input_rows is None else input_rows, None
+    for number, (step, before, after) in enumerate(zip(steps, tables, tables[1:]), start=1):
+        entering = (rows, len(before.columns))
+        rows, total = next(measured) if step.changes_row_count else (rows, total)
+        shapes.append(StepShape(number, step.operation, *entering, rows, len(after.columns), total))
+    return tables[-1], shapes
+
+
+def rows_and_totals(
+    tables: Sequence[DataFrame], summed: str | None
+) -> list[tuple[int, Decimal | None]]:
+    """Each table's number of rows, and the sum of its column with the standard name ``summed``."""
+
+    def measured(number: int, table: DataFrame) -> DataFrame:
+        amounts = [column(name) for name in table.columns if snake_case(name) == summed]
+        total = F.sum(F.coalesce(*amounts, F.lit(None)).try_cast("decimal(28,6)"))
+        total = F.coalesce(total, F.lit(0 if amounts else None)).alias("total")
+        return table.agg(F.lit(number).alias("number"), F.count("*").alias("rows"), total)
+
+    found = union_all(measured(*numbered) for numbered in enumerate(tables)).collect()
+    return [(rows, total) for _, rows, total in sorted(found)]
 
 
 def summarize_shapes(shapes: list[StepShape]) -> dict[str, Any]:
@@ -89,19 +125,31 @@ def summarize_shapes(shapes: list[StepShape]) -> dict[str, Any]:
     }
 
 
-def _steps(spec: Spec, required: Collection[str], cleaner: Callable[..., DataFrame]) -> list[_Step]:
+def _steps(
+    spec: Spec,
+    required: Collection[str],
+    cleaner: Callable[..., DataFrame],
+    keep_rejects: Callable[[DataFrame], object],
+) -> list[_Step]:
     cleaning = {"required": required, **spec.get("cleaning", {})}
+    rejects_unfit = spec.get("reject_unfit", False)
+
+    def convert(df: DataFrame) -> DataFrame:
+        if not rejects_unfit:
+            return convert_types(df, spec["type_mapping"])
+        converted, rejects = split_unfit(df, spec["type_mapping"])
+        keep_rejects(rejects)
+        return converted
+
     optional = {
-        "type_mapping": _Step(
-            "convert_data_types", lambda df: convert_types(df, spec["type_mapping"]), False
-        ),
+        "type_mapping": _Step("convert_data_types", convert, rejects_unfit),
         "filters": _Step("filter_data", lambda df: filter_rows(df, spec["filters"]), True),
         "features": _Step("create_features", lambda df: add_features(df, spec["features"]), False),
         "aggregation": _Step(
             "aggregate_data", lambda df: aggregate(df, **spec["aggregation"]), True
         ),
     }
-    unknown = sorted(set(spec) - {"cleaning", *optional})
+    unknown = sorted(set(spec) - {"cleaning", "reject_unfit", *optional})
     if unknown:
         raise ValueError(f"unknown sections {unknown} in the transform spec")
     return [

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.findings import report
@@ -10,9 +14,10 @@ from tillhouse.session import as_schema
 from tillhouse.sources import json_leaves, paging, replies
 from tillhouse.sources.json_text import record_fields
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.scratch import stage
 from tillhouse.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 API_USER = (
     "user_id bigint, name string, email string, age int, "
     "address struct<town: string, zone: struct<code: int, rural: boolean>>, tags array<string>"
@@ -33,10 +38,12 @@ def api_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of all paged calls. Calls that broke off or gave nothing are reported."""
     stored = read_table(spark, data_dir, "api_responses").where("endpoint = 'sales'")
-    ends = stage(paging.call_ends(paging.pages(stored)))
-    report(Warehouse.sandbox(spark), "reports.troubled_calls", paging.troubled_calls(ends))
+    warehouse = Warehouse.sandbox(spark)
+    paged = warehouse.stage(paging.pages(stored))
+    ends = warehouse.stage(paging.call_ends(paged))
+    report(warehouse, "reports.troubled_calls", paging.troubled_calls(ends))
     sale = as_schema(SALE_RECORD)
-    sales = record_fields(paging.paged_records(stored, ends), sale)
+    sales = record_fields(paging.paged_records(paged, ends), sale)
     return sales.select("call_id", "page", "position", "complete", *sale.names)
 
 
@@ -49,15 +56,21 @@ def api_call_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users in all replies, nested values whole. Calls without any payload are reported."""
     stored = read_table(spark, data_dir, "api_responses")
-    calls = replies.unpaged_calls(stored, "users", data_key="users")
-    report(Warehouse.sandbox(spark), "reports.failed_calls", replies.failed_calls(calls))
+    warehouse = Warehouse.sandbox(spark)
+    calls = warehouse.stage(replies.unpaged_calls(stored, "users", data_key="users"))
+    report(warehouse, "reports.failed_calls", replies.failed_calls(calls))
     return record_fields(replies.each_record(calls), as_schema(API_USER)).drop(*_LINEAGE)
 
 
 def api_object_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of all user profiles. They are also stored with a column for each path."""
     profiles = replies.object_bodies(read_table(spark, data_dir, "api_responses"), "profile")
-    leaves = stage(json_leaves.leaves(profiles, "call_id", "body"))
-    flat_profiles = json_leaves.leaves_as_columns(leaves, "call_id")
-    Warehouse.sandbox(spark).replace("raw_data.profiles", flat_profiles)
+    warehouse = Warehouse.sandbox(spark)
+    leaves = json_leaves.leaves(profiles, "call_id", "body")
+    leaves = warehouse.replace("raw_data.profile_leaves", leaves)
+    try:
+        warehouse.replace("raw_data.profiles", json_leaves.leaves_as_columns(leaves, "call_id"))
+    except (PySparkException, Py4JJavaError):
+        # Settings are free-form, so there may be more paths than any table can have columns.
+        logger.exception("the profiles are stored only as leaves, without a column for each path")
     return leaves

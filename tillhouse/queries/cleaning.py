@@ -14,7 +14,7 @@ from tillhouse.plans.layout import PRICE
 from tillhouse.queries.inputs import FEEDS
 from tillhouse.session import concurrently, local_frame
 from tillhouse.sources.tables import read_table
-from tillhouse.storage.scratch import stage, temporary_stages
+from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
 
 _MEASURES = {
@@ -48,7 +48,8 @@ def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sales with missing numbers replaced by exact medians, and how many were."""
     names = _MEASURES["sales_feed"]
     shown = ["sale_id", "source_file", *names]
-    sales = stage(read_table(spark, data_dir, "sales_feed").distinct().select(*shown))
+    sales = read_table(spark, data_dir, "sales_feed").distinct().select(*shown)
+    sales = Warehouse.sandbox(spark).stage(sales)
     gaps = sum((F.col(name).isNull().cast("int") for name in names), F.lit(0))
     filled = filling.fill_medians(sales.withColumn("gaps_before", gaps), names)
     return filled.select(*shown, (F.col("gaps_before") - gaps).alias("filled_count"))

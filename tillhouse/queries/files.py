@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.extract import inspect_drops
 from tillhouse.plans.findings import report
 from tillhouse.plans.standard_jobs import SALE_RECORD
 from tillhouse.session import as_schema, concurrently
@@ -17,14 +16,16 @@ from tillhouse.storage.warehouse import Warehouse
 
 def csv_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable CSV files as one typed table. The other files are reported."""
-    inspected = inspect_drops(read_table(spark, data_dir, "landing_files"))
-    report(Warehouse.sandbox(spark), "reports.skipped_files", csv_drops.unreadable(inspected))
+    warehouse = Warehouse.sandbox(spark)
+    inspected = warehouse.stage(_inspected(spark, data_dir))
+    csv_drops.require_readable(inspected, "landing_files")
+    report(warehouse, "reports.skipped_files", csv_drops.unreadable(inspected))
     return csv_drops.scan(inspected, as_schema(f"{SALE_RECORD}, till_note string"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One type for each header name across all CSV files, and the files that stand in its way."""
-    return csv_profiles.inferred_types(_inspected(spark, data_dir))
+    return csv_profiles.inferred_types(Warehouse.sandbox(spark).stage(_inspected(spark, data_dir)))
 
 
 def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def jsonl_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     files = read_table(spark, data_dir, "landing_files")
     json_files = spread(landing.files_of_format(files, "json"), "file_path")
-    lines = json_text.parse_lines(json_text.numbered_lines(json_files))
+    lines = json_text.parse_lines(json_text.numbered_lines(json_files), warehouse.stage)
     findings = {
         "reports.corrupt_lines": lines.where("is_corrupt").select("file_path", "line_no", "line"),
         "reports.unsupported_files": landing.unsupported_files(files),

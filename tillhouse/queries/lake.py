@@ -69,7 +69,7 @@ def lake_archive_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, listing = Warehouse.sandbox(spark), read_table(spark, data_dir, "lake_objects")
     moves = warehouse.replace("lake.moves", lake_archive.plan_moves(listing, FEEDS_END_TIME))
     warehouse.replace("lake.listing", lake_archive.listing_after(listing, moves, FEEDS_END_TIME))
-    summarize(warehouse, "lake_archive", {"archived_objects": moves.where("is_removed").count()})
+    summarize(warehouse, "lake_archive", {"archived_objects": moves.count()})
     return moves.select("object_key", "archive_key", "action", "size_bytes", "last_modified")
 
 

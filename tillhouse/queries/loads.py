@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import LINEAGE
 from tillhouse.functions.measures import money_or_zero
+from tillhouse.functions.parsing import ISO_TIME
 from tillhouse.operators import constraints
 from tillhouse.operators.merge import ACTION
 from tillhouse.plans import standard_jobs
-from tillhouse.plans.admission import Gate, hot_keys_for
+from tillhouse.plans.admission import Gate
 from tillhouse.plans.findings import report
 from tillhouse.plans.jobs import Run, Spec
 from tillhouse.plans.layout import PRODUCTS, SALES, TABLES, USERS, create_tables, rejects_of
@@ -35,6 +37,23 @@ def users_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(Warehouse.sandbox(spark), "users_etl", spec)
 
 
+def users_unique_email_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the users so that neither an id nor an email repeats, the latest versions first.
+
+    Returns every row that was fit to load, with its ``outcome``: ``loaded``, or the key that kept
+    it out.
+    """
+    warehouse, rules = Warehouse.sandbox(spark), TABLES[USERS]
+    spec = standard_jobs.users_job(feed_source(data_dir, USERS))
+    loaded = _run(warehouse, "users_etl", spec | {"constraints": {"unique": [["email"]]}})
+    rejects = warehouse.read(rejects_of(USERS)).select(
+        F.from_json(constraints.RECORD, rules.schema).alias("user"),
+        F.col(constraints.REASONS)[0].alias("outcome"),
+    )
+    kept_out = rejects.where(F.col("outcome").endswith(":repeated")).select("user.*", "outcome")
+    return loaded.withColumn("outcome", F.lit("loaded")).unionByName(kept_out)
+
+
 def products_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the catalog files' new products, and return the whole catalog."""
     warehouse = sandbox_with(spark, data_dir, PRODUCTS)
@@ -54,7 +73,7 @@ def sales_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "sales_feed")
     sales = transform(feed, {"filters": standard_jobs.NO_REFUNDS}, rules.names)
     gate = Gate(warehouse, SALES, rules, new_keys_only=True)
-    screened = gate.screen(sales, hot_keys_for(feed, rules))
+    screened = gate.screen(warehouse.stage(sales))
     by_reason = screened.withColumn("reason", F.explode(constraints.REASONS)).groupBy("reason")
     amount = money_or_zero(F.sum("total_amount"))
     return by_reason.agg(F.count("*").alias("row_count"), amount.alias("amount"))
@@ -72,6 +91,29 @@ def store_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(Warehouse.sandbox(spark), "store_files_etl", spec).drop("extraction_timestamp")
 
 
+def sales_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the sales history from the large CSV exports, with all times of sale in UTC.
+
+    Repeats are judged on the text as written. Refunds are left out, and keys are not checked.
+    """
+    types = {field.name: field.data_type for field in TABLES[SALES].fields[: -len(LINEAGE)]}
+    types["sold_at"] = {"type": "datetime", "format": ISO_TIME}
+    spec = {
+        "block_table": table_path(data_dir, "export_blocks"),
+        "schema": ", ".join(f"{name} string" for name in types),
+        "exact_headers": True,
+        "transformations": {
+            "cleaning": standard_jobs.KEEP_ALL_COLUMNS,
+            "type_mapping": types,
+            "reject_unfit": True,
+            "filters": standard_jobs.NO_REFUNDS,
+        },
+        "table_name": "raw_data.sales_history",
+        "load_strategy": "replace",
+    }
+    return _run(Warehouse.sandbox(spark), "sales_history", spec).drop("extraction_timestamp")
+
+
 def products_api_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the complete product records of all stored API calls, and return them."""
     spec = {

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import wall_clock
@@ -21,6 +22,7 @@ from tillhouse.plans.layout import (
 )
 from tillhouse.plans.sql import run_query
 from tillhouse.queries.inputs import SNAPSHOT_TIME, SNAPSHOTS, sandbox_with
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -41,6 +43,42 @@ SALES_BY_HOME_TOWN = """
     GROUP BY ALL
 """
 
+# Each mart's keys with the figures that it stores, beside those that a refresh would write.
+MART_DRIFT = """
+    WITH per_user AS (
+        SELECT user_id, count(*) AS sold, sum(total_amount) AS revenue
+        FROM raw_data.sales GROUP BY ALL
+    ), per_product AS (
+        SELECT product_id, count(*) AS sold, sum(total_amount) AS revenue
+        FROM raw_data.sales GROUP BY ALL
+    ), per_day AS (
+        SELECT sale_date AS date, count(*) AS sold, sum(total_amount) AS revenue
+        FROM raw_data.sales GROUP BY ALL
+    ), compared (mart_name, key_value, stored_sales, stored_revenue, sold, revenue) AS (
+        SELECT 'user_analytics', string(user_id), total_purchases, total_spent, sold, revenue
+        FROM raw_data.users
+        LEFT JOIN per_user USING (user_id)
+        LEFT JOIN processed_data.user_analytics USING (user_id)
+        UNION ALL
+        SELECT 'product_analytics', product_id, total_sales, total_revenue, sold, revenue
+        FROM raw_data.products
+        LEFT JOIN per_product USING (product_id)
+        LEFT JOIN processed_data.product_analytics USING (product_id)
+        UNION ALL
+        SELECT 'sales_analytics', string(date), total_sales, total_revenue, sold, revenue
+        FROM per_day LEFT JOIN processed_data.sales_analytics USING (date)
+    )
+    SELECT * FROM (
+        SELECT mart_name, key_value, stored_sales, stored_revenue,
+               coalesce(sold, 0) AS current_sales,
+               CAST(coalesce(revenue, 0) AS DECIMAL(18, 2)) AS current_revenue
+        FROM compared
+    )
+    WHERE NOT (stored_sales <=> current_sales AND stored_revenue <=> current_revenue)
+"""
+
+_JUNE = datetime(2024, 6, 1)
+
 
 def user_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the customer mart: purchases, favorite category and activity for each user."""
@@ -65,11 +103,7 @@ def mart_refresh_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     create_tables(warehouse, DAILY_MART)
     sales = read_table(spark, data_dir, "wh_sales")
-    june, extracted = datetime(2024, 6, 1), F.col("extraction_timestamp")
-    visible = {
-        june: extracted.isNull() | (extracted < wall_clock(june)),
-        SNAPSHOT_TIME: F.col("sale_date") >= date(2024, 1, 1),
-    }
+    visible = {_JUNE: _known_at(_JUNE), SNAPSHOT_TIME: F.col("sale_date") >= date(2024, 1, 1)}
     for run_time, is_visible in visible.items():
         totals = marts.daily_totals(sales.where(is_visible))
         marts.store_mart(warehouse, DAILY_MART, totals, run_time)
@@ -78,6 +112,16 @@ def mart_refresh_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are out of date in the marts of June 1st, once the later sales are loaded."""
+    warehouse = sandbox_with(spark, data_dir, USERS, PRODUCTS)
+    sales = read_table(spark, data_dir, "wh_sales")
+    warehouse.append(SALES, sales.where(_known_at(_JUNE)))
+    concurrently(spark, (partial(marts.refresh_mart, warehouse, m, _JUNE) for m in marts.MARTS))
+    warehouse.append(SALES, sales.where(~_known_at(_JUNE)))
+    return run_query(warehouse, MART_DRIFT)
+
+
 def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its buyer's and its product's attributes, for ad hoc analysis."""
     return marts.wide_sales(*(read_table(spark, data_dir, name) for name in SNAPSHOTS.values()))
@@ -94,5 +138,10 @@ def parameter_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_query(sandbox_with(spark, data_dir, USERS, SALES), SALES_BY_HOME_TOWN, parameters)
 
 
+def _known_at(moment: datetime) -> Column:
+    extracted = F.col("extraction_timestamp")
+    return extracted.isNull() | (extracted < wall_clock(moment))
+
+
 def _refreshed(warehouse: Warehouse, mart: str) -> DataFrame:
     return marts.refresh_mart(warehouse, mart, SNAPSHOT_TIME).drop("processing_date")

@@ -72,3 +72,26 @@ PARAMETER_QUERY = f"""
     WHERE sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND total_amount >= 20
     GROUP BY location, name_matches
 """
+
+
+def _drift(mart: str, keys: str, key: str, is_stored: str = "true") -> str:
+    return f"""
+        SELECT '{mart}' AS mart_name, {key}::VARCHAR AS key_value,
+               if({is_stored}, count(sale_id) FILTER (is_early), NULL) AS stored_sales,
+               if({is_stored}, {money("sum(total_amount) FILTER (is_early)")}, NULL)
+                   AS stored_revenue,
+               count(sale_id) AS current_sales, {money("sum(total_amount)")} AS current_revenue
+        FROM {keys} GROUP BY {key} HAVING bool_or(NOT is_early)
+    """
+
+
+MART_DRIFT_REPORT = f"""
+    WITH sales AS (
+        SELECT *, coalesce(extraction_timestamp < '2024-06-01', true) AS is_early FROM wh_sales
+    )
+    {_drift("user_analytics", "wh_users LEFT JOIN sales USING (user_id)", "user_id")}
+    UNION ALL
+    {_drift("product_analytics", "wh_products LEFT JOIN sales USING (product_id)", "product_id")}
+    UNION ALL
+    {_drift("sales_analytics", "sales", "sale_date", "bool_or(is_early)")}
+"""

@@ -23,9 +23,8 @@ from tillhouse.plans.layout import (
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.standard_jobs import as_dates
 from tillhouse.queries.inputs import FEEDS, FEEDS_END_TIME, feed_source, sandbox_with
-from tillhouse.session import local_frame
+from tillhouse.session import as_schema, local_frame
 from tillhouse.sources.tables import read_table, table_path
-from tillhouse.storage.scratch import stage
 from tillhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -83,6 +82,51 @@ def csv_and_api_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [*rows, ("total", extracted, loaded, run.status)], schema)
 
 
+def sales_channels_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new sales of all three channels; count the rows and the amount at every step."""
+    warehouse = sandbox_with(spark, data_dir, USERS, PRODUCTS, SALES)
+    run = run_jobs(warehouse, sales_channel_jobs(data_dir), "sales_channels")
+    shown = ("extract", "clean_data", "convert_data_types", "filter_data", "load_data")
+    rows = (
+        (job.name, step.operation, step.input_rows, step.output_rows, round(step.output_total, 2))
+        for job in run.jobs
+        for step in job.checked().shapes
+        if step.operation in shown
+    )
+    counts = "input_rows bigint, output_rows bigint, amount decimal(22,2)"
+    return local_frame(spark, rows, f"job_name string, step string, {counts}")
+
+
+def sales_channel_jobs(data_dir: str) -> dict[str, Spec]:
+    """The jobs for the stores' CSV files, their JSON Lines files and the paged API, in order."""
+    files = {"file_table": table_path(data_dir, "landing_files")}
+    api = {"endpoint": "sales", "paged": True, "replies": table_path(data_dir, "api_responses")}
+    content = as_schema(standard_jobs.SALE_RECORD).names
+
+    def job(source: Spec, **more_steps: Spec) -> Spec:
+        return {
+            **source,
+            "schema": standard_jobs.SALE_RECORD,
+            "transformations": {
+                "cleaning": {**standard_jobs.KEEP_ALL_COLUMNS, "compared": content},
+                "type_mapping": {"sale_date": "date"},
+                "reject_unfit": True,
+                "filters": standard_jobs.NO_REFUNDS,
+                **more_steps,
+            },
+            "table_name": SALES,
+            "constraints": {"version": None},
+            "control_total": "total_amount",
+        }
+
+    endpoint_as_file = {"source_file": {"type": "derived", "expression": "source_endpoint"}}
+    return {
+        "store_csv": job({"type": "csv", **files}),
+        "store_json": job({"type": "json", **files}),
+        "sales_api": job({"type": "api", **api}, features=endpoint_as_file),
+    }
+
+
 def job_list_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a run at a misconfigured job, correct it, and load nothing twice."""
     warehouse = Warehouse.sandbox(spark)
@@ -141,8 +185,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the job log table from the step log, and return each run's status, times and rows."""
-    runs = stage(audit.audit_runs(read_table(spark, data_dir, "step_log")))
-    audit.store_audit(Warehouse.sandbox(spark), runs, "job_list")
+    warehouse = Warehouse.sandbox(spark)
+    runs = warehouse.stage(audit.audit_runs(read_table(spark, data_dir, "step_log")))
+    audit.store_audit(warehouse, runs, "job_list")
     return runs.drop("error_message", "metadata")
 
 

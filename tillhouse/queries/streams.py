@@ -10,11 +10,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.columns import LINEAGE
 from tillhouse.plans.layout import DAILY_MART, PRODUCTS, SALES
+from tillhouse.plans.standard_jobs import STORE_FILE_FEED
 from tillhouse.queries.inputs import sandbox_with
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, reports
+from tillhouse.streaming.feeds import Feed, fetched_files
 from tillhouse.streaming.runner import backfill
 
 
@@ -24,6 +27,17 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after(ingest.ingest_sales, feed, Warehouse.sandbox(spark)).read(SALES)
 
 
+def stream_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' sales, each with its file, after their CSV and JSON files have streamed in."""
+
+    def parse_and_ingest(files: Feed, warehouse: Warehouse) -> None:
+        ingest.ingest_store_files(fetched_files(files.stream, STORE_FILE_FEED), warehouse)
+
+    files = read_table(spark, data_dir, "landing_files")
+    warehouse = _after(parse_and_ingest, files, Warehouse.sandbox(spark), time="modified_at")
+    return warehouse.read(ingest.STORE_SALES).drop(*LINEAGE)
+
+
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after all product versions have streamed in."""
     feed = read_table(spark, data_dir, "product_feed")
@@ -59,7 +73,7 @@ def stream_step_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after(
-    job: Callable[[DataFrame, Warehouse], None],
+    job: Callable[[Feed, Warehouse], None],
     history: DataFrame,
     warehouse: Warehouse,
     time: str = "extraction_timestamp",

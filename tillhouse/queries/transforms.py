@@ -146,7 +146,7 @@ def transform_step_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         "step_no int, operation string, input_rows bigint, input_columns int, "
         "output_rows bigint, output_columns int"
     )
-    return local_frame(spark, shapes, schema)
+    return local_frame(spark, (shape[:-1] for shape in shapes), schema)
 
 
 def _derived(expression: str) -> dict[str, str]:

@@ -7,10 +7,10 @@ Shorter records are filled with nulls, empty lines are skipped, and nothing is t
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,29 +18,52 @@ from tillhouse.errors import DataError
 from tillhouse.functions import csv_text
 from tillhouse.functions.columns import all_present, base_name, column
 from tillhouse.functions.parsing import parse_text
-from tillhouse.operators.categories import MAX_COLUMNS
 from tillhouse.operators.cleaning import DEFAULT_MISSING_THRESHOLD, clean
 from tillhouse.operators.shaping import snake_case, standard_name, with_costly_column
+from tillhouse.sources.tables import spread
 from tillhouse.storage.scratch import Stager, stage
 
-logger = logging.getLogger(__name__)
-
 LARGE_FILE_BYTES = 1 << 20
-_LOGGED_NAMES = 100
+
+NO_CONTENT, NO_HEADER = "no content", "no header"
+
+
+class CsvFiles(NamedTuple):
+    """Files with their ``header`` and ``problem``, and a function like :func:`records` for them."""
+
+    files: DataFrame
+    records: Callable[..., DataFrame]
+
+
+def open_drops(files: DataFrame, stager: Stager = stage) -> CsvFiles:
+    """Inspect files once, and stage them for all that is asked of them afterwards."""
+    return CsvFiles(stager(inspect_files(spread(files, "file_path"))), records)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` and, if it is unreadable, its ``problem``."""
+    """Add each file's ``header``, whether it ``is_large`` and, if unreadable, its ``problem``."""
     content, header = F.col("content"), F.col("header")
     first_record = F.nullif(csv_text.header_record(content), F.lit(""))
     files = with_costly_column(files, "header", csv_text.split_fields(first_record))
-    problem = (
-        F.when(content.isNull(), "no content")
-        .when(header.isNull(), "no header")
+    problem = problem_of(content.isNull(), header, csv_text.is_well_formed(content, F.size(header)))
+    files = with_costly_column(files, "problem", problem)
+    return files.withColumn("is_large", F.octet_length(content) > LARGE_FILE_BYTES)
+
+
+def problem_of(lacks_content: Column, header: Column, is_well_formed: Column) -> Column:
+    """The first thing that makes a file unreadable, or null."""
+    return (
+        F.when(lacks_content, NO_CONTENT)
+        .when(header.isNull(), NO_HEADER)
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated header name")
-        .when(~csv_text.is_well_formed(content, F.size(header)), "broken quote or overlong record")
+        .when(~is_well_formed, "broken quote or overlong record")
     )
-    return with_costly_column(files, "problem", problem)
+
+
+def require_readable(inspected: DataFrame, source: object) -> None:
+    """Refuse files, described as ``source``, of which not one is readable."""
+    if readable(inspected).isEmpty():
+        raise DataError(f"there is no readable CSV file in {source}")
 
 
 def readable(inspected: DataFrame) -> DataFrame:
@@ -60,7 +83,7 @@ def records(inspected: DataFrame, *carried: str, with_header: bool = False) -> D
     many tasks before they are taken apart; those of the others need no shuffle.
     """
     numbered = F.posexplode(csv_text.split_records(F.col("content"))).alias("record_no", "text")
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    is_large = F.col("is_large")
     of_small, of_large = (
         readable(inspected).where(size).select(*carried, numbered) for size in (~is_large, is_large)
     )
@@ -69,29 +92,30 @@ def records(inspected: DataFrame, *carried: str, with_header: bool = False) -> D
     return with_costly_column(texts, "fields", csv_text.split_fields(F.col("text"))).drop("text")
 
 
+def text_columns(
+    csv: CsvFiles, names: Sequence[str], exact: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
+    """All data records as the ``carried`` columns of their files and a text column per name.
+
+    A header is matched by its snake-case name, the leftmost match counting, or with ``exact`` by
+    its own. Absent columns and missing-value tokens are null, but an absent ``source_file`` is the
+    name of the file.
+    """
+    return _text_columns(csv, names, exact, carried, carried)
+
+
 def scan(inspected: DataFrame, schema: StructType) -> DataFrame:
     """All records as ``schema``, after their ``file_path``, ``record_no`` and ``source_file``.
 
-    Headers are matched by their snake-case names, the leftmost match counting. Absent columns,
-    missing-value tokens and values that do not fit their type are null.
+    Columns are found as by :func:`text_columns`. Values that do not fit their type are null.
     """
-    standard = F.transform("header", lambda name: standard_name(name))
-    places = F.array(*(F.array_position("standard", name).cast("int") - 1 for name in schema.names))
-    located = inspected.withColumn("standard", standard).withColumn("places", places)
-    texts = (
-        csv_text.null_if_missing(F.get("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(schema.names)
-    )
+    kept = ("file_path", "record_no")
+    texts = _text_columns(CsvFiles(inspected, records), schema.names, False, (), kept)
     values = (parse_text(column(field.name), field.dataType).alias(field.name) for field in schema)
-    source_file = base_name(F.col("file_path")).alias("source_file")
-    return (
-        records(located, "file_path", "places")
-        .select("file_path", "record_no", *texts)
-        .select("file_path", "record_no", source_file, *values)
-    )
+    return texts.select(*kept, base_name(F.col("file_path")).alias("source_file"), *values)
 
 
-def named_values(inspected: DataFrame) -> DataFrame:
+def named_values(csv: CsvFiles) -> DataFrame:
     """All records without a schema: ``source_file``, and ``cells`` with the values they have.
 
     The cells are sorted by exact header name, so equal records are equal here whatever the column
@@ -100,7 +124,7 @@ def named_values(inspected: DataFrame) -> DataFrame:
     """
     pairs = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))
     filled = F.filter(pairs, lambda cell: csv_text.null_if_missing(cell["value"]).isNotNull())
-    return records(inspected, "file_path", "header").select(
+    return csv.records(csv.files, "file_path", "header").select(
         F.sort_array(filled).alias("cells"), base_name(F.col("file_path")).alias("source_file")
     )
 
@@ -112,14 +136,22 @@ def clean_named_values(
     missing_threshold: float = DEFAULT_MISSING_THRESHOLD,
     required: Collection[str] = (),
     stager: Stager = stage,
+    report_dropped: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """:func:`tillhouse.operators.cleaning.clean` for the rows of :func:`named_values`.
 
     Only the names that survive it become columns. ``required`` lists snake-case names that must.
+    ``report_dropped`` gets all the others, as a table of ``column_name`` and ``value_count``.
     """
     rows = stager(rows.distinct() if remove_duplicates else rows)
     total = rows.count()
-    names = _surviving_names(rows, total, missing_threshold if handle_missing == "drop" else 1.0)
+    filled = rows.select(F.explode("cells.name").alias("column_name")).groupBy("column_name")
+    filled = stager(filled.agg(F.count("*").alias("value_count")))
+    null_share = (total - F.col("value_count")) / max(total, 1)
+    is_sparse = null_share > (missing_threshold if handle_missing == "drop" else 1.0)
+    if report_dropped:
+        report_dropped(filled.where(is_sparse))
+    names = sorted(name for name, _ in filled.where(~is_sparse).collect())
     standard = [snake_case(name) for name in [*names, *rows.drop("cells").columns]]
     if len(set(standard)) < len(standard):
         raise DataError(f"columns among {names} would get clashing names")
@@ -130,7 +162,7 @@ def clean_named_values(
     table = as_columns(rows, names + lost)
     if handle_missing == "drop":
         return table.where(all_present(names))
-    return clean(table, remove_duplicates=False, handle_missing=handle_missing)
+    return clean(table, remove_duplicates=False, handle_missing=handle_missing, stager=stager)
 
 
 def as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -140,12 +172,20 @@ def as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return by_name.select(*(F.col("cells")[name].alias(name) for name in names), *others)
 
 
-def _surviving_names(rows: DataFrame, total: int, missing_threshold: float) -> list[str]:
-    filled = rows.select(F.explode("cells.name").alias("name")).groupBy("name").count()
-    commonest = filled.orderBy(F.desc("count"), "name").limit(MAX_COLUMNS + 1).collect()
-    names = sorted(name for name, n in commonest if (total - n) / total <= missing_threshold)
-    if len(names) > MAX_COLUMNS:
-        raise DataError(f"the files have over {MAX_COLUMNS:,} columns; drop the sparse ones")
-    if sparse := [name for name, _ in commonest[len(names) :]]:
-        logger.warning("dropped sparse columns, the commonest first: %s", sparse[:_LOGGED_NAMES])
-    return names
+def _text_columns(
+    csv: CsvFiles, names: Sequence[str], exact: bool, carried: Sequence[str], kept: Sequence[str]
+) -> DataFrame:
+    known_as = F.col("header") if exact else F.transform("header", lambda name: standard_name(name))
+    wanted = names if exact else map(snake_case, names)
+    places = F.array(*(F.array_position("known_as", name).cast("int") - 1 for name in wanted))
+    located = csv.files.withColumn("known_as", known_as).withColumn("places", places)
+
+    def text(name: str, place: Column) -> Column:
+        value = csv_text.null_if_missing(F.get("fields", place))
+        if name == "source_file":
+            value = F.when(place < 0, base_name(F.col("file_path"))).otherwise(value)
+        return value.alias(name)
+
+    texts = (text(name, F.col("places")[index]) for index, name in enumerate(names))
+    per_file = dict.fromkeys(["file_path", "places", *carried])
+    return csv.records(located, *per_file).select(*kept, *texts)

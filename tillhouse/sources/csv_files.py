@@ -1,101 +1,171 @@
-"""CSV files of any size, streamed through Spark's own reader.
+"""CSV files in storage, of any size, under the rules of :mod:`tillhouse.sources.csv_drops`.
 
-That reader forgives broken quoting. For small files, :mod:`tillhouse.sources.csv_drops` does not.
+Spark's own CSV reader forgives broken quoting and matches columns by position, so the files are
+read as plain lines, once, and parsed by :mod:`tillhouse.sources.csv_blocks`.
 """
 
 from __future__ import annotations
 
+import io
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.errors import DataError
 from tillhouse.functions.columns import column, quoted
-from tillhouse.functions.csv_text import null_if_missing
 from tillhouse.functions.parsing import parse_text, type_name, type_rank
-from tillhouse.operators.shaping import stack
-from tillhouse.session import as_schema, concurrently
-from tillhouse.sources.landing import file_name, file_path, literal_path, split_missing
-from tillhouse.storage.lake import CSV_DIALECT
+from tillhouse.functions.times import from_epoch_micros
+from tillhouse.operators.categories import usable_names
+from tillhouse.operators.shaping import stack, union_all
+from tillhouse.session import as_schema, local_frame
+from tillhouse.sources import csv_drops
+from tillhouse.sources.csv_blocks import parse_chunks
+from tillhouse.sources.csv_drops import CsvFiles
+from tillhouse.sources.landing import decoded_path, split_missing
+from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import Stager, stage
 
 logger = logging.getLogger(__name__)
 
-READER_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
+CHUNK_BYTES = 1 << 17
 
+_CHUNKS = "uri string, chunk_no bigint, micros bigint, content binary"
+_CHUNK_TYPES = pa.schema(
+    {"uri": pa.string(), "chunk_no": pa.int64(), "micros": pa.int64(), "content": pa.binary()}
+)
 
-def read_csv_files(
+
+def open_csv_files(
     spark: SparkSession,
     paths: Sequence[str],
-    schema: StructType | str | None = None,
-    **options,
+    stager: Stager = stage,
+    sep: str = ",",
+    encoding: str = "UTF-8",
+) -> CsvFiles:
+    """Parse files, folders or patterns. Missing paths and empty files count as unreadable.
+
+    ``sep`` is one character, and ``encoding`` one in which a line feed is a single byte.
+    """
+    if len(sep) != 1:
+        raise ValueError(f"the separator must be one character, not {sep!r}")
+    found, missing = split_missing(spark, paths)
+    overlooked = {
+        file: size for path in found for file, size in Location(spark, path).overlooked_files()
+    }
+    chunks = [local_frame(spark, [], _CHUNKS)]
+    if found:
+        lines = spark.read.text(found, lineSep="\n", recursiveFileLookup=True)
+        chunks.append(located(lines).mapInArrow(_chunks_of_lines, _CHUNKS))
+    if hidden := [[quote(file, safe=":/@")] for file, size in overlooked.items() if size]:
+        chunks.append(local_frame(spark, hidden, "uri string").mapInArrow(_fetch_chunks, _CHUNKS))
+
+    parsed = parse_chunks(_decoded(union_all(chunks), encoding), stager, sep)
+    problems = [(path, csv_drops.NO_CONTENT) for path in missing]
+    problems += [(file, csv_drops.NO_HEADER) for file, size in overlooked.items() if not size]
+    unseen = local_frame(spark, problems, "file_path string, problem string")
+    return parsed._replace(files=stack([parsed.files, unseen]))
+
+
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None, **options
 ) -> DataFrame:
-    """Read files, folders or patterns into one table, matching columns by their header names.
+    """:func:`as_table` of :func:`open_csv_files`, with a warning for each file that is skipped."""
+    opened = open_csv_files(spark, paths, **options)
+    for path, problem in csv_drops.unreadable(opened.files).toLocalIterator():
+        logger.warning("skipped %s: %s", path, problem)
+    csv_drops.require_readable(opened.files, list(paths))
+    return as_table(opened, schema and as_schema(schema))
+
 
-    Missing-value tokens are null, and so are absent columns and values that do not fit ``schema``.
-    Without a schema, one more pass infers bigint, double or string for each column. A column
-    ``source_file`` is added unless the files have one.
+def as_table(csv: CsvFiles, schema: StructType | None = None, exact: bool = False) -> DataFrame:
+    """The records of all readable files as one table, with a ``source_file``.
 
-    Missing paths, and files with a value beyond their header's last column, are skipped with a
-    warning; at least one file must be left. ``options`` go to Spark's CSV reader. Pass
-    ``multiLine=False`` if no value has a line break, so that large files are split between tasks.
+    A ``schema`` is applied as by :func:`tillhouse.sources.csv_drops.text_columns`. Without one,
+    each header name is a column, and one more pass infers bigint, double or string for it. A file
+    that has a ``source_file`` column itself keeps it.
     """
-    found, missing = split_missing(spark, paths)
-    if missing:
-        logger.warning("skipped missing or empty paths %s", missing)
-    groups = _paths_by_header(spark, found) if found else []
-    readers = (partial(_read_as_text, spark, group, READER_OPTIONS | options) for group in groups)
-    tables = [table for table in concurrently(spark, readers) if table is not None]
-    if not tables:
-        raise DataError(f"none of {list(paths)} holds a readable file")
-
-    texts = stack(tables)
-    schema = _infer_schema(texts.drop("source_file")) if schema is None else as_schema(schema)
-    absent = dict.fromkeys(set(schema.names) - set(texts.columns), F.lit(None).cast("string"))
+    headers = schema.names if schema else _header_names(csv.files)
+    names = headers if schema else usable_names(
+        csv.files.select(), [h or "unnamed" for h in headers]
+    )
+    lineage = [] if "source_file" in names else ["source_file"]
+    texts = csv_drops.text_columns(csv, [*headers, *lineage], exact or not schema)
+    texts = texts.toDF(*names, *lineage)
+    schema = schema or _infer_schema(texts.drop(*lineage))
     values = (parse_text(column(field.name), field.dataType).alias(field.name) for field in schema)
-    lineage = [] if "source_file" in schema.names else ["source_file"]
-    return texts.withColumns(absent).select(*values, *lineage)
-
-
-def _paths_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """The files in groups that share a first line. Spark matches a scan's columns by position."""
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    first_line = F.min_by(F.xxhash64("value"), "place").alias("header")
-    headers = (
-        lines.where("_metadata.file_block_start = 0 AND value <> ''")
-        .select(file_path().alias("path"), "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("path")
-        .agg(first_line)
+    return texts.select(*values, *lineage)
+
+
+def located(lines: DataFrame) -> DataFrame:
+    """A scan of text files, batch or streaming, with the file and the split of each ``line``."""
+    return lines.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.unix_micros("_metadata.file_modification_time").alias("micros"),
+        F.col("value").cast("binary").alias("line"),
+    )
+
+
+def parse_located(lines: DataFrame, stager: Stager) -> CsvFiles:
+    """Parse the files of :func:`located` lines, which must still be in the order of their scan."""
+    return parse_chunks(_decoded(lines.mapInArrow(_chunks_of_lines, _CHUNKS), "UTF-8"), stager)
+
+
+def _decoded(chunks: DataFrame, encoding: str) -> DataFrame:
+    as_utf8 = F.try_validate_utf8(F.col("content").cast("string"))
+    content = as_utf8 if encoding.upper() == "UTF-8" else F.decode("content", encoding)
+    return chunks.select(
+        decoded_path(F.col("uri")).alias("file_path"),
+        from_epoch_micros(F.col("micros")).alias("modified_at"),
+        "chunk_no",
+        content.alias("content"),
+    )
+
+
+def _chunks_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks are numbered on from the offset of their split, which keeps them in order."""
+    current = number = None
+    for batch in batches:
+        uris, splits, times, lines = batch.columns
+        in_chunk = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // CHUNK_BYTES
+        keys = np.stack([uris.dictionary_encode().indices, splits, in_chunk])
+        bounds = [0, *(np.flatnonzero(np.diff(keys).any(axis=0)) + 1).tolist(), len(batch)]
+        joined = pc.binary_join(
+            pa.ListArray.from_arrays(bounds, lines), pa.scalar(b"\n", lines.type)
+        )
+        chunks = []
+        for first, content in zip(bounds, joined.to_pylist()):
+            split = uris[first].as_py(), splits[first].as_py()
+            current, number = split, number + 1 if split == current else split[1]
+            chunks.append((split[0], number, times[first].as_py(), content + b"\n"))
+        yield pa.record_batch(list(zip(*chunks)), schema=_CHUNK_TYPES)
+
+
+def _fetch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark never opens a file whose name starts with an underscore, so PyArrow streams those."""
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        store, path = pyarrow.fs.FileSystem.from_uri(uri)
+        micros = (store.get_file_info(path).mtime_ns or 0) // 1000
+        with io.BufferedReader(store.open_input_stream(path)) as file:
+            for number, lines in enumerate(iter(lambda: file.readlines(CHUNK_BYTES), [])):
+                columns = [[uri], [number], [micros], [b"".join(lines)]]
+                yield pa.record_batch(columns, schema=_CHUNK_TYPES)
+
+
+def _header_names(files: DataFrame) -> list[str]:
+    """All header names of the readable files, in the order in which they first appear."""
+    names = csv_drops.readable(files).select(
+        "file_path", F.posexplode("header").alias("at", "name")
     )
-    # One entry per file, as in the listing that Spark keeps for any scan.
-    groups: dict[int, list[str]] = {}
-    for path, header in sorted(headers.collect()):
-        groups.setdefault(header, []).append(path)
-    return list(groups.values())
-
-
-def _read_as_text(spark: SparkSession, files: list[str], options: dict) -> DataFrame | None:
-    """The sound ones of some files with the same header, or None if there is none."""
-
-    def read(paths: list[str], schema: StructType | None, **overrides) -> DataFrame:
-        return spark.read.options(**options | overrides).csv(list(map(literal_path, paths)), schema)
-
-    header = read(files[:1], None, multiLine=False).schema
-    # Spark would drop the surplus of an overlong record, and leave its values in wrong columns.
-    widened = StructType([*header, StructField("_surplus", StringType())])
-    overlong = read(files, widened, header=False).where("_surplus IS NOT NULL")
-    ragged = {path for (path,) in overlong.select(file_path()).distinct().collect()}
-    if ragged:
-        logger.warning("skipped files with overlong records %s", sorted(ragged))
-    sound = [path for path in files if path not in ragged]
-    if not sound:
-        return None
-    values = [null_if_missing(column(name)).alias(name) for name in header.names]
-    lineage = [] if "source_file" in header.names else [file_name().alias("source_file")]
-    return read(sound, header).select(*values, *lineage)
+    first_uses = names.groupBy("name").agg(F.min(F.struct("file_path", "at"))).collect()
+    return [name for name, _ in sorted(first_uses, key=lambda row: row[1])]
 
 
 def _infer_schema(texts: DataFrame) -> StructType:

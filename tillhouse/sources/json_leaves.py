@@ -6,23 +6,20 @@ the order of keys and how numbers were written.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.functions.json_unlimited import Number, compact, encodable, loads
 from tillhouse.operators.categories import category_values, usable_names
 
 _LEAF_FIELDS = ("path", "kind", "value")
 
 
-class _Number(str):
-    """A JSON number as it was written."""
-
-
 def leaves(objects: DataFrame, key: str, text: str) -> DataFrame:
     """One row per ``key`` and leaf of the JSON object in ``text``: ``path``, ``kind``, ``value``.
 
@@ -37,53 +34,34 @@ def leaves(objects: DataFrame, key: str, text: str) -> DataFrame:
 def leaves_as_columns(found: DataFrame, key: str) -> DataFrame:
     """The rows of :func:`leaves` as one row per ``key`` with a text column for each path."""
     paths = category_values(found, "path")
-    by_path = F.map_from_entries(F.collect_list(F.struct("path", "value")))
-    objects = found.groupBy(key).agg(by_path.alias("values"))
-    names = usable_names(objects.select(key), paths)
-    return objects.select(key, *(F.col("values")[p].alias(name) for p, name in zip(paths, names)))
+    by_path = F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("path", "value"))))
+    # One expression, kept out of generated code, fills all columns however many there are.
+    row = StructType([StructField(path, StringType()) for path in paths])
+    objects = found.groupBy(key).agg(F.array(by_path).alias("_leaves"))
+    wide = objects.select(key, F.inline(F.transform("_leaves", lambda one: one.cast(row))))
+    return wide.toDF(key, *usable_names(found.select(key), paths))
 
 
 def _leaves_of_each(texts: pa.Array) -> pa.Array:
     def flatten(text: str) -> list[tuple[str, str, str | None]]:
-        parsed = json.loads(text, parse_int=_Number, parse_float=_Number, object_pairs_hook=_object)
-        return [(path, *_described(leaf)) for path, leaf in dict(_walk(parsed, "")).items()]
+        return [(path, *_described(leaf)) for path, leaf in dict(_walk(loads(text))).items()]
 
     leaf_type = pa.struct([(name, pa.string()) for name in _LEAF_FIELDS])
     return pa.array(map(flatten, texts.to_pylist()), pa.list_(leaf_type))
 
 
-def _object(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-    """An object in which a repeated key has the value, and the place, of its last use."""
-    members = {}
-    for name, value in pairs:
-        members.pop(name, None)
-        members[name] = value
-    return members
-
-
-def _walk(members: dict[str, Any], prefix: str) -> Iterator[tuple[str, Any]]:
-    for name, value in members.items():
+def _walk(members: dict[str, Any]) -> Iterator[tuple[str, Any]]:
+    pending = list(reversed(members.items()))
+    while pending:
+        path, value = pending.pop()
         if isinstance(value, dict):
-            yield from _walk(value, f"{prefix}{name}.")
+            pending += ((f"{path}.{name}", inner) for name, inner in reversed(value.items()))
         else:
-            yield _encodable(prefix + name), value
+            yield encodable(path), value
 
 
 def _described(leaf: Any) -> tuple[str, str | None]:
     if leaf is None:
         return "null", None
-    kind = {str: "string", _Number: "number", bool: "boolean", list: "list"}[type(leaf)]
-    return kind, _encodable(leaf if kind == "string" else _compact(leaf))
-
-
-def _compact(value: Any) -> str:
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-def _encodable(text: str) -> str:
-    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold. Spark makes it ``?``."""
-    return text.encode(errors="replace").decode()
+    kind = {str: "string", Number: "number", bool: "boolean", list: "list"}[type(leaf)]
+    return kind, encodable(leaf) if kind == "string" else compact(leaf)

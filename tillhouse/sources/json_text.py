@@ -4,23 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructType, VariantType
 
-from tillhouse.functions import json_values
+from tillhouse.functions import json_unlimited, json_values
 from tillhouse.functions.columns import column
 from tillhouse.operators.shaping import with_costly_column
 from tillhouse.sources.landing import file_path
+from tillhouse.storage.scratch import Stager
 
 _BLANK_LINE = r"\A[ \t\r]*+\z"
 
+# Spark refuses numbers of over 1,000 digits, 1,000 levels, and very long keys and strings. A text
+# of fewer bytes than this can reach none of those limits.
+SHORTEST_BEYOND_LIMITS = 1000
+_PARSED_LEVELS = 100
+
 
 def with_json(df: DataFrame, source: str, name: str) -> DataFrame:
     """Add the new column ``name``: the parsed text of ``source``, or null if it is not valid JSON.
 
     Valid means one standard value with only white space around it. Of a repeated key the last
     counts, which Spark allows only through a session setting; this function turns it on.
+
+    Long texts that Spark refuses get a second opinion from Python, so none is invalid for its size.
+    In those, whatever lies more than a hundred levels deep is kept as its JSON text.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops after the first value, and would take `404 Not Found` for a number. So the text
@@ -31,13 +42,16 @@ def with_json(df: DataFrame, source: str, name: str) -> DataFrame:
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     parsed = with_costly_column(df, name, F.try_parse_json(sealed))
     value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return with_costly_column(parsed, name, value)
+    parsed = with_costly_column(parsed, name, value)
+    is_doubtful = column(name).isNull() & (F.octet_length(text) >= SHORTEST_BEYOND_LIMITS)
+    second_opinion = F.arrow_udf(_parse_refused, VariantType())(F.when(is_doubtful, text))
+    return with_costly_column(parsed, name, F.coalesce(column(name), second_opinion))
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
+def numbered_lines(files: DataFrame, *carried: str) -> DataFrame:
     """The lines of files held as rows: ``file_path``, ``line_no`` from 1 and ``line``."""
-    lines = files.select("file_path", F.posexplode(F.split("content", "\n")).alias("index", "line"))
-    return lines.select("file_path", (F.col("index") + 1).alias("line_no"), "line")
+    lines = files.select("*", F.posexplode(F.split("content", "\n")).alias("index", "line"))
+    return lines.select("file_path", *carried, (F.col("index") + 1).alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -46,10 +60,20 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select(file_path().alias("file_path"), F.col("value").alias("line"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each non-blank ``line`` into ``record``. Anything but an object ``is_corrupt``."""
+def parse_lines(lines: DataFrame, stager: Stager | None = None) -> DataFrame:
+    """Parse each non-blank ``line`` into ``record``. Anything but an object ``is_corrupt``.
+
+    Only corrupt lines keep their text. With a ``stager``, the result can be used many times for
+    the price of one parse.
+    """
     parsed = with_json(lines.where(~F.col("line").rlike(_BLANK_LINE)), "line", "record")
-    return parsed.withColumn("is_corrupt", ~json_values.is_object(F.col("record")))
+    parsed = parsed.withColumn("is_corrupt", ~json_values.is_object(F.col("record")))
+    parsed = parsed.withColumn("line", F.when(F.col("is_corrupt"), F.col("line")))
+    if stager is None:
+        return parsed
+    # Within a list, Parquet keeps a parsed value as it is instead of giving its numbers one type.
+    staged = stager(parsed.withColumn("record", F.array("record")))
+    return staged.withColumn("record", F.col("record")[0])
 
 
 def record_fields(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -70,6 +94,18 @@ def record_fields(rows: DataFrame, schema: StructType | None = None) -> DataFram
     return rows.select(*map(column, others), *values)
 
 
+def _parse_refused(texts: pa.Array) -> pa.Array:
+    def variant(text: bytes) -> dict[str, bytes] | None:
+        try:
+            value = json_unlimited.loads(text.decode())
+        except ValueError:
+            return None
+        return json_unlimited.as_variant(value, _PARSED_LEVELS)
+
+    found = [text and variant(text) for text in texts.cast(pa.binary()).to_pylist()]
+    return pa.array(found, to_arrow_type(VariantType()))
+
+
 def _infer_schema(rows: DataFrame) -> StructType:
     objects = rows.where(json_values.is_object(F.col("record")))
     (described,) = objects.agg(F.schema_of_variant_agg("record")).first()

@@ -6,7 +6,6 @@ parallel, whether they come from a table of fetched files or straight from stora
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +20,14 @@ from tillhouse.storage.lake import FORMATS
 _FILES = "file_path string, file_format string, content string, modified_at timestamp_ntz"
 
 
+def decoded_path(uri: Column) -> Column:
+    """A path without the percent-encoding in which Spark's scans give it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def file_path() -> Column:
-    """In a scan of files, the path of each row's file. Spark gives it in percent-encoded form."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    """In a scan of files, the path of each row's file."""
+    return decoded_path(F.col("_metadata.file_path"))
 
 
 def file_name() -> Column:
@@ -31,11 +35,6 @@ def file_name() -> Column:
     return base_name(file_path())
 
 
-def literal_path(path: str) -> str:
-    """``path`` with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def split_missing(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
     """The files, folders and patterns among ``paths`` that hold data, and those that do not."""
     has_data = {str(path): Location(spark, path).holds_data() for path in paths}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.functions.json_values import elements, member, typed
-from tillhouse.operators.skew import find_hot_keys, lookup
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.replies import deciding_replies, each_record
 
 # Where an envelope keeps its records and its paging facts. The first key that is present counts.
@@ -74,9 +74,8 @@ def troubled_calls(ends: DataFrame) -> DataFrame:
     return ends.where(problem.isNotNull()).select("call_id", "last_page", problem.alias("problem"))
 
 
-def paged_records(replies: DataFrame, ends: DataFrame) -> DataFrame:
-    """The records of all pages up to each call's end, with ``page`` and the call's ``complete``."""
-    (hot,) = find_hot_keys(replies, ["call_id"])
+def paged_records(paged: DataFrame, ends: DataFrame) -> DataFrame:
+    """The records of :func:`pages` up to each call's end, with ``page`` and its ``complete``."""
     limits = ends.select("call_id", "last_page", "complete")
-    counted = lookup(pages(replies), limits, ["call_id"], hot, salt_by=["page"])
+    counted = lookup(paged, limits, ["call_id"], salt_by=["page"])
     return each_record(counted.where("page <= last_page"), "page", "complete")

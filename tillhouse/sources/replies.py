@@ -8,9 +8,11 @@ such tables. Fetching and decoding are apart so that decoding can be repeated wi
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_unlimited import compact, encodable, loads
 from tillhouse.functions.json_values import elements, is_object, member
 from tillhouse.operators.shaping import with_costly_column
 from tillhouse.sources.json_text import with_json
@@ -19,6 +21,9 @@ MAX_ATTEMPTS = 3
 FIRST_ERROR_STATUS = 400
 UNPAGED = 0
 
+_ROUNDED_NUMBER = r"[\[,:]\s*+-?+(?:[0-9.]++[eE]|[0-9.]{16})"
+_OUTLINE = "keys array<string>, first string"
+
 
 def parsed_attempts(replies: DataFrame) -> DataFrame:
     """The attempts within the retry limit, with their parsed ``payload`` if they are good.
@@ -59,7 +64,8 @@ def unpaged_calls(replies: DataFrame, endpoint: str, data_key: str | None = None
         calls = with_costly_column(calls, "payload", F.coalesce(member(payload, data_key), payload))
     records = F.when(is_object(payload), F.array(payload)).otherwise(elements(payload))
     problem = F.when(~F.col("succeeded"), "no answer").when(records.isNull(), "scalar payload")
-    return calls.withColumns({"records": records, "problem": problem})
+    found = records.alias("records"), problem.alias("problem")
+    return calls.select("call_id", "endpoint", "fetched_at", *found)
 
 
 def failed_calls(calls: DataFrame) -> DataFrame:
@@ -102,14 +108,32 @@ def payload_profile(replies: DataFrame) -> DataFrame:
     first = F.try_variant_get("payload", "$[0]", "variant")
     sample = F.when(F.col("body").rlike(r'\A\s*+\[\s*+["n]'), F.to_json(first))
     sample = sample.otherwise(F.get_json_object("body", "$[0]"))
-    return with_json(bodies, "body", "payload").select(
+    keys = F.array_distinct(F.json_object_keys("body"))
+    # It also passes numbers through doubles, and like the key function refuses huge texts.
+    is_inexact = F.col("body").rlike(_ROUNDED_NUMBER) | F.json_array_length("body").isNull()
+    needs_python = F.when(is_list, is_inexact).when(is_dict, F.col("object_keys").isNull())
+    outline = F.arrow_udf(_outline_refused, _OUTLINE)(F.when(needs_python, F.col("body")))
+    parsed = with_json(bodies, "body", "payload").withColumn("object_keys", F.when(is_dict, keys))
+    return parsed.select(
         "response_id", "endpoint", "status_code", "content_type", "response_size",
         structure.when(is_plain_success & ~is_valid, "non-json").alias("data_structure"),
-        F.when(is_dict, F.array_distinct(F.json_object_keys("body"))).alias("object_keys"),
-        F.when(is_list, sample).alias("sample_record"),
+        F.coalesce("object_keys", outline["keys"]).alias("object_keys"),
+        F.coalesce(outline["first"], F.when(is_list, sample)).alias("sample_record"),
     )
 
 
+def _outline_refused(bodies: pa.Array) -> pa.Array:
+    """The keys of each object, or the first element of each list as it was written."""
+
+    def outline(value: list | dict) -> dict:
+        if isinstance(value, dict):
+            return {"keys": list(map(encodable, value))}
+        return {"first": compact(value[0]) if value else None}
+
+    found = [body and outline(loads(body, dict)) for body in bodies.to_pylist()]
+    return pa.array(found, pa.struct({"keys": pa.list_(pa.string()), "first": pa.string()}))
+
+
 def _unpaged(replies: DataFrame, endpoint: str) -> DataFrame:
     return replies.where((F.col("endpoint") == endpoint) & (F.col("page") == UNPAGED))
 

@@ -203,6 +203,10 @@ class Database:
             sql_type = f"VARCHAR({2 * length})" if 2 * length <= _DERBY_VARCHAR_UNITS else "CLOB"
         elif length is not None:
             sql_type = f"VARCHAR({length})"
+        if sql_type == "CLOB":
+            logger.warning(
+                "%s is too long for Derby's VARCHAR, and is a CLOB", described.column_name
+            )
         constraint = " NOT NULL PRIMARY KEY" if described.is_primary_key else ""
         return f"{_quoted(described.column_name)} {sql_type}{constraint}"
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,6 +51,26 @@ class Location:
         matches = self._fs.globStatus(self._path) or ()
         return any(match.isDirectory() or match.getLen() > 0 for match in matches)
 
+    def overlooked_files(self) -> Iterator[tuple[str, int]]:
+        """Path and size of the files at or below this pattern that Spark's scans pass over.
+
+        Those are empty, or their names start with an underscore. Dot files, hidden folders and the
+        markers of finished writes are not data, and are left out here too.
+        """
+        pending = [iter(self._fs.globStatus(self._path) or ())]
+        while pending:
+            entry = next(pending[-1], None)
+            if entry is None:
+                pending.pop()
+                continue
+            path = entry.getPath().toString()
+            name = path.rpartition("/")[2]
+            if entry.isDirectory():
+                if len(pending) == 1 or name[:1] not in "._":
+                    pending.append(iter(self._fs.listStatus(entry.getPath())))
+            elif not name.startswith((".", "_SUCCESS")) and (name[0] == "_" or not entry.getLen()):
+                yield path, entry.getLen()
+
     def names(self) -> list[str]:
         """The names of this folder's entries, sorted; none if the folder is absent."""
         entries = self._fs.listStatus(self._path) if self.exists() else ()
@@ -71,6 +93,22 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def write_joined(self, opening: str, parts: Iterable[Location], ending: str) -> None:
+        """Create this file by streaming ``parts`` into it, between two short texts.
+
+        Every part starts with a separator of one byte, and the very first of those is left out.
+        """
+        stream, to_skip = self._fs.create(self._path, False), 1
+        try:
+            stream.write(bytearray(opening, "utf-8"))
+            for part in parts:
+                with closing(self._fs.open(part._path)) as source:
+                    to_skip -= len(source.readNBytes(to_skip))
+                    source.transferTo(stream)
+            stream.write(bytearray(ending, "utf-8"))
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. The target must be free, and its parent must exist."""
         if target.exists():

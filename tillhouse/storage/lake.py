@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType
 from tillhouse.functions.columns import column
 from tillhouse.functions.csv_text import MISSING_TOKENS, null_if_missing
 from tillhouse.functions.times import epoch_millis
-from tillhouse.storage.files import Location
+from tillhouse.storage.files import Location, OwnFolder
 from tillhouse.storage.maintenance import BACKUP_TIME_FORMAT
 
 FORMATS = ("csv", "json", "parquet")
@@ -62,13 +62,21 @@ def write_dataset(df: DataFrame, location: str, file_format: str = "csv") -> Non
     _put_in_place(draft, target)
 
 
-def write_document(row: DataFrame, path: str) -> None:
-    """Publish the one row of a global aggregate in the same way, as the JSON file ``path``."""
-    target = Location(row.sparkSession, path)
-    draft = _edition(target, "draft")
-    row.write.save(str(draft), "json", **_WRITE_OPTIONS["json"])
-    (part,) = (name for name in draft.names() if name.startswith("part-"))
-    _put_in_place(draft / part, target)
+def write_document(opening: str, entries: DataFrame, ending: str, path: str) -> None:
+    """Publish one file in the same way: the texts in ``entries`` with commas between, in order.
+
+    Spark writes the entries in parallel, and its parts are then streamed into the file.
+    """
+    target = Location(entries.sparkSession, path)
+    draft = OwnFolder(entries.sparkSession, str(target.parent / "_editions"), target.name)
+    try:
+        entries.select(F.concat(F.lit(","), *entries.columns)).write.text(str(draft), "none")
+        names = [name for name in draft.names() if name.startswith("part-")]
+        parts = (draft / name for name in sorted(names, key=lambda name: int(name.split("-")[1])))
+        (draft / "whole").write_joined(opening, parts, ending)
+        _put_in_place(draft / "whole", target)
+    finally:
+        draft.remove()
 
 
 def read_dataset(

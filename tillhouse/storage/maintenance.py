@@ -51,31 +51,47 @@ def upsert(
 ) -> DataFrame:
     """Merge ``source`` into a table, and return the table with each row's ``merge_action``.
 
-    An absent table is created. Of a table that is stored by month, only the months that gain or
+    An absent table is created. Of a table that is stored in parts, only the parts that gain or
     lose a row are rewritten. ``source`` is read more than once, so stage it if it is costly.
     """
     if not key:
         raise ValueError("an upsert needs at least one key column")
     warehouse.create(table, source.schema)
     before = warehouse.read(table)
-    months = None
-    if date := warehouse.month_column(table):
+    parts = None
+    if by := warehouse.part_column(table):
         matched = before.join(source.select(*columns(key)), list(key), "left_semi")
-        dates = (align(rows, before.schema).select(column(date)) for rows in (matched, source))
-        months = warehouse.months(table, union_all(dates))
+        affected = (align(rows, before.schema).select(column(by)) for rows in (matched, source))
+        parts = warehouse.parts(table, union_all(affected))
 
-    merged = merge(warehouse.read(table, months), source, key, update_columns)
-    rewritten = warehouse.rewrite(table, merged, months, load_id)
-    if months is None:
+    merged = merge(warehouse.read(table, parts), source, key, update_columns)
+    rewritten = warehouse.rewrite(table, merged, parts, load_id)
+    if parts is None:
         return rewritten
-    untouched = warehouse.read(table, warehouse.stored_months(table) - months)
+    untouched = warehouse.read(table, warehouse.stored_parts(table) - parts)
     return rewritten.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
 
 
+def fold_in(
+    warehouse: Warehouse,
+    table: str,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    load_id: str | None = None,
+) -> DataFrame:
+    """Rewrite the parts that ``changes`` touch as ``combine`` of their rows and those; return them.
+
+    ``changes`` is read twice, so stage it if it is costly.
+    """
+    parts = warehouse.parts(table, changes)
+    together = warehouse.read(table, parts).unionByName(changes)
+    return warehouse.rewrite(table, combine(together), parts, load_id)
+
+
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that has taken many small appends into files of even size."""
     rows = warehouse.read(table)
-    warehouse.rewrite(table, rows if warehouse.month_column(table) else rows.hint("rebalance"))
+    warehouse.rewrite(table, rows if warehouse.part_column(table) else rows.hint("rebalance"))
 
 
 def back_up(warehouse: Warehouse, table: str, suffix: str | None = None) -> str:
@@ -110,7 +126,7 @@ def archive_rows(
     warehouse.append(archive, not_archived())
     if not not_archived().isEmpty():
         raise DataError(f"{archive} lacks rows that were copied to it; {table} is left as it was")
-    months = warehouse.months(table, due)
-    staying = warehouse.read(table, months).where(~is_due | column(age).isNull())
-    warehouse.rewrite(table, staying, months)
+    parts = warehouse.parts(table, due)
+    staying = warehouse.read(table, parts).where(~is_due | column(age).isNull())
+    warehouse.rewrite(table, staying, parts)
     return moved

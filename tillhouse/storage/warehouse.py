@@ -29,47 +29,59 @@ from tillhouse.functions.columns import column
 from tillhouse.operators.shaping import align
 from tillhouse.session import as_schema, local_frame
 from tillhouse.storage.files import Location
-from tillhouse.storage.scratch import new_folder
+from tillhouse.storage.scratch import new_folder, stage
 
 logger = logging.getLogger(__name__)
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
 _DEFAULT_SCHEMA = "public"
-_MONTH = "stored_month"
+_PART = "stored_part"
 _UNDATED = "undated"
 
 
 @dataclass(frozen=True)
 class _Listing:
-    """A table's state: each folder with its month, and the folder that each load wrote."""
+    """A table's state: each folder with its part, and the folder that each load wrote."""
 
     schema_json: dict
     month_of: str | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     loads: dict[str, str] = field(default_factory=dict)
     number: int = 0
+    hash_of: str | None = None
+    buckets: int = 0
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
     @property
-    def month(self) -> Column:
-        first_day = F.trunc(column(self.month_of).try_cast("date"), "month")
-        return F.coalesce(first_day.cast("string"), F.lit(_UNDATED))
+    def part_column(self) -> str | None:
+        return self.month_of or self.hash_of
+
+    @property
+    def part(self) -> Column:
+        value = column(self.part_column)
+        if self.month_of is None:
+            return F.pmod(F.xxhash64(value.cast("string")), F.lit(self.buckets)).cast("string")
+        return F.coalesce(F.trunc(value.try_cast("date"), "month").cast("string"), F.lit(_UNDATED))
 
 
 class Warehouse:
     """Tables named ``schema.table``. Writes return the rows they stored.
 
     A write may carry a ``load_id``. Repeating it changes nothing and returns the rows of the first
-    time, which is what makes restarted jobs and replayed batches safe. A table with ``month_of`` is
-    stored by the month of that column, so that single months can be read and rewritten.
+    time, which is what makes restarted jobs and replayed batches safe. Of ids of the form
+    ``series#number``, such as a stream's, only the last is remembered.
+
+    A table may be stored in parts, by the month or by a hash of one column, so that single parts
+    can be read and rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(Location(spark, root))
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
@@ -78,6 +90,10 @@ class Warehouse:
         logger.info("sandbox warehouse at %s", warehouse.root)
         return warehouse
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Stage a result within this warehouse, so that it goes when a sandbox does."""
+        return stage(df, f"{self.root}/stages")
+
     def tables(self) -> list[str]:
         """The full names of all tables."""
         paths = Location(self.spark, f"{self.root}/*/*/listings").matches()
@@ -90,37 +106,47 @@ class Warehouse:
         listing = self._find(table)
         return listing is not None and load_id in listing.loads
 
-    def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or the part of it that :meth:`months` named."""
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or what :meth:`parts` named of it."""
         listing = self._get(table)
-        folders = [
-            folder for folder, month in listing.folders.items() if months is None or month in months
-        ]
+        folders = [path for path, part in listing.folders.items() if parts is None or part in parts]
         return self._scan(listing.schema, folders)
 
     def month_column(self, table: str) -> str | None:
         """The column by whose month the table is stored, if it is."""
         return self._get(table).month_of
 
-    def stored_months(self, table: str) -> set[str]:
-        """The months in which the table has rows."""
+    def part_column(self, table: str) -> str | None:
+        """The column that decides a row's part, if the table has parts."""
+        return self._get(table).part_column
+
+    def stored_parts(self, table: str) -> set[str]:
+        """The parts in which the table has rows."""
         return set(self._get(table).folders.values()) - {None}
 
-    def months(self, table: str, rows: DataFrame) -> set[str] | None:
-        """The months in which ``rows`` belong; None if the table is not stored by month."""
+    def parts(self, table: str, rows: DataFrame) -> set[str] | None:
+        """The parts in which ``rows`` belong; None if the table is not stored in parts."""
         listing = self._get(table)
-        if listing.month_of is None:
+        if listing.part_column is None:
             return None
-        return {month for (month,) in rows.select(listing.month).distinct().collect()}
+        return {part for (part,) in rows.select(listing.part).distinct().collect()}
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table now. Its other folders may be expired."""
         return list(self._get(table).folders)
 
-    def create(self, table: str, schema: StructType | str, month_of: str | None = None) -> None:
-        """Create an empty table unless it exists."""
+    def create(
+        self,
+        table: str,
+        schema: StructType | str,
+        month_of: str | None = None,
+        hash_of: str | None = None,
+        buckets: int = 8,
+    ) -> None:
+        """Create an empty table unless it exists. With ``hash_of``, it has so many ``buckets``."""
         if not self.exists(table):
-            self._publish(table, _Listing(as_schema(schema).jsonValue(), month_of))
+            hashed = {"hash_of": hash_of, "buckets": buckets}
+            self._publish(table, _Listing(as_schema(schema).jsonValue(), month_of, **hashed))
 
     def attach(self, table: str, path: str) -> None:
         """Create a table that starts with the Parquet data at ``path``, which is only ever read."""
@@ -149,27 +175,28 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Replace a table's rows and columns. An absent table is created."""
         old = self._find(table) or _Listing({})
-        month_of = old.month_of if old.month_of in rows.columns else None
-        listing = _Listing(rows.schema.jsonValue(), month_of, {}, old.loads, old.number)
+        if old.part_column not in rows.columns:
+            old = dataclasses.replace(old, month_of=None, hash_of=None)
+        listing = dataclasses.replace(old, schema_json=rows.schema.jsonValue(), folders={})
         return self._write(table, listing, rows, load_id)
 
     def rewrite(
         self,
         table: str,
         rows: DataFrame,
-        months: Collection[str] | None = None,
+        parts: Collection[str] | None = None,
         load_id: str | None = None,
     ) -> DataFrame:
-        """Exchange the rows of ``months``, by default all rows, for ``rows``.
+        """Exchange the rows of ``parts``, by default all rows, for ``rows``.
 
         The table's columns stay as they are. Further columns of ``rows`` are returned to the
         caller but do not become part of the table.
         """
         listing = self._get(table)
         untouched = {
-            folder: month
-            for folder, month in listing.folders.items()
-            if months is not None and month not in months
+            folder: part
+            for folder, part in listing.folders.items()
+            if parts is not None and part not in parts
         }
         return self._write(table, dataclasses.replace(listing, folders=untouched), rows, load_id)
 
@@ -179,16 +206,20 @@ class Warehouse:
         if load_id in listing.loads:
             return self._scan(rows.schema, [listing.loads[load_id]])
         folder = f"{self._home(table)}/data-{uuid.uuid4().hex}"
-        if listing.month_of is None:
+        if listing.part_column is None:
             rows.write.parquet(folder)
             written = {folder: None}
         else:
-            # Rebalancing gives files of even size, and splits a month that is too big for one task.
-            by_month = rows.withColumn(_MONTH, listing.month).hint("rebalance", _MONTH)
-            by_month.write.partitionBy(_MONTH).parquet(folder)
+            # Rebalancing gives files of even size, and splits a part that is too big for one task.
+            by_part = rows.withColumn(_PART, listing.part).hint("rebalance", _PART)
+            by_part.write.partitionBy(_PART).parquet(folder)
             names = (name for name in Location(self.spark, folder).names() if "=" in name)
             written = {f"{folder}/{name}": name.partition("=")[2] for name in names}
-        loads = listing.loads | ({load_id: folder} if load_id else {})
+        series, mark, _ = (load_id or "").partition("#")
+        loads = {
+            k: v for k, v in listing.loads.items() if not (mark and k.startswith(series + mark))
+        }
+        loads |= {load_id: folder} if load_id else {}
         folders = listing.folders | written
         self._publish(table, dataclasses.replace(listing, folders=folders, loads=loads))
         return self._scan(rows.schema, [folder])
@@ -196,7 +227,7 @@ class Warehouse:
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema.toNullable())
-        return self.spark.read.schema(schema).parquet(*folders).drop(_MONTH)
+        return self.spark.read.schema(schema).parquet(*folders).drop(_PART)
 
     def _home(self, table: str) -> str:
         if not _TABLE_NAME.fullmatch(table):
@@ -204,12 +235,19 @@ class Warehouse:
         schema, _, name = table.rpartition(".")
         return f"{self.root}/{schema or _DEFAULT_SCHEMA}/{name}"
 
-    def _listing_file(self, table: str, name: str) -> Location:
-        return Location(self.spark, f"{self._home(table)}/listings/{name}.json")
+    def _listing_file(self, table: str, number: int) -> Location:
+        return Location(self.spark, f"{self._home(table)}/listings/{number:08d}.json")
 
     def _find(self, table: str) -> _Listing | None:
-        latest = self._listing_file(table, "*").last_match()
-        return _Listing(**latest.read_json()) if latest else None
+        """Only the first lookup lists the folder. Later ones ask for the numbers that follow."""
+        number = self._last_seen.get(table)
+        if not number or not self._listing_file(table, number).exists():
+            latest = Location(self.spark, f"{self._home(table)}/listings/*.json").last_match()
+            number = int(latest.name.removesuffix(".json")) if latest else 0
+        while number and self._listing_file(table, number + 1).exists():
+            number += 1
+        self._last_seen[table] = number
+        return _Listing(**self._listing_file(table, number).read_json()) if number else None
 
     def _get(self, table: str) -> _Listing:
         listing = self._find(table)
@@ -219,4 +257,5 @@ class Warehouse:
 
     def _publish(self, table: str, listing: _Listing) -> None:
         listing = dataclasses.replace(listing, number=listing.number + 1)
-        self._listing_file(table, f"{listing.number:08d}").write_json(dataclasses.asdict(listing))
+        self._listing_file(table, listing.number).write_json(dataclasses.asdict(listing))
+        self._last_seen[table] = listing.number

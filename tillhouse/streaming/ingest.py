@@ -12,12 +12,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.constraints import Rules
+from tillhouse.operators.constraints import Field, Rules
 from tillhouse.operators.skew import mark_first
-from tillhouse.plans.admission import Gate, hot_keys_for
+from tillhouse.plans.admission import Gate
 from tillhouse.plans.layout import PRODUCTS, SALES, TABLES, create_tables
+from tillhouse.storage.maintenance import fold_in
 from tillhouse.storage.scratch import temporary_stages
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.runner import process_available
 
 # A stream's schema is fixed, so it cannot drop sparse columns. It rejects incomplete rows instead.
@@ -28,41 +30,54 @@ SALE_RULES = Rules(
 )
 PRODUCT_RULES = dataclasses.replace(TABLES[PRODUCTS], keep="latest", null_invalid=True)
 
+STORE_SALES = "raw_data.store_sales"
+# Tills number their sales on their own, so this table has no key.
+STORE_SALE_RULES = Rules(
+    fields=[Field("file_path", "string"), *TABLES[SALES].fields], minimums={"total_amount": 0}
+)
+
 
-def ingest_sales(feed: DataFrame, warehouse: Warehouse) -> None:
+def ingest_sales(feed: Feed, warehouse: Warehouse) -> None:
     """Append the first valid row of each sale, once. Later copies and corrections are rejected."""
+    create_tables(warehouse, SALES)
     gate = Gate(warehouse, SALES, SALE_RULES, new_keys_only=True)
     _load_through(gate, feed, "sales_ingest", partial(warehouse.append, SALES))
 
 
-def upsert_products(feed: DataFrame, warehouse: Warehouse) -> None:
+def ingest_store_files(feed: Feed, warehouse: Warehouse) -> None:
+    """Append every complete sale in the files that stores drop, with its file; no refunds."""
+    warehouse.create(STORE_SALES, STORE_SALE_RULES.schema)
+    gate = Gate(warehouse, STORE_SALES, STORE_SALE_RULES)
+    _load_through(gate, feed, "store_files", partial(warehouse.append, STORE_SALES))
+
+
+def upsert_products(feed: Feed, warehouse: Warehouse) -> None:
     """Keep the latest version of each product, in whatever order the versions arrive."""
     rules = PRODUCT_RULES
+    warehouse.create(PRODUCTS, rules.schema, hash_of="product_id")
+
+    def latest(versions: DataFrame) -> DataFrame:
+        # The stored version competes with the batch's best, so no key has over two rows.
+        marked = mark_first(versions, rules.key, rules.preference, hot=(), flag="is_latest")
+        return marked.where("is_latest").drop("is_latest")
 
-    def keep_latest(arrived: DataFrame, load_id: str) -> None:
-        catalog, key = warehouse.read(PRODUCTS), list(rules.key)
-        # The stored version competes with the batch's best, so no key has over two rows. The rest
-        # of the catalog is not shuffled while batches are small enough for Spark to broadcast.
-        versions = catalog.join(arrived, key, "left_semi").unionByName(arrived)
-        marked = mark_first(versions, key, rules.preference, hot=(), flag="is_latest")
-        latest = marked.where("is_latest").drop("is_latest")
-        updated = catalog.join(arrived, key, "left_anti").unionByName(latest)
-        warehouse.rewrite(PRODUCTS, updated, load_id=load_id)
+    def store(arrived: DataFrame, load_id: str) -> None:
+        fold_in(warehouse, PRODUCTS, arrived, latest, load_id)
 
-    _load_through(Gate(warehouse, PRODUCTS, rules), feed, "product_upsert", keep_latest)
+    _load_through(Gate(warehouse, PRODUCTS, rules), feed, "product_upsert", store)
 
 
 def _load_through(
-    gate: Gate, feed: DataFrame, name: str, store: Callable[[DataFrame, str], object]
+    gate: Gate, feed: Feed, name: str, store: Callable[[DataFrame, str], object]
 ) -> None:
     warehouse = gate.warehouse
-    create_tables(warehouse, gate.table)
 
     def load(batch: DataFrame, load_id: str) -> None:
         if warehouse.has_load(gate.table, load_id):
             return
         with temporary_stages(warehouse.spark) as stager:
-            hot = hot_keys_for(batch, gate.rules)
-            store(gate.admit(batch.distinct(), stager, hot, load_id).accepted, load_id)
+            # Copies of a row are not worth keeping as rejects.
+            rows = stager(batch.distinct()) if gate.rules.key else batch
+            store(gate.admit(rows, stager, load_id).accepted, load_id)
 
     process_available(feed, warehouse, name, load)

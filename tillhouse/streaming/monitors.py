@@ -1,43 +1,48 @@
 """Streams that watch arriving files and running jobs.
 
-Both are streaming aggregates with one small state row per file or step. Nothing is ever too late,
-so they have no watermark. Each batch upserts just the rows that it changed.
+Nothing is ever too late for them, so a state store would grow for ever. Instead each batch is
+aggregated alone, and folded into just those parts of a table that hold its files or runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.parsing import parse_date
 from tillhouse.functions.times import epoch_micros
-from tillhouse.storage.maintenance import upsert
-from tillhouse.storage.scratch import temporary_stages
+from tillhouse.plans.run_log import STEP_SCHEMA
+from tillhouse.session import local_frame
+from tillhouse.storage.maintenance import fold_in
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.runner import process_available
 
 FILE_QUALITY = "analytics.file_quality"
 STEP_STATUS = "analytics.step_status"
+# All starts and endings, also the endings whose start has not arrived.
+STEP_EVENTS = "analytics.step_events"
+
+_FILE_COUNTS = ("row_count", "invalid_amounts", "missing_keys", "invalid_dates")
+_STEP = ("run_id", "start_no", "job_name", "step")
 
 
 def file_quality(feed: DataFrame) -> DataFrame:
     """Per sales file, its rows and its faulty ones. A file with an invalid amount fails."""
     amount = F.col("total_amount")
-    metrics = feed.groupBy("source_file").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(amount.isNull() | (amount <= 0)).alias("invalid_amounts"),
-        F.count_if(~all_present(["sale_id", "user_id", "product_id"])).alias("missing_keys"),
-        F.count_if(parse_date(F.col("sale_date")).isNull()).alias("invalid_dates"),
+    counts = (
+        F.lit(True),
+        amount.isNull() | (amount <= 0),
+        ~all_present(["sale_id", "user_id", "product_id"]),
+        parse_date(F.col("sale_date")).isNull(),
     )
-    status = F.when(F.col("invalid_amounts") == 0, "pass").otherwise("fail")
-    return metrics.withColumn("status", status)
+    named = (count.cast("bigint").alias(name) for count, name in zip(counts, _FILE_COUNTS))
+    return _added_up(feed.select("source_file", *named))
 
 
-def step_status(steps: DataFrame) -> DataFrame:
-    """Each started step with its ``outcome`` and duration; ``open`` if it has not ended.
+def step_events(steps: DataFrame) -> DataFrame:
+    """The starts and endings among log entries, paired as far as both are there.
 
     A step ends with the next entry of its run, if that is about the same job and step. An ending is
     filed under the number of the start that it would close, so the two meet in one group whichever
@@ -45,18 +50,19 @@ def step_status(steps: DataFrame) -> DataFrame:
     """
     is_start = F.col("status") == "started"
     is_ending = F.col("status").isin("success", "error")
-    start_no = F.col("entry_no").cast("bigint") - is_ending.cast("int")
-    pairs = (
-        steps.where(is_start | is_ending)
-        .groupBy("run_id", start_no.alias("start_no"), "job_name", "step")
-        .agg(
-            F.max(F.when(is_start, F.col("logged_at"))).alias("started_at"),
-            F.max(F.when(is_ending, F.col("logged_at"))).alias("ended_at"),
-            F.bool_or(F.col("status") == "error").alias("failed"),
-        )
-    )
+    events = {
+        "start_no": F.col("entry_no").cast("bigint") - is_ending.cast("int"),
+        "started_at": F.when(is_start, F.col("logged_at")),
+        "ended_at": F.when(is_ending, F.col("logged_at")),
+        "failed": F.col("status") == "error",
+    }
+    return _paired(steps.where(is_start | is_ending).withColumns(events))
+
+
+def step_status(events: DataFrame) -> DataFrame:
+    """Each started step of :func:`step_events` with its ``outcome``, or ``open``, and duration."""
     outcome = F.when(F.col("ended_at").isNull(), "open").when(F.col("failed"), "error")
-    return pairs.where("started_at IS NOT NULL").select(
+    return events.where("started_at IS NOT NULL").select(
         "run_id",
         F.col("start_no").cast("int").alias("entry_no"),
         "job_name", "step", "started_at", "ended_at",
@@ -65,28 +71,39 @@ def step_status(steps: DataFrame) -> DataFrame:
     )
 
 
-def monitor_files(feed: DataFrame, warehouse: Warehouse) -> None:
+def monitor_files(feed: Feed, warehouse: Warehouse) -> None:
     """Keep :func:`file_quality` of a stream of sales rows in the table ``FILE_QUALITY``."""
-    _keep_current(file_quality(feed), warehouse, FILE_QUALITY, ["source_file"])
+    counts = ", ".join(f"{name} bigint" for name in _FILE_COUNTS)
+    schema = f"source_file string, {counts}, status string"
+    warehouse.create(FILE_QUALITY, schema, hash_of="source_file")
 
+    def add(batch: DataFrame, load_id: str) -> None:
+        fold_in(warehouse, FILE_QUALITY, file_quality(batch), _added_up, load_id)
 
-def monitor_steps(steps: DataFrame, warehouse: Warehouse) -> None:
+    process_available(feed, warehouse, "file_quality", add)
+
+
+def monitor_steps(steps: Feed, warehouse: Warehouse) -> None:
     """Keep :func:`step_status` of a stream of log entries in the table ``STEP_STATUS``."""
-    _keep_current(step_status(steps), warehouse, STEP_STATUS, ["run_id", "entry_no"], "started_at")
+    no_events = step_events(local_frame(warehouse.spark, [], STEP_SCHEMA))
+    warehouse.create(STEP_EVENTS, no_events.schema, hash_of="run_id")
+    warehouse.create(STEP_STATUS, step_status(no_events).schema, hash_of="run_id")
+
+    def add(batch: DataFrame, load_id: str) -> None:
+        touched = fold_in(warehouse, STEP_EVENTS, step_events(batch), _paired, load_id)
+        parts = warehouse.parts(STEP_STATUS, touched)
+        others = warehouse.read(STEP_STATUS, parts).join(touched, "run_id", "left_anti")
+        warehouse.rewrite(STEP_STATUS, others.unionByName(step_status(touched)), parts, load_id)
 
+    process_available(steps, warehouse, "step_status", add)
 
-def _keep_current(
-    aggregate: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    key: Sequence[str],
-    month_of: str | None = None,
-) -> None:
-    warehouse.create(table, aggregate.schema, month_of)
 
-    def store(changed: DataFrame, load_id: str) -> None:
-        # Reading a batch updates the state, so it is read exactly once.
-        with temporary_stages(warehouse.spark) as stager:
-            upsert(warehouse, table, stager(changed), key, load_id=load_id)
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in _FILE_COUNTS))
+    status = F.when(F.col("invalid_amounts") == 0, "pass").otherwise("fail")
+    return totals.withColumn("status", status)
+
 
-    process_available(aggregate, warehouse, table.rpartition(".")[2], store, output_mode="update")
+def _paired(events: DataFrame) -> DataFrame:
+    facts = (F.max(name).alias(name) for name in ("started_at", "ended_at", "failed"))
+    return events.groupBy(*_STEP).agg(*facts)

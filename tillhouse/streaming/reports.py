@@ -13,13 +13,14 @@ from tillhouse.plans.marts import daily_mart, store_mart
 from tillhouse.plans.standard_jobs import SALE_RECORD
 from tillhouse.session import as_schema, now
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.feeds import Feed
 from tillhouse.streaming.runner import process_available
 
 COUNTED_SALES = "reports.counted_sales"
 STORE_TOTALS = "reports.store_totals"
 
 
-def maintain_daily_mart(sales: DataFrame, warehouse: Warehouse) -> None:
+def maintain_daily_mart(sales: Feed, warehouse: Warehouse) -> None:
     """Store arriving sales, and recompute the mart's rows for the days that they belong to.
 
     Distinct counts and leaders cannot be updated by adding, so a day is recomputed from all its
@@ -30,7 +31,7 @@ def maintain_daily_mart(sales: DataFrame, warehouse: Warehouse) -> None:
 
     def refresh(batch: DataFrame, load_id: str) -> None:
         days = warehouse.append(SALES, batch, load_id).select("sale_date").distinct()
-        stored = warehouse.read(SALES, warehouse.months(SALES, days))
+        stored = warehouse.read(SALES, warehouse.parts(SALES, days))
         # The calendar bounds the broadcast.
         affected = stored.join(F.broadcast(days), "sale_date", "left_semi")
         rows = daily_mart(warehouse.read(PRODUCTS), affected)
@@ -39,7 +40,7 @@ def maintain_daily_mart(sales: DataFrame, warehouse: Warehouse) -> None:
     process_available(sales, warehouse, "daily_mart", refresh)
 
 
-def maintain_store_totals(feed: DataFrame, warehouse: Warehouse) -> None:
+def maintain_store_totals(feed: Feed, warehouse: Warehouse) -> None:
     """Keep sales, revenue and average order per store, counting a resent row once.
 
     The rows counted so far are kept by month of sale. A copy has the same date as its original, so
@@ -50,11 +51,11 @@ def maintain_store_totals(feed: DataFrame, warehouse: Warehouse) -> None:
     warehouse.create(STORE_TOTALS, store_totals(warehouse.read(COUNTED_SALES)).schema)
 
     def add(batch: DataFrame, load_id: str) -> None:
-        counted = warehouse.read(COUNTED_SALES, warehouse.months(COUNTED_SALES, batch))
+        batch = batch.select(*record.names).where(all_present(record.names))
+        counted = warehouse.read(COUNTED_SALES, warehouse.parts(COUNTED_SALES, batch))
         unseen = batch.distinct().join(counted, record.names, "left_anti")
         new_rows = warehouse.append(COUNTED_SALES, unseen, load_id)
         parts = union_all([warehouse.read(STORE_TOTALS), store_totals(new_rows)])
         warehouse.rewrite(STORE_TOTALS, combine_store_totals(parts), load_id=load_id)
 
-    complete = feed.select(*record.names).where(all_present(record.names))
-    process_available(complete, warehouse, "store_totals", add)
+    process_available(feed, warehouse, "store_totals", add)

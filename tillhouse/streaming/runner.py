@@ -1,4 +1,4 @@
-"""Reading arriving files as a stream, and running a job over what has arrived.
+"""Running a streaming job over what has arrived.
 
 Spark may hand a batch to a job again after a stop. Every batch therefore comes with a ``load_id``
 that is the same each time, and the warehouse ignores a write whose id it has seen.
@@ -9,69 +9,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.columns import LINEAGE, column
-from tillhouse.functions.csv_text import null_if_missing
-from tillhouse.functions.parsing import parse_text
-from tillhouse.functions.times import epoch_micros, from_epoch_micros
+from tillhouse.functions.columns import column
+from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.sketches import for_sketching
-from tillhouse.session import as_schema
-from tillhouse.sources.csv_files import READER_OPTIONS
-from tillhouse.sources.landing import file_name
-from tillhouse.storage.files import Location
-from tillhouse.storage.lake import checked_format
-from tillhouse.storage.scratch import new_folder
+from tillhouse.plans.findings import report
+from tillhouse.storage.files import Location, OwnFolder
+from tillhouse.storage.scratch import shared_folder, temporary_stages
 from tillhouse.storage.warehouse import Warehouse
-
-# By default Spark passes over a new file that is a week older than the newest it has seen.
-_ANY_AGE = "36500d"
-
-
-def arriving_files(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The rows of the files that appear in ``folder``, as a stream.
-
-    CSV and JSON files do not hold the schema's lineage columns; those are each file's name and
-    time. A CSV header must name the other columns in order, and unfitting values are null.
-    """
-    file_format, schema = checked_format(file_format), as_schema(schema)
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_format == "parquet":
-        return reader.schema(schema).parquet(folder)
-
-    fields = [field for field in schema if field.name not in LINEAGE]
-    if file_format == "json":
-        rows = reader.schema(StructType(fields)).json(folder)
-        values = {field.name: column(field.name) for field in fields}
-    else:
-        as_text = StructType([StructField(field.name, StringType()) for field in fields])
-        rows = reader.schema(as_text).options(**READER_OPTIONS).csv(folder)
-        values = {f.name: parse_text(null_if_missing(column(f.name)), f.dataType) for f in fields}
-    modified = from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
-    values |= {"source_file": file_name(), "extraction_timestamp": modified}
-    return rows.select(*(values[name].alias(name) for name in schema.names))
+from tillhouse.streaming.feeds import Feed, arriving_files
 
 
 def process_available(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle_batch: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
+    feed: Feed, warehouse: Warehouse, name: str, handle_batch: Callable[[DataFrame, str], None]
 ) -> None:
     """Pass every batch that is waiting, with its ``load_id``, to ``handle_batch``; then stop.
 
-    The checkpoint lies in the warehouse under ``name``, so the next call goes on from there.
+    The checkpoint lies in the warehouse under ``name``, so the next call goes on from there. What
+    cannot be read is kept in ``streams.<name>_skipped_files`` and ``streams.<name>_corrupt_lines``.
     """
     checkpoint = Location(warehouse.spark, f"{warehouse.root}/checkpoints/{name}")
     # Batch numbers start again with a new checkpoint, so each checkpoint has a token of its own.
@@ -80,9 +37,17 @@ def process_available(
         token_file.write_json(uuid.uuid4().hex)
     token = token_file.read_json()
 
+    def handle(batch: DataFrame, number: int) -> None:
+        load_id = f"{name}/{token}#{number}"
+        with temporary_stages(warehouse.spark) as stager:
+            rows, findings = feed.parse(batch, stager)
+            for kind, found in findings.items():
+                if not found.isEmpty():
+                    report(warehouse, f"streams.{name}_{kind}", found, load_id)
+            handle_batch(rows, load_id)
+
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: handle_batch(batch, f"{name}/{token}/{number}"))
+        feed.stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", str(checkpoint / "progress"))
         .trigger(availableNow=True)
         .start()
@@ -94,7 +59,7 @@ def process_available(
 
 
 def backfill(
-    history: DataFrame, time: str, job: Callable[[DataFrame], None], deliveries: int = 3
+    history: DataFrame, time: str, job: Callable[[Feed], None], deliveries: int = 3
 ) -> None:
     """Feed a stored table to a new streaming ``job`` in the order of its ``time`` column.
 
@@ -107,10 +72,13 @@ def backfill(
     (ends,) = times.agg(F.percentile_approx("micros", shares, 100)).first()
     cuts_passed = (F.when(micros > end, 1).otherwise(0) for end in (ends or [])[:-1])
 
-    folder = Location(spark, new_folder(spark, "backfill"))
-    dealt = history.withColumn("waiting", sum(cuts_passed, F.lit(0)))
-    dealt.write.partitionBy("waiting").parquet(str(folder))
-    for number in range(deliveries):
-        if (files := folder / f"waiting={number}").exists():
-            files.move_to(folder / f"arrived-{number}")
-        job(arriving_files(spark, f"{folder}/arrived-*", history.schema))
+    folder = OwnFolder(spark, shared_folder(spark), "backfill")
+    try:
+        dealt = history.withColumn("waiting", sum(cuts_passed, F.lit(0)))
+        dealt.write.partitionBy("waiting").parquet(str(folder))
+        for number in range(deliveries):
+            if (files := folder / f"waiting={number}").exists():
+                files.move_to(folder / f"arrived-{number}")
+            job(arriving_files(spark, f"{folder}/arrived-*", history.schema))
+    finally:
+        folder.remove()
