@@ -24,9 +24,10 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_tuples, data_folder, rows
 from tillhouse.llm import queries
-from tillhouse.llm.pretokens import CachedEncoder, Vocabulary
+from tillhouse.llm.piece_index import PieceIndex, keys_of
+from tillhouse.llm.pretokens import CachedEncoder, Vocabulary, end_to_end
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tillhouse.llm.token_counts import LengthTable, count_tokens
+from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.token_files import Shard, read_token_files, write_token_files
 
 FRAGMENTS = [*" \n\t.,!?:'stA7é東́   \u0085\x1c", "  ", "'ll", "<|endoftext|>"]
@@ -61,20 +62,23 @@ def test_the_cache_asks_once_per_piece_and_forgets_when_full():
 
     def lengths(pieces):
         asked.extend(pieces)
-        return [[len(piece)] for piece in pieces]
+        return end_to_end([[len(piece)] for piece in pieces])
 
-    roomy, tiny = CachedEncoder(lengths, True), CachedEncoder(lengths, True, cache_bytes=1)
+    roomy, tiny = CachedEncoder(lengths, True), CachedEncoder(lengths, True, capacity=1)
     for encoder in (roomy, roomy, tiny, tiny):
         assert encoder.texts(pa.array(["a bb bb"]))[0].tolist() == [1, 3, 3]
     assert asked == ["a", " bb"] * 3
 
 
-def test_the_length_table_answers_only_for_its_own_keys():
-    known = {b"%d" % n: n % 7 for n in range(1000)} | {b"x" * 15: 9, b"a\x00": 2}
-    unknown = [b"1000", b"x" * 16, b"x" * 271, b"a", b"a\x00\x00"]
-    table = LengthTable(*LengthTable.slots_for(known))
-    assert table.get(pa.array([*known, *unknown])).tolist() == [*known.values(), *[-1] * 5]
-    assert LengthTable(*LengthTable.slots_for({})).get(pa.array([b"a"])).tolist() == [-1]
+def test_the_piece_index_answers_only_for_its_own_keys():
+    known = [*(b"%d" % n for n in range(1022)), b"x" * 23, b"a\x00"]
+    unknown = [b"1022", b"x" * 24, b"x" * 279, b"a", b"a\x00\x00"]
+    keys, _ = keys_of(pa.array([*known, *unknown]))
+    index = PieceIndex.empty(len(known))
+    index.add(keys[:500])
+    index.add(keys[500 : len(known)])
+    assert index.find(keys).tolist() == [*range(len(known)), *[-1] * len(unknown)]
+    assert PieceIndex.empty(0).find(keys[:1]).tolist() == [-1]
 
 
 @pytest.mark.parametrize("name, entries", [(BYTE_TOKENIZER, 0), (WORD_TOKENIZER, 1000)])

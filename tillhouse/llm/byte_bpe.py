@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import flat_bytes
 from tillhouse.llm.corpus import texts
-from tillhouse.llm.pretokens import BYTE_PATTERN, ID, CachedEncoder, Vocabulary, encode_texts
+from tillhouse.llm.pretokens import (
+    BYTE_PATTERN,
+    ID,
+    CachedEncoder,
+    Vocabulary,
+    encode_texts,
+    end_to_end,
+)
 from tillhouse.llm.transducers import MergeTransducer, Utf8Stream
 
 _IDS_PER_BLOCK = 1 << 14
@@ -40,7 +47,8 @@ def encode(docs: DataFrame, ranks: str, pattern: str = BYTE_PATTERN) -> DataFram
         def ids(piece: str) -> list[int]:
             return [id_ for match in matches(piece) for id_ in transducer.encode(match[0].encode())]
 
-        return CachedEncoder(lambda pieces: list(map(ids, pieces)), pattern == BYTE_PATTERN)
+        at_splits = pattern == BYTE_PATTERN
+        return CachedEncoder(lambda pieces: end_to_end(list(map(ids, pieces))), at_splits)
 
     return encode_texts(texts(docs), lambda: vocabulary.compiled(pattern, compile_encoder))
 

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import binaries, flat_bytes, offsets_of, per_worker, slices
+from tillhouse.llm.batches import (
+    binaries,
+    flat_bytes,
+    flat_lists,
+    lists,
+    offsets_of,
+    per_worker,
+    slices,
+)
+from tillhouse.llm.piece_index import PieceIndex, keys_of
 
 # Columns called ``ids`` hold token ids as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
@@ -31,8 +41,11 @@ ENCODED = "doc_id bigint, n_tokens bigint, ids binary"
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
-CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 130
+Encode = Callable[[list[str]], tuple[list[int], list[int]]]
+
+# About 110 MB per worker once the cache is full.
+CACHED_PIECES = 1 << 21
+_IDS_PER_PIECE = 5
 _PIECES_PER_CALL = 2048
 
 
@@ -67,44 +80,59 @@ def cut(texts: pa.Array, at_splits: bool = True) -> tuple[pa.DictionaryArray, np
 
 
 class CachedEncoder:
-    """Encodes texts piece by piece, and remembers up to ``cache_bytes`` of pieces."""
-
-    def __init__(
-        self,
-        encode: Callable[[list[str]], list[list[int]]],
-        at_splits: bool,
-        cache_bytes: int = CACHE_BYTES,
-    ):
+    """Encodes texts piece by piece, and remembers up to ``capacity`` short pieces.
+
+    ``encode`` gives the ids of some pieces end to end, and how many of them each piece has.
+    """
+
+    def __init__(self, encode: Encode, at_splits: bool, capacity: int = CACHED_PIECES):
         self.at_splits = at_splits
         self._encode = encode
-        self._cache_bytes = cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._held = 0
-
-    def pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece."""
-        if self._held > self._cache_bytes:
-            self._known, self._held = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode([pieces[p].decode() for p in places])):
-                found[place] = self._known[pieces[place]] = np.array(ids, ID).tobytes()
-                self._held += _ENTRY_BYTES + len(pieces[place]) + len(found[place])
-        return found
+        self._index = PieceIndex.empty(capacity)
+        self._ids = np.zeros(capacity * _IDS_PER_PIECE, ID)
+        self._offsets = np.zeros(capacity + 1, np.int32)
+
+    def pieces(self, pieces: pa.Array) -> pa.Array:
+        """A list of ids for each of these distinct pieces."""
+        keys, fits = keys_of(pieces)
+        numbers = self._index.find(keys)
+        is_known = numbers >= 0
+        cached = lists(self._ids, self._offsets[: self._index.size + 1]).take(numbers[is_known])
+        fresh = self._encoded(pieces.filter(~is_known))
+        self._remember(keys[~is_known & fits], fresh.filter(fits[~is_known]))
+        places = np.where(is_known, is_known.cumsum(), len(cached) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([cached, fresh]).take(places)
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
         pieces, bounds = cut(texts, self.at_splits)
-        distinct = pa.array(self.pieces(as_bytes(pieces.dictionary)), pa.large_binary())
-        data, offsets = flat_bytes(distinct.take(pieces.indices))
-        return data.view(ID), offsets[bounds] // ID.itemsize
-
-
-def as_bytes(pieces: pa.Array) -> list[bytes]:
-    """The pieces as Python objects. This is several times faster than ``to_pylist``."""
-    return pieces.to_numpy(zero_copy_only=False).tolist()
+        ids, offsets = flat_lists(self.pieces(pieces.dictionary).take(pieces.indices))
+        return ids, offsets[bounds]
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = [], []
+        for first in range(0, len(strings), _PIECES_PER_CALL):
+            more_ids, more_lengths = self._encode(strings[first : first + _PIECES_PER_CALL])
+            ids += more_ids
+            lengths += more_lengths
+        return lists(np.array(ids, ID), offsets_of(lengths))
+
+    def _remember(self, keys: np.ndarray, encoded: pa.Array) -> None:
+        """A full cache starts again empty. Frequent pieces are back in it after one batch."""
+        ids, offsets = flat_lists(encoded)
+        size, used = self._index.size, self._offsets[self._index.size]
+        if size + len(keys) > self._index.capacity or used + len(ids) > len(self._ids):
+            self._index = PieceIndex.empty(self._index.capacity)
+            return
+        self._ids[used : used + len(ids)] = ids
+        self._offsets[size : size + len(offsets)] = used + offsets
+        self._index.add(keys)
+
+
+def end_to_end(encodings: list[list[int]]) -> tuple[list[int], list[int]]:
+    """Lists of ids in the form that :class:`CachedEncoder` asks for."""
+    return list(chain.from_iterable(encodings)), list(map(len, encodings))
 
 
 class Vocabulary:
@@ -158,7 +186,7 @@ def with_end(
 
 def _sentencepiece_encoder(content: bytes) -> CachedEncoder:
     model = SentencePieceProcessor(model_proto=content)
-    return CachedEncoder(lambda pieces: model.encode(pieces, num_threads=1), at_splits=False)
+    return CachedEncoder(lambda pieces: end_to_end(model.encode(pieces, num_threads=1)), False)
 
 
 def _tokenizers_encoder(content: bytes) -> CachedEncoder:
@@ -168,8 +196,10 @@ def _tokenizers_encoder(content: bytes) -> CachedEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode(pieces: list[str]) -> tuple[list[int], list[int]]:
+        encoded = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoded.word_ids, np.int64)
+        return encoded.ids, np.bincount(owners, minlength=len(pieces)).tolist()
 
     return CachedEncoder(encode, _splits_where_cut(json.loads(content)))
 
