@@ -70,8 +70,7 @@ def test_a_character_appears_with_its_last_token():
 
 @pytest.mark.parametrize("pattern", [BYTE_PATTERN, r"\S+\s?|\s"])
 def test_awkward_texts_get_the_ids_of_tiktoken_and_come_back(spark, ranks, pattern):
-    encoded = byte_bpe.encode(corpus(spark, awkward_rows()), MULTILINGUAL_RANKS, pattern)
-    found = encoded.withColumn("text", byte_bpe.decode(spark, "ids", MULTILINGUAL_RANKS))
+    found = byte_bpe.encode(corpus(spark, awkward_rows()), MULTILINGUAL_RANKS, pattern, True)
     encode = library(ranks, pattern).encode_ordinary
     expected = [
         (doc_id, len(ids := encode(text or "")), packed(ids), text or "")
@@ -82,8 +81,8 @@ def test_awkward_texts_get_the_ids_of_tiktoken_and_come_back(spark, ranks, patte
 
 def test_null_unknown_and_cut_off_ids_decode_without_failing(spark, frame, ranks):
     cut_off = packed([ranks[b"a"], ranks[b"\xe2"]])
-    ids = frame("n int, ids binary", (1, None), (2, packed([4_000_000_000])), (3, cut_off))
-    decoded = ids.select("n", byte_bpe.decode(spark, "ids", MULTILINGUAL_RANKS))
+    ids = frame("doc_id int, ids binary", (1, None), (2, packed([4_000_000_000])), (3, cut_off))
+    decoded = byte_bpe.decode(ids, MULTILINGUAL_RANKS)
     assert rows(decoded) == [(1, ""), (2, "�"), (3, "a�")]
     assert rows(byte_bpe.encode(corpus(spark, []), MULTILINGUAL_RANKS)) == []
 

@@ -13,31 +13,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.llm.batches import flat_bytes
+from tillhouse.llm.batches import binaries, flat_bytes, slices
 from tillhouse.llm.corpus import texts
-from tillhouse.llm.pretokens import (
-    BYTE_PATTERN,
-    ID,
-    CachedEncoder,
-    Vocabulary,
-    encode_texts,
-    end_to_end,
-)
+from tillhouse.llm.pretokens import BYTE_PATTERN, ID, CachedEncoder, Vocabulary, end_to_end
 from tillhouse.llm.transducers import MergeTransducer, Utf8Stream
 
 _IDS_PER_BLOCK = 1 << 14
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = BYTE_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: str, pattern: str = BYTE_PATTERN, and_decode: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` for every row.
 
-    Each match of ``pattern`` is encoded separately, and there are no special tokens. A null text
-    counts as empty and has no ids. Texts and words of any length are encoded whole, in linear time.
-    Null and repeated ids stay as they are, other columns are ignored, and an empty table gives an
-    empty result.
+    Each match of ``pattern`` is encoded separately, and there are no special tokens. With
+    ``and_decode`` the same task also decodes the ids into ``text``, which spares a second worker.
+
+    A null text counts as empty and has no ids. Texts and words of any length are encoded whole, in
+    linear time. Null and repeated ids stay as they are, other columns are ignored, and an empty
+    table gives an empty result.
     """
     vocabulary = Vocabulary(docs.sparkSession, ranks)
 
@@ -50,24 +46,32 @@ def encode(docs: DataFrame, ranks: str, pattern: str = BYTE_PATTERN) -> DataFram
         at_splits = pattern == BYTE_PATTERN
         return CachedEncoder(lambda pieces: end_to_end(list(map(ids, pieces))), at_splits)
 
-    return encode_texts(texts(docs), lambda: vocabulary.compiled(pattern, compile_encoder))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, offsets = vocabulary.compiled(pattern, compile_encoder).texts(batch["text"])
+            found = {"n_tokens": np.diff(offsets), "ids": binaries(ids, offsets)}
+            if and_decode:
+                found["text"] = _decoded(vocabulary, found["ids"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
+
+    schema = "doc_id bigint, n_tokens bigint, ids binary" + (", text string" if and_decode else "")
+    return texts(docs).mapInArrow(encoded, schema)
 
 
-def decode(spark: SparkSession, ids: Column | str, ranks: str) -> Column:
-    """The text of a column of ids. Null and empty ids give an empty text.
+def decode(encoded: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id`` and the ``text`` of its ``ids`` for every row.
 
-    Unknown ids and bytes that are not UTF-8 become U+FFFD.
+    Null and empty ids give an empty text. Unknown ids and bytes that are not UTF-8 become U+FFFD.
     """
-    vocabulary = Vocabulary(spark, ranks)
+    vocabulary = Vocabulary(encoded.sparkSession, ranks)
 
-    @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
-        decoder = vocabulary.compiled("decoder", lambda content: Decoder(parse_ranks(content)))
-        data, offsets = flat_bytes(column)
-        rows = (data[start:end].view(ID) for start, end in pairwise(offsets.tolist()))
-        return pa.array(map(decoder.text, rows), pa.string(), size=len(column))
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            text = _decoded(vocabulary, batch["ids"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": text})
 
-    return decoded(ids)
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
+    return rows.mapInArrow(decoded, "doc_id bigint, text string")
 
 
 class Decoder:
@@ -96,3 +100,10 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The rank of each token in a ``.tiktoken`` file."""
     lines = (line.split() for line in content.splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def _decoded(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    decoder = vocabulary.compiled("decoder", lambda content: Decoder(parse_ranks(content)))
+    data, offsets = flat_bytes(ids)
+    rows = (data[start:end].view(ID) for start, end in pairwise(offsets.tolist()))
+    return pa.array(list(map(decoder.text, rows)), pa.string())

@@ -11,31 +11,22 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import (
-    binaries,
-    flat_bytes,
-    flat_lists,
-    lists,
-    offsets_of,
-    per_worker,
-    slices,
-)
+from tillhouse.llm.batches import binaries, flat_bytes, flat_lists, lists, offsets_of, per_worker
 from tillhouse.llm.piece_index import PieceIndex, keys_of
 
 # Columns called ``ids`` hold token ids as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-ENCODED = "doc_id bigint, n_tokens bigint, ids binary"
 
 # The split patterns of byte-level BPE and of BPE with word ends.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -161,20 +152,6 @@ class Vocabulary:
         return self.compiled("library", make)
 
 
-def encode_texts(
-    texts: DataFrame, encoder: Callable[[], CachedEncoder], end_id: int | None = None
-) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` for each row, in order, with ``end_id`` appended."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids, offsets = with_end(*encoder().texts(batch["text"]), end_id)
-            columns = [batch["doc_id"], np.diff(offsets), binaries(ids, offsets)]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
-
-    return texts.mapInArrow(encode, ENCODED)
-
-
 def with_end(
     ids: np.ndarray, offsets: np.ndarray, end_id: int | None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -63,12 +63,12 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
-    encoded = byte_bpe.encode(documents(spark, data_dir), MULTILINGUAL_RANKS)
+    encoded = byte_bpe.encode(documents(spark, data_dir), MULTILINGUAL_RANKS, and_decode=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(spark, "ids", MULTILINGUAL_RANKS), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
