@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def data_folder(name: str) -> str:
@@ -43,8 +44,9 @@ def pandas_rows(table: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both tables have the same column names and, in any order, the same rows."""
-    assert actual.column_names == expected.column_names
+    """Both tables have the same column names and types and, in any order, the same rows."""
+    found, wanted = (from_arrow_schema(table.schema, True) for table in (actual, expected))
+    assert found.simpleString() == wanted.simpleString()
     assert_same_tuples(_tuples(actual), _tuples(expected))
 
 

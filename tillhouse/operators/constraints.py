@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructType
 
 from tillhouse.functions.columns import all_present, column, columns, quoted
 from tillhouse.functions.parsing import exact_cast, parse_text
@@ -149,7 +149,8 @@ def screen(
     for key in keys if stored is not None else ():
         # Spark broadcasts the keys of a small batch, so a large table is scanned but not shuffled.
         batch_keys = conformed.select(*columns(key)).distinct()
-        taken = stored.select(*columns(key)).join(batch_keys, list(key), "left_semi")
+        nearby = stored.where(_within_range_of(conformed, key[0], stored))
+        taken = nearby.select(*columns(key)).join(batch_keys, list(key), "left_semi")
         # Only the table's own key is known to be unique in the rows that it has already.
         taken = taken if key == tuple(rules.key) else taken.distinct()
         rows = lookup(rows, _flagged(taken), key, hot[key])
@@ -219,6 +220,14 @@ def _problem(declared: Field, rules: Rules, raw: Column, value: Column) -> Colum
     return F.coalesce(*reasons, F.lit(None))
 
 
+def _within_range_of(batch: DataFrame, name: str, stored: DataFrame) -> Column:
+    """Ids mostly grow with time, so this lets Parquet skip the files of earlier loads."""
+    kind = batch.schema[name].dataType
+    if kind != stored.schema[name].dataType or not isinstance(kind, StringType | IntegralType):
+        return F.lit(True)
+    return column(name).between(*batch.agg(F.min(column(name)), F.max(column(name))).first())
+
+
 def _flagged(keys: DataFrame) -> DataFrame:
     return keys.withColumn("_found", F.lit(True))
 

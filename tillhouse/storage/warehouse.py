@@ -33,6 +33,8 @@ from tillhouse.storage.scratch import new_folder, stage
 
 logger = logging.getLogger(__name__)
 
+BATCH_MARK = "/batch#"
+
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
 _DEFAULT_SCHEMA = "public"
 _PART = "stored_part"
@@ -72,7 +74,7 @@ class Warehouse:
 
     A write may carry a ``load_id``. Repeating it changes nothing and returns the rows of the first
     time, which is what makes restarted jobs and replayed batches safe. Of ids of the form
-    ``series#number``, such as a stream's, only the last is remembered.
+    ``<stream>/batch#<number>``, only each stream's last is remembered.
 
     A table may be stored in parts, by the month or by a hash of one column, so that single parts
     can be read and rewritten.
@@ -215,7 +217,7 @@ class Warehouse:
             by_part.write.partitionBy(_PART).parquet(folder)
             names = (name for name in Location(self.spark, folder).names() if "=" in name)
             written = {f"{folder}/{name}": name.partition("=")[2] for name in names}
-        series, mark, _ = (load_id or "").partition("#")
+        series, mark, _ = (load_id or "").partition(BATCH_MARK)
         loads = {
             k: v for k, v in listing.loads.items() if not (mark and k.startswith(series + mark))
         }

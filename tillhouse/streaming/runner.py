@@ -18,7 +18,7 @@ from tillhouse.operators.sketches import for_sketching
 from tillhouse.plans.findings import report
 from tillhouse.storage.files import Location, OwnFolder
 from tillhouse.storage.scratch import shared_folder, temporary_stages
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import BATCH_MARK, Warehouse
 from tillhouse.streaming.feeds import Feed, arriving_files
 
 
@@ -38,7 +38,7 @@ def process_available(
     token = token_file.read_json()
 
     def handle(batch: DataFrame, number: int) -> None:
-        load_id = f"{name}/{token}#{number}"
+        load_id = f"{name}/{token}{BATCH_MARK}{number}"
         with temporary_stages(warehouse.spark) as stager:
             rows, findings = feed.parse(batch, stager)
             for kind, found in findings.items():
