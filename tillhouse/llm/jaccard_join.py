@@ -116,7 +116,7 @@ def _classes(rows: DataFrame, profiles: DataFrame, least: Fraction, width: int)
 
     (n_keys,) = profiles.agg(F.sum("n_screened")).first()
     found = key_exchange.recurring(rows.where("doc_id IS NOT NULL"), screened_shingles, n_keys or 0)
-    recurring = found.groupBy("doc_id").agg(F.sum(F.size("places")).alias("n_recurring"))
+    recurring = found.select("doc_id", F.size("places").alias("n_recurring"))
     classes = (
         profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("fingerprint", "n_shingles", "n_screened")

@@ -2,19 +2,22 @@
 
 A row per key would make the shuffle many times larger than the text. Here a task packs its keys
 into one binary row per bucket. It first settles what it can see itself, so of a key that is in a
-third of all documents it sends only one occurrence to that key's bucket.
+third of all documents it sends only one occurrence to that key's bucket. The answers travel back
+to their documents packed in the same way.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.batches import binaries, flat_bytes, lists, run_starts, slices
+from tillhouse.llm.shingles import combined
 from tillhouse.session import shuffle_partitions
 
 # From a batch: its 64-bit keys, the row that each comes from, and a number for its place there.
@@ -23,11 +26,10 @@ KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 _Test = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 KEYS_IN_MEMORY = 1 << 20
-_BLOCKS = "bucket int, keys binary, docs binary, places binary, settled binary"
 
 
 def recurring(rows: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``places`` that together list all keys which occur more than once.
+    """Each ``doc_id`` that has keys which occur more than once, with their sorted ``places``.
 
     Keys travel shortened, so about one in 4,000 of the others is listed too. ``rows`` needs a
     non-null ``doc_id`` and a ``text``. The estimate ``n_keys`` only sizes the buckets.
@@ -51,34 +53,62 @@ def _has_earlier(docs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _exchange(rows: DataFrame, keys_of: KeysOf, n_keys: int, sent: type, test: _Test) -> DataFrame:
     tasks = shuffle_partitions(rows.sparkSession)
     n_buckets = tasks * max(1, math.ceil(n_keys / (tasks * KEYS_IN_MEMORY)))
-    types = {"keys": sent, "docs": np.int64, "places": np.int32, "settled": bool}
+    answers = _Packing(n_buckets, {"docs": np.int64, "places": np.int32})
+    questions = _Packing(n_buckets, {"keys": sent, **answers.types, "settled": bool})
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, docs, places in _gathered(batches, keys_of):
             settled, is_first = _tested(keys, docs, test)
             is_passenger = settled & ~is_first
-            route = np.where(is_passenger, docs.view(np.uint64), keys >> np.uint64(32))
-            buckets = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            offsets = _run_offsets(buckets[order])
-            parts = zip((keys * ~is_passenger, docs, places, settled), types.values())
-            packed = [binaries(part[order].astype(kind), offsets) for part, kind in parts]
-            bucket = buckets[order[offsets[:-1]]].astype(np.int32)
-            yield pa.record_batch([bucket, *packed], ["bucket", *types])
-
-    def receive(blocks: pa.Table) -> pa.Table:
-        keys, docs, places, settled = (
-            flat_bytes(blocks[name].combine_chunks())[0].view(kind) for name, kind in types.items()
-        )
-        found = np.flatnonzero(settled | _tested(keys, docs, test)[0])
-        found = found[np.argsort(docs[found], kind="stable")]
-        offsets = _run_offsets(docs[found])
-        return pa.table(
-            {"doc_id": docs[found[offsets[:-1]]], "places": lists(places[found], offsets)}
-        )
-
-    blocks = rows.mapInArrow(send, _BLOCKS).repartitionById(tasks, "bucket")
-    return blocks.groupBy("bucket").applyInArrow(receive, "doc_id bigint, places array<int>")
+            hashes = np.where(is_passenger, _hashed(docs), keys)
+            yield questions.packed(hashes, keys * ~is_passenger, docs, places, settled)
+
+    def answer(blocks: pa.Table) -> pa.Table:
+        keys, docs, places, settled = questions.unpacked(blocks)
+        found = settled | _tested(keys, docs, test)[0]
+        return pa.table(answers.packed(_hashed(docs[found]), docs[found], places[found]))
+
+    def by_document(blocks: pa.Table) -> pa.Table:
+        docs, places = answers.unpacked(blocks)
+        order = np.lexsort((places, docs))
+        offsets = _run_offsets(docs[order])
+        doc_ids = docs[order[offsets[:-1]]]
+        return pa.table({"doc_id": doc_ids, "places": lists(places[order], offsets)})
+
+    def per_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    asked = rows.mapInArrow(ask, questions.schema)
+    answered = per_bucket(asked).applyInArrow(answer, answers.schema)
+    return per_bucket(answered).applyInArrow(by_document, "doc_id bigint, places array<int>")
+
+
+class _Packing(NamedTuple):
+    """Parallel arrays of the named ``types``, as one row of binaries per bucket."""
+
+    n_buckets: int
+    types: dict[str, type]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["bucket int", *(f"{name} binary" for name in self.types)])
+
+    def packed(self, hashes: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
+        buckets = (hashes >> np.uint64(32)) % self.n_buckets
+        order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
+        offsets = _run_offsets(buckets[order])
+        kinds = self.types.values()
+        blocks = [binaries(array[order].astype(kind), offsets) for array, kind in zip(arrays, kinds)]
+        bucket = buckets[order[offsets[:-1]]].astype(np.int32)
+        return pa.record_batch([bucket, *blocks], ["bucket", *self.types])
+
+    def unpacked(self, blocks: pa.Table) -> list[np.ndarray]:
+        columns = ((blocks[name].combine_chunks(), kind) for name, kind in self.types.items())
+        return [flat_bytes(column)[0].view(kind) for column, kind in columns]
+
+
+def _hashed(docs: np.ndarray) -> np.ndarray:
+    return combined(docs.view(np.uint64), np.uint64(0))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[list[np.ndarray]]:

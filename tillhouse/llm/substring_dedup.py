@@ -32,7 +32,7 @@ from tillhouse.llm.batches import (
     slices,
     stretches,
 )
-from tillhouse.llm.corpus import broadcast_if_small, bucket_tiles, components, let, texts
+from tillhouse.llm.corpus import broadcast_if_small, bucket_tiles, components, texts
 from tillhouse.llm.minhash import Banding
 from tillhouse.llm.overlaps import SparseRows, are_similar, as_fraction, products, roots
 from tillhouse.llm.shingles import (
@@ -170,8 +170,7 @@ def _suspects(rows: DataFrame, repeats: Repeats, stager: Stager) -> DataFrame:
     (n_bytes,) = rows.agg(F.sum(F.octet_length("text"))).first()
     keys_per_word = 2 / (repeats.anchor_slack + 2) + repeats.banding.bands / repeats.paragraph_words
     found = key_exchange.recurring(rows, keys_of, int((n_bytes or 0) / 6 * keys_per_word))
-    places = F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")
-    hits = stager(found.groupBy("doc_id").agg(places))
+    hits = stager(found.withColumn("places", F.array_distinct("places")))
     (n_items,) = hits.agg(F.sum(F.size("places") / 4 + 3)).first()
     return (
         rows.join(broadcast_if_small(hits, n_items or 0), "doc_id")
@@ -317,21 +316,16 @@ def _later_passages(suspects: DataFrame, repeats: Repeats) -> DataFrame:
         starts, owners = starts[fits], owners[fits]
         return over_windows(words.hashes, width)[starts], owners, starts - words.offsets[owners]
 
-    def stretches_of(starts: Column) -> Column:
-        def is_edge(step: int) -> Column:
-            return F.filter(starts, lambda at, n: ~F.get(starts, n + step).eqNullSafe(at + step))
+    def edges(step: int) -> Column:
+        """The windows that lack the neighbour ``step`` words away."""
+        return F.filter("places", lambda at, n: ~F.get("places", n + step).eqNullSafe(at + step))
 
-        return F.zip_with(
-            is_edge(-1),
-            is_edge(1),
-            lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")),
-        )
+    def stretch(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + width).alias("end"))
 
     (n_anchors,) = suspects.agg(F.sum(F.size("places"))).first()
     found = key_exchange.preceded(suspects, keys_of, (n_anchors or 0) * (slack + 1))
-    starts = F.sort_array(F.flatten(F.collect_list("places")))
-    cuts = found.groupBy("doc_id").agg(let(starts, stretches_of).alias("cuts"))
-    return cuts.select("doc_id", F.inline_outer("cuts"))
+    return found.select("doc_id", F.inline_outer(F.zip_with(edges(-1), edges(1), stretch)))
 
 
 def _cut_out(text: Column, cuts: Column) -> Column:
