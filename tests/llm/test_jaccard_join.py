@@ -35,20 +35,25 @@ def test_copies_chains_ties_and_awkward_texts(spark):
         *[prose(7, 30_000), edited(prose(7, 30_000), 1, 500)],
     ]
     random.Random(0).shuffle(texts)
-    assert rows(similar_documents(corpus(spark, enumerate(texts)))) == every_pair(texts)
+    found = similar_documents(corpus(spark, enumerate(texts)), count_links=True)
+    assert rows(found) == every_pair(texts)
 
 
-@pytest.mark.parametrize("threshold, width", [(Fraction(3, 4), 1), (Fraction(2, 5), 2)])
-def test_tiny_families_and_segments_lose_no_link(
-    spark, like_a_large_table, monkeypatch, threshold, width
+@pytest.mark.parametrize(
+    "threshold, width, count_links", [(Fraction(3, 4), 1, False), (Fraction(2, 5), 2, True)]
+)
+def test_tiny_families_and_crowded_lists_lose_no_link(
+    spark, like_a_large_table, monkeypatch, threshold, width, count_links
 ):
     monkeypatch.setattr(jaccard_join, "FAMILY_MEMBERS", 3)
-    monkeypatch.setattr(jaccard_join, "LIST_SEGMENT", 4)
+    monkeypatch.setattr(jaccard_join, "LIST_SEGMENT", 2)
+    monkeypatch.setattr("tillhouse.llm.tiles.CROWDED_SEGMENTS", 2)
+    monkeypatch.setattr("tillhouse.llm.corpus.EDGES_IN_MEMORY", 400)
     chance = random.Random(width)
     letters = "abcdefghijklmnop"[: 16 // width**2 + 1]
     texts = [" ".join(chance.choices(letters, k=chance.randrange(14))) for _ in range(250)]
-    found = similar_documents(corpus(spark, enumerate(texts)), float(threshold), width)
-    assert rows(found) == every_pair(texts, threshold, width)
+    found = similar_documents(corpus(spark, enumerate(texts)), float(threshold), width, count_links)
+    assert rows(found) == [row[: 3 + count_links] for row in every_pair(texts, threshold, width)]
 
 
 def test_probing_stops_at_the_first_entry_of_a_block_that_is_out_of_reach():
@@ -61,7 +66,7 @@ def test_probing_stops_at_the_first_entry_of_a_block_that_is_out_of_reach():
 def test_null_and_repeated_ids(spark):
     docs = corpus(spark, [(None, "a"), (1, "a"), (2, "a"), (2, "a"), (7, None), (7, None)])
     expected = [(None, 1, None, 0), (1, 1, 1, 2), *[(2, 1, 1, 2)] * 2, *[(7, 0, 7, 0)] * 2]
-    assert rows(similar_documents(docs)) == expected
+    assert rows(similar_documents(docs, count_links=True)) == expected
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):

@@ -98,7 +98,8 @@ def test_repeats_go_and_first_occurrences_and_short_phrases_stay(spark):
 
 
 def test_a_crowded_bucket_is_split_and_loses_no_link(spark, like_a_large_table, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "SEGMENT_PARAGRAPHS", 5)
+    monkeypatch.setattr(substring_dedup, "SEGMENT_PARAGRAPHS", 2)
+    monkeypatch.setattr("tillhouse.llm.tiles.CROWDED_SEGMENTS", 2)
     chain = prose(1, 200).split()
     lines = [edited(prose(2, 48), n, n % 3) for n in range(60)]
     lines += [" ".join(chain[start : start + 45]) for start in range(0, 150, 3)]

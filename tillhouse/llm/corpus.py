@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.overlaps import roots
 from tillhouse.operators.components import EDGES_IN_MEMORY, connected_components
 from tillhouse.storage.scratch import Stager
 
@@ -44,34 +47,22 @@ def among(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFra
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
-def bucket_tiles(members: DataFrame, segment_weight: int, stager: Stager) -> DataFrame:
-    """Cut each ``bucket`` with several rows into tiles, so that any two of them meet in one.
-
-    ``members`` has the columns ``bucket``, ``member`` and ``weight``. A bucket is dealt into
-    segments of about ``segment_weight``. A tile holds the sorted members of one segment in ``left``
-    and those of another in ``right``, which is empty where a segment meets itself.
-    """
-    segments = F.least(F.ceil(F.sum("weight") / segment_weight), F.count("*")).alias("segments")
-    sizes = members.groupBy("bucket").agg(segments, F.count("*").alias("rows"))
-    sizes = stager(sizes.where("rows > 1").drop("rows"))
-    dealt = members.join(sizes, "bucket").select(
-        "bucket",
-        "member",
-        F.pmod(F.xxhash64("member"), "segments").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("segments") - 1)).alias("other"),
-    )
-    on_left = F.col("own") <= F.col("other")
-    tiles = dealt.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.sort_array(F.collect_list(F.when(on_left, F.col("member")))).alias("left"),
-        F.sort_array(F.collect_list(F.when(~on_left, F.col("member")))).alias("right"),
-    )
-    return tiles.select("left", "right").where(F.size("left") > 0)
-
-
 def components(edges: DataFrame, stager: Stager) -> DataFrame:
-    """A ``label`` per ``node`` of the stored ``edges``: one node of its connected component.
+    """For each ``node`` of the stored ``edges``, the smallest of its component as its ``label``.
 
-    Tasks are filled with as many edges as they may hold, which saves steps of contraction.
+    Edges that fit in one task need no contraction. More are contracted in tasks that are as full
+    as they may be.
     """
-    tasks = max(1, math.ceil(edges.count() / EDGES_IN_MEMORY))
-    return connected_components(edges.coalesce(tasks), stager)
+
+    def label_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.concatenate([np.zeros((0, 2), np.int64), *map(np.asarray, batches)])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        labels = nodes[roots(len(nodes), *numbers.reshape(-1, 2).T)]
+        yield pa.record_batch({"node": nodes, "label": labels})
+
+    tasks = math.ceil(edges.count() / EDGES_IN_MEMORY)
+    if tasks <= 1:
+        return stager(edges.coalesce(1).mapInArrow(label_at_once, "node bigint, label bigint"))
+    found = connected_components(edges.coalesce(tasks), stager, EDGES_IN_MEMORY)
+    smallest = stager(found.groupBy("label").agg(F.min("node").alias("smallest")))
+    return stager(found.join(smallest, "label").select("node", F.col("smallest").alias("label")))

@@ -8,21 +8,24 @@
 
 :mod:`tillhouse.llm.set_families` has the last two steps. Pairs of documents are never emitted: two
 families give one row per linked member, which is enough for components and for counts of links.
+Within a very large group of near copies, families that are connected already are not compared; see
+:mod:`tillhouse.llm.tiles`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import key_exchange, set_families
+from tillhouse.llm import key_exchange, set_families, tiles
 from tillhouse.llm.batches import arrays_of, list_column, slices
-from tillhouse.llm.corpus import among, bucket_tiles, components, texts
+from tillhouse.llm.corpus import among, components, texts
 from tillhouse.llm.overlaps import SparseRows, as_fraction
 from tillhouse.llm.set_families import Family
 from tillhouse.llm.shingles import fingerprints, shingle_sets
@@ -34,7 +37,7 @@ SHINGLE_WORDS = 5
 # These three bound what a task holds at once. They never change a result.
 FAMILY_SHINGLES = 1 << 17
 FAMILY_MEMBERS = 512
-LIST_SEGMENT = 512
+LIST_SEGMENT = 16
 
 _BLOCKS_PER_DOUBLING = 8
 _FAMILY = ", ".join(f"{name} array<bigint>" for name in Family._fields)
@@ -42,13 +45,17 @@ _PREFIXES = "prefix array<bigint>, smallest array<bigint>, reach array<bigint>"
 
 
 def similar_documents(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     A document's set is its distinct shingles, or its whole text as one if that has fewer words. Two
     documents are linked if the Jaccard similarity of their sets is at least ``threshold``, ties
-    included. ``component_id`` is the smallest id that links lead to.
+    included. ``component_id`` is the smallest id that links lead to. ``count_links`` adds each
+    document's ``n_links``, for which all families within a group of near copies must be compared.
 
     Null and blank texts have empty sets and no links. Texts of any length are compared whole. Rows
     without an id take no part, and have a null component. A repeated row is a copy like any other,
@@ -60,24 +67,35 @@ def similar_documents(
         profiles = stager(_profiles(rows, least, shingle_words))
         classes = stager(_classes(rows, profiles, least, shingle_words))
         sets = stager(_sets(rows, classes.where("may_link"), shingle_words))
-        families = stager(_families(stager(_ordered(sets, least, stager)), least, stager))
-        links = stager(_links(families, _family_pairs(families, stager), least))
-        outcomes = stager(_outcomes(classes, links, stager))
+        ordered = stager(_ordered(sets, least, stager))
+        families = stager(_families(ordered, least, stager))
+        meetings, crowded = tiles.first_tiles(_index(families), LIST_SEGMENT, stager, count_links)
+        links = stager(_links(families, meetings, least))
+        labels = components(links.select("node", "root"), stager)
+        if not crowded.isEmpty():
+            labels = _with_remaining_links(ordered, labels, crowded, least, stager)
+
+        counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+        outcomes = (
+            classes.withColumnRenamed("doc_id", "node")
+            .join(labels, "node", "left")
+            .join(counts, "node", "left")
+        )
         has_id = F.col("doc_id").isNotNull()
-        return stage(
-            profiles.join(outcomes, "fingerprint", "left").select(
-                "doc_id",
-                "n_shingles",
-                F.when(has_id, F.coalesce("component_id", "doc_id")).alias("component_id"),
-                F.coalesce(F.when(has_id, F.col("n_links")), F.lit(0)).alias("n_links"),
-            )
+        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        result = profiles.join(outcomes, "fingerprint", "left").select(
+            "doc_id",
+            "n_shingles",
+            F.when(has_id, F.coalesce("label", "node", "doc_id")).alias("component_id"),
+            F.coalesce(F.when(has_id, n_links), F.lit(0)).alias("n_links"),
         )
+        return stage(result if count_links else result.drop("n_links"))
 
 
 def drop_near_copies(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Of each component of :func:`similar_documents` the smallest id, with all its columns."""
+    """Of each component of :func:`similar_documents` the rows with the smallest id, whole."""
     later = similar_documents(docs, threshold, shingle_words).where("component_id < doc_id")
     return among(docs, later, "left_anti")
 
@@ -194,38 +212,34 @@ def _families(ordered: DataFrame, least: Fraction, stager: Stager) -> DataFrame:
     )
 
 
-def _family_pairs(families: DataFrame, stager: Stager) -> DataFrame:
+def _index(families: DataFrame, *carried: str) -> DataFrame:
+    """The index lists, one bucket per shingle."""
+    block = F.floor(F.log2("smallest") * _BLOCKS_PER_DOUBLING).alias("block")
+    entry = F.struct(block, (-F.col("reach")).alias("minus_reach"), "smallest", "family")
+    prefixes = F.inline(F.arrays_zip("prefix", "smallest", "reach"))
+    entries = families.select("family", *carried, prefixes).withColumn("member", entry)
+    return entries.selectExpr("prefix AS bucket", "family AS id", "1 AS weight", "member", *carried)
+
+
+def _family_pairs(meetings: DataFrame) -> DataFrame:
     """The families ``first`` and ``second`` between which there may be links, each pair once."""
 
     def entries(lists: pa.Array) -> Iterator[list[set_families.Entry]]:
-        return (list(zip(*(f.to_numpy().tolist() for f in row.values.flatten()))) for row in lists)
+        every = zip(*(field.to_numpy().tolist() for field in lists.flatten().flatten()))
+        return (list(islice(every, size)) for size in lists.value_lengths().to_pylist())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = set()
             for left, right in zip(entries(batch["left"]), entries(batch["right"])):
                 pairs.update(set_families.probe(left, right or left))
-                if len(pairs) > LIST_SEGMENT**2:
-                    yield _pair_batch(pairs)
-                    pairs = set()
-            yield _pair_batch(pairs)
+            first, second = np.array(list(pairs), np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"first": first, "second": second})
 
-    block = F.floor(F.log2("smallest") * _BLOCKS_PER_DOUBLING).alias("block")
-    entry = F.struct(block, (-F.col("reach")).alias("minus_reach"), "smallest", "family")
-    index = families.select("family", F.inline(F.arrays_zip("prefix", "smallest", "reach"))).select(
-        F.col("prefix").alias("bucket"), entry.alias("member"), F.lit(1).alias("weight")
-    )
-    tiles = bucket_tiles(index, LIST_SEGMENT, stager)
-    between = tiles.mapInArrow(probe, "first bigint, second bigint")
-    return between.distinct().union(families.where("size(nodes) > 1").select("family", "family"))
+    return meetings.mapInArrow(probe, "first bigint, second bigint").distinct()
 
 
-def _pair_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
-    first, second = np.array(list(pairs), np.int64).reshape(-1, 2).T
-    return pa.record_batch({"first": first, "second": second})
-
-
-def _links(families: DataFrame, pairs: DataFrame, least: Fraction) -> DataFrame:
+def _links(families: DataFrame, meetings: DataFrame, least: Fraction) -> DataFrame:
     """Edges from ``node`` to ``root`` that span the components, with counts of ``links``."""
 
     def unpacked(column: pa.Array) -> Iterator[Family]:
@@ -233,11 +247,13 @@ def _links(families: DataFrame, pairs: DataFrame, least: Fraction) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(unpacked(batch["left"]), unpacked(batch["right"]), batch["same"].to_pylist())
+            sides = zip(*map(unpacked, batch.columns[:2]), batch["same"].to_pylist())
             found = [set_families.links(a, a if same else b, least) for a, b, same in sides]
             yield pa.record_batch(list(np.concatenate(found).T), ["node", "root", "links"])
 
     packed = families.select("family", F.struct(*Family._fields))
+    with_themselves = families.where("size(nodes) > 1").select("family", "family")
+    pairs = _family_pairs(meetings).union(with_themselves)
     return (
         pairs.join(packed.toDF("first", "left"), "first")
         .join(packed.toDF("second", "right"), "second")
@@ -248,13 +264,17 @@ def _links(families: DataFrame, pairs: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
-def _outcomes(classes: DataFrame, links: DataFrame, stager: Stager) -> DataFrame:
-    labels = components(links.select("node", "root"), stager)
-    smallest = stager(labels.groupBy("label").agg(F.min("node").alias("smallest")))
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = labels.join(smallest, "label").join(counts, "node").withColumnRenamed("node", "doc_id")
-    return classes.join(stager(linked), "doc_id", "left").selectExpr(
-        "fingerprint",
-        "coalesce(smallest, doc_id) AS component_id",
-        "coalesce(links, 0) + copies - 1 AS n_links",
+def _with_remaining_links(
+    ordered: DataFrame, labels: DataFrame, crowded: DataFrame, least: Fraction, stager: Stager
+) -> DataFrame:
+    """The final labels. Large components get families of their own, which need not meet again."""
+    large = stager(labels.groupBy("label").count().where(F.col("count") >= FAMILY_MEMBERS))
+    known = stager(labels.join(large, "label").selectExpr("node AS doc_id", "label"))
+    apart = ordered.join(known, "doc_id", "left").withColumn(
+        "signature", F.xxhash64("signature", "label")
     )
+    families = stager(_families(apart, least, stager))
+    labelled = families.withColumn("doc_id", F.col("nodes")[0]).join(known, "doc_id", "left")
+    index = stager(_index(labelled, "label").join(crowded, "bucket"))
+    links = stager(_links(families, tiles.remaining_tiles(index, LIST_SEGMENT, stager), least))
+    return components(labels.union(links.select("node", "root")), stager)

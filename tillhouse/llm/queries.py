@@ -114,10 +114,10 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies, and how many documents it is linked to."""
+    """Each document's group of exact and near copies, named by its smallest id."""
     return jaccard_join.similar_documents(documents(spark, data_dir))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in each document, and their families."""
-    return licenses.scan(documents(spark, data_dir))
+    return licenses.scan(read_table(spark, data_dir, "documents"))

@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import columns
-from tillhouse.llm import key_exchange
+from tillhouse.functions.columns import columns, quoted
+from tillhouse.llm import key_exchange, tiles
 from tillhouse.llm.batches import (
     SLICE_BYTES,
     flat_bytes,
@@ -32,7 +32,7 @@ from tillhouse.llm.batches import (
     slices,
     stretches,
 )
-from tillhouse.llm.corpus import broadcast_if_small, bucket_tiles, components, texts
+from tillhouse.llm.corpus import broadcast_if_small, components, texts
 from tillhouse.llm.minhash import Banding
 from tillhouse.llm.overlaps import SparseRows, are_similar, as_fraction, products, roots
 from tillhouse.llm.shingles import (
@@ -43,13 +43,14 @@ from tillhouse.llm.shingles import (
     word_bounds,
     words_of,
 )
+from tillhouse.operators.shaping import with_costly_column
 from tillhouse.storage.scratch import Stager, stage, temporary_stages
 
 # A segment of a bucket has about this many paragraphs, or fewer long ones. No result depends on it.
 SEGMENT_PARAGRAPHS = 256
 _WORDS_PER_WEIGHT = 500
 
-_PARAGRAPHS = "doc_id bigint, start int, end int, fingerprint binary, bands array<bigint>, text string"
+_PARAGRAPHS = "doc_id long, start int, end int, fingerprint binary, bands array<long>, text string"
 _RESULT = "text string, spans array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -113,13 +114,11 @@ def remove_repeats(
     rows = docs.select(F.struct(*columns(docs.columns)).alias("row")).withColumns(
         {"doc_id": F.col("row.doc_id").cast("bigint"), "digest": F.xxhash64(text)}
     )
-    result = _cut_out(text, F.col("cuts"))
-    row = F.col("row").withField("text", result["text"])
-    return (
-        rows.join(broadcast_if_small(cuts, n_items or 0), ["doc_id", "digest"], "left")
-        .select((row.withField(spans, result["spans"]) if spans else row).alias("row"))
-        .select("row.*")
-    )
+    rows = rows.join(broadcast_if_small(cuts, n_items or 0), ["doc_id", "digest"], "left")
+    rows = with_costly_column(rows, "result", _cut_out(text, F.col("cuts")))
+    row = F.col("row").withField("text", F.col("result.text"))
+    row = row.withField(quoted(spans), F.col("result.spans")) if spans else row
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def without_words(text: str, cuts: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
@@ -243,9 +242,21 @@ def _later_paragraphs(paragraphs: DataFrame, repeats: Repeats, stager: Stager) -
     """The paragraphs that are not the first of their component. Equal sets are one node."""
     first = F.min(F.struct("doc_id", "start", "end", "node", "bands")).alias("first")
     distinct = stager(paragraphs.groupBy("fingerprint").agg(first).select("first.*"))
-    edges = stager(_similar_paragraphs(distinct, paragraphs.select("node", "text"), repeats, stager))
+    members = distinct.select(
+        F.explode("bands").alias("bucket"),
+        F.col("node").alias("id"),
+        F.ceil((F.col("end") - F.col("start")) / _WORDS_PER_WEIGHT).alias("weight"),
+        F.col("node").alias("member"),
+    )
+    meetings, crowded = tiles.first_tiles(members, SEGMENT_PARAGRAPHS, stager)
+    labels = components(_similar_paragraphs(meetings, paragraphs, repeats, stager), stager)
+    if not crowded.isEmpty():
+        rest = stager(members.join(crowded, "bucket").join(labels.toDF("id", "label"), "id", "left"))
+        meetings = tiles.remaining_tiles(rest, SEGMENT_PARAGRAPHS, stager)
+        edges = _similar_paragraphs(meetings, paragraphs, repeats, stager)
+        labels = components(labels.union(edges), stager)
     keepers = (
-        distinct.join(components(edges, stager), "node", "left")
+        distinct.join(labels, "node", "left")
         .groupBy(F.coalesce("label", "node"))
         .agg(F.min_by("node", F.struct("doc_id", "start")).alias("node"))
     )
@@ -253,9 +264,9 @@ def _later_paragraphs(paragraphs: DataFrame, repeats: Repeats, stager: Stager) -
 
 
 def _similar_paragraphs(
-    distinct: DataFrame, paragraphs: DataFrame, repeats: Repeats, stager: Stager
+    meetings: DataFrame, paragraphs: DataFrame, repeats: Repeats, stager: Stager
 ) -> DataFrame:
-    """Edges that connect all colliding paragraphs whose exact similarity is high enough."""
+    """Stored edges that connect the paragraphs of each tile whose exact similarity is high enough."""
     least = as_fraction(repeats.threshold)
 
     def connected(nodes: np.ndarray, sets: list[np.ndarray], n_left: int) -> np.ndarray:
@@ -280,20 +291,14 @@ def _similar_paragraphs(
                     edges.append(connected(own, list(islice(sets, len(own))), n_left[tile]))
                 yield pa.record_batch(list(np.concatenate(edges).T), ["node", "root"])
 
-    buckets = distinct.select(
-        F.explode("bands").alias("bucket"),
-        F.col("node").alias("member"),
-        F.ceil((F.col("end") - F.col("start")) / _WORDS_PER_WEIGHT).alias("weight"),
-    )
     # Near copies collide in most bands, and equal tiles need to be verified only once.
-    tiles = bucket_tiles(buckets, SEGMENT_PARAGRAPHS, stager).distinct()
-    places = stager(tiles.withColumn("tile", F.monotonically_increasing_id())).select(
+    places = stager(meetings.distinct().withColumn("tile", F.monotonically_increasing_id())).select(
         "tile",
         F.size("left").alias("n_left"),
         F.posexplode(F.concat("left", "right")).alias("place", "node"),
     )
-    return (
-        places.join(paragraphs, "node")
+    return stager(
+        places.join(paragraphs.select("node", "text"), "node")
         .groupBy("tile", "n_left")
         .agg(F.sort_array(F.collect_list(F.struct("place", "node", "text"))).alias("members"))
         .select("n_left", "members.node", "members.text")
