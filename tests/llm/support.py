@@ -27,7 +27,7 @@ AWKWARD_TEXTS = [
     "It's 3.14, isn't it?!  We'll   see...\n\n  Yes:no;maybe \n",
     "naïve café ́ İstanbul ΟΔΟΣ. 東京 タワー 👩‍👩‍👧   x  y　\nz\u0085   !",
     "a <|endoftext|> b<|endoftext|>,c <|startoftext|>",
-    "nul\x00byte \x1c\x1d \x7f",
+    "nul\x00byte \x1c\x1d \x7f \u0c5c's",
     "a" * 3000,
     " " * 700 + "=" * 500 + "0" * 333,
     "word, " * 6000,

@@ -12,8 +12,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from tillhouse.llm.batches import binaries, flat_bytes, slices
 from tillhouse.llm.corpus import texts
@@ -38,10 +38,12 @@ def encode(
     vocabulary = Vocabulary(docs.sparkSession, ranks)
 
     def compile_encoder(content: bytes) -> CachedEncoder:
-        transducer, matches = MergeTransducer(parse_ranks(content)), regex.compile(pattern).finditer
+        transducer = MergeTransducer(parse_ranks(content))
+        # This regex engine knows the same letters as tiktoken's. Python's know newer or fewer.
+        matches = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
 
         def ids(piece: str) -> list[int]:
-            return [id_ for match in matches(piece) for id_ in transducer.encode(match[0].encode())]
+            return [id_ for match, _ in matches(piece) for id_ in transducer.encode(match.encode())]
 
         at_splits = pattern == BYTE_PATTERN
         return CachedEncoder(lambda pieces: end_to_end(list(map(ids, pieces))), at_splits)
