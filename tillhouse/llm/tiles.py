@@ -19,7 +19,9 @@ from tillhouse.storage.scratch import Stager
 # A bucket with more segments than this is crowded. No result depends on the number.
 CROWDED_SEGMENTS = 32
 
+_FINER_WHEN_CROWDED = 8
 _PLACES = 1 << 30
+_PLACE = f"pmod(xxhash64(id), {_PLACES})"
 
 
 def first_tiles(
@@ -29,13 +31,20 @@ def first_tiles(
 
     With ``complete``, no bucket counts as crowded.
     """
-    segments = _segments(F.sum("weight"), F.count("*"), segment_weight)
-    hubs = segments if complete else F.when(segments <= CROWDED_SEGMENTS, segments).otherwise(1)
+    weight, rows = F.sum("weight"), F.count("*")
+    usual = _segments(weight, rows, segment_weight)
+    is_crowded = F.lit(not complete) & (usual > CROWDED_SEGMENTS)
+    fine = _segments(weight * _FINER_WHEN_CROWDED, rows, segment_weight)
     sizes = members.groupBy("bucket").agg(
-        segments.alias("segments"), hubs.alias("hubs"), F.count("*").alias("rows")
+        F.when(is_crowded, fine).otherwise(usual).alias("segments"),
+        F.when(is_crowded, 1).otherwise(usual).alias("hubs"),
+        F.min(F.expr(_PLACE)).alias("lowest"),
+        rows.alias("rows"),
     )
     sizes = stager(sizes.where("rows > 1").drop("rows"))
-    return _tiles(members, sizes, _dealt("segments")), sizes.where("hubs < segments").select("bucket")
+    # However fine the segments are, the hub must not be empty.
+    own = F.when(F.expr(_PLACE) == F.col("lowest"), 0).otherwise(_dealt("segments"))
+    return _tiles(members, sizes, own), sizes.where("hubs < segments").select("bucket")
 
 
 def remaining_tiles(members: DataFrame, segment_weight: int, stager: Stager) -> DataFrame:
@@ -61,8 +70,8 @@ def _segments(weight: Column, rows: Column, segment_weight: int) -> Column:
 
 
 def _dealt(segments: str) -> Column:
-    """Ids keep their neighbours in buckets of any size, so that similar buckets give equal pairs."""
-    return F.expr(f"pmod(xxhash64(id), {_PLACES}) * ({segments}) DIV {_PLACES}")
+    """Ids keep their neighbours in buckets of any size, so similar buckets give equal pairs."""
+    return F.expr(f"{_PLACE} * ({segments}) DIV {_PLACES}")
 
 
 def _tiles(members: DataFrame, sizes: DataFrame, own_segment: Column) -> DataFrame:
