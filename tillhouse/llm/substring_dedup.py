@@ -32,7 +32,7 @@ from tillhouse.llm.batches import (
     slices,
     stretches,
 )
-from tillhouse.llm.corpus import broadcast_if_small, components, texts
+from tillhouse.llm.corpus import among, broadcast_if_small, components, texts
 from tillhouse.llm.minhash import Banding
 from tillhouse.llm.overlaps import SparseRows, are_similar, as_fraction, products, roots
 from tillhouse.llm.shingles import (
@@ -170,9 +170,9 @@ def _suspects(rows: DataFrame, repeats: Repeats, stager: Stager) -> DataFrame:
     keys_per_word = 2 / (repeats.anchor_slack + 2) + repeats.banding.bands / repeats.paragraph_words
     found = key_exchange.recurring(rows, keys_of, int((n_bytes or 0) / 6 * keys_per_word))
     hits = stager(found.withColumn("places", F.array_distinct("places")))
-    (n_items,) = hits.agg(F.sum(F.size("places") / 4 + 3)).first()
     return (
-        rows.join(broadcast_if_small(hits, n_items or 0), "doc_id")
+        among(rows, hits)
+        .join(hits, "doc_id")
         .groupBy("doc_id")
         .agg(F.min("text").alias("text"), F.first("places").alias("places"))
         .withColumn("digest", F.xxhash64("text"))
