@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests import plain_csv
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_tuples, data_folder, duckdb_over, rows
 from tillhouse.operators.casting import convert_types, split_unfit
 from tillhouse.queries import api_sql, files_sql, loads, runs, streams
@@ -15,8 +16,8 @@ TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]((0\d|1[0-7]):[0-5]
 SALE = ", ".join(plain_csv.SALE)
 
 
-def selected(statement):
-    return duckdb_over(data_folder("sf0.01")).sql(statement).fetchall()
+def selected(statement, data_dir=None):
+    return duckdb_over(data_dir or data_folder("sf0.01")).sql(statement).fetchall()
 
 
 def in_utc(text):
@@ -97,10 +98,13 @@ def test_the_run_over_all_sales_channels(spark, store_sales):
     assert_same_tuples(rows(runs.sales_channels_run(spark, data_folder("sf0.01"))), expected)
 
 
-def test_the_load_under_two_unique_keys(spark):
+@pytest.mark.parametrize("odd", [False, True], ids=["usual", "odd"])
+def test_the_load_under_two_unique_keys(spark, tmp_path, odd):
+    data_dir = write_odd_tables(tmp_path) if odd else data_folder("sf0.01")
     complete = selected(
         """FROM (SELECT DISTINCT * EXCLUDE (referral_code) FROM user_feed)
-           WHERE COLUMNS(*) IS NOT NULL AND age BETWEEN 18 AND 100"""
+           WHERE COLUMNS(*) IS NOT NULL AND age BETWEEN 18 AND 100""",
+        data_dir,
     )
     typed = ((*user[:6], *map(plain_csv.day, user[6:8]), *user[8:]) for user in complete)
     candidates = sorted(user for user in typed if None not in user)
@@ -112,4 +116,4 @@ def test_the_load_under_two_unique_keys(spark):
             ids.add(user[0])
             emails.add(user[2])
             expected.append((*user, "loaded"))
-    assert_same_tuples(rows(loads.users_unique_email_load(spark, data_folder("sf0.01"))), expected)
+    assert_same_tuples(rows(loads.users_unique_email_load(spark, data_dir)), expected)

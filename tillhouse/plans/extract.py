@@ -5,7 +5,8 @@
 - ``file_paths``: files, folders or patterns, with the ``options`` ``sep`` and ``encoding``.
 - ``file_table``: a Parquet table of fetched files, one row each.
 - ``block_table``: a Parquet table that holds large files in numbered blocks.
-- ``parsed_rows``: a Parquet table of rows that were parsed from CSV files earlier.
+- ``parsed_rows``: a Parquet table of rows that were parsed from CSV files earlier, or just the
+  given ``columns`` of it.
 
 Every file is checked whole, and unreadable ones are reported. A ``schema`` picks columns by their
 snake-case names, or with ``"exact_headers": true`` by their own. Without one, types are inferred;
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
-from tillhouse.functions.columns import base_name
+from tillhouse.functions.columns import base_name, columns
 from tillhouse.functions.times import wall_clock
 from tillhouse.operators.shaping import flatten_structs
 from tillhouse.session import as_schema, local_frame
@@ -70,7 +71,8 @@ def extract(spark: SparkSession, spec: Spec, run_time: datetime, stager: Stager)
 
 def _from_csv(spark: SparkSession, spec: Spec, stager: Stager) -> Extract:
     if "parsed_rows" in spec:
-        return Extract(spark.read.parquet(spec["parsed_rows"]))
+        rows = spark.read.parquet(spec["parsed_rows"])
+        return Extract(rows.select(*columns(spec["columns"])) if "columns" in spec else rows)
     if source := spec.get("file_table"):
         csv = csv_drops.open_drops(
             landing.files_of_format(spark.read.parquet(source), "csv"), stager

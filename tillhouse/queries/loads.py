@@ -40,11 +40,11 @@ def users_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_unique_email_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the users so that neither an id nor an email repeats, the latest versions first.
 
-    Returns every row that was fit to load, with its ``outcome``: ``loaded``, or the key that kept
-    it out.
+    Only the table's own columns are read. Returns every distinct row that was fit to load, with its
+    ``outcome``: ``loaded``, or the key that kept it out.
     """
     warehouse, rules = Warehouse.sandbox(spark), TABLES[USERS]
-    spec = standard_jobs.users_job(feed_source(data_dir, USERS))
+    spec = standard_jobs.users_job(feed_source(data_dir, USERS) | {"columns": rules.names})
     loaded = _run(warehouse, "users_etl", spec | {"constraints": {"unique": [["email"]]}})
     rejects = warehouse.read(rejects_of(USERS)).select(
         F.from_json(constraints.RECORD, rules.schema).alias("user"),
@@ -94,7 +94,7 @@ def store_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the sales history from the large CSV exports, with all times of sale in UTC.
 
-    Repeats are judged on the text as written. Refunds are left out, and keys are not checked.
+    Repeats are found in the text as written. Refunds are left out, and keys are not checked.
     """
     types = {field.name: field.data_type for field in TABLES[SALES].fields[: -len(LINEAGE)]}
     types["sold_at"] = {"type": "datetime", "format": ISO_TIME}
