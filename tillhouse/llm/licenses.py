@@ -67,7 +67,7 @@ def scan(
 
 def classify(paragraph: Column, model: LicenseModel) -> Column:
     """A struct of the paragraph's likeliest ``label`` and its calibrated ``probability``."""
-    return let(_words(paragraph), lambda words: _prediction(F.concat(words, _pairs(words)), model))
+    return let(_words(paragraph), lambda words: _prediction(_possible_features(words, model), model))
 
 
 def _finding(
@@ -79,27 +79,37 @@ def _finding(
     }
     phrases = _constant(pairs_by_label, "map<string, array<array<string>>>")
 
-    def confirm(pairs: Column, predicted: Column) -> Column:
-        def is_close(phrase: Column) -> Column:
-            held = F.size(F.filter(phrase, lambda pair: F.array_contains(pairs, pair)))
-            return (held > 0) & (held >= least_match * F.size(phrase))
-
+    def confirm(predicted: Column) -> Column:
         label, probability = predicted["label"], predicted["probability"]
-        is_sure = probability >= model.least_probability
-        family = (
-            F.when(label == PROSE, None)
-            .when(is_sure & F.exists(phrases[label], is_close), label)
-            .when(F.exists(phrases[UNKNOWN], is_close), UNKNOWN)
-        )
+
+        def family_by(pairs: Column) -> Column:
+            def is_close(phrase: Column) -> Column:
+                held = F.size(F.filter(phrase, lambda pair: F.array_contains(pairs, pair)))
+                return (held > 0) & (held >= least_match * F.size(phrase))
+
+            is_sure = probability >= model.least_probability
+            confirmed = F.when(is_sure & F.exists(phrases[label], is_close), label)
+            return confirmed.when(F.exists(phrases[UNKNOWN], is_close), UNKNOWN)
+
+        family = F.when(label != PROSE, let(_pairs(words), family_by))
         return F.struct(family.alias("family"), probability.alias("probability"))
 
-    def examine(pairs: Column) -> Column:
-        predicted = _prediction(F.concat(words, pairs), model)
-        return let(predicted, functools.partial(confirm, pairs))
+    def examine(grams: Column) -> Column:
+        return F.when(F.size(grams) > 0, let(_prediction(grams, model), confirm))
 
-    # Every feature holds one of these words, so a paragraph without any has nothing to score.
+    return let(_possible_features(words, model), examine)
+
+
+def _possible_features(words: Column, model: LicenseModel) -> Column:
+    """The words that features are made of, and the pairs around them. Nothing else has a weight."""
     telling = sorted({word for gram in model.weights for word in gram.split()} - FUNCTION_WORDS)
-    return F.when(F.exists(words, lambda word: word.isin(telling)), let(_pairs(words), examine))
+
+    def around(word: Column, at: Column) -> Column:
+        before, after = F.get(words, at - 1), F.get(words, at + 1)
+        grams = F.array(word, F.concat_ws(" ", before, word), F.concat_ws(" ", word, after))
+        return F.when(word.isin(telling), grams)
+
+    return F.flatten(F.filter(F.transform(words, around), lambda grams: grams.isNotNull()))
 
 
 def _prediction(grams: Column, model: LicenseModel) -> Column:
