@@ -56,7 +56,9 @@ def test_a_vocabulary_must_cover_every_byte():
 
 
 @settings(max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)))
+@given(
+    st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes))
+)
 def test_streamed_bytes_decode_as_they_do_at_once(blocks):
     stream = Utf8Stream()
     text = "".join(map(stream.feed, blocks)) + stream.close()

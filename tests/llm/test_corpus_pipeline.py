@@ -23,8 +23,8 @@ def test_each_stage_takes_effect_in_the_packed_ids(spark, frame, tmp_path):
     docs = frame(DOCUMENTS, *((n, text, None, "web", len(text or "")) for n, text in texts.items()))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    ids = {}
-    for doc_id, _, piece in rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids"):
+    ids, packed = {}, corpus_pipeline.run(spark, str(tmp_path))
+    for doc_id, _, piece in rows(packed, "doc_id", "piece", "ids"):
         ids.setdefault(doc_id, []).extend(unpacked(piece))
     decode = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER)).decode
     assert list(ids) == [1, 4] and decode(ids[1][:-1]) == texts[1]

@@ -50,7 +50,9 @@ def test_a_prediction_needs_its_template(spark):
 
 def test_every_notice_of_a_long_document_is_listed(spark):
     lines = ["Licensed under the Zork License.", *[prose(1, 50)] * 2000, "All rights reserved."]
-    ((_, license_, families, notices),) = rows(licenses.scan(corpus(spark, [(1, "\n".join(lines))])))
+    ((_, license_, families, notices),) = rows(
+        licenses.scan(corpus(spark, [(1, "\n".join(lines))]))
+    )
     assert (license_, families) == ("proprietary", ["proprietary", "unknown"])
     assert [(one.paragraph, one.text) for one in notices] == [(0, lines[0]), (2001, lines[-1])]
 

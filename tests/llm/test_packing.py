@@ -46,7 +46,9 @@ def as_lists(patterns):
 
 def test_singles_pairs_and_triples_close_gaps_exactly():
     assert as_lists(plan_sequences({7: 2, 3: 2}, 10)) == [([7, 3], 2)]
-    assert as_lists(plan_sequences({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == [([5, 3, 2], 1), ([4, 4, 2], 1)]
+    assert as_lists(plan_sequences({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == [
+        ([5, 3, 2], 1), ([4, 4, 2], 1)
+    ]
     assert as_lists(plan_sequences({11: 1, 8: 1, 3: 3}, 20)) == [([11, 3, 3, 3], 1), ([8], 1)]
 
 

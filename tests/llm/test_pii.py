@@ -78,7 +78,11 @@ def test_spellings_of_one_value_stay_linked():
 
 @pytest.mark.parametrize(
     "label, secret",
-    [('token = "', "0123456789abcdef0123"), ("API_KEY: ", "Zx9_qwertyUIOP-123"), ("ghp_", "aB3" * 9)],
+    [
+        ('token = "', "0123456789abcdef0123"),
+        ("API_KEY: ", "Zx9_qwertyUIOP-123"),
+        ("ghp_", "aB3" * 9),
+    ],
 )
 def test_a_secret_is_replaced_and_its_label_stays(label, secret):
     text = replaced(label + secret)
@@ -89,7 +93,8 @@ def test_a_secret_is_replaced_and_its_label_stays(label, secret):
 def test_numbers_that_fail_validation_stay():
     text = (
         "4111111111111112, DE00370400440532013000, 666-12-3456, 300.1.2.3, 1.2.3.4.5, 2023-02-30, "
-        "version 2.0.1 of 1999 costs $1,234.50; the key: short; ask-me @home"
+        "version 2.0.1 of 1999 costs $1,234.50; the key: short; ask-me @home; "
+        "monkey: Cercopithecoidea"
     )
     assert pii.rewrite(text, Cipher(KEY)) == (text, [])
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import awkward_rows, corpus, given_texts, plain_words, prose
 from tests.support import assert_same_tuples, data_folder, rows, values
 from tillhouse.llm import queries
-from tillhouse.llm.quality_rules import Rule, judge, keep_good
+from tillhouse.llm.quality_rules import Rule, assess, keep_good
 from tillhouse.sources.tables import read_table
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -30,15 +30,15 @@ def plain_counts(doc_id, text):
 
 @given(st.lists(st.text("ab#😀 \n\r\x0b ", max_size=40), min_size=40, max_size=60))
 def test_counts_match_plain_python(spark, texts):
-    found = rows(judge(corpus(spark, enumerate(texts))), *COUNTS)
+    found = rows(assess(corpus(spark, enumerate(texts))), *COUNTS)
     assert found == [plain_counts(*row) for row in enumerate(texts)]
 
 
-def test_awkward_rows_are_all_judged_and_none_is_kept(spark):
-    judged = judge(corpus(spark, awkward_rows()))
-    assert_same_tuples(rows(judged, *COUNTS), [plain_counts(*row) for row in awkward_rows()])
-    assert not any(values(judged, "kept"))
-    assert rows(judge(corpus(spark, []))) == []
+def test_awkward_rows_are_all_assessed_and_none_is_kept(spark):
+    assessed = assess(corpus(spark, awkward_rows()))
+    assert_same_tuples(rows(assessed, *COUNTS), [plain_counts(*row) for row in awkward_rows()])
+    assert not any(values(assessed, "kept"))
+    assert rows(assess(corpus(spark, []))) == []
 
 
 def test_each_rule_catches_its_own_kind_of_junk(frame):
@@ -56,7 +56,7 @@ def test_each_rule_catches_its_own_kind_of_junk(frame):
         "ellipsis_lines": "\n".join(f"{line}... " for line in WORDS),
     }
     docs = frame("doc_id string, text string, lang string", *((*c, "en") for c in cases.items()))
-    assert dict(rows(judge(docs), "doc_id", "failed_rules")) == {n: n.split() for n in cases}
+    assert dict(rows(assess(docs), "doc_id", "failed_rules")) == {n: n.split() for n in cases}
 
 
 def test_stop_words_are_asked_for_only_in_known_languages(frame):
@@ -71,7 +71,7 @@ def test_a_ratio_at_its_threshold_passes_and_all_columns_stay(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [1]
 
 
-@pytest.mark.parametrize("operator", [judge, keep_good])
+@pytest.mark.parametrize("operator", [assess, keep_good])
 def test_the_plan_splits_each_text_once_with_no_python_or_shuffle(spark, operator):
     result = operator(read_table(spark, data_folder("sf0.001"), "documents"))
     plan = result._jdf.queryExecution().executedPlan().toString()
@@ -80,11 +80,11 @@ def test_the_plan_splits_each_text_once_with_no_python_or_shuffle(spark, operato
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_the_corpus_is_counted_exactly_and_judged_as_it_is_labelled(spark):
-    judged = queries.quality_verdicts(spark, data_folder("sf0.01"))
+def test_the_corpus_is_counted_exactly_and_assessed_as_it_is_labelled(spark):
+    assessed = queries.quality_verdicts(spark, data_folder("sf0.01"))
     expected = [plain_counts(*row) for row in sorted(given_texts().items())]
     expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected]
-    assert rows(judged, *COUNTS, "base_failed") == expected
-    labelled = judged.join(read_table(spark, data_folder("sf0.01"), "labels"), "doc_id")
+    assert rows(assessed, *COUNTS, "base_failed") == expected
+    labelled = assessed.join(read_table(spark, data_folder("sf0.01"), "labels"), "doc_id")
     for base_failed, quality, kept in rows(labelled, "base_failed", "quality", "kept"):
         assert kept == (quality == 1 and not base_failed)

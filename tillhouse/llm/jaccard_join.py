@@ -126,7 +126,7 @@ def _profiles(rows: DataFrame, least: Fraction, width: int) -> DataFrame:
 
 
 def _classes(rows: DataFrame, profiles: DataFrame, least: Fraction, width: int) -> DataFrame:
-    """One row per distinct set: its first ``doc_id``, its ``copies`` and whether it ``may_link``."""
+    """One row per distinct set: its first ``doc_id``, its ``copies`` and if it ``may_link``."""
 
     def screened_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         sets = SparseRows.of_sets([_screened(s, least) for s in shingle_sets(batch["text"], width)])

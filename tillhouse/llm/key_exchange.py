@@ -98,7 +98,9 @@ class _Packing(NamedTuple):
         order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
         offsets = _run_offsets(buckets[order])
         kinds = self.types.values()
-        blocks = [binaries(array[order].astype(kind), offsets) for array, kind in zip(arrays, kinds)]
+        blocks = [
+            binaries(array[order].astype(kind), offsets) for array, kind in zip(arrays, kinds)
+        ]
         bucket = buckets[order[offsets[:-1]]].astype(np.int32)
         return pa.record_batch([bucket, *blocks], ["bucket", *self.types])
 

@@ -63,7 +63,9 @@ def fit(
     scores so that they are honest probabilities, and to find the lowest probability, at least a
     half, from which on predictions have the given ``precision``. Pairs with a null are skipped.
     """
-    hashed = ((zlib.crc32(text.encode()), text, label) for text, label in examples if text and label)
+    hashed = (
+        (zlib.crc32(text.encode()), text, label) for text, label in examples if text and label
+    )
     sample = heapq.nsmallest(max_examples, hashed)
     is_held_out = np.array([digest % 5 == 0 for digest, _, _ in sample])
     if is_held_out.all() or not is_held_out.any():

@@ -55,7 +55,9 @@ SENTENCES = {
 _LEAD_INS = ["under", "under the", "under a", "terms of the", "License:", "License-Identifier:"]
 _VERBS = ["licensed", "released", "distributed", "available", "published"]
 _SUBJECTS = ["", "", "This work is", "This program is", "The text is", "Copyright 2020 Ann Lee."]
-_ENDINGS = ["", "", ", version 3", ", Version 2.0", " 4.0", " 4.0 International License", " or later"]
+_ENDINGS = [
+    "", "", ", version 3", ", Version 2.0", " 4.0", " 4.0 International License", " or later"
+]
 
 # Made-up sentences that use the words of notices without granting anything.
 _LOOK_ALIKES = [

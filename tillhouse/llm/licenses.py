@@ -67,7 +67,9 @@ def scan(
 
 def classify(paragraph: Column, model: LicenseModel) -> Column:
     """A struct of the paragraph's likeliest ``label`` and its calibrated ``probability``."""
-    return let(_words(paragraph), lambda words: _prediction(_possible_features(words, model), model))
+    return let(
+        _words(paragraph), lambda words: _prediction(_possible_features(words, model), model)
+    )
 
 
 def _finding(

@@ -8,8 +8,6 @@ query first searches its own cell. The distances found there decide, by the chi-
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window

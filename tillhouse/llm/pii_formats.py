@@ -129,7 +129,7 @@ FORMATS = (
         "secret",
         r"[0-9A-Za-z_+/.-]{15,4095}[0-9A-Za-z_+/-]",
         _secret,
-        context=r"""(?i:\w{0,30}?(?:token|secret|password|key))["']? ?[=:] ?["']?""",
+        context=r"""(?i:key|\w{0,30}?(?:token|secret|password|_key|apikey))["']? ?[=:] ?["']?""",
     ),
     Format("secret", "[0-9A-Za-z]{16,255}" + _END, _secret, context="(?:AKIA|gh[opsu]_|sk-)"),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?" + _END, _iban),

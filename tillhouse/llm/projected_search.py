@@ -82,7 +82,9 @@ def chi_square_quantile(degrees: int, probability: float) -> float:
 
     def below(value: float) -> float:
         powers = (degrees / 2 + n for n in range(200 + int(value)))
-        return sum(math.exp(p * math.log(value / 2) - value / 2 - math.lgamma(p + 1)) for p in powers)
+        return sum(
+            math.exp(p * math.log(value / 2) - value / 2 - math.lgamma(p + 1)) for p in powers
+        )
 
     low, high = 0.0, 10.0 * degrees + 100
     for _ in range(50):

@@ -1,6 +1,6 @@
 """Heuristic quality rules: a table of thresholds, compiled into one expression over each row.
 
-Only built-in functions are used, so a corpus is judged in a single scan, without a shuffle and
+Only built-in functions are used, so a corpus is assessed in a single scan, without a shuffle and
 without Python. The rules follow Rae et al., "Scaling Language Models" (2021), appendix A.
 """
 
@@ -56,10 +56,10 @@ _SPACE = r"[\x20\x09-\x0D]"
 _INK = r"[^\x20\x09-\x0D]"
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def assess(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For every row: ``doc_id``, its :func:`counts`, the ``failed_rules`` and if it is ``kept``.
 
-    A null text counts as empty, so it is too short. Texts of any length are judged whole. Stop
+    A null text counts as empty, so it is too short. Texts of any length are assessed whole. Stop
     words are asked for only if the optional column ``lang`` names a language of ``STOP_WORDS``. A
     ratio exactly at its threshold passes. Null and repeated ids stay as they are, other columns
     are ignored, and an empty table gives an empty result.
@@ -68,7 +68,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that :func:`judge` keeps, with all their columns."""
+    """The rows that :func:`assess` keeps, with all their columns."""
     return docs.where(_verdict(docs, rules)["kept"])
 
 

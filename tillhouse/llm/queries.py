@@ -87,7 +87,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it fails a base rule, and whether all rules keep it."""
     base_rules = F.lit([rule.name for rule in quality_rules.BASE_RULES])
-    return quality_rules.judge(documents(spark, data_dir)).select(
+    return quality_rules.assess(documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -251,7 +251,9 @@ def _later_paragraphs(paragraphs: DataFrame, repeats: Repeats, stager: Stager) -
     meetings, crowded = tiles.first_tiles(members, SEGMENT_PARAGRAPHS, stager)
     labels = components(_similar_paragraphs(meetings, paragraphs, repeats, stager), stager)
     if not crowded.isEmpty():
-        rest = stager(members.join(crowded, "bucket").join(labels.toDF("id", "label"), "id", "left"))
+        rest = stager(
+            members.join(crowded, "bucket").join(labels.toDF("id", "label"), "id", "left")
+        )
         meetings = tiles.remaining_tiles(rest, SEGMENT_PARAGRAPHS, stager)
         edges = _similar_paragraphs(meetings, paragraphs, repeats, stager)
         labels = components(labels.union(edges), stager)
@@ -266,7 +268,7 @@ def _later_paragraphs(paragraphs: DataFrame, repeats: Repeats, stager: Stager) -
 def _similar_paragraphs(
     meetings: DataFrame, paragraphs: DataFrame, repeats: Repeats, stager: Stager
 ) -> DataFrame:
-    """Stored edges that connect the paragraphs of each tile whose exact similarity is high enough."""
+    """Stored edges that connect those paragraphs of a tile which are truly similar enough."""
     least = as_fraction(repeats.threshold)
 
     def connected(nodes: np.ndarray, sets: list[np.ndarray], n_left: int) -> np.ndarray:
