@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is written as Parquet in the shared folder and read again, so a lost
 executor costs no more than the stage that is running.
+
+Every stage takes texts of any length, whole, and passes an empty table on. Rows with a null id are
+never taken for copies, and repeated rows are treated alike. Where documents tie, the smallest id
+stays. All stages but the last keep every column of their input, whatever its name and its nulls.
 """
 
 from __future__ import annotations
@@ -11,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import jaccard_join, packing, pii, quality_rules, queries, substring_dedup
-from tillhouse.storage.scratch import stage
+from tillhouse.operators.categories import usable_names
+from tillhouse.storage.scratch import stage, temporary_stages
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document goes only if the cuts leave nothing of it. Null and empty texts stay as they are.
     """
-    spans = "_" * max(map(len, docs.columns)) + "spans"
+    (spans,) = usable_names(docs, ["spans"])
     shortened = substring_dedup.remove_repeats(docs, spans=spans)
     kept = shortened.where((F.size(spans) == 0) | (F.col("text") != "")).drop(spans)
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -41,7 +46,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its ids and its place. ``packing.sequences`` joins the pieces."""
+    """One row per piece, with its ids and its place. ``packing.sequences`` joins the pieces.
+
+    A null or empty text is one piece that holds only the end id.
+    """
     pieces = packing.cut_documents(docs, queries.BYTE_TOKENIZER, queries.PACKED_END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -58,6 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``. An empty table gives no rows."""
     docs = queries.documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with temporary_stages(spark) as stager:
+        for number, (_, apply) in enumerate(STAGES, start=1):
+            docs = (stage if number == len(STAGES) else stager)(apply(spark, docs, sf_dir))
     return docs
