@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillhouse.functions.columns import all_present, column, columns, quoted
 from tillhouse.functions.parsing import exact_cast, parse_text
 from tillhouse.operators.skew import find_hot_keys, lookup, mark_first
 from tillhouse.operators.unique_keys import with_lost_key
+from tillhouse.session import concurrently
 from tillhouse.storage.scratch import Stager, stage
 
 REASONS = "reasons"
@@ -138,18 +140,21 @@ def screen(
     rows = conformed = conform(df, rules)
     if not rules.shuffle_keys:
         return rows
-    hot = dict(zip(rules.shuffle_keys, find_hot_keys(rows, *rules.shuffle_keys)))
+    keys = rules.unique_keys
+    scans = [partial(find_hot_keys, rows, *rules.shuffle_keys)]
+    scans += (partial(_within_range_of, rows, key[0], stored) for key in keys if stored is not None)
+    hot_values, *key_ranges = concurrently(df.sparkSession, scans)
+    hot = dict(zip(rules.shuffle_keys, hot_values))
     found = F.col("_found").isNotNull()
 
     for name, table in rules.foreign_keys.items():
         known = parents[table].select(column(name)).distinct()
         rows = lookup(rows, _flagged(known), [name], hot[(name,)])
         rows = _reject(rows, column(name).isNotNull() & ~found, f"{name}:unknown").drop("_found")
-    keys = rules.unique_keys
-    for key in keys if stored is not None else ():
+    for key, is_in_range in zip(keys, key_ranges):
         # Spark broadcasts the keys of a small batch, so a large table is scanned but not shuffled.
         batch_keys = conformed.select(*columns(key)).distinct()
-        nearby = stored.where(_within_range_of(conformed, key[0], stored))
+        nearby = stored.where(is_in_range)
         taken = nearby.select(*columns(key)).join(batch_keys, list(key), "left_semi")
         # Only the table's own key is known to be unique in the rows that it has already.
         taken = taken if key == tuple(rules.key) else taken.distinct()

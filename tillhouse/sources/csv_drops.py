@@ -188,4 +188,5 @@ def _text_columns(
 
     texts = (text(name, F.col("places")[index]) for index, name in enumerate(names))
     per_file = dict.fromkeys(["file_path", "places", *carried])
-    return csv.records(located, *per_file).select(*kept, *texts)
+    # Through a generator, each text is worked out once and not in every branch that parses it.
+    return csv.records(located, *per_file).select(*kept, F.inline(F.array(F.struct(*texts))))
