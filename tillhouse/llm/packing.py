@@ -25,6 +25,8 @@ from tillhouse.storage.scratch import stage
 
 CAPACITY = 2048
 
+# Slices reach their tasks by hash, which deals them evenly only if each task gets many.
+_SLICES_PER_PARTITION = 16
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _RUNS = "length long, low long, high long, copies long, first_sequence long, first_offset long"
 
@@ -75,7 +77,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     runs = local_frame(spark, _runs(patterns), _RUNS)
 
     # Full pieces alone can be most of the table, so each length is ranked in many slices.
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(spark)))
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_slices))
     row = F.struct(*columns(pieces.columns))
     sliced = pieces.select("length", salt.alias("slice"), row.alias("row"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
