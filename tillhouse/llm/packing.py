@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import columns
@@ -27,6 +27,7 @@ CAPACITY = 2048
 
 # Slices reach their tasks by hash, which deals them evenly only if each task gets many.
 _SLICES_PER_PARTITION = 16
+_SLICES_PER_BLOCK = 128
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _RUNS = "length long, low long, high long, copies long, first_sequence long, first_offset long"
 
@@ -81,8 +82,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_slices))
     row = F.struct(*columns(pieces.columns))
     sliced = pieces.select("length", salt.alias("slice"), row.alias("row"))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    bases = sliced.groupBy("length", "slice").count().withColumn("base", earlier)
+    bases = _bases(sliced.groupBy("length", "slice").count())
     within = Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece")
     ranked = sliced.join(bases, ["length", "slice"]).withColumn(
         "rank", F.col("base") + F.row_number().over(within) - 1
@@ -111,6 +111,20 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _bases(counts: DataFrame) -> DataFrame:
+    """For each slice, the pieces of its length in earlier slices, added up in two levels."""
+
+    def earlier(order: str, *group: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
+
+    counts = counts.withColumn("block", F.expr(f"slice DIV {_SLICES_PER_BLOCK}"))
+    blocks = counts.groupBy("length", "block").agg(F.sum("count").alias("count"))
+    blocks = blocks.select("length", "block", earlier("block", "length").alias("in_earlier_blocks"))
+    within = counts.withColumn("in_own_block", earlier("slice", "length", "block"))
+    joined = within.join(blocks, ["length", "block"])
+    return joined.selectExpr("length", "slice", "in_earlier_blocks + in_own_block AS base")
+
+
 def _runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, the ranks that it takes and where they go."""
     used, first_sequence = Counter(), 0
