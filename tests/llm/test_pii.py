@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import unicodedata
 from datetime import date
 
 import pytest
@@ -27,7 +28,16 @@ VALUES = {
     "192.0.2.17": "ipv4",
     "1987-06-05": "date",
     "29.02.2000": "date",
+    "5/6/1987": "date",
+    "05-JUN-1987": "date",
+    "9 September 2001": "date",
+    "March 15, 1987": "date",
+    "2001:db8:85a3::8a2e:370:7334": "ipv6",
+    "FD12:0456::00AB": "ipv6",
     "Zoë.Doe7@mail.example.com": "email",
+    "Иван.Петров@пример.рф": "email",
+    "Οδυσσέας.Straße@παράδειγμα.gr": "email",
+    "张三@例子.cn": "email",
 }
 
 
@@ -36,7 +46,7 @@ def replaced(text, key=KEY):
 
 
 def shape(text):
-    return ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text]
+    return [unicodedata.category(c) if c.isalnum() else c for c in text]
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
@@ -74,6 +84,24 @@ def test_spellings_of_one_value_stay_linked():
     assert digits("+1 (202) 555-0143") == "1" + digits("202-555-0143")
     assert replaced("1987-06-05").split("-") == replaced("05.06.1987").split(".")[::-1]
     assert replaced("JO@EXAMPLE.COM") == replaced("jo@example.com").upper()
+    assert replaced("ИВАН@ПРИМЕР.RU") == replaced("иван@пример.ru").upper()
+    assert replaced("05 Jun 1987") == f"{date.fromisoformat(replaced('1987-06-05')):%d %b %Y}"
+    address = ipaddress.ip_address("2001:db8::a:1")
+    assert replaced(address.exploded) == ipaddress.ip_address(replaced(address.compressed)).exploded
+
+
+def test_values_are_found_in_scripts_without_spaces():
+    text = "请联系{}，电话是{}谢谢"
+    values = ["jo@example.com", "202-555-0143"]
+    assert replaced(text.format(*values)) == text.format(*map(replaced, values))
+
+
+@settings(max_examples=500)
+@given(st.text(st.characters(categories=["L", "N"], max_codepoint=0xDFF), min_size=1, max_size=20))
+def test_an_address_in_any_letters_is_changed_and_restored(name):
+    pseudonym = replaced(address := f"{name}@пример.org")
+    assert pseudonym != address and len(pseudonym) == len(address)
+    assert pii.rewrite(pseudonym, Cipher(KEY, reverse=True))[0] == address
 
 
 @pytest.mark.parametrize(
@@ -94,7 +122,8 @@ def test_numbers_that_fail_validation_stay():
     text = (
         "4111111111111112, DE00370400440532013000, 666-12-3456, 300.1.2.3, 1.2.3.4.5, 2023-02-30, "
         "version 2.0.1 of 1999 costs $1,234.50; the key: short; ask-me @home; "
-        "monkey: Cercopithecoidea"
+        "monkey: Cercopithecoidea; rows[2000::2], abc::def, 20:01:30, 2001:12:30, "
+        "3a:bc:de:f0:12:34, 30 February 2001, 0 May 2001, May 2001, release 1.2.2019, x202-555-0143"
     )
     assert pii.rewrite(text, Cipher(KEY)) == (text, [])
 

@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Card, account, social security and phone numbers, IPv4 addresses, dates, emails and secrets are
+Card, account, social security and phone numbers, IP addresses, dates, emails and secrets are
 replaced by other valid values of the same shape. A pseudonym depends only on the key and the value,
 so equal values stay linked across documents, tasks and runs, with no table and no shuffle.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.feistel import Cipher
-from tillhouse.llm.pii_formats import FORMATS
+from tillhouse.llm.pii_formats import FORMATS, START
 
 Span = tuple[str, int, int]
 
@@ -27,7 +27,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 # Every format holds one of these, and none spans lines. Most lines are passed over for that.
 _SIGN = "[0-9@=:_]|AKIA|sk-"
 _HAS_SIGN = re.compile(_SIGN)
-_ANY_FORMAT = re.compile(r"(?<!\w)(?:" + "|".join(f.context + f.pattern for f in FORMATS) + ")")
+_ANY_FORMAT = re.compile(START + "(?:" + "|".join(f.context + f.pattern for f in FORMATS) + ")")
 _EACH_FORMAT = [(f, re.compile(f"{f.context}({f.pattern})")) for f in FORMATS]
 
 
@@ -48,7 +48,7 @@ def pseudonymise(docs: DataFrame, key: bytes, spans: str | None = None) -> DataF
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo :func:`pseudonymise` with the same key.
 
-    Dates written month first are the exception: their pseudonym may also read as day first.
+    Dates that start with a month's number are the exception: their pseudonym may read as day first.
     """
     return docs.withColumn("text", _rewritten(Cipher(key, reverse=True))["text"])
 

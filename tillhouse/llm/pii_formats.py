@@ -7,18 +7,30 @@ get the same digits, and a replacement passes the same validation as its origina
 
 from __future__ import annotations
 
+import ipaddress
 import re
-from collections.abc import Callable, Iterable
+import unicodedata
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 from tillhouse.llm.feistel import Cipher
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
-_HEX = digits + "abcdef"
-_CLASSES = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# Thai, Lao, kana, Han and Hangul, in which a value may touch the words around it.
+_UNSPACED = r"฀-໿　-ヿ㐀-鿿가-퟿"
+_WORD_PART = rf"[^\W{_UNSPACED}]"
+START, _END = f"(?<!{_WORD_PART})", f"(?!{_WORD_PART})"
+
+# Unicode keeps the letters of a script together, in blocks of about this many code points.
+_BLOCK = 128
+# The English months, in order.
+_MONTHS = (
+    "january february march april may june july august september october november december".split()
+)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
 # The first digits of bank cards.
 _CARD_NETWORKS = "23456"
 # Area numbers that the Social Security Administration issues.
@@ -74,39 +86,60 @@ def _ipv4(found: str, cipher: Cipher) -> str | None:
     return ".".join(str(octet).zfill(len(part)) for octet, part in zip(octets, parts))
 
 
+def _ipv6(found: str, cipher: Cipher) -> str | None:
+    """Keeps the first group and all leading zeros, so short and long spellings stay linked."""
+    try:
+        ipaddress.IPv6Address(found)
+    except ValueError:
+        return None
+    first, *groups = found.lower().split(":")
+    # With less than this it names no host, and may well be a slice such as ``rows[2000::2]``.
+    if sum(bool(group.strip("0")) for group in groups) < 2:
+        return None
+    alphabets = list(first)
+    for group in groups:
+        own = [_hex_alphabet(symbol) for symbol in group.lstrip("0")]
+        alphabets += ":" + "0" * (len(group) - len(own))
+        alphabets += [alphabet.lstrip("0") for alphabet in own[:1]] + own[1:]
+    return _scrambled("ipv6", found, alphabets, cipher)
+
+
 def _date(found: str, cipher: Cipher) -> str | None:
-    """The year comes first or last. Then the day comes first, unless only the month can."""
-    separator = re.search("[-./]", found)[0]
-    parts = found.split(separator)
-    year_first = [("year", "month", "day")]
-    year_last = [("day", "month", "year"), ("month", "day", "year")]
-    for order in year_first if len(parts[0]) == 4 else year_last:
+    """Walks on through the keyed order of all days until one fits the widths of the fields.
+
+    Every day fits padded numbers and short month names, so all such spellings stay linked.
+    """
+    parts = re.findall(r"\w+", found)
+    numbers = [int(p) if p.isdigit() else _SHORT_MONTHS.index(p[:3].lower()) + 1 for p in parts]
+    for order in _field_orders(parts):
         try:
-            day = date(**dict(zip(order, map(int, parts))))
+            day = date(**dict(zip(order, numbers)))
         except ValueError:
             continue
-        if FIRST_DAY <= day <= LAST_DAY:
+        while FIRST_DAY <= day <= LAST_DAY:
             days = cipher.number("date", (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1)
             day = FIRST_DAY + timedelta(days)
-            return separator.join(f"{getattr(day, field):02}" for field in order)
+            spelled = [_spelled_like(p, getattr(day, field)) for p, field in zip(parts, order)]
+            if list(map(len, spelled)) == list(map(len, parts)):
+                return _refill(found, spelled, r"\w+")
     return None
 
 
 def _email(found: str, cipher: Cipher) -> str | None:
     """Keeps the top-level domain."""
     name, _, top_level = found.rpartition(".")
-    return f"{_scrambled('email', name, cipher)}.{top_level}"
+    return f"{_scrambled('email', name, map(_alphabet, name), cipher)}.{top_level}"
 
 
 def _secret(found: str, cipher: Cipher) -> str | None:
     """A hexadecimal secret stays hexadecimal, and any other stays not."""
 
     def is_hex(text: str) -> bool:
-        return set(text.lower()) <= set(_HEX)
+        return set(text) <= set(hexdigits)
 
     if is_hex(found):
-        return _scrambled("secret", found, cipher, (digits, "abcdef"))
-    while is_hex(found := _scrambled("secret", found, cipher)):
+        return _scrambled("secret", found, map(_hex_alphabet, found), cipher)
+    while is_hex(found := _scrambled("secret", found, map(_alphabet, found), cipher)):
         pass
     return found
 
@@ -120,11 +153,15 @@ class Format(NamedTuple):
     context: str = ""
 
 
-_END = r"(?!\w)"
+_MAILBOX = rf"(?:(?:{_WORD_PART}|[.%+-]){{1,64}}+|(?:(?=\w)[{_UNSPACED}]){{1,16}}+)"
+_DOMAIN = rf"(?:[\w-]{{1,63}}+\.){{1,8}}[^\W\d_{_UNSPACED}]{{2,24}}"
+# Global, unique local and link-local addresses.
+_IPV6 = "(?ai:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){2,7}(?!::?[0-9a-f]))"
+_MONTH = f"(?ai:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 
 # Where several formats match at the same place, the first valid one counts.
 FORMATS = (
-    Format("email", r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}" + _END, _email),
+    Format("email", f"{_MAILBOX}@{_DOMAIN}{_END}", _email),
     Format(
         "secret",
         r"[0-9A-Za-z_+/.-]{15,4095}[0-9A-Za-z_+/-]",
@@ -139,8 +176,12 @@ FORMATS = (
     Format("card", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}" + _END, _card),
     Format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END, _ssn),
     Format("ipv4", r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])" + _END, _ipv4),
+    Format("ipv6", _IPV6 + r"(?!\.[0-9])" + _END, _ipv6),
     Format("date", "[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?![0-9])", _date),
-    Format("date", r"[0-9]{2}(?:-[0-9]{2}-|/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4}" + _END, _date),
+    Format("date", "[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{4}" + _END, _date),
+    Format("date", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}" + _END, _date),
+    Format("date", "[0-9]{1,2}[ -]" + _MONTH + "[ -][0-9]{4}" + _END, _date),
+    Format("date", _MONTH + " [0-9]{1,2}, [0-9]{4}" + _END, _date),
     Format(
         "phone",
         r"(?:\+1[ .-]?|1[.-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _END,
@@ -163,17 +204,57 @@ def _refill(layout: str, symbols: Iterable[str], slot: str = "[0-9]") -> str:
     return re.sub(slot, lambda _: next(symbols), layout)
 
 
-def _scrambled(tweak: str, text: str, cipher: Cipher, classes: Iterable[str] = _CLASSES) -> str:
-    """Each character stays within its class and keeps its case. Others stay as they are."""
-    alphabet_of = {symbol: alphabet for alphabet in classes for symbol in alphabet}
-    folded = [symbol.lower() for symbol in text]
-    alphabets = [alphabet_of.get(symbol, [symbol]) for symbol in folded]
+def _scrambled(tweak: str, text: str, alphabets: Iterable[str], cipher: Cipher) -> str:
+    """Each character stays within its lower-case alphabet, and keeps its case."""
+    folded = [symbol.lower() if _has_two_cases(symbol) else symbol for symbol in text]
+    replaced = cipher.symbols(tweak, folded, list(alphabets))
     return "".join(
-        old if len(alphabet) == 1 else new.upper() if old.isupper() else new
-        for old, new, alphabet in zip(text, cipher.symbols(tweak, folded, alphabets), alphabets)
+        new if old == lower else new.upper() for old, lower, new in zip(text, folded, replaced)
     )
 
 
+def _has_two_cases(symbol: str) -> bool:
+    other = symbol.swapcase()
+    return len(other) == 1 and other != symbol and other.swapcase() == symbol
+
+
+def _alphabet(symbol: str) -> str:
+    """The letters or digits of the same kind and Unicode block. Anything else stands alone."""
+
+    def kind(one: str) -> tuple[str, bool]:
+        return unicodedata.category(one), _has_two_cases(one)
+
+    if not symbol.isalnum():
+        return symbol
+    symbol = symbol.lower() if _has_two_cases(symbol) else symbol
+    if symbol.isascii():
+        return digits if symbol in digits else ascii_lowercase
+    first, own = ord(symbol) // _BLOCK * _BLOCK, kind(symbol)
+    return "".join(one for one in map(chr, range(first, first + _BLOCK)) if kind(one) == own)
+
+
+def _hex_alphabet(symbol: str) -> str:
+    return digits if symbol in digits else "abcdef"
+
+
+def _field_orders(parts: Sequence[str]) -> list[tuple[str, str, str]]:
+    """The year comes first or last. Then the day comes first, unless only the month can."""
+    if parts[0].isalpha():
+        return [("month", "day", "year")]
+    if len(parts[0]) == 4:
+        return [("year", "month", "day")]
+    if parts[1].isalpha():
+        return [("day", "month", "year")]
+    return [("day", "month", "year"), ("month", "day", "year")]
+
+
+def _spelled_like(part: str, number: int) -> str:
+    if part.isdigit():
+        return str(number).zfill(len(part))
+    name = (_SHORT_MONTHS if len(part) == 3 else _MONTHS)[number - 1]
+    return name.upper() if part.isupper() else name if part.islower() else name.title()
+
+
 def _luhn_digit(body: str) -> str:
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
     return str(-sum(sum(divmod(product, 10)) for product in weighted) % 10)
