@@ -1,5 +1,7 @@
 """The licence classifier on held-out text, and the scan. All notices are made up for the test."""
 
+import textwrap
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,35 @@ def test_wordings_that_it_never_saw(spark):
     assert found == list(enumerate(UNSEEN.values()))
 
 
+def wrapped_headers():
+    """Notices as comments of 72 columns, with a line break after each of their words in turn."""
+    grants = {
+        "LGPL": "under the terms of the GNU Lesser General Public License.",
+        "AGPL": "under the terms of the GNU Affero General Public License.",
+        "GPL": "under the terms of the GNU General Public License.",
+        "CC-BY-NC": "under a Creative Commons Attribution-NonCommercial licence.",
+        "MIT": "under the MIT License.",
+    }
+    for family, grant in grants.items():
+        for shift in range(18):
+            text = f"You {'may ' * shift}use it {grant}"
+            lines = textwrap.wrap(text, 72, initial_indent=" * ", subsequent_indent=" * ")
+            yield ("\n", "\r\n")[shift % 2].join(lines), family
+
+
+def test_a_notice_is_found_wherever_its_lines_are_wrapped(spark):
+    texts, families = zip(*wrapped_headers())
+    found = rows(licenses.scan(corpus(spark, enumerate(texts))), "doc_id", "families")
+    assert found == [(number, [family]) for number, family in enumerate(families)]
+
+
+def test_notices_on_lines_of_their_own_stay_apart(spark):
+    first = "Copyright 2020 Example Ltd and its contributors. All rights reserved"
+    texts = [f"{first}{gap}Released under the MIT License." for gap in ("\n", ".\n", "\n#\n# ")]
+    found = rows(licenses.scan(corpus(spark, enumerate(texts))), "families")
+    assert found == [(["MIT", "proprietary"],)] * len(texts)
+
+
 def test_a_prediction_needs_its_template(spark):
     docs = corpus(spark, [(1, "Released under the MIT License."), (2, "All rights reserved.")])
     found = licenses.scan(docs, templates={"unknown": ["released under"], "MIT": ["expat terms"]})

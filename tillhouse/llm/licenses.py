@@ -22,6 +22,12 @@ from tillhouse.llm.license_notices import PROSE, UNKNOWN
 
 _GRAMS_PER_SLOT = 4
 
+# These look around a line feed. The margin is indentation and comment marks.
+_FULL_LINE = r"(?<=(?:\A|\n)[^\n]{49,99}[\p{L}\p{N},-]\r?\n)"
+_MARGIN = r"[^\p{L}\p{N}\n]{0,8}+"
+_NEW_SENTENCE = r"(?<= \p{Ll}{6,20}\r?\n)" + _MARGIN + r"\p{Lu}"
+_PARAGRAPH_BREAK = rf"\n(?!{_FULL_LINE}(?!{_NEW_SENTENCE}){_MARGIN}[\p{{L}}\p{{N}}])"
+
 
 @functools.cache
 def standard_model() -> LicenseModel:
@@ -37,7 +43,10 @@ def scan(
 ) -> DataFrame:
     """For every row: ``doc_id``, its ``license``, all its ``families`` and the ``notices`` found.
 
-    Every paragraph, which is a line, is classified. A family counts if the model is sure enough of
+    A paragraph is a line, or several if they are wrapped as in a file header: a line of 50 to 100
+    characters that stops in mid-sentence goes on in the next.
+
+    Every paragraph is classified, as at most one family. That counts if the model is sure enough of
     it and the paragraph has ``least_match`` of the word pairs of one of its ``templates``. Failing
     that, a paragraph that reads like a grant is of the family ``unknown``. A notice has the number
     of its ``paragraph``, one ``family``, the ``probability`` of the best label and its ``text``.
@@ -53,7 +62,7 @@ def scan(
         found = let(_words(paragraph), lambda words: _finding(words, model, templates, least_match))
         return found.withField("paragraph", number).withField("text", paragraph)
 
-    examined = F.transform(F.split(whole_text(), "\n"), notice)
+    examined = F.transform(F.split(whole_text(), _PARAGRAPH_BREAK), notice)
     notices = F.filter(examined, lambda one: one["family"].isNotNull())
     families = F.col("notices.family")
     first = F.coalesce(F.get(F.array_remove(families, UNKNOWN), 0), F.get(families, 0))
