@@ -3,13 +3,16 @@
 import re
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support import rows, values
 from tillhouse.errors import DataError, TableExistsError, TableNotFoundError
 from tillhouse.operators.constraints import Field, Rules, conform
+from tillhouse.plans.layout import SALES, create_tables
 from tillhouse.plans.run_log import read_loads
 from tillhouse.plans.sql import publish_views, run_query
 from tillhouse.plans.table_profiles import sample_rows
@@ -236,3 +239,14 @@ def test_full_names_need_no_preparation_and_show_the_latest_write(warehouse, fra
     found = run_query(warehouse, statement)
     assert found.columns == ["id", "id"] and rows(found) == [(1, 1), (2, 2)]
     assert not warehouse.spark.catalog.tableExists("one.t")
+
+
+def test_the_files_of_stored_sales_are_in_key_order(spark, warehouse):
+    create_tables(warehouse, SALES)
+    sales = spark.range(2000, numPartitions=4).selectExpr(
+        "md5(string(id)) AS sale_id", "date_add(DATE '2024-01-01', int(id % 60)) AS sale_date"
+    )
+    warehouse.append(SALES, sales)
+    files = [urlparse(uri).path for uri in warehouse.read(SALES).inputFiles()]
+    stored = [pq.ParquetFile(path).read()["sale_id"].to_pylist() for path in files]
+    assert sum(map(len, stored)) == 2000 and all(ids == sorted(ids) for ids in stored)

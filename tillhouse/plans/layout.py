@@ -148,12 +148,15 @@ TABLES = {
 
 # Tables that grow without end are stored by the month of one column.
 MONTH_COLUMNS = {SALES: "sale_date"}
+# Every load looks up its keys in them, so their files are kept in key order.
+SORT_COLUMNS = {SALES: "sale_id"}
 
 
 def create_tables(warehouse: Warehouse, *tables: str) -> None:
     """Create the named tables, by default all eight, where they are absent."""
     for table in tables or TABLES:
-        warehouse.create(table, TABLES[table].schema, MONTH_COLUMNS.get(table))
+        month_of, sorted_by = MONTH_COLUMNS.get(table), SORT_COLUMNS.get(table)
+        warehouse.create(table, TABLES[table].schema, month_of, sorted_by=sorted_by)
 
 
 def rejects_of(table: str) -> str:

@@ -52,6 +52,7 @@ class _Listing:
     number: int = 0
     hash_of: str | None = None
     buckets: int = 0
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -144,11 +145,15 @@ class Warehouse:
         month_of: str | None = None,
         hash_of: str | None = None,
         buckets: int = 8,
+        sorted_by: str | None = None,
     ) -> None:
-        """Create an empty table unless it exists. With ``hash_of``, it has so many ``buckets``."""
+        """Create an empty table unless it exists. With ``hash_of``, it has so many ``buckets``.
+
+        The files of its parts are ``sorted_by`` a column, so that a lookup skips most of each.
+        """
         if not self.exists(table):
-            hashed = {"hash_of": hash_of, "buckets": buckets}
-            self._publish(table, _Listing(as_schema(schema).jsonValue(), month_of, **hashed))
+            layout = {"hash_of": hash_of, "buckets": buckets, "sorted_by": sorted_by}
+            self._publish(table, _Listing(as_schema(schema).jsonValue(), month_of, **layout))
 
     def attach(self, table: str, path: str) -> None:
         """Create a table that starts with the Parquet data at ``path``, which is only ever read."""
@@ -214,6 +219,8 @@ class Warehouse:
         else:
             # Rebalancing gives files of even size, and splits a part that is too big for one task.
             by_part = rows.withColumn(_PART, listing.part).hint("rebalance", _PART)
+            if listing.sorted_by in rows.columns:
+                by_part = by_part.sortWithinPartitions(_PART, column(listing.sorted_by))
             by_part.write.partitionBy(_PART).parquet(folder)
             names = (name for name in Location(self.spark, folder).names() if "=" in name)
             written = {f"{folder}/{name}": name.partition("=")[2] for name in names}
