@@ -19,10 +19,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates several hundred classes, and its steps share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming aggregates keep a state row per file or step. Those belong on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
