@@ -1,11 +1,12 @@
 """The five stages together. All texts and addresses are made up for the test."""
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import awkward_rows, corpus, edited, prose, tokenizer_path, unpacked
 from tests.support import rows
-from tillhouse.llm.queries import BYTE_TOKENIZER
+from tillhouse.llm.queries import BYTE_TOKENIZER, documents
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -41,6 +42,18 @@ def test_every_stage_takes_awkward_rows_and_keeps_the_columns(spark):
     assert packed.where("piece = 0").count() == docs.count()
 
 
+def test_a_task_gets_shuffled_documents_in_one_order(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    texts = [(n // 2, f"text {n}") for n in range(60)]
+    seen = []
+    for name, arrival in {"forward": texts, "backward": texts[::-1]}.items():
+        stored = frame("doc_id bigint, text string", *arrival).coalesce(1)
+        stored.write.parquet(str(tmp_path / name / "documents.parquet"))
+        shares = documents(spark, str(tmp_path / name))
+        seen.append(shares.withColumn("task", F.spark_partition_id()).collect())
+    assert seen[0] == seen[1] and len({row.task for row in seen[0]}) == 4
+
+
 def test_an_empty_table_passes_through_every_stage(spark, frame, tmp_path):
     frame(DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []

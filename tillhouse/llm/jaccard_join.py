@@ -61,6 +61,9 @@ def similar_documents(
     without an id take no part, and have a null component. A repeated row is a copy like any other,
     and rows that share an id share their component. Other columns are ignored, and an empty table
     gives an empty result.
+
+    ``docs`` is read several times. If it comes out of a shuffle, stage it first, so that a repeated
+    task gets its rows in the same order.
     """
     rows, least = texts(docs), as_fraction(threshold)
     with temporary_stages(docs.sparkSession) as stager:

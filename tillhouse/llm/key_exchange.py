@@ -4,6 +4,9 @@ A row per key would make the shuffle many times larger than the text. Here a tas
 into one binary row per bucket. It first settles what it can see itself, so of a key that is in a
 third of all documents it sends only one occurrence to that key's bucket. The answers travel back
 to their documents packed in the same way.
+
+Which occurrence is sent depends on the order of a task's rows, so a task that is repeated after a
+lost executor must get them in the same order. A scan of files does, and so do sorted partitions.
 """
 
 from __future__ import annotations

@@ -34,8 +34,10 @@ PSEUDONYM_KEY_SETTING = "spark.tillhouse.pii.secret"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``, with a share for every core."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    """The table ``documents``, with a share for every core, in an order that a retry repeats."""
+    scan = read_table(spark, data_dir, "documents")
+    shares = spread(scan, "doc_id")
+    return scan if shares is scan else shares.sortWithinPartitions("doc_id", "text")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

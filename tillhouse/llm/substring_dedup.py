@@ -98,6 +98,9 @@ def remove_repeats(
     are searched whole. Rows without an id take no part and stay as they are. Repeated rows are cut
     alike and not against each other; of different texts under one id only the smallest takes part.
     All other columns are kept, and an empty table gives an empty result.
+
+    ``docs`` is read several times. If it comes out of a shuffle, stage it first, so that a repeated
+    task gets its rows in the same order.
     """
     with temporary_stages(docs.sparkSession) as stager:
         suspects = stager(_suspects(texts(docs).where("doc_id IS NOT NULL"), repeats, stager))
