@@ -32,12 +32,20 @@ VALUES = {
     "05-JUN-1987": "date",
     "9 September 2001": "date",
     "March 15, 1987": "date",
+    "June 3rd, 1987": "date",
+    "05th May 1987": "date",
+    "21st of October 1987": "date",
+    "5. März 1987": "date",
+    "14 AOÛT 1987": "date",
+    "5 de marzo de 1987": "date",
     "2001:db8:85a3::8a2e:370:7334": "ipv6",
     "FD12:0456::00AB": "ipv6",
     "Zoë.Doe7@mail.example.com": "email",
     "Иван.Петров@пример.рф": "email",
     "Οδυσσέας.Straße@παράδειγμα.gr": "email",
     "张三@例子.cn": "email",
+    "zoe\u0308@cafe\u0301.example": "email",
+    "सीता@उदाहरण.भारत": "email",
 }
 
 
@@ -90,6 +98,13 @@ def test_spellings_of_one_value_stay_linked():
     assert replaced(address.exploded) == ipaddress.ip_address(replaced(address.compressed)).exploded
 
 
+def test_an_ordinal_day_gets_the_ending_of_its_new_number():
+    endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+    dates = (f"{day} Jan {year}" for day in ("4th", "14th") for year in range(1900, 2100))
+    days = {replaced(one).split()[0] for one in dates}
+    assert days == {f"{day}{endings.get(day, 'th')}" for day in range(1, 32)}
+
+
 def test_values_are_found_in_scripts_without_spaces():
     text = "请联系{}，电话是{}谢谢"
     values = ["jo@example.com", "202-555-0143"]
@@ -110,6 +125,10 @@ def test_an_address_in_any_letters_is_changed_and_restored(name):
         ('token = "', "0123456789abcdef0123"),
         ("API_KEY: ", "Zx9_qwertyUIOP-123"),
         ("ghp_", "aB3" * 9),
+        ("Authorization: Bearer ", "madeUp1.forThe-2.test_3"),
+        ("sk_live_", "madeUp42" * 3),
+        ("xoxb-", "1234-5678-madeUpForTheTest"),
+        ("AIza", "made-Up" * 5),
     ],
 )
 def test_a_secret_is_replaced_and_its_label_stays(label, secret):
@@ -124,6 +143,7 @@ def test_numbers_that_fail_validation_stay():
         "version 2.0.1 of 1999 costs $1,234.50; the key: short; ask-me @home; "
         "monkey: Cercopithecoidea; rows[2000::2], abc::def, 20:01:30, 2001:12:30, "
         "3a:bc:de:f0:12:34, 30 February 2001, 0 May 2001, May 2001, release 1.2.2019, x202-555-0143"
+        ", the bearer uncharacteristically smiled, 31. Juni 1987, 30 de febrero de 2001"
     )
     assert pii.rewrite(text, Cipher(KEY)) == (text, [])
 

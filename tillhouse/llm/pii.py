@@ -25,7 +25,7 @@ _RESULT = "text string, spans array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 # Every format holds one of these, and none spans lines. Most lines are passed over for that.
-_SIGN = "[0-9@=:_]|AKIA|sk-"
+_SIGN = "[0-9@=:_]|AIza|AKIA|sk-|xox"
 _HAS_SIGN = re.compile(_SIGN)
 _ANY_FORMAT = re.compile(START + "(?:" + "|".join(f.context + f.pattern for f in FORMATS) + ")")
 _EACH_FORMAT = [(f, re.compile(f"{f.context}({f.pattern})")) for f in FORMATS]

@@ -12,6 +12,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
@@ -23,14 +24,22 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _UNSPACED = r"฀-໿　-ヿ㐀-鿿가-퟿"
 _WORD_PART = rf"[^\W{_UNSPACED}]"
 START, _END = f"(?<!{_WORD_PART})", f"(?!{_WORD_PART})"
+# Accents and vowel signs that are characters of their own, from Latin to the scripts of India.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0xE00)) if unicodedata.category(c)[0] == "M")
 
 # Unicode keeps the letters of a script together, in blocks of about this many code points.
 _BLOCK = 128
-# The English months, in order.
-_MONTHS = (
-    "january february march april may june july august september october november december".split()
+# The months of each language, in order.
+_ENGLISH = "january february march april may june july august september october november december"
+_ENGLISH_SHORT = "jan feb mar apr may jun jul aug sep oct nov dec"
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_GERMAN = "januar februar märz april mai juni juli august september oktober november dezember"
+_SPANISH = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
 )
-_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_ORDINAL = "(?:st|nd|rd|th)"
+# A number or a month's name, but not the "of" or "de" between them.
+_DATE_FIELD = rf"[0-9]+{_ORDINAL}?|\w{{3,}}"
 # The first digits of bank cards.
 _CARD_NETWORKS = "23456"
 # Area numbers that the Social Security Administration issues.
@@ -104,13 +113,13 @@ def _ipv6(found: str, cipher: Cipher) -> str | None:
     return _scrambled("ipv6", found, alphabets, cipher)
 
 
-def _date(found: str, cipher: Cipher) -> str | None:
+def _date(found: str, cipher: Cipher, months: Sequence[str] = ()) -> str | None:
     """Walks on through the keyed order of all days until one fits the widths of the fields.
 
     Every day fits padded numbers and short month names, so all such spellings stay linked.
     """
-    parts = re.findall(r"\w+", found)
-    numbers = [int(p) if p.isdigit() else _SHORT_MONTHS.index(p[:3].lower()) + 1 for p in parts]
+    parts = re.findall(_DATE_FIELD, found)
+    numbers = [months.index(p.lower()) + 1 if p.isalpha() else int(_digits(p)) for p in parts]
     for order in _field_orders(parts):
         try:
             day = date(**dict(zip(order, numbers)))
@@ -119,9 +128,10 @@ def _date(found: str, cipher: Cipher) -> str | None:
         while FIRST_DAY <= day <= LAST_DAY:
             days = cipher.number("date", (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1)
             day = FIRST_DAY + timedelta(days)
-            spelled = [_spelled_like(p, getattr(day, field)) for p, field in zip(parts, order)]
+            fields = (getattr(day, field) for field in order)
+            spelled = [_spelled_like(part, field, months) for part, field in zip(parts, fields)]
             if list(map(len, spelled)) == list(map(len, parts)):
-                return _refill(found, spelled, r"\w+")
+                return _refill(found, spelled, _DATE_FIELD)
     return None
 
 
@@ -153,22 +163,33 @@ class Format(NamedTuple):
     context: str = ""
 
 
-_MAILBOX = rf"(?:(?:{_WORD_PART}|[.%+-]){{1,64}}+|(?:(?=\w)[{_UNSPACED}]){{1,16}}+)"
-_DOMAIN = rf"(?:[\w-]{{1,63}}+\.){{1,8}}[^\W\d_{_UNSPACED}]{{2,24}}"
+def _written_date(before: str, names: str, after: str) -> Format:
+    """Dates with one of these names of months between two patterns, and then the year."""
+    months = names.split()
+    spellings = [*months, *(name.upper() for name in months if not name.isascii())]
+    pattern = f"{before}(?ai:{'|'.join(spellings)}){after}[0-9]{{4}}{_END}"
+    return Format("date", pattern, partial(_date, months=months))
+
+
+_MAILBOX = rf"(?:(?:{_WORD_PART}|[{_MARKS}.%+-]){{1,64}}+|(?:(?=\w)[{_UNSPACED}]){{1,16}}+)"
+_DOMAIN = rf"(?:[\w{_MARKS}-]{{1,63}}+\.){{1,8}}(?:[^\W\d_{_UNSPACED}]|[{_MARKS}]){{2,24}}"
 # Global, unique local and link-local addresses.
 _IPV6 = "(?ai:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){2,7}(?!::?[0-9a-f]))"
-_MONTH = f"(?ai:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_TOKEN = "[0-9A-Za-z_+/.-]{15,4095}[0-9A-Za-z_+/-]"
+_DAY = "[0-9]{1,2}"
 
 # Where several formats match at the same place, the first valid one counts.
 FORMATS = (
     Format("email", f"{_MAILBOX}@{_DOMAIN}{_END}", _email),
     Format(
         "secret",
-        r"[0-9A-Za-z_+/.-]{15,4095}[0-9A-Za-z_+/-]",
+        _TOKEN,
         _secret,
         context=r"""(?i:key|\w{0,30}?(?:token|secret|password|_key|apikey))["']? ?[=:] ?["']?""",
     ),
     Format("secret", "[0-9A-Za-z]{16,255}" + _END, _secret, context="(?:AKIA|gh[opsu]_|sk-)"),
+    Format("secret", _TOKEN, _secret, context="(?:AIza|github_pat_|[rs]k_live_|xox[abp]-)"),
+    Format("secret", _TOKEN, _secret, context="[Bb]earer (?=[A-Za-z_+/.-]{0,64}[0-9])"),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?" + _END, _iban),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?: [0-9A-Z]{4}){3,7}" + _END, _iban),
     Format("card", "[0-9]{13,19}" + _END, _card),
@@ -180,8 +201,13 @@ FORMATS = (
     Format("date", "[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?![0-9])", _date),
     Format("date", "[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{4}" + _END, _date),
     Format("date", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}" + _END, _date),
-    Format("date", "[0-9]{1,2}[ -]" + _MONTH + "[ -][0-9]{4}" + _END, _date),
-    Format("date", _MONTH + " [0-9]{1,2}, [0-9]{4}" + _END, _date),
+    _written_date(f"{_DAY}(?:[ -]|{_ORDINAL} (?:of )?)", _ENGLISH_SHORT, "[ -]"),
+    _written_date(f"{_DAY}(?:[ -]|{_ORDINAL} (?:of )?)", _ENGLISH, "[ -]"),
+    _written_date("", _ENGLISH_SHORT, f" {_DAY}{_ORDINAL}?, "),
+    _written_date("", _ENGLISH, f" {_DAY}{_ORDINAL}?, "),
+    _written_date(f"{_DAY} ", _FRENCH, " "),
+    _written_date(rf"{_DAY}\. ", _GERMAN, " "),
+    _written_date(f"{_DAY} de ", _SPANISH, " de "),
     Format(
         "phone",
         r"(?:\+1[ .-]?|1[.-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _END,
@@ -241,17 +267,21 @@ def _field_orders(parts: Sequence[str]) -> list[tuple[str, str, str]]:
     """The year comes first or last. Then the day comes first, unless only the month can."""
     if parts[0].isalpha():
         return [("month", "day", "year")]
-    if len(parts[0]) == 4:
+    if len(_digits(parts[0])) == 4:
         return [("year", "month", "day")]
     if parts[1].isalpha():
         return [("day", "month", "year")]
     return [("day", "month", "year"), ("month", "day", "year")]
 
 
-def _spelled_like(part: str, number: int) -> str:
+def _spelled_like(part: str, number: int, months: Sequence[str]) -> str:
     if part.isdigit():
         return str(number).zfill(len(part))
-    name = (_SHORT_MONTHS if len(part) == 3 else _MONTHS)[number - 1]
+    if not part.isalpha():
+        endings = {} if number // 10 == 1 else {1: "st", 2: "nd", 3: "rd"}
+        padding = "0" if part.startswith("0") else ""
+        return f"{padding}{number}{endings.get(number % 10, 'th')}"
+    name = months[number - 1]
     return name.upper() if part.isupper() else name if part.islower() else name.title()
 
 
