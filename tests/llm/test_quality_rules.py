@@ -34,6 +34,13 @@ def test_counts_match_plain_python(spark, texts):
     assert found == [plain_counts(*row) for row in enumerate(texts)]
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark):
+    # About ten pairs among so many windows share their 32 bits.
+    text = " ".join(f"w{n}" for n in range(300_000))
+    found = assess(corpus(spark, [(1, text), (2, f"{text} w7 w8 w9"), (3, "a a a a")]))
+    assert rows(found, "doc_id", "n_repeat_words") == [(1, 0), (2, 6), (3, 4)]
+
+
 def test_awkward_rows_are_all_assessed_and_none_is_kept(spark):
     assessed = assess(corpus(spark, awkward_rows()))
     assert_same_tuples(rows(assessed, *COUNTS), [plain_counts(*row) for row in awkward_rows()])
@@ -76,7 +83,7 @@ def test_the_plan_splits_each_text_once_with_no_python_or_shuffle(spark, operato
     result = operator(read_table(spark, data_folder("sf0.001"), "documents"))
     plan = result._jdf.queryExecution().executedPlan().toString()
     steps = "".join(line for line in plan.splitlines() if "FileScan" not in line)
-    assert steps.count("sort_array(") == steps.count("split(") == 1
+    assert [steps.count(f"{name}(") for name in ("split", "xxhash64", "sort_array")] == [1, 1, 2]
     assert "Python" not in plan and "Exchange" not in plan
 
 

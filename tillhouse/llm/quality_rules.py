@@ -126,14 +126,14 @@ def _fails(rule: Rule, found: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n and not n squared."""
-    n_windows = F.size(words) - 2
-    spelled = F.transform(
-        F.slice(words, 1, n_windows),
-        lambda word, at: F.struct(
-            F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("window"), at.alias("at")
-        ),
-    )
+    """Sorting brings equal windows together, so a long text costs n log n and not n squared.
+
+    Only windows that share a hash are spelled out, and their spelling decides.
+    """
+
+    def spelled(at: Column) -> Column:
+        window = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(window.alias("window"), at.alias("at"))
 
     def covered(windows: Column) -> Column:
         def recurs(one: Column, place: Column) -> Column:
@@ -144,7 +144,25 @@ def _repeated_words(words: Column) -> Column:
         places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
         return F.size(F.array_distinct(places))
 
-    return F.when(n_windows > 1, let(F.sort_array(spelled), covered)).otherwise(0)
+    suspects = F.sort_array(F.transform(_colliding_windows(words), spelled))
+    return F.when(F.size(words) > 3, let(suspects, covered)).otherwise(0)
+
+
+def _colliding_windows(words: Column) -> Column:
+    """Where the windows start that share a hash. A key holds the hash above the start."""
+
+    def key(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
+
+    def colliding(keys: Column) -> Column:
+        def follows_its_hash(place: Column) -> Column:
+            return F.shiftright(keys[place].bitwiseXOR(keys[place - 1]), 32) == 0
+
+        places = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), follows_its_hash)
+        both = F.flatten(F.transform(places, lambda place: F.array(keys[place - 1], keys[place])))
+        return F.transform(F.array_distinct(both), lambda k: k.bitwiseAND(2**32 - 1).cast("int"))
+
+    return let(F.sort_array(F.transform(F.slice(words, 1, F.size(words) - 2), key)), colliding)
 
 
 def _matching(items: Column, pattern: str) -> Column:
