@@ -225,3 +225,43 @@ def test_a_file_with_quoted_line_breaks_is_split_between_tasks(
     assert table.columns == ["unnamed", "note", "source_file"]
     assert table.rdd.getNumPartitions() > 4
     assert rows(table) == [(n, f"x\n{n},y\n", "a.csv") for n in range(9000)]
+
+
+def plan_steps(plan):
+    yield plan
+    for n in range(plan.children().size()):
+        yield from plan_steps(plan.children().apply(n))
+
+
+def sizes_of_sorts(table):
+    """Compute ``table``, and tell how many rows each sort in its plan was given."""
+    table.collect()
+    for step in plan_steps(table._jdf.queryExecution().executedPlan()):
+        if step.nodeName() == "Sort":
+            counts = (below.metrics().get("numOutputRows") for below in plan_steps(step))
+            yield next((count.get().value() for count in counts if count.isDefined()), 0)
+
+
+def test_files_are_judged_by_all_their_records_without_sorting_them(frame, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    sorted_rows = []
+
+    def watched_stage(table):
+        sorted_rows.extend(sizes_of_sorts(table))
+        return stage(table)
+
+    body = "1,x\n" * 1000
+    # The faults amid the last chunks of these files are made up for the test.
+    late_records = {"sound": "2,y\n", "overlong": "2,y,z\n", "broken": '2,"y"z\n'}
+    chunks = [
+        (name, number, content)
+        for name, record in late_records.items()
+        for number, content in enumerate(["\n\n", f"\nid,note\n{body}", body + record + body])
+    ]
+    table = frame("file_path string, chunk_no bigint, content string", *chunks)
+    assert parsed_by_name(csv_blocks.parse_chunks(table, watched_stage)) == {
+        "sound": (["id", "note"], [["1", "x"]] * 3000 + [["2", "y"]]),
+        "overlong": None,
+        "broken": None,
+    }
+    assert 0 < max(sorted_rows) <= 3 * len(chunks)

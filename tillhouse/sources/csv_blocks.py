@@ -66,12 +66,11 @@ def parse_chunks(chunks: DataFrame, stager: Stager, sep: str = ",") -> CsvFiles:
         )
     )
 
-    place = F.when(F.col("fields").isNotNull(), F.col("place"))
-    header = F.min_by("fields", place)
-    is_sound = F.bool_and("is_sound") & (F.max(F.array_size("fields")) <= F.size(header))
+    header = F.min_by("fields", "place")
+    is_sound = F.bool_and("is_sound") & (F.max("most_fields") <= F.size(header))
     problem = problem_of(F.bool_or(F.isnull("is_sound")), header, is_sound)
-    files = records.groupBy(*file).agg(
-        header.alias("header"), F.min(place).alias("header_place"), problem.alias("problem")
+    files = _condensed(records, file).groupBy(*file).agg(
+        header.alias("header"), F.min("place").alias("header_place"), problem.alias("problem")
     )
 
     def data_records(described: DataFrame, *carried: str) -> DataFrame:
@@ -155,6 +154,19 @@ def _whole_records(chunks: DataFrame, file: list[str]) -> DataFrame:
     return union_all([middles.withColumn("is_seam", F.lit(False)), seams])
 
 
+def _condensed(records: DataFrame, file: list[str]) -> DataFrame:
+    """The first record of each part, and of a file's others just soundness and ``most_fields``.
+
+    To pick an array out of a group, Spark sorts all rows that a task reads. Only a record that
+    opens a part can be a header, so the others lose their ``place`` and ``fields`` and collapse.
+    """
+    opens_part = F.col("place.record_no") == 0
+    opening = (F.when(opens_part, F.col(name)).alias(name) for name in ("place", "fields"))
+    sized = records.select(*file, "is_sound", *opening, F.array_size("fields").alias("n_fields"))
+    alike = sized.groupBy(*file, "is_sound", "place", "fields")
+    return alike.agg(F.max("n_fields").alias("most_fields"))
+
+
 def _without_mark(content: Column) -> Column:
     """A leading byte order mark becomes an empty line, which is skipped and moves no position."""
     return F.regexp_replace(content, "\\A\ufeff", "\n")
