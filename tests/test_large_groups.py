@@ -127,3 +127,32 @@ def test_several_unique_keys_admit_rows_as_if_one_by_one(frame, monkeypatch, cla
     rules, stored = Rules(fields, ["id"], unique=[["email"]]), frame("id int, email int", (1, 2))
     screened = screen(table, rules, stored=stored)
     assert rows(screened, "place", "reasons") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize(
+    "expected",
+    [
+        [],
+        [(None, [])],
+        [(None, []), (1, []), (2, ["id:already_stored"]), (4, [])],
+        [(1, []), (1, ["id:repeated"]), (2, ["id:already_stored"]), (2, ["id:already_stored"])],
+    ],
+)
+def test_stored_keys_are_refused_in_any_batch(frame, configure, broadcast_limit, expected):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    batch = frame("id int", *([key] for key, _ in expected))
+    rules = Rules([Field("id", "int")], ["id"])
+    for schema in ("id int", "id bigint"):
+        stored = frame(schema, [None], [2], [3], [3], [9])
+        assert rows(screen(batch, rules, stored=stored), "id", "reasons") == expected
+
+
+@pytest.mark.parametrize(("broadcast_limit", "semi_joins"), [("-1", 0), ("1k", 0), ("10m", 1)])
+def test_only_a_small_batch_sends_its_keys_to_the_stored_rows(
+    spark, configure, capsys, broadcast_limit, semi_joins
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rules = Rules([Field("id", "bigint")], ["id"])
+    screen(spark.range(ROWS), rules, stored=spark.range(10 * ROWS)).explain()
+    assert capsys.readouterr().out.count("LeftSemi") == semi_joins

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -151,3 +152,22 @@ def test_each_document_is_parsed_once(all_plans_of, query):
 def test_large_tables_are_scanned_few_times(all_plans_of, configure, query, table, scans):
     configure("spark.sql.maxMetadataStringLength", "2000")
     assert 0 < all_plans_of(query).count(f"/{table}.parquet") <= scans
+
+
+def scans_per_stage(plans):
+    return Counter(re.findall(r"/stage-\w{32}", plans))
+
+
+def test_loads_read_their_cleaned_rows_few_times(all_plans_of, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans = all_plans_of(runs.daily_warehouse_refresh)
+    scans = scans_per_stage(plans)
+
+    def scans_of_stage_with(field):
+        (folder,) = set(re.findall(rf"(/stage-\w{{32}}).*ReadSchema: .*{field}", plans))
+        return scans[folder]
+
+    assert scans_of_stage_with("sale_date:string") == 3
+    assert scans_of_stage_with("last_active:string") == 3
+    # Among so few products a repeated id is hot, and a batch with hot keys lists its keys too.
+    assert scans_of_stage_with("created_date:string") == 4

@@ -172,3 +172,23 @@ def test_shapes_are_summed_over_the_steps(staff):
         "rows_in": 8,
         "rows_out": 5,
     }
+
+
+@pytest.mark.parametrize(
+    ("amounts", "types", "expected"),
+    [
+        ([1.5, 1.5, 2.5, -1.0, None], {"id": "int64"}, [(4, 3), (4, 3), (4, 3), (2, 4)]),
+        ([1.5, 1.5, 2.5, -1.0, None], {"amount": "int32"}, [(4, 3), (4, 3), (4, 3), (2, 3)]),
+        ([None, math.nan], {}, [(1, 0), (1, 0), (1, 0), (0, 0)]),
+        ([], {}, [(0, 0)] * 4),
+    ],
+)
+def test_rows_and_totals_on_both_sides_of_a_filter(frame, amounts, types, expected):
+    table = frame("id int, amount double", *((1, amount) for amount in amounts))
+    spec = {
+        "cleaning": {"handle_missing": "keep"},
+        "type_mapping": types,
+        "filters": {"amount": {"min": 0}},
+    }
+    _, shapes = transform_with_shapes(table, spec, control_total="amount")
+    assert [(shape.output_rows, shape.output_total) for shape in shapes] == expected

@@ -22,7 +22,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from decimal import Decimal
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column
@@ -30,8 +30,13 @@ from tillhouse.operators.aggregates import aggregate
 from tillhouse.operators.casting import convert_types, split_unfit
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.features import add_features
-from tillhouse.operators.filters import filter_rows
-from tillhouse.operators.shaping import snake_case, standardize_columns, union_all
+from tillhouse.operators.filters import filter_rows, spec_condition
+from tillhouse.operators.shaping import (
+    rows_of_aggregates,
+    snake_case,
+    standardize_columns,
+    union_all,
+)
 from tillhouse.storage.scratch import Stager, stage
 
 Spec = Mapping[str, Any]
@@ -84,12 +89,21 @@ def transform_with_shapes(
     Steps that shuffle are staged, and one job then takes all counts from those files. Accumulators
     would be cheaper, but count twice when a task is run again.
     """
-    steps, tables = _steps(spec or {}, required, cleaner, keep_rejects), [df]
+    spec = spec or {}
+    steps, tables = _steps(spec, required, cleaner, keep_rejects), [df]
     for step in steps:
         result = step.apply(tables[-1])
         tables.append(stager(result) if step.operation in _SHUFFLING else result)
-    changed = [table for step, table in zip(steps, tables[1:]) if step.changes_row_count]
-    measured = iter(rows_and_totals(changed, control_total))
+
+    changed, conditions = [], {}
+    for step, before, after in zip(steps, tables, tables[1:]):
+        if step.operation == "filter_data" and control_total not in spec.get("type_mapping", {}):
+            # The filter's input has the figures of the last changed table, so one scan serves both.
+            changed[-1] = before
+            conditions[len(changed) - 1] = spec_condition(before, spec["filters"])
+        elif step.changes_row_count:
+            changed.append(after)
+    measured = iter(rows_and_totals(changed, control_total, conditions))
 
     shapes, rows, total = [], df.count() if input_rows is None else input_rows, None
     for number, (step, before, after) in enumerate(zip(steps, tables, tables[1:]), start=1):
@@ -100,18 +114,28 @@ def transform_with_shapes(
 
 
 def rows_and_totals(
-    tables: Sequence[DataFrame], summed: str | None
+    tables: Sequence[DataFrame], summed: str | None, conditions: Mapping[int, Column] | None = None
 ) -> list[tuple[int, Decimal | None]]:
-    """Each table's number of rows, and the sum of its column with the standard name ``summed``."""
+    """Each table's number of rows, and the sum of its column with the standard name ``summed``.
 
-    def measured(number: int, table: DataFrame) -> DataFrame:
+    If ``conditions`` has one for a table's position, the same scan also measures the rows that meet
+    it, and their figures follow the table's own.
+    """
+
+    def figures(table: DataFrame, counts: Column) -> dict[str, Column]:
         amounts = [column(name) for name in table.columns if snake_case(name) == summed]
-        total = F.sum(F.coalesce(*amounts, F.lit(None)).try_cast("decimal(28,6)"))
-        total = F.coalesce(total, F.lit(0 if amounts else None)).alias("total")
-        return table.agg(F.lit(number).alias("number"), F.count("*").alias("rows"), total)
+        amount = F.coalesce(*amounts, F.lit(None)).try_cast("decimal(28,6)")
+        total = F.coalesce(F.sum(F.when(counts, amount)), F.lit(0 if amounts else None))
+        return {"rows": F.count_if(counts), "total": total}
+
+    def measured(number: int, table: DataFrame) -> DataFrame:
+        wanted = [{"number": number, "is_part": False, **figures(table, F.lit(True))}]
+        if conditions and number in conditions:
+            wanted.append({"number": number, "is_part": True, **figures(table, conditions[number])})
+        return rows_of_aggregates(table, wanted)
 
     found = union_all(measured(*numbered) for numbered in enumerate(tables)).collect()
-    return [(rows, total) for _, rows, total in sorted(found)]
+    return [(rows, total) for *_, rows, total in sorted(found)]
 
 
 def summarize_shapes(shapes: list[StepShape]) -> dict[str, Any]:
