@@ -171,3 +171,11 @@ def test_loads_read_their_cleaned_rows_few_times(all_plans_of, configure):
     assert scans_of_stage_with("last_active:string") == 3
     # Among so few products a repeated id is hot, and a batch with hot keys lists its keys too.
     assert scans_of_stage_with("created_date:string") == 4
+
+
+def test_the_sales_history_is_parsed_once(all_plans_of, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans = all_plans_of(loads.sales_history_load)
+    # The values are read as text to measure them, and to deduplicate and parse them.
+    assert len(re.findall("ReadSchema: .*quantity:string", plans)) == 2
+    assert max(scans_per_stage(plans[plans.rindex("quantity:string") :]).values()) <= 3

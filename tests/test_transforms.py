@@ -1,5 +1,6 @@
 """Filters, features, aggregates, validation and the chain that drives them."""
 
+import json
 import logging
 import math
 from datetime import date
@@ -192,3 +193,33 @@ def test_rows_and_totals_on_both_sides_of_a_filter(frame, amounts, types, expect
     }
     _, shapes = transform_with_shapes(table, spec, control_total="amount")
     assert [(shape.output_rows, shape.output_total) for shape in shapes] == expected
+
+
+@pytest.mark.parametrize("control_total", [None, "amount"])
+@pytest.mark.parametrize(
+    ("amounts", "counts", "kept", "unfit"),
+    [
+        # The malformed amounts are made up for the test.
+        (["1", "1", "01", "-2", "1.5", "1.5", "", None], [6, 6, 4, 2], [1, 1], ["", "1.5"]),
+        (["x"], [1, 1, 0, 0], [], ["x"]),
+        ([], [0, 0, 0, 0], [], []),
+    ],
+)
+def test_each_cleaned_row_is_converted_or_rejected_as_written(
+    frame, control_total, amounts, counts, kept, unfit
+):
+    table, rejects = frame("record int, amount string", *((7, text) for text in amounts)), []
+    spec = {
+        "cleaning": {"handle_missing": "keep"},
+        "type_mapping": {"amount": "int32"},
+        "reject_unfit": True,
+        "filters": {"amount": {"min": 0}},
+    }
+    result, shapes = transform_with_shapes(
+        table, spec, control_total=control_total, keep_rejects=rejects.append
+    )
+    assert [shape.output_rows for shape in shapes] == counts
+    assert rows(result) == [(7, amount) for amount in kept]
+    assert [(json.loads(record), reasons) for record, reasons in rows(*rejects)] == [
+        ({"record": 7, "amount": text}, ["amount:invalid"]) for text in unfit
+    ]

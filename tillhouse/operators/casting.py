Loads that reject unfit rows: parse each value once

Symptom: sales_history_load staged its cleaned rows as text and parsed them again for the rejects, for the step counts and for the load.
Evidence: With 1,757,608 exported records, four scans read the 1,649,681 cleaned rows, and they took 75 of the run's 252 task CPU seconds.
Fix: Stage the rows after parsing instead of before it, with the text and reasons of the unfit ones; the cleaned count is then the converted plus the rejected rows. Jobs with a control total still stage the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1596 -> 1197 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.01 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7327 -> 5590 s, shuffle 17.67 -> 17.66 GB, spill 6.24 -> 6.50 GB, read 41.29 -> 30.14 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1480 -> 1151 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 5.01 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType
 
 from tillhouse.errors import DataError
-from tillhouse.functions.columns import all_of, column, known_value
+from tillhouse.functions.columns import all_of, column, columns, known_value
 from tillhouse.functions.parsing import ISO_DATE, ISO_TIME, parse_text, parse_timestamp
 from tillhouse.operators.categories import as_category
-from tillhouse.operators.constraints import REASONS, as_record
+from tillhouse.operators.constraints import REASONS, RECORD, as_record
 from tillhouse.operators.shaping import rows_of_aggregates
+from tillhouse.storage.scratch import Stager
 
 logger = logging.getLogger(__name__)
 
@@ -71,19 +72,32 @@ def convert_types(df: DataFrame, mapping: TypeMapping, on_error: str = "keep") -
     return _with_categories(apply_conversions(df, plan_conversions(df, mapping), on_error), mapping)
 
 
-def split_unfit(df: DataFrame, mapping: TypeMapping) -> tuple[DataFrame, DataFrame]:
-    """The rows whose mapped values all fit, converted; and the others as rejects with reasons."""
+def split_unfit(
+    df: DataFrame, mapping: TypeMapping, stager: Stager | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose mapped values all fit, converted; and the others as rejects with reasons.
+
+    With a ``stager``, ``df`` is read and parsed once, however often the two results are used.
+    """
     values = {
         name: F.coalesce(*(option.value for option in _options(df, name, target)))
         for name, target in mapping.items()
         if name in df.columns and target != CATEGORY
     }
-    fits = {name: known_value(df, name).isNull() | values[name].isNotNull() for name in values}
+    parsed = {name: f"_parsed_{number}" for number, name in enumerate(values)}
+    fits = {name: known_value(df, name).isNull() | F.isnotnull(parsed[name]) for name in values}
     reasons = F.array(*(F.when(~fit, f"{name}:invalid") for name, fit in fits.items()))
-    rejects = df.where(~all_of(fits.values())).select(
-        as_record(df.columns), F.array_compact(reasons.cast("array<string>")).alias(REASONS)
+    all_fit = all_of(fits.values())
+    checked = df.withColumns({parsed[name]: value for name, value in values.items()}).select(
+        *(column(parsed.get(name, name)).alias(name) for name in df.columns),
+        all_fit.alias("_fits"),
+        F.when(~all_fit, as_record(df.columns)).alias("_record"),
+        F.when(~all_fit, F.array_compact(reasons.cast("array<string>"))).alias("_reasons"),
     )
-    return _with_categories(df.where(all_of(fits.values())).withColumns(values), mapping), rejects
+    checked = stager(checked) if stager else checked
+    fitting = checked.where("_fits").select(*columns(df.columns))
+    rejects = checked.where("NOT _fits").select("_record", "_reasons").toDF(RECORD, REASONS)
+    return _with_categories(fitting, mapping), rejects
 
 
 def plan_conversions(df: DataFrame, mapping: TypeMapping) -> list[Conversion]:

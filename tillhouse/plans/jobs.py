@@ -240,9 +240,10 @@ class _Job:
         """The rows to load, and the shape of loading them."""
         rejected = []
 
-        def keep_unfit(rejects: DataFrame) -> None:
+        def keep_unfit(rejects: DataFrame) -> int:
             load_id = self.load_id and f"{self.load_id}/unfit"
             rejected.append(report(self.warehouse, rejects_of(self.table), rejects, load_id))
+            return rejected[-1]
 
         with self.log.step(self.name, "transform_data", table=self.table) as logged:
             rows_before = self.shapes[0].output_rows

@@ -82,18 +82,30 @@ def transform_with_shapes(
     cleaner: Callable[..., DataFrame] = clean,
     input_rows: int | None = None,
     control_total: str | None = None,
-    keep_rejects: Callable[[DataFrame], object] = lambda _rejects: None,
+    keep_rejects: Callable[[DataFrame], int | None] = lambda _rejects: None,
 ) -> tuple[DataFrame, list[StepShape]]:
     """:func:`transform`, and the shape of the table before and after each step.
 
     Steps that shuffle are staged, and one job then takes all counts from those files. Accumulators
     would be cheaper, but count twice when a task is run again.
+
+    Where unfit rows are rejected, the cleaned rows are staged only after they are parsed, unless a
+    ``control_total`` needs them as written. ``keep_rejects`` saves a scan if it returns its count.
     """
-    spec = spec or {}
-    steps, tables = _steps(spec, required, cleaner, keep_rejects), [df]
+    spec, tables, rejected = spec or {}, [df], []
+
+    def keep_and_count(rejects: DataFrame) -> None:
+        count = keep_rejects(rejects)
+        rejected.append(count if isinstance(count, int) else rejects.count())
+
+    if spec.get("reject_unfit") and "type_mapping" in spec and not control_total:
+        steps, deferred = _steps(spec, required, cleaner, keep_and_count, stager), "clean_data"
+    else:
+        steps, deferred = _steps(spec, required, cleaner, keep_rejects), None
     for step in steps:
         result = step.apply(tables[-1])
-        tables.append(stager(result) if step.operation in _SHUFFLING else result)
+        is_staged = step.operation in _SHUFFLING and step.operation != deferred
+        tables.append(stager(result) if is_staged else result)
 
     changed, conditions = [], {}
     for step, before, after in zip(steps, tables, tables[1:]):
@@ -101,9 +113,14 @@ def transform_with_shapes(
             # The filter's input has the figures of the last changed table, so one scan serves both.
             changed[-1] = before
             conditions[len(changed) - 1] = spec_condition(before, spec["filters"])
-        elif step.changes_row_count:
+        elif step.changes_row_count and step.operation != deferred:
             changed.append(after)
-    measured = iter(rows_and_totals(changed, control_total, conditions))
+    figures = rows_and_totals(changed, control_total, conditions)
+    if deferred:
+        # Each cleaned row was either converted or rejected.
+        converted, _ = figures[0]
+        figures.insert(0, (converted + sum(rejected), None))
+    measured = iter(figures)
 
     shapes, rows, total = [], df.count() if input_rows is None else input_rows, None
     for number, (step, before, after) in enumerate(zip(steps, tables, tables[1:]), start=1):
@@ -154,6 +171,7 @@ def _steps(
     required: Collection[str],
     cleaner: Callable[..., DataFrame],
     keep_rejects: Callable[[DataFrame], object],
+    stage_parsed: Stager | None = None,
 ) -> list[_Step]:
     cleaning = {"required": required, **spec.get("cleaning", {})}
     rejects_unfit = spec.get("reject_unfit", False)
@@ -161,7 +179,7 @@ def _steps(
     def convert(df: DataFrame) -> DataFrame:
         if not rejects_unfit:
             return convert_types(df, spec["type_mapping"])
-        converted, rejects = split_unfit(df, spec["type_mapping"])
+        converted, rejects = split_unfit(df, spec["type_mapping"], stage_parsed)
         keep_rejects(rejects)
         return converted
 
