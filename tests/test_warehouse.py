@@ -133,6 +133,43 @@ def test_a_redated_row_leaves_its_month_and_other_months_are_not_rewritten(wareh
     assert untouched == {"2024-02-01", "undated"}
 
 
+@pytest.mark.parametrize(
+    ("changes", "searched", "untouched"),
+    [
+        ([(1, MARCH), (2, None), (5, JANUARY)], set(), set()),
+        ([(1, MARCH)], {"2024-01-01", "undated"}, {"undated"}),
+        ([(3, JANUARY), (None, APRIL)], {"2024-03-01", "undated"}, {"2024-03-01"}),
+        ([], {"2024-01-01", "2024-03-01", "undated"}, {"2024-01-01", "2024-03-01", "undated"}),
+    ],
+)
+def test_an_upsert_searches_only_the_months_that_gain_no_row(
+    warehouse, frame, monkeypatch, changes, searched, untouched
+):
+    stored = [(None, MARCH), (1, JANUARY), (1, JANUARY), (2, MARCH), (3, None)]
+    warehouse.create("t", DATED, month_of="day")
+    warehouse.append("t", frame(DATED, *stored))
+    before, files, find_parts = set(warehouse.folders("t")), [], warehouse.parts
+
+    def watched_parts(table, df):
+        files.extend(df.inputFiles())
+        return find_parts(table, df)
+
+    def months(paths):
+        return {month for path in paths for month in re.findall("stored_part=([^/]+)", path)}
+
+    monkeypatch.setattr(warehouse, "parts", watched_parts)
+    merged = maintenance.upsert(warehouse, "t", warehouse.stage(frame(DATED, *changes)), ["id"])
+    assert months(files) == searched
+    assert months(before & set(warehouse.folders("t"))) == untouched
+
+    new_days = {key: day for key, day in changes if key in (1, 2, 3)}
+    expected = [(key, new_days[key], "updated") for key, _ in stored if key in new_days]
+    expected += [(key, day, "kept") for key, day in stored if key not in new_days]
+    expected += [(key, day, "inserted") for key, day in changes if key not in new_days]
+    assert rows(merged) == rows(frame(f"{DATED}, action string", *expected))
+    assert rows(warehouse.read("t")) == rows(merged, "id", "day")
+
+
 def test_a_backup_is_named_by_the_time_unless_a_suffix_is_given(spark, warehouse):
     warehouse.append("s.t", spark.range(2))
     assert re.fullmatch(r"s\.t_backup_\d{8}_\d{6}", maintenance.back_up(warehouse, "s.t"))
